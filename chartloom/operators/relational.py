@@ -3,8 +3,11 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from chartloom.functions.arrays import constant
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[Column | str], order: Column | str, *extra: Column) -> DataFrame:
@@ -27,6 +30,13 @@ def lookup_table(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> Da
     return grouped.drop(*[f"grouped_{name}" for name in key])
 
 
+def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few rows as a literal in the plan. ``createDataFrame`` would start Python workers to read them."""
+    row_type = StructType.fromDDL(schema)
+    records = [dict(zip(row_type.names, row)) for row in rows]
+    return spark.tvf.inline(constant(records, f"array<{row_type.simpleString()}>"))
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Append frames with the same column names, keeping repeats."""
     return reduce(DataFrame.unionByName, frames)

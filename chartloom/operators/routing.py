@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.arrays import constant, let
 from chartloom.functions.text import contains_any
+from chartloom.operators.relational import literal_table
 
 ADMISSION, DISCHARGE = SIDES = ("admission", "discharge")
 
@@ -102,15 +103,10 @@ def heading_counts(documents: DataFrame) -> DataFrame:
 def compare_with_lists(counts: DataFrame, routings: dict[str, Routing]) -> DataFrame:
     """Add to ``heading_counts`` which lists name each heading, and a row of zeros for every unused entry."""
     entries = [
-        {
-            "source": source,
-            "heading": heading,
-            "on_admission_list": heading in routing.admission,
-            "on_discharge_list": heading in routing.discharge,
-        }
+        (source, heading, heading in routing.admission, heading in routing.discharge)
         for source, routing in routings.items()
         for heading in sorted({*routing.admission, *routing.discharge})
     ]
-    entry_type = "struct<source: string, heading: string, on_admission_list: boolean, on_discharge_list: boolean>"
-    listed = counts.sparkSession.tvf.inline(constant(entries, f"array<{entry_type}>"))
+    schema = "source string, heading string, on_admission_list boolean, on_discharge_list boolean"
+    listed = literal_table(counts.sparkSession, entries, schema)
     return counts.join(listed, ["source", "heading"], "full").fillna(0).fillna(False)

@@ -4,11 +4,13 @@ Only markers, settings and model weights of a fixed size pass through here. Tabl
 """
 
 import hashlib
+import io
 import json
 import uuid
 from collections.abc import Sequence
 from typing import Any
 
+import numpy as np
 from pyspark.sql import SparkSession
 
 # One or more files, folders or glob patterns.
@@ -60,6 +62,12 @@ def data_files(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found)
 
 
+def total_size(spark: SparkSession, pattern: str) -> int:
+    """The bytes in the files that match a glob pattern."""
+    file_system, hadoop_path = _locate(spark, pattern)
+    return sum(status.getLen() for status in file_system.globStatus(hadoop_path) or [])
+
+
 def fingerprint(spark: SparkSession, *patterns: str) -> str:
     """A digest that changes when a matching file is rewritten, or when a matching folder's content changes size."""
     facts = []
@@ -79,6 +87,12 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
         file_system.deleteOnExit(hadoop_path)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    file_system, hadoop_path = _locate(spark, path)
+    file_system.create(hadoop_path).close()
+
+
 def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
     """The content of a small file, or its first ``limit`` bytes. Compressed files are unpacked by their suffix."""
     file_system, hadoop_path = _locate(spark, path)
@@ -116,3 +130,15 @@ def read_json(spark: SparkSession, path: str) -> Any:
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Write a small JSON file in one step."""
     write_bytes(spark, path, json.dumps(value, indent=2).encode())
+
+
+def read_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
+    """The named arrays of an ``.npz`` file."""
+    return dict(np.load(io.BytesIO(read_bytes(spark, path))))
+
+
+def write_arrays(spark: SparkSession, path: str, **arrays: np.ndarray) -> None:
+    """Write named arrays as one ``.npz`` file, in one step."""
+    content = io.BytesIO()
+    np.savez_compressed(content, **arrays)
+    write_bytes(spark, path, content.getvalue())

@@ -2,8 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from chartloom.runtime import files
 from chartloom.sources.csv_files import csv_writer
@@ -11,13 +10,10 @@ from chartloom.sources.csv_files import csv_writer
 logger = logging.getLogger(__name__)
 
 
-def write_report(rows: DataFrame, folder: str, name: str, weight: Column | None = None) -> None:
-    """Write ``rows`` as CSV under ``<folder>/reports/<name>`` and log a warning if there are any.
-
-    Each row counts as one finding, or as ``weight`` of them.
-    """
-    path, observation = files.join(folder, "reports", name), Observation()
-    findings = F.count("*") if weight is None else F.sum(weight)
-    csv_writer(rows.observe(observation, findings.alias("findings"))).save(path)
-    if observation.get.get("findings"):
-        logger.warning("%s: %d, listed in %s", name.replace("_", " "), observation.get["findings"], path)
+def write_report(findings: DataFrame, folder: str, name: str) -> None:
+    """Write the findings as CSV under ``<folder>/reports/<name>``, and log a warning if there are any."""
+    path = files.join(folder, "reports", name)
+    csv_writer(findings).save(path)
+    header_line = ",".join(findings.columns) + "\n"
+    if files.total_size(findings.sparkSession, files.join(path, "part-*")) > len(header_line):
+        logger.warning("Found %s; they are listed in %s", name.replace("_", " "), path)
