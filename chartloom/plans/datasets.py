@@ -20,6 +20,7 @@ from chartloom.functions.codes import CODE_SYSTEMS, DIAGNOSIS, PROCEDURE
 from chartloom.functions.draws import DATASET_SEED
 from chartloom.operators.labels import label_weights
 from chartloom.operators.notes import admission_texts, admissions_with_text
+from chartloom.operators.quality import funnel
 from chartloom.operators.relational import union_sources
 from chartloom.operators.splits import TRAIN, roster_conflicts
 from chartloom.plans.tasks import DIAGNOSES, LENGTH_OF_STAY, MORTALITY, PROCEDURES, HierarchyTask, OutcomeTask
@@ -163,6 +164,12 @@ def class_weights(spark: SparkSession, input_dir: str) -> DataFrame:
     return label_weights(union_sources(uses, "task"), union_sources(vocabularies, "task"), ["task"])
 
 
+def cohort_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count the notes, admissions and patients that are left after each step from raw notes to datasets."""
+    hospital = Hospital(spark, input_dir)
+    return funnel(hospital.notes(), hospital.admissions(), hospital.roster())
+
+
 class _DatasetOutput:
     """The folder of one dataset."""
 

@@ -35,12 +35,6 @@ def approx_note_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     return quality.profile_notes(spread(Hospital(spark, input_dir).notes()))
 
 
-def cohort_funnel(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count the notes, admissions and patients that are left after each step from raw notes to datasets."""
-    hospital = Hospital(spark, input_dir)
-    return quality.funnel(hospital.notes(), hospital.admissions(), hospital.roster())
-
-
 def dedup_note_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Keep the latest note with each exact text, over all patients and categories, and count its copies."""
     return notes.keep_latest_copy(Hospital(spark, input_dir).notes().drop("storetime", "description"))
