@@ -1,12 +1,13 @@
 """ICD-9 codes, their titles and the labels made from them."""
 
 import string
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartloom.functions.arrays import constant
+from chartloom.functions.arrays import constant, let
 from chartloom.functions.text import words
 
 DIAGNOSIS = "diagnosis"
@@ -45,10 +46,25 @@ def title_words(title: Column | str, stop_words: Sequence[str]) -> Column:
     return F.array_except(words(cleaned), constant(list(stop_words), "array<string>"))
 
 
-def multi_hot(labels: Column, vocabulary: Sequence[str]) -> Column:
-    """A 0/1 vector in vocabulary order. Labels outside the vocabulary are ignored."""
-    entries = constant(list(vocabulary), "array<string>")
-    return F.transform(entries, lambda entry: F.array_contains(labels, entry).cast("int"))
+def label_places(labels: Column, vocabulary: Sequence[str]) -> Column:
+    """The sorted places, from 0, of the vocabulary's entries that are among the labels."""
+    places = defaultdict(list)
+    for place, entry in enumerate(vocabulary):
+        places[entry].append(place)
+    listed = F.array_intersect(constant(list(places), "array<string>"), labels)
+    return F.sort_array(F.flatten(F.transform(listed, lambda label: constant(places, "map<string, array<int>>")[label])))
+
+
+def multi_hot(places: Column, size: int) -> Column:
+    """A 0/1 vector with ones at the given sorted places, built from the runs of zeros between them."""
+
+    def runs(ends: Column) -> Column:
+        def run(end: Column, i: Column) -> Column:
+            return F.concat(F.array_repeat(F.lit(0), end - F.coalesce(F.get(ends, i - 1) + 1, F.lit(0))), F.lit([1]))
+
+        return F.transform(ends, run)
+
+    return F.slice(F.flatten(let(F.concat(places, F.lit([size])), runs)), 1, size)
 
 
 def split_labels(joined: Column) -> Column:

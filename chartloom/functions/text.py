@@ -57,9 +57,9 @@ def single_line(text: Column) -> Column:
     return replace_each(text, [("\n", " "), ("\r", " ")])
 
 
-def unify_line_ends(text: Column) -> Column:
-    """Turn CRLF and lone CR into newlines."""
-    return replace_each(text, [("\r\n", "\n"), ("\r", "\n")])
+def split_lines(text: Column) -> Column:
+    """The pieces between line ends: LF, CRLF or CR. Splitting at a single character needs no regular expression."""
+    return F.split(replace_each(text, [("\r\n", "\n"), ("\r", "\n")]), "\n")
 
 
 def strip_rule_characters(text: Column, characters: str = RULE_CHARACTERS) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.arrays import constant
-from chartloom.functions.codes import RISK_FACTOR_CODES
+from chartloom.functions.codes import RISK_FACTOR_CODES, label_places
 from chartloom.functions.logits import are_usable, sigmoid, sigmoid_loss, softmax, softmax_loss, top_class
 from chartloom.metrics.counts import label_f1, label_report, matthews_correlation, pooled_f1
 from chartloom.metrics.ranking import approximate_roc_auc, roc_auc
@@ -194,11 +194,12 @@ class MultiLabel(Predictions):
 
     def cells(self, places: Sequence[int] | None = None) -> DataFrame:
         """One row per usable row and ``label_idx``, or only for the given places in the label list."""
-        cells = self.rows().select(*self.by, "truth", F.posexplode("logits").alias("label_idx", "score"))
+        rows = self.rows().withColumn("true_places", label_places(F.col("truth"), self.labels))
+        cells = rows.select(*self.by, "true_places", F.posexplode("logits").alias("label_idx", "score"))
         if places is not None:
             cells = cells.where(self._is_among(places))
-        positive = F.array_contains("truth", self.label())
-        return cells.withColumns({"positive": positive, "predicted": F.col("score") > 0}).drop("truth")
+        positive = F.array_contains("true_places", F.col("label_idx"))
+        return cells.withColumns({"positive": positive, "predicted": F.col("score") > 0}).drop("true_places")
 
     def label(self) -> Column:
         """The label at ``label_idx``."""

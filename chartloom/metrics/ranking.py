@@ -21,11 +21,21 @@ _SKETCH_QUANTILES = 200
 _SKETCH_ACCURACY = 1000
 
 
-def _band(score: Column, bits: int) -> Column:
-    """The score rounded to ``bits`` significant bits by Veltkamp's splitting, which keeps the order of scores."""
-    bounded = F.greatest(F.least(score, F.lit(_LARGEST_BANDED)), F.lit(-_LARGEST_BANDED))
+def _with_band(rows: DataFrame, score: str, bits: int) -> DataFrame:
+    """Add ``band``: the score rounded to ``bits`` significant bits by Veltkamp's splitting, which keeps their order.
+
+    ``band_key`` is the same value as an integer; the hash of 64 bits is one-to-one. After a window over a key of
+    floating point, Spark would shuffle again to group by it.
+    """
+    bounded = F.greatest(F.least(F.col(score), F.lit(_LARGEST_BANDED)), F.lit(-_LARGEST_BANDED))
     scaled = bounded * (2.0 ** (_DOUBLE_BITS - bits) + 1)
-    return scaled - (scaled - bounded)
+    band = scaled - (scaled - bounded)
+    return rows.withColumns({"band": band, "band_key": F.xxhash64(band)})
+
+
+def _sum_below(count: str, parent: Sequence[str], score: str) -> Column:
+    lower = Window.partitionBy(*parent).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    return F.zeroifnull(F.sum(count).over(lower))
 
 
 def roc_auc(cells: DataFrame, by: Sequence[str], **counts: Column) -> DataFrame:
@@ -40,16 +50,14 @@ def roc_auc(cells: DataFrame, by: Sequence[str], **counts: Column) -> DataFrame:
     nodes = nodes.withColumn("wins", 0.5 * positive * negative)
     totals = [F.sum(name).alias(name) for name in [*counts, "wins"]]
 
-    def merged(children: DataFrame, *parent: str) -> DataFrame:
-        lower = Window.partitionBy(*parent).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-        wins = F.col("wins") + positive.cast("double") * F.zeroifnull(F.sum(negative).over(lower))
-        return children.withColumn("wins", wins).groupBy(*parent).agg(*totals)
+    def merged(children: DataFrame, parent: Sequence[str], *kept: Column) -> DataFrame:
+        wins = F.col("wins") + positive.cast("double") * _sum_below("n_negative", parent, "score")
+        return children.withColumn("wins", wins).groupBy(*parent).agg(*totals, *kept)
 
     for bits in _BAND_BITS:
-        nodes = merged(nodes.withColumn("band", _band(F.col("score"), bits)), *by, "band")
-        nodes = nodes.withColumnRenamed("band", "score")
+        nodes = merged(_with_band(nodes, "score", bits), [*by, "band_key"], F.first("band").alias("score"))
     auc = F.try_divide("wins", positive.cast("double") * negative)
-    return merged(nodes, *by).select(*by, *counts, auc.alias("roc_auc"))
+    return merged(nodes, by).select(*by, *counts, auc.alias("roc_auc"))
 
 
 def approximate_roc_auc(cells: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -83,13 +91,12 @@ def with_running_totals(
 
     ``rows`` has one row per group and score, and is read once per level of the tree.
     """
-    parent = [*by, f"band_{bands[0]}"] if bands else list(by)
-    lower = Window.partitionBy(*parent).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    below = {f"{name}_below": F.zeroifnull(F.sum(name).over(lower)) for name in counts}
     if not bands:
-        return rows.withColumns(below | {f"{name}_total": F.sum(name).over(Window.partitionBy(*by)) for name in counts})
-    banded = rows.withColumn(parent[-1], _band(F.col(score), bands[0]))
-    parents = banded.groupBy(*parent).agg(*[F.sum(name).alias(name) for name in counts])
-    parents = with_running_totals(parents, by, parent[-1], counts, bands[1:]).drop(*counts)
-    shifted = {name: F.col(name) + within_band for name, within_band in below.items()}
-    return banded.join(parents, parent).withColumns(shifted).drop(parent[-1])
+        totals = {f"{name}_total": F.sum(name).over(Window.partitionBy(*by)) for name in counts}
+        return rows.withColumns({f"{name}_below": _sum_below(name, by, score) for name in counts} | totals)
+    banded, parent = _with_band(rows, score, bands[0]), [*by, "band_key"]
+    parents = banded.groupBy(*parent).agg(F.first("band").alias(score), *[F.sum(name).alias(name) for name in counts])
+    parents = with_running_totals(parents.drop("band_key"), by, score, counts, bands[1:])
+    parents = parents.withColumn("band_key", F.xxhash64(score)).drop(score, *counts)
+    below = {f"{name}_below": F.col(f"{name}_below") + _sum_below(name, parent, score) for name in counts}
+    return banded.join(parents, parent).withColumns(below).drop("band", "band_key")

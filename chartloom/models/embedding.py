@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,11 +85,9 @@ def _agreement(examples: DataFrame, vectors: np.ndarray) -> np.ndarray:
         slots = np.flatnonzero(sums.any(axis=1))
         yield pa.record_batch({"slot": slots, "part": as_list_array(sums[slots])})
 
-    def added(total: Column, part: Column) -> Column:
-        return F.zip_with(total, part, lambda left, right: left + right)
-
-    parts = examples.select("label", "text_a", "text_b").mapInArrow(partial_sums, "slot bigint, part array<double>")
-    total = F.aggregate(F.collect_list("part"), F.array_repeat(F.lit(0.0), vectors.shape[1]), added)
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    parts = examples.coalesce(cores).mapInArrow(partial_sums, "slot bigint, part array<double>")
+    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("part"))))
     slot, sums = parts.groupBy("slot").agg(total).toArrow().columns
     result = np.zeros_like(vectors)
     result[slot.to_numpy()] = sums.combine_chunks().flatten().to_numpy().reshape(-1, vectors.shape[1])

@@ -73,9 +73,13 @@ def evaluate(
         "report": predictions.report,
     }
     probabilities = predictions.written_probabilities()
+
+    def write(name: str) -> None:
+        write_results(results[name](), files.join(folder, name))
+
     run_together(
         dataset.sparkSession,
-        *[partial(write_results, result(), files.join(folder, name)) for name, result in results.items()],
+        *[partial(write, name) for name in results],
         partial(write_probabilities, scored, files.join(folder, "probabilities"), "id", probabilities, ["split"]),
     )
     return scored.withColumn("probs", predictions.probabilities()).drop("logits")

@@ -77,7 +77,8 @@ class LinearTrainer:
             # Of two classes, MLlib gives weights to the second only.
             fitted = seen[1:] if len(seen) == 2 else seen
             weights[:, fitted], bias[fitted] = model.coefficientMatrix.toArray().T, model.interceptVector.toArray()
-        return LinearClassifier(self._labels, self._input_column, weights, bias)
+        # Single-precision weights add up exactly in doubles, so texts with the same telling words tie exactly.
+        return LinearClassifier(self._labels, self._input_column, weights.astype(np.float32).astype(float), bias)
 
     def _fit_seen_classes(self, settings: LinearSettings) -> LogisticRegressionModel:
         total = sum(self._counts.values())

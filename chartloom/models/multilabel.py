@@ -20,7 +20,7 @@ from chartloom.models.terms import TERMS
 from chartloom.operators.labels import balancing_weight
 from chartloom.runtime.workspace import stage
 
-MAX_WEIGHTS = 20_000_000
+MAX_WEIGHTS = 5_000_000
 
 # Every row is also counted under these, so that one aggregate gives the totals as well. No real key has either value.
 _ANY_LABEL = -1

@@ -1,5 +1,7 @@
 """The input of every model: the distinct words of a whole text, as hashes."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -54,12 +56,13 @@ class TermMatrix:
         return self._summed(matrix, self._rows[order], self._columns[order], self._shape[1])
 
     def _summed(self, matrix: np.ndarray, sources: np.ndarray, sorted_targets: np.ndarray, size: int) -> np.ndarray:
+        """Each sum is taken in one piece, so a text's result does not depend on its place in the batch."""
         result = np.zeros((size, *matrix.shape[1:]), matrix.dtype)
-        for start in range(0, len(sources), self._ENTRIES_AT_ONCE):
-            part = slice(start, start + self._ENTRIES_AT_ONCE)
-            targets = sorted_targets[part]
-            firsts = np.flatnonzero(np.diff(targets, prepend=-1))
-            result[targets[firsts]] += np.add.reduceat(matrix[sources[part]], firsts)
+        edges = np.flatnonzero(np.diff(sorted_targets, prepend=-1, append=-1))
+        cuts = np.unique(np.searchsorted(edges, [*range(0, len(sources), self._ENTRIES_AT_ONCE), len(sources)]))
+        for first, last in pairwise(cuts):
+            starts, entries = edges[first:last], sources[edges[first] : edges[last]]
+            result[sorted_targets[starts]] = np.add.reduceat(matrix[entries], starts - starts[0])
         return result
 
 

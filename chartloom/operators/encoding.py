@@ -26,48 +26,45 @@ class Encoding:
         if self.max_length < 3:
             raise ValueError("max_length must leave room for the start token and two separators")
 
-    def unpadded_length(self, *token_counts: Column) -> Column:
-        """The encoded length, before padding, of texts with these numbers of tokens."""
-        return F.least(sum(token_counts) + len(token_counts) + 1, F.lit(self.max_length))
-
-    def encode(self, rows: DataFrame, first: str, second: str | None = None) -> DataFrame:
-        """Replace one or two columns of token ids by the ``VECTORS`` and ``n_dropped``, the ids that did not fit.
+    def join(self, rows: DataFrame, first: str, second: str | None = None) -> DataFrame:
+        """Replace one or two columns of token ids by unpadded ``input_ids``.
 
-        A pair loses ids from the end of its longer text, and of the second on a tie.
+        Also adds ``first_segment_length`` and ``n_dropped``, the ids that did not fit. A pair loses ids from the end of
+        its longer text, and of the second on a tie.
         """
         texts = [first] if second is None else [first, second]
         kept = self._kept_lengths(*map(F.size, texts))
-        length = self.unpadded_length(*map(F.size, texts))
-        ids = [F.array(F.lit(self.start_id))]
-        segments = [F.array(F.lit(0))]
-        for segment, (text, n_kept) in enumerate(zip(texts, kept)):
-            ids += [F.slice(text, 1, n_kept), F.array(F.lit(self.separator_id))]
-            segments.append(F.array_repeat(F.lit(segment), n_kept + 1))
-
-        def padded(parts: list[Column], filler: int) -> Column:
+        parts = [F.array(F.lit(self.start_id))]
+        for text, n_kept in zip(texts, kept):
+            parts += [F.slice(text, 1, n_kept), F.array(F.lit(self.separator_id))]
+        n_dropped = sum(map(F.size, texts)) - sum(kept)
+        joined = {"input_ids": F.concat(*parts), "first_segment_length": kept[0] + 2, "n_dropped": n_dropped}
+        return rows.withColumns(joined).drop(*texts)
+
+    def pad(self, joined: DataFrame) -> DataFrame:
+        """Turn the output of ``join`` into the three ``VECTORS``, and fail if one is not of the full length."""
+        length, first_length = F.size("input_ids"), F.col("first_segment_length")
+
+        def padded(content: Column, filler: int) -> Column:
             padding = F.array_repeat(F.lit(filler), self.max_length - length)
-            return F.concat(padding, *parts) if self.pad_left else F.concat(*parts, padding)
-
-        encoded = rows.withColumns(
-            {
-                "input_ids": padded(ids, self.padding_id),
-                "segment_ids": padded(segments, _LEFT_PADDING_SEGMENT if self.pad_left else 0),
-                "padding_mask": padded([F.array_repeat(F.lit(1), length)], 0),
-                "n_dropped": sum(map(F.size, texts)) - sum(kept),
-            }
-        )
-        return encoded.withColumns({name: self._of_full_length(name) for name in VECTORS}).drop(*texts)
+            return F.concat(padding, content) if self.pad_left else F.concat(content, padding)
 
-    def _kept_lengths(self, first: Column, second: Column | None = None) -> list[Column]:
-        if second is None:
-            return [F.least(first, F.lit(self.max_length - 2))]
-        room = self.max_length - 3
-        kept_first = F.least(first, F.greatest(F.lit((room + 1) // 2), room - second))
-        return [kept_first, F.least(second, room - kept_first)]
+        def checked(vector: str) -> Column:
+            refusal = F.raise_error(f"{vector} does not have {self.max_length} elements")
+            return F.when(F.size(vector) == self.max_length, F.col(vector)).otherwise(refusal).alias(vector)
 
-    def _of_full_length(self, vector: str) -> Column:
-        refusal = F.raise_error(f"{vector} does not have {self.max_length} elements")
-        return F.when(F.size(vector) == self.max_length, F.col(vector)).otherwise(refusal)
+        segments = F.concat(F.array_repeat(F.lit(0), first_length), F.array_repeat(F.lit(1), length - first_length))
+        vectors = {
+            "input_ids": padded(F.col("input_ids"), self.padding_id),
+            "segment_ids": padded(segments, _LEFT_PADDING_SEGMENT if self.pad_left else 0),
+            "padding_mask": padded(F.array_repeat(F.lit(1), length), 0),
+        }
+        others = [name for name in joined.columns if name not in ("input_ids", "first_segment_length")]
+        return joined.withColumns(vectors).select(*others, *map(checked, VECTORS))
+
+    def unpadded_length(self, *token_counts: Column) -> Column:
+        """The length that ``join`` gives to texts with these numbers of tokens."""
+        return F.least(sum(token_counts) + len(token_counts) + 1, F.lit(self.max_length))
 
     def length_statistics(self, rows: DataFrame, by: list[str]) -> DataFrame:
         """Per group, the count, maximum and mean of ``length``, and the share of rows at the limit."""
@@ -77,3 +74,10 @@ class Encoding:
             F.avg("length").alias("mean_length"),
             F.avg((F.col("length") == self.max_length).cast("double")).alias("clipped_share"),
         )
+
+    def _kept_lengths(self, first: Column, second: Column | None = None) -> list[Column]:
+        if second is None:
+            return [F.least(first, F.lit(self.max_length - 2))]
+        room = self.max_length - 3
+        kept_first = F.least(first, F.greatest(F.lit((room + 1) // 2), room - second))
+        return [kept_first, F.least(second, room - kept_first)]

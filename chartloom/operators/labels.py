@@ -9,13 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions.arrays import constant
-from chartloom.functions.codes import (
-    LONG_DIGITS,
-    SHORT_DIGITS,
-    multi_hot,
-    title_words,
-    truncate_code,
-)
+from chartloom.functions.codes import LONG_DIGITS, SHORT_DIGITS, label_places, multi_hot, title_words, truncate_code
 from chartloom.operators.relational import lookup_table
 
 ADMISSION_KEY = ("code_system", "hadm_id")
@@ -77,9 +71,9 @@ def hierarchy_sets(codes: DataFrame, titles: DataFrame, stop_words: Sequence[str
     return titled.groupBy(*ADMISSION_KEY).agg(labels.alias("labels"))
 
 
-def sorted_vocabulary(label_sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """The labels of the admissions that have a text, numbered per system in code point order."""
-    uses = label_sets.join(texts, "hadm_id", "left_semi").select("code_system", F.explode("labels").alias("label"))
+def sorted_vocabulary(label_sets: DataFrame) -> DataFrame:
+    """The distinct labels of some label sets, numbered per system in code point order."""
+    uses = label_sets.select("code_system", F.explode("labels").alias("label"))
     return _numbered(uses.groupBy("code_system", "label").agg(F.count("*").alias("n_admissions")), "label")
 
 
@@ -90,10 +84,9 @@ def _numbered(labels: DataFrame, order: str) -> DataFrame:
 
 def encode_label_sets(label_sets: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     """Each admission's labels as a 0/1 ``label_vector`` over a model's vocabulary, and how many it does not know."""
-    unlisted = F.array_except("labels", constant(list(vocabulary), "array<string>"))
-    return label_sets.select(
-        "hadm_id", multi_hot(F.col("labels"), vocabulary).alias("label_vector"), F.size(unlisted).alias("n_unlisted")
-    )
+    vector = multi_hot(label_places(F.col("labels"), vocabulary), len(vocabulary))
+    n_listed = F.size(F.array_intersect(constant(list(vocabulary), "array<string>"), "labels"))
+    return label_sets.select("hadm_id", vector.alias("label_vector"), (F.size("labels") - n_listed).alias("n_unlisted"))
 
 
 def balancing_weight(count, total, n_labels):

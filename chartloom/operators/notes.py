@@ -57,16 +57,23 @@ def keep_latest_copy(notes: DataFrame) -> DataFrame:
     return latest_per_key(notes.where(F.isnotnull("text")), [text_digest()], note_order(), n_copies)
 
 
+def last_report() -> Column:
+    """Aggregate over an admission's notes: the row id, patient and date of its last report, or null."""
+    report_order = F.when(F.col("description") == REPORT_DESCRIPTION, note_order())
+    return F.max_by(F.struct("row_id", "subject_id", "chartdate"), report_order)
+
+
+def merged_text() -> Column:
+    """Aggregate over an admission's notes: their texts in time order, with a blank line between them."""
+    return strip(ordered_concat("text", note_order(), "\n\n"))
+
+
 def merge_admission_notes(notes: DataFrame) -> DataFrame:
     """Join each admission's notes in time order, under the row id, patient and date of its last report.
 
     An admission drops out if it has only addenda, or if its last report names no patient.
     """
-    report_order = F.when(F.col("description") == REPORT_DESCRIPTION, note_order())
-    merged = notes.groupBy("hadm_id").agg(
-        F.max_by(F.struct("row_id", "subject_id", "chartdate"), report_order).alias("report"),
-        strip(ordered_concat("text", note_order(), "\n\n")).alias("text"),
-    )
+    merged = notes.groupBy("hadm_id").agg(last_report().alias("report"), merged_text().alias("text"))
     return merged.select("hadm_id", "report.*", "text").where(F.isnotnull("subject_id"))
 
 

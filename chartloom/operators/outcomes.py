@@ -27,8 +27,3 @@ def label_mortality(texts: DataFrame, admissions: DataFrame) -> DataFrame:
 def label_stay(texts: DataFrame, admissions: DataFrame) -> DataFrame:
     """Add ``los_label``, the stay class, keeping survivors only."""
     return texts.join(survivor_stays(admissions).drop("stay_days"), "hadm_id")
-
-
-def label_with_sets(texts: DataFrame, label_sets: DataFrame, column: str) -> DataFrame:
-    """Add each admission's labels as a comma-joined ``column``. Admissions without codes drop out."""
-    return texts.join(label_sets.select("hadm_id", F.array_join("labels", ",").alias(column)), "hadm_id")

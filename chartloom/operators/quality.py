@@ -1,6 +1,8 @@
 """Checks and profiles of the hospital tables, to run before a dataset is built."""
 
 from collections.abc import Mapping
+from itertools import accumulate
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +14,12 @@ from chartloom.operators.notes import (
     eligible_admissions,
     has_admission_text,
     keep_latest_copy,
-    merge_admission_notes,
+    last_report,
+    merged_text,
 )
-from chartloom.operators.outcomes import label_mortality, label_stay
-from chartloom.operators.relational import lookup_table, union_all, union_sources
-from chartloom.operators.splits import split_by_roster
-from chartloom.runtime.workspace import stage
+from chartloom.operators.outcomes import survivor_stays
+from chartloom.operators.relational import lookup_table, union_all
+from chartloom.operators.splits import settled_roster
 
 FUNNEL_STAGES = (
     "all_notes",
@@ -36,97 +38,120 @@ _SKETCH_BITS = 15
 _PERCENTILE_ACCURACY = 2000
 
 
-def _count_failures(rows: DataFrame, checks: Mapping[str, Column], weight: Column | None = None) -> DataFrame:
-    """One row per check from a single pass. Each input row stands for ``weight`` rows."""
-    weight = F.lit(1) if weight is None else weight
-    totals = rows.agg(
-        F.zeroifnull(F.sum(weight)).alias("rows_checked"),
-        *[F.zeroifnull(F.sum(F.when(failed, weight))).alias(name) for name, failed in checks.items()],
-    )
-    counted = totals.unpivot("rows_checked", list(checks), "check_name", "rows_failed")
-    return counted.select("check_name", "rows_checked", "rows_failed")
-
-
 def count_flaws(
     notes: DataFrame, admissions: DataFrame, codes: DataFrame, titles: DataFrame, roster: DataFrame
 ) -> DataFrame:
-    """For each of twelve checks, how many rows were checked and how many a dataset job would drop or mislabel."""
+    """For each of twelve checks, how many rows were checked and how many a dataset job would drop or mislabel.
+
+    Rows are counted per key before any lookup, so a hot admission or code joins as one row.
+    """
     stays = admissions.select("hadm_id", F.col("subject_id").alias("admitted_patient"), F.lit(True).alias("admitted"))
-    listed = lookup_table(titles, ["code_system", "icd9_code"], F.count("*").alias("n_titles"))
+    listed = titles.select("code_system", "icd9_code", F.lit(True).alias("listed")).distinct()
+    note_keys = notes.groupBy("hadm_id", "subject_id", F.isnull("text").alias("no_text")).count()
+    code_keys = codes.groupBy("code_system", "icd9_code").count()
     patients = roster.groupBy("subject_id").agg(
-        F.count("*").alias("n_rows"), (F.min("split") != F.max("split")).alias("in_several_splits")
+        F.count("*").alias("count"), (F.min("split") != F.max("split")).alias("in_several_splits")
     )
     has_code = F.coalesce(F.col("icd9_code") != "", F.lit(False))
-    note_checks = {
-        "note_no_admission": F.isnull("hadm_id"),
-        "note_unknown_admission": F.isnotnull("hadm_id") & F.isnull("admitted"),
-        "note_no_patient": F.isnull("subject_id"),
-        "note_wrong_patient": F.col("subject_id") != F.col("admitted_patient"),
-        "note_no_text": F.col("no_text"),
-    }
-    stay_checks = {
-        "stay_no_time": F.isnull("admittime") | F.isnull("dischtime"),
-        "stay_negative": F.col("dischtime") < F.col("admittime"),
-        "stay_no_flag": F.isnull("hospital_expire_flag"),
-    }
-    code_checks = {
-        "code_missing": ~has_code,
-        "code_no_admission": F.isnull("admitted"),
-        "code_unlisted": has_code & F.isnull("n_titles"),
-    }
-    note_keys = notes.select("hadm_id", "subject_id", F.isnull("text").alias("no_text"))
-    looked_up_codes = codes.join(stays, "hadm_id", "left").join(listed, ["code_system", "icd9_code"], "left")
-    return union_all(
-        [
-            _count_failures(note_keys.join(stays, "hadm_id", "left"), note_checks),
-            _count_failures(admissions, stay_checks),
-            _count_failures(looked_up_codes, code_checks),
-            _count_failures(patients, {"roster_conflict": F.col("in_several_splits")}, F.col("n_rows")),
-        ]
+    failures = [
+        _count_failures(
+            note_keys.join(stays, "hadm_id", "left"),
+            note_no_admission=F.isnull("hadm_id"),
+            note_unknown_admission=F.isnotnull("hadm_id") & F.isnull("admitted"),
+            note_no_patient=F.isnull("subject_id"),
+            note_wrong_patient=F.col("subject_id") != F.col("admitted_patient"),
+            note_no_text=F.col("no_text"),
+        ),
+        _count_failures(
+            admissions.withColumn("count", F.lit(1)),
+            stay_no_time=F.isnull("admittime") | F.isnull("dischtime"),
+            stay_negative=F.col("dischtime") < F.col("admittime"),
+            stay_no_flag=F.isnull("hospital_expire_flag"),
+        ),
+        _count_failures(
+            code_keys.join(listed, ["code_system", "icd9_code"], "left"),
+            code_missing=~has_code,
+            code_unlisted=has_code & F.isnull("listed"),
+        ),
+        _count_failures(
+            codes.groupBy("hadm_id").count().join(stays, "hadm_id", "left"), code_no_admission=F.isnull("admitted")
+        ),
+        _count_failures(patients, roster_conflict=F.col("in_several_splits")),
+    ]
+    return union_all(failures)
+
+
+def _count_failures(counted: DataFrame, **checks: Column) -> DataFrame:
+    """One row per check, from a single pass over rows that each stand for ``count`` rows."""
+    totals = counted.agg(
+        F.zeroifnull(F.sum("count")).alias("rows_checked"),
+        *[F.zeroifnull(F.sum(F.when(failed, F.col("count")))).alias(name) for name, failed in checks.items()],
     )
-
-
-def _stages_reached(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFrame:
-    """Each row's keys once for every stage whose condition holds."""
-    reached = F.array(*[F.when(condition, name) for name, condition in conditions.items()])
-    return rows.select(F.explode(reached).alias("stage"), "hadm_id", "subject_id").where(F.isnotnull("stage"))
+    by_check = totals.unpivot("rows_checked", list(checks), "check_name", "rows_failed")
+    return by_check.select("check_name", "rows_checked", "rows_failed")
 
 
 def funnel(notes: DataFrame, admissions: DataFrame, roster: DataFrame) -> DataFrame:
     """The exact numbers of rows, admissions and patients left after each of the ``FUNNEL_STAGES``."""
+    stages = notes.sparkSession.tvf.explode(F.lit(list(FUNNEL_STAGES))).toDF("stage")
+    members = _note_stages(notes, admissions).unionByName(_summary_stages(notes, admissions, roster))
+    # Each stage also gets a row without members, so that an empty one is reported with zeros.
+    return (
+        members.unionByName(stages, allowMissingColumns=True)
+        .groupBy("stage")
+        .agg(
+            F.zeroifnull(F.sum("count")).alias("n_rows"),
+            F.count_distinct("hadm_id").alias("n_admissions"),
+            F.count_distinct("subject_id").alias("n_patients"),
+        )
+    )
+
+
+def _note_stages(notes: DataFrame, admissions: DataFrame) -> DataFrame:
+    kinds = notes.groupBy(
+        "hadm_id",
+        "subject_id",
+        F.isnotnull("text").alias("has_text"),
+        (F.col("category") == SUMMARY_CATEGORY).alias("is_summary"),
+    )
     cohort = eligible_admissions(admissions).select("hadm_id", F.lit(True).alias("eligible"))
-    flagged_notes = notes.select("hadm_id", "subject_id", "category", F.isnotnull("text").alias("has_text"))
-    with_text = F.col("eligible") & F.col("has_text")
-    note_stages = {
+    steps = {
         "all_notes": F.lit(True),
         "eligible": F.col("eligible"),
-        "has_text": with_text,
-        "summaries": with_text & (F.col("category") == SUMMARY_CATEGORY),
+        "has_text": F.col("has_text"),
+        "summaries": F.col("is_summary"),
     }
+    return _stages_reached(kinds.count().join(cohort, "hadm_id", "left"), steps)
 
-    deduplicated = keep_latest_copy(cohort_summaries(notes, admissions))
-    flagged_summaries = merge_admission_notes(deduplicated).withColumn("usable", has_admission_text())
-    summaries = stage(flagged_summaries.select("hadm_id", "subject_id", "usable"), "summaries")
-    usable = summaries.where("usable").withColumn("text", F.lit(""))
-    later_stages = {
-        "deduplicated": deduplicated,
-        "consolidated": summaries,
-        "admission_text": usable,
-        "mortality": split_by_roster(label_mortality(usable, admissions), roster),
-        "length_of_stay": split_by_roster(label_stay(usable, admissions), roster),
-    }
 
-    members = _stages_reached(flagged_notes.join(cohort, "hadm_id", "left"), note_stages).unionByName(
-        union_sources({name: rows.select("hadm_id", "subject_id") for name, rows in later_stages.items()}, "stage")
+def _summary_stages(notes: DataFrame, admissions: DataFrame, roster: DataFrame) -> DataFrame:
+    latest_copies = keep_latest_copy(cohort_summaries(notes, admissions))
+    merged = latest_copies.groupBy("hadm_id").agg(
+        last_report().alias("report"),
+        merged_text().alias("text"),
+        F.collect_list(F.struct("row_id", "subject_id")).alias("notes"),
     )
-    # A row without members for each stage, so that an empty one is reported with zeros.
-    stages = notes.sparkSession.tvf.explode(F.lit(list(FUNNEL_STAGES))).toDF("stage")
-    counted = members.groupBy("stage", "hadm_id", "subject_id").count().unionByName(stages, allowMissingColumns=True)
-    return counted.groupBy("stage").agg(
-        F.zeroifnull(F.sum("count")).alias("n_rows"),
-        F.count_distinct("hadm_id").alias("n_admissions"),
-        F.count_distinct("subject_id").alias("n_patients"),
+    # From here on, an admission is represented by the note that is its last report.
+    flagged = merged.withColumn("usable", has_admission_text()).select("hadm_id", "report", "usable", F.inline("notes"))
+    flagged = (
+        flagged.join(admissions.select("hadm_id", "hospital_expire_flag"), "hadm_id")
+        .join(survivor_stays(admissions), "hadm_id", "left")
+        .join(settled_roster(roster), "subject_id", "left")
     )
+    steps = {
+        "deduplicated": F.lit(True),
+        "consolidated": (F.col("row_id") == F.col("report.row_id")) & F.isnotnull("subject_id"),
+        "admission_text": F.col("usable"),
+        "mortality": F.isnotnull("hospital_expire_flag") & F.isnotnull("split"),
+        "length_of_stay": F.isnotnull("los_label"),
+    }
+    return _stages_reached(flagged.withColumn("count", F.lit(1)), steps)
+
+
+def _stages_reached(rows: DataFrame, steps: Mapping[str, Column]) -> DataFrame:
+    """Each row once for every stage whose condition holds, along with those of all the stages before it."""
+    reached = F.array(*[F.when(passed, name) for name, passed in zip(steps, accumulate(steps.values(), and_))])
+    return rows.select(F.explode(reached).alias("stage"), "hadm_id", "subject_id", "count").where(F.isnotnull("stage"))
 
 
 def profile_notes(notes: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions.draws import DRAW_BITS, draw
+from chartloom.runtime.execution import partition_by
 
 _POSITION_BUCKET_BITS = 16
 _HISTOGRAM_BITS = 12
@@ -36,7 +37,7 @@ def with_shuffle_position(rows: DataFrame, by: Sequence[str], key: Sequence[str]
         )
     )
     place_in_bucket = F.row_number().over(Window.partitionBy(*by, "bucket").orderBy(*order)) - 1
-    return bucketed.join(bucket_starts, [*by, "bucket"]).select(
+    return partition_by(bucketed, *by, "bucket").join(bucket_starts, [*by, "bucket"]).select(
         *rows.columns, (F.col("bucket_start") + place_in_bucket).alias("position"), "group_size"
     )
 

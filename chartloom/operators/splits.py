@@ -18,11 +18,15 @@ def roster_conflicts(roster: DataFrame) -> DataFrame:
     return patients.where(F.size("splits") > 1).withColumn("splits", F.array_join(F.sort_array("splits"), ","))
 
 
+def settled_roster(roster: DataFrame) -> DataFrame:
+    """One row for each patient who is listed in exactly one split."""
+    patients = lookup_table(roster, ["subject_id"], F.min("split").alias("split"), F.max("split").alias("last_split"))
+    return patients.where(F.col("split") == F.col("last_split")).drop("last_split")
+
+
 def split_by_roster(rows: DataFrame, roster: DataFrame) -> DataFrame:
     """Give each row its patient's ``split``. A patient in no split, or in several, is left out so that none leaks."""
-    patients = lookup_table(roster, ["subject_id"], F.min("split").alias("split"), F.max("split").alias("last_split"))
-    settled = patients.where(F.col("split") == F.col("last_split"))
-    return rows.join(settled, "subject_id").select(*rows.columns, "split")
+    return rows.join(settled_roster(roster), "subject_id").select(*rows.columns, "split")
 
 
 def holdout_split(rows: DataFrame, key: str, share: float, seed: int = DATASET_SEED) -> DataFrame:

@@ -158,9 +158,9 @@ def class_weights(spark: SparkSession, input_dir: str) -> DataFrame:
     tasks = {"mortality": MORTALITY, "stay": LENGTH_OF_STAY, "diagnosis": DIAGNOSES, "procedure": PROCEDURES}
     uses, vocabularies = {}, {}
     for name, task in tasks.items():
-        train = task.dataset(hospital, texts).where(F.col("split") == TRAIN)
-        uses[name] = train.select(F.explode(task.row_labels()).alias("label"))
-        vocabularies[name] = task.vocabulary(hospital, texts).select("label")
+        rows, vocabulary = task.dataset(hospital, texts)
+        uses[name] = rows.where(F.col("split") == TRAIN).select(F.explode(task.row_labels()).alias("label"))
+        vocabularies[name] = vocabulary.select("label")
     return label_weights(union_sources(uses, "task"), union_sources(vocabularies, "task"), ["task"])
 
 
@@ -186,19 +186,19 @@ class _DatasetOutput:
         return self._spark.read.parquet(self._path("table"))
 
     def write(self, texts: DataFrame) -> DataFrame:
+        rows, vocabulary = self.task.dataset(self._hospital, texts)
         actions = [
-            partial(self._write_rows, texts),
+            partial(self._write_rows, rows),
             partial(write_report, roster_conflicts(self._hospital.roster()), self._folder, "roster_conflicts"),
         ]
         if self.task.multilabel:
-            vocabulary = self.task.vocabulary(self._hospital, texts)
             actions.append(partial(write_label_file, vocabulary, self._path("labels.txt")))
         with restart.writing(self._spark, self._folder, self._settings):
             dataset, *_ = run_together(self._spark, *actions)
         return dataset
 
-    def _write_rows(self, texts: DataFrame) -> DataFrame:
-        dataset = store(self.task.dataset(self._hospital, texts), self._path("table"))
+    def _write_rows(self, rows: DataFrame) -> DataFrame:
+        dataset = store(rows, self._path("table"))
         write_task_files(dataset, self._path("csv"), ["id", "text", self.task.label_column], self._seed)
         return dataset
 
@@ -208,8 +208,6 @@ class _DatasetOutput:
 
 def _build(task: OutcomeTask, hospital: Hospital, output_dir: str | None, admission_only: bool, seed: int) -> DataFrame:
     texts = admission_texts(hospital.notes(), hospital.admissions(), admission_only)
-    if task.vocabulary_needs_texts:
-        texts = stage(texts, "texts")
     return _DatasetOutput(task, hospital, output_dir, admission_only, seed).write(texts)
 
 

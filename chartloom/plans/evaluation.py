@@ -9,11 +9,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartloom.metrics.logged import EVALUATION_KEY, OutputLog
 from chartloom.metrics.predictions import MultiLabel, Predictions, SingleLabel
 from chartloom.metrics.registry import MetricRegistry
-from chartloom.metrics.regression import Regression
 from chartloom.metrics.selection import EarlyStopping, best_thresholds
-from chartloom.operators.outcomes import MORTALITY_LABELS, STAY_LABELS
 from chartloom.operators.relational import flag_best, union_sources
 from chartloom.operators.splits import VAL
 from chartloom.runtime import files
@@ -24,25 +23,15 @@ from chartloom.sources.results import write_probabilities, write_results
 from chartloom.sources.rules import Rules, read_lists
 from chartloom.sources.tables import read_table
 
-EVALUATION_KEY = ("run_name", "step", "split")
-CLASSES = {"mortality": MORTALITY_LABELS, "stay": STAY_LABELS}
-
-
-def single_label_task(outputs: DataFrame, task: str) -> SingleLabel:
-    """The logged outputs of task ``mortality`` or ``stay``."""
-    return SingleLabel(outputs.where(F.col("task") == task), CLASSES[task], EVALUATION_KEY)
-
 
 def evaluate_binary(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the mortality models with accuracy, exact AUC, F1 and Matthews correlation, and write the result."""
-    predictions = single_label_task(_outputs(spark, input_dir), "mortality")
-    return _write_scores(predictions, output_folder(spark, output_dir, "mortality_evaluation"))
+    return _write_scores(_log(spark, input_dir).mortality(), output_folder(spark, output_dir, "mortality_evaluation"))
 
 
 def evaluate_multiclass(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the stay models with accuracy, one-vs-one AUC, F1 and Matthews correlation, and write the result."""
-    predictions = single_label_task(_outputs(spark, input_dir), "stay")
-    return _write_scores(predictions, output_folder(spark, output_dir, "stay_evaluation"))
+    return _write_scores(_log(spark, input_dir).stay(), output_folder(spark, output_dir, "stay_evaluation"))
 
 
 def evaluate_multilabel(
@@ -59,7 +48,7 @@ def evaluate_label_subsets(spark: SparkSession, input_dir: str, *, rules: Rules
 
 def evaluate_regression(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score the models that estimate days in hospital with squared error, R squared and two correlations."""
-    return Regression(_outputs(spark, input_dir).where(F.col("task") == "stay_days"), EVALUATION_KEY).scores()
+    return _log(spark, input_dir).stay_days().scores()
 
 
 def label_auc(spark: SparkSession, input_dir: str, *, rules: Rules | None = None) -> DataFrame:
@@ -98,7 +87,7 @@ def custom_metric(
     if registry is None:
         registry = MetricRegistry()
         registry.register("brier", brier_score)
-    return registry.compute(single_label_task(_outputs(spark, input_dir), "mortality"), metrics)
+    return registry.compute(_log(spark, input_dir).mortality(), metrics)
 
 
 def tune_label_thresholds(spark: SparkSession, input_dir: str, *, rules: Rules | None = None) -> DataFrame:
@@ -110,7 +99,7 @@ def select_best_checkpoint(
     spark: SparkSession, input_dir: str, *, stopping: EarlyStopping = EarlyStopping()
 ) -> DataFrame:
     """Apply early stopping to the val AUC of every mortality run, and pick its best checkpoint and the best run."""
-    scores = single_label_task(_outputs(spark, input_dir).where(F.col("split") == VAL), "mortality").scores()
+    scores = OutputLog(read_table(spark, input_dir, "model_outputs").where(F.col("split") == VAL)).mortality().scores()
     runs = stopping.replay(scores, ["run_name"], "step", "roc_auc").withColumnRenamed("best_score", "best_auc")
     return flag_best(stage(runs, "runs"), "run_name", "best_auc")
 
@@ -135,18 +124,16 @@ def write_predictions(
     return rows.select("output_id", "task", "probs", "predicted")
 
 
-def _outputs(spark: SparkSession, input_dir: str) -> DataFrame:
-    return read_table(spark, input_dir, "model_outputs")
+def _log(spark: SparkSession, input_dir: str) -> OutputLog:
+    return OutputLog(read_table(spark, input_dir, "model_outputs"))
 
 
 def _diagnoses(spark: SparkSession, input_dir: str, rules: Rules | None) -> MultiLabel:
-    (labels,) = read_lists(spark, rules or input_dir, "diagnosis_labels")
-    return MultiLabel(_outputs(spark, input_dir).where(F.col("task") == "diagnosis"), labels, EVALUATION_KEY)
+    return _log(spark, input_dir).diagnosis(*read_lists(spark, rules or input_dir, "diagnosis_labels"))
 
 
 def _classifiers(spark: SparkSession, input_dir: str, rules: Rules | None) -> dict[str, Predictions]:
-    tasks = {task: single_label_task(_outputs(spark, input_dir), task) for task in CLASSES}
-    return {**tasks, "diagnosis": _diagnoses(spark, input_dir, rules)}
+    return {**_log(spark, input_dir).single_label_tasks(), "diagnosis": _diagnoses(spark, input_dir, rules)}
 
 
 def _write_scores(predictions: Predictions, folder: str) -> DataFrame:

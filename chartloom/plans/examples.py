@@ -15,13 +15,13 @@ from chartloom.operators import chunks, examples
 from chartloom.operators.chunks import MAX_CHUNK_SIZE, MIN_CHUNK_SIZE, RECORD_KEY, ChunkSizes
 from chartloom.operators.encoding import VECTORS, Encoding
 from chartloom.operators.examples import EXAMPLE_KEY, MATCH, PARTNER_KEY
-from chartloom.operators.relational import union_sources
+from chartloom.operators.relational import literal_table, union_sources
 from chartloom.operators.tokenization import UNKNOWN_TOKEN, Tokenizer
 from chartloom.plans.tasks import MORTALITY
-from chartloom.runtime import files
 from chartloom.runtime.execution import run_together
 from chartloom.runtime.files import Paths
-from chartloom.runtime.workspace import output_folder, stage, store
+from chartloom.runtime.workspace import output_folder, stage
+from chartloom.sources.encoded import load_encoded, save_encoded
 from chartloom.sources.hospital import Hospital
 from chartloom.sources.pair_corpus import MIN_RECORDS, complete_records, incomplete_records, open_corpus
 from chartloom.sources.reports import write_report
@@ -30,10 +30,9 @@ from chartloom.sources.rules import read_token_ids
 
 def load_tokenizer(spark: SparkSession, input_path: Paths, vocabulary: str | None, **options: bool) -> Tokenizer:
     """The tokenizer of a vocabulary file, which may give the unknown token any id, or of the folder's token list."""
-    if vocabulary is None:
-        return Tokenizer(read_token_ids(spark, input_path), **options)
-    token_ids = read_token_ids(spark, vocabulary)
-    return Tokenizer(token_ids, unknown_id=token_ids.get(UNKNOWN_TOKEN, Tokenizer.unknown_id), **options)
+    token_ids = read_token_ids(spark, input_path, vocabulary)
+    unknown_id = token_ids.get(UNKNOWN_TOKEN, Tokenizer.unknown_id) if vocabulary else Tokenizer.unknown_id
+    return Tokenizer(token_ids, unknown_id=unknown_id, **options)
 
 
 def tokenize_words(spark: SparkSession, input_path: Paths, *, vocabulary: str | None = None) -> DataFrame:
@@ -74,7 +73,7 @@ def encode_text_pairs(
     tokenizer = load_tokenizer(spark, input_path, vocabulary, subwords=subwords)
     records = open_corpus(spark, input_path).records()
     ids = records.withColumns({"first": tokenizer.ids("text_admission"), "second": tokenizer.ids("text_discharge")})
-    encoded = encoding.encode(ids, "first", "second")
+    encoded = encoding.pad(encoding.join(ids, "first", "second"))
     return encoded.select(*RECORD_KEY, "split", *VECTORS, F.lit(MATCH).alias("label"), "n_dropped")
 
 
@@ -92,7 +91,7 @@ def pair_training_examples(
 ) -> DataFrame:
     """Encode a match (label 0) and a mismatch (label 1) for every admission chunk of a corpus.
 
-    The examples are saved under ``pair_examples/table/split=<name>/``, with reports of incomplete records and of
+    The examples are saved under ``pair_examples/`` for ``load_encoded``, with reports of incomplete records and of
     splits that are too small for mismatches.
     """
     folder = output_folder(spark, output_dir, "pair_examples")
@@ -101,17 +100,15 @@ def pair_training_examples(
     records = stage(chunks.with_chunks(open_corpus(spark, input_path).all_records(), tokenizer.ids, sizes), "chunks")
     chunked = complete_records(records)
     pairs = examples.attach_chunks(examples.plan_examples(chunked, seed), chunked)
-    encoded = encoding.encode(pairs, "text_a", "text_b").select(
-        *EXAMPLE_KEY, "split", "example_no", *PARTNER_KEY, "discharge_chunk", *VECTORS
-    )
+    pairs = pairs.select(*EXAMPLE_KEY, "split", "example_no", *PARTNER_KEY, "discharge_chunk", "text_a", "text_b")
     split_sizes = records.groupBy("split").agg(F.count_if("complete").alias("n_records"))
-    saved, *_ = run_together(
+    run_together(
         spark,
-        partial(store, encoded, files.join(folder, "table"), "split"),
+        partial(save_encoded, encoding.join(pairs, "text_a", "text_b").drop("n_dropped"), folder, encoding),
         partial(write_report, incomplete_records(records), folder, "incomplete_records"),
         partial(write_report, split_sizes.where(F.col("n_records") < MIN_RECORDS), folder, "splits_without_mismatches"),
     )
-    return saved
+    return load_encoded(spark, folder)
 
 
 def all_chunk_pairs(
@@ -133,9 +130,12 @@ def sample_examples(
 ) -> DataFrame:
     """Draw training examples in clear text for a person to review. Only the drawn records are cut into chunks."""
     records, sizes = open_corpus(spark, input_path).records(), ChunkSizes.fixed(chunk_size)
-    plan = stage(examples.plan_sample(stage(chunks.chunk_counts(records, sizes), "counts"), n_draws, seed), "sample")
-    needed = plan.select(*RECORD_KEY).union(plan.select(*PARTNER_KEY))
-    chunked = stage(chunks.with_text_chunks(records.join(needed, list(RECORD_KEY), "left_semi"), sizes), "chunks")
+    sample = examples.plan_sample(stage(chunks.chunk_counts(records, sizes), "counts"), n_draws, seed)
+    draws = sample.collect()
+    plan = literal_table(spark, draws, sample.schema.simpleString())
+    in_drawn_file = F.col("file_name").isin(*{name for draw in draws for name in (draw.file_name, draw.partner_file)})
+    drawn = plan.select(*RECORD_KEY).union(plan.select(*PARTNER_KEY))
+    chunked = chunks.with_text_chunks(records.where(in_drawn_file).join(drawn, list(RECORD_KEY), "left_semi"), sizes)
     return examples.attach_chunks(plan, chunked).select(
         "draw_no", *EXAMPLE_KEY, *PARTNER_KEY, "discharge_chunk", "text_a", "text_b"
     )
@@ -151,17 +151,18 @@ def encode_admission_notes(
     lower_case: bool = False,
     encoding: Encoding = Encoding(),
 ) -> DataFrame:
-    """Encode the mortality dataset as classifier input, and save it under ``mortality_encoded/split=<name>/``."""
+    """Encode the mortality dataset as classifier input, and save it under ``mortality_encoded/`` for ``load_encoded``."""
+    folder = output_folder(spark, output_dir, "mortality_encoded")
     tokenizer = load_tokenizer(spark, input_dir, vocabulary, subwords=subwords, lower_case=lower_case)
-    encoded = encode_mortality_dataset(Hospital(spark, input_dir), tokenizer, encoding)
-    return store(encoded, output_folder(spark, output_dir, "mortality_encoded"), "split")
+    save_encoded(mortality_input_ids(Hospital(spark, input_dir), tokenizer, encoding), folder, encoding)
+    return load_encoded(spark, folder)
 
 
-def encode_mortality_dataset(hospital: Hospital, tokenizer: Tokenizer, encoding: Encoding) -> DataFrame:
-    """The rows of ``encode_admission_notes``, without saving them."""
-    ids = MORTALITY.from_notes(hospital).withColumn("ids", tokenizer.ids("text")).withColumn("n_tokens", F.size("ids"))
+def mortality_input_ids(hospital: Hospital, tokenizer: Tokenizer, encoding: Encoding) -> DataFrame:
+    """The mortality dataset with unpadded ``input_ids``, and ``n_tokens``, a text's length before truncation."""
     label = F.col(MORTALITY.label_column).alias("label")
-    return encoding.encode(ids, "ids").select("id", "split", label, "n_tokens", *VECTORS)
+    ids = MORTALITY.dataset(hospital).rows.select("id", "split", label, tokenizer.ids("text").alias("ids"))
+    return encoding.join(ids.withColumn("n_tokens", F.size("ids")), "ids").drop("n_dropped")
 
 
 def sequence_length_stats(spark: SparkSession, input_dir: str, *, encoding: Encoding = Encoding()) -> DataFrame:
@@ -170,7 +171,7 @@ def sequence_length_stats(spark: SparkSession, input_dir: str, *, encoding: Enco
     note_length = encoding.unpadded_length(count_tokens("text"))
     lengths = {
         "pairs": open_corpus(spark, input_dir).records().select("split", pair_length.alias("length")),
-        "mortality": MORTALITY.from_notes(Hospital(spark, input_dir)).select("split", note_length.alias("length")),
+        "mortality": MORTALITY.dataset(Hospital(spark, input_dir)).rows.select("split", note_length.alias("length")),
     }
     return encoding.length_statistics(union_sources(lengths, "dataset"), ["dataset", "split"])
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.codes import CODE_SYSTEMS, DIAGNOSIS
 from chartloom.operators import labels
+from chartloom.operators.notes import admissions_with_text
 from chartloom.operators.outcomes import survivor_stays
-from chartloom.plans.notes import admission_notes
 from chartloom.runtime import files
 from chartloom.runtime.execution import run_together
 from chartloom.runtime.workspace import output_folder, store
@@ -44,8 +44,9 @@ def hierarchy_vocab(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rules: Rules | None = None
 ) -> DataFrame:
     """Sort and number the enriched labels of the admissions that have a note, and write a label file per system."""
-    label_sets = hierarchy_labels(spark, input_dir, rules=rules)
-    vocabulary = labels.sorted_vocabulary(label_sets, admission_notes(spark, input_dir))
+    hospital, label_sets = Hospital(spark, input_dir), hierarchy_labels(spark, input_dir, rules=rules)
+    with_text = admissions_with_text(hospital.notes(), hospital.admissions())
+    vocabulary = labels.sorted_vocabulary(label_sets.join(with_text, "hadm_id", "left_semi"))
     return _write_vocabularies(vocabulary, output_folder(spark, output_dir, "hierarchy_vocab"))
 
 

@@ -20,7 +20,7 @@ def ingest_hospital_csv(spark: SparkSession, input_dir: str, output_dir: str | N
     Later jobs then read only the columns that they need, in parallel, and never parse CSV again.
     """
     folder = output_folder(spark, output_dir, "hospital")
-    tables = Hospital(spark, input_dir).tables()
+    tables = Hospital(spark, input_dir, exports_only=True).tables()
     run_together(spark, *[partial(store, rows, table_path(folder, name)) for name, rows in tables.items()])
     return Hospital(spark, folder).notes().drop("storetime")
 

@@ -18,10 +18,10 @@ from chartloom.runtime import files
 from chartloom.runtime.execution import run_together
 from chartloom.runtime.files import Paths
 from chartloom.runtime.workspace import output_folder, stage
-from chartloom.sources.annotations import parse_notes, parse_span_files, read_record_files
+from chartloom.sources.annotations import parse_notes, parse_span_files, read_record_files, read_sectioned_records
 from chartloom.sources.csv_files import csv_writer
 from chartloom.sources.reports import write_report
-from chartloom.sources.rules import Rules, read_lists, read_synonyms
+from chartloom.sources.rules import Rules, read_lists
 from chartloom.sources.sentences import read_sentences
 from chartloom.sources.task_files import write_task_files
 
@@ -45,7 +45,7 @@ def risk_factor_labels(spark: SparkSession, input_path: Paths) -> DataFrame:
 
 def annotated_sections(spark: SparkSession, input_path: Paths, *, synonym_file: str | None = None) -> DataFrame:
     """Cut each note into cleaned sections at its annotated headings, and give each heading its standard name."""
-    parts = sectioned_records(spark, input_path, synonym_file).select(
+    parts = read_sectioned_records(spark, input_path, synonym_file).select(
         "record_id", F.posexplode("sections").alias("section_no", "part")
     )
     return parts.select("record_id", "section_no", "part.heading", "part.body")
@@ -116,13 +116,6 @@ def risk_factor_dataset(
     return dataset
 
 
-def sectioned_records(spark: SparkSession, input_path: Paths, synonym_file: str | None = None) -> DataFrame:
-    """One row per record with its array of sections."""
-    record_files = read_record_files(spark, input_path)
-    synonyms = read_synonyms(spark, input_path, synonym_file)
-    return records.cut_at_headings(parse_notes(record_files), parse_span_files(record_files), synonyms)
-
-
 def _marked_sides(
     spark: SparkSession, input_path: Paths, folder: str, synonym_file: str | None, rules: Rules | None, texts: list[str]
 ) -> DataFrame:
@@ -130,7 +123,8 @@ def _marked_sides(
     admission, discharge, markers = read_lists(
         spark, rules or input_path, "annotated_admission", "annotated_discharge", "annotated_markers"
     )
-    sides = records.annotated_sides(sectioned_records(spark, input_path, synonym_file), Routing(admission, discharge))
+    sectioned = read_sectioned_records(spark, input_path, synonym_file)
+    sides = records.annotated_sides(sectioned, Routing(admission, discharge))
     sides = stage(sides.select("record_id", "set_name", "problem", "subject_id", *texts), "records")
     problems = sides.where(F.isnotnull("problem")).select("record_id", "set_name", "problem")
     write_report(problems, folder, "unusable_records")

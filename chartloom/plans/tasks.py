@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +11,19 @@ from pyspark.sql import functions as F
 from chartloom.functions.codes import DIAGNOSIS, PROCEDURE, split_labels, without_leading_zeros
 from chartloom.operators import labels, outcomes
 from chartloom.operators.notes import admission_texts
+from chartloom.operators.relational import literal_table
 from chartloom.operators.splits import split_by_roster
+from chartloom.runtime.workspace import stage
 from chartloom.sources.hospital import Hospital
 
 
+class Labelled(NamedTuple):
+    """Labelled rows, and every ``label`` of their task with its ``label_idx``."""
+
+    rows: DataFrame
+    vocabulary: DataFrame
+
+
 @dataclass(frozen=True)
 class OutcomeTask(ABC):
     """Something to predict from the text of an admission."""
@@ -23,28 +32,22 @@ class OutcomeTask(ABC):
     label_column: str
 
     multilabel: ClassVar[bool] = True
-    vocabulary_needs_texts: ClassVar[bool] = False
 
     @abstractmethod
-    def attach_labels(self, hospital: Hospital, texts: DataFrame) -> DataFrame:
+    def label(self, hospital: Hospital, texts: DataFrame) -> Labelled:
         """Add ``label_column`` to the texts that have a label."""
 
-    @abstractmethod
-    def vocabulary(self, hospital: Hospital, texts: DataFrame) -> DataFrame:
-        """Every ``label`` of the task with its ``label_idx``."""
-
     def options(self) -> dict:
         """The settings that change the task's labels."""
         return {}
 
-    def dataset(self, hospital: Hospital, texts: DataFrame) -> DataFrame:
-        """The labelled texts, split by patient."""
-        rows = split_by_roster(self.attach_labels(hospital, texts), hospital.roster())
-        return rows.select(F.col("hadm_id").alias("id"), "subject_id", "text", self.label_column, "split")
-
-    def from_notes(self, hospital: Hospital) -> DataFrame:
-        """The dataset of admission texts, straight from the raw notes."""
-        return self.dataset(hospital, admission_texts(hospital.notes(), hospital.admissions()))
+    def dataset(self, hospital: Hospital, texts: DataFrame | None = None) -> Labelled:
+        """The labelled texts, split by patient. By default the texts are the hospital's admission notes."""
+        if texts is None:
+            texts = admission_texts(hospital.notes(), hospital.admissions())
+        rows, vocabulary = self.label(hospital, texts)
+        rows = rows.select(F.col("hadm_id").alias("id"), "subject_id", "text", self.label_column)
+        return Labelled(split_by_roster(rows, hospital.roster()), vocabulary)
 
     def row_labels(self) -> Column:
         """The labels of a dataset row as an array."""
@@ -60,61 +63,52 @@ class AdmissionTask(OutcomeTask):
 
     multilabel: ClassVar[bool] = False
 
-    def attach_labels(self, hospital: Hospital, texts: DataFrame) -> DataFrame:
-        return self.labeller(texts, hospital.admissions())
-
-    def vocabulary(self, hospital: Hospital, texts: DataFrame) -> DataFrame:
-        return hospital.spark.tvf.posexplode(F.lit(list(self.classes))).toDF("label_idx", "label")
+    def label(self, hospital: Hospital, texts: DataFrame) -> Labelled:
+        vocabulary = literal_table(hospital.spark, list(enumerate(self.classes)), "label_idx int, label string")
+        return Labelled(self.labeller(texts, hospital.admissions()), vocabulary)
 
 
 @dataclass(frozen=True)
 class ShortCodeTask(OutcomeTask):
-    """The three-digit groups of an admission's codes."""
+    """The three-digit groups of an admission's codes. The vocabulary covers all codes, with or without a text."""
 
     system: str
     strip_leading_zeros: bool = False
 
-    def attach_labels(self, hospital: Hospital, texts: DataFrame) -> DataFrame:
-        return outcomes.label_with_sets(texts, labels.short_code_sets(self._codes(hospital)), self.label_column)
-
-    def vocabulary(self, hospital: Hospital, texts: DataFrame) -> DataFrame:
-        return labels.short_code_vocabulary(self._codes(hospital))
+    def label(self, hospital: Hospital, texts: DataFrame) -> Labelled:
+        codes = hospital.codes(self.system)
+        if self.strip_leading_zeros:
+            codes = codes.withColumn("icd9_code", without_leading_zeros(F.col("icd9_code")))
+        rows = texts.join(labels.short_code_sets(codes), "hadm_id")
+        return Labelled(_with_joined_labels(rows, self.label_column), labels.short_code_vocabulary(codes))
 
     def options(self) -> dict:
         return {"strip_leading_zeros": self.strip_leading_zeros}
 
-    def _codes(self, hospital: Hospital) -> DataFrame:
-        codes = hospital.codes(self.system)
-        if self.strip_leading_zeros:
-            return codes.withColumn("icd9_code", without_leading_zeros(F.col("icd9_code")))
-        return codes
-
 
 @dataclass(frozen=True)
 class HierarchyTask(OutcomeTask):
-    """The three-digit groups, four-digit codes and title words of an admission's codes."""
+    """The groups, four-digit codes and title words of an admission's codes. The vocabulary covers those with a text."""
 
     system: str
     stop_words: Sequence[str]
 
-    vocabulary_needs_texts: ClassVar[bool] = True
-
     @classmethod
     def of(cls, system: str, stop_words: Sequence[str]) -> "HierarchyTask":
         """The task of one code system."""
         return cls(f"{system}_hierarchy", "labels", system, stop_words)
 
-    def attach_labels(self, hospital: Hospital, texts: DataFrame) -> DataFrame:
-        return outcomes.label_with_sets(texts, self._label_sets(hospital), self.label_column)
-
-    def vocabulary(self, hospital: Hospital, texts: DataFrame) -> DataFrame:
-        return labels.sorted_vocabulary(self._label_sets(hospital), texts)
+    def label(self, hospital: Hospital, texts: DataFrame) -> Labelled:
+        label_sets = labels.hierarchy_sets(hospital.codes(self.system), hospital.titles(self.system), self.stop_words)
+        rows = stage(texts.join(label_sets, "hadm_id"), self.name)
+        return Labelled(_with_joined_labels(rows, self.label_column), labels.sorted_vocabulary(rows))
 
     def options(self) -> dict:
         return {"stop_words": list(self.stop_words)}
 
-    def _label_sets(self, hospital: Hospital) -> DataFrame:
-        return labels.hierarchy_sets(hospital.codes(self.system), hospital.titles(self.system), self.stop_words)
+
+def _with_joined_labels(rows: DataFrame, column: str) -> DataFrame:
+    return rows.withColumn(column, F.array_join("labels", ","))
 
 
 MORTALITY = AdmissionTask("mortality", "hospital_expire_flag", outcomes.MORTALITY_LABELS, outcomes.label_mortality)

@@ -34,10 +34,9 @@ from chartloom.models.network import onnx_loader, score_encoded
 from chartloom.models.stepwise import StepwiseTrainer
 from chartloom.models.terms import with_terms
 from chartloom.operators.encoding import Encoding
-from chartloom.operators.notes import admission_texts
 from chartloom.operators.relational import literal_table
 from chartloom.operators.splits import SPLITS, TEST, TRAIN, VAL
-from chartloom.plans.examples import encode_mortality_dataset, load_tokenizer
+from chartloom.plans.examples import load_tokenizer, mortality_input_ids
 from chartloom.plans.notes import admission_notes
 from chartloom.plans.records import risk_factor_dataset
 from chartloom.plans.tasks import (
@@ -172,7 +171,7 @@ def risk_factor_transfer(
     def diagnosis_model() -> MultiLabelClassifier:
         if model_dir:
             return read_saved(spark, model_dir, MultiLabelClassifier).restricted_to(codes)
-        rows = DIAGNOSES.from_notes(Hospital(spark, input_dir)).where(F.col("split") == TRAIN)
+        rows = DIAGNOSES.dataset(Hospital(spark, input_dir)).rows.where(F.col("split") == TRAIN)
         return MultiLabelClassifier.fit(_model_input(DIAGNOSES, rows), codes, NaiveBayesSettings(balance_classes=False))
 
     model, records = run_together(
@@ -218,13 +217,18 @@ def train_with_early_stopping(
 ) -> DataFrame:
     """Train the mortality classifier pass by pass until its val AUC stalls, and return a row per pass.
 
-    A run that was interrupted resumes from its last pass when it is given the same output folder and input.
+    The best model is then restored to write the val probabilities. A run that was interrupted resumes from its last
+    pass when it is given the same output folder and input.
     """
     hospital, folder = Hospital(spark, input_dir), output_folder(spark, output_dir, "mortality_stepwise")
     dataset = _class_dataset(MORTALITY, hospital, (TRAIN, VAL))
     train, val = (dataset.where(F.col("split") == split) for split in (TRAIN, VAL))
-    history = StepwiseTrainer(train, val, MORTALITY.classes, folder, hospital.fingerprint).train(stopping, max_epochs)
+    trainer = StepwiseTrainer(train, val, MORTALITY.classes, folder, hospital.fingerprint)
+    history = trainer.train(stopping, max_epochs)
     kept = max((epoch.epoch for epoch in history if epoch.improved), default=None)
+    if kept:
+        scored, death = trainer.best_model().score(val), F.array(softmax(F.col("logits"))[1])
+        write_probabilities(scored, files.join(folder, "probabilities"), "id", death, ["split"])
     schema = "epoch int, train_loss double, val_auc double, improved boolean, is_kept boolean"
     return literal_table(spark, [(*epoch, epoch.epoch == kept) for epoch in history], schema)
 
@@ -265,7 +269,7 @@ def score_with_supplied_network(
 ) -> DataFrame:
     """Score the encoded mortality dataset with a user's own network, an ONNX file, and write the probabilities."""
     tokenizer = load_tokenizer(spark, input_dir, vocabulary, subwords=subwords, lower_case=lower_case)
-    encoded = encode_mortality_dataset(Hospital(spark, input_dir), tokenizer, encoding)
+    encoded = encoding.pad(mortality_input_ids(Hospital(spark, input_dir), tokenizer, encoding))
     logits = score_encoded(encoded, onnx_loader(spark, network_file), encoding.max_length)
     scored = stage(logits.select("id", "split", "label", softmax(F.col("logits")).alias("probs")), "scored")
     write_probabilities(scored, output_folder(spark, output_dir, "network_probabilities"), "id", "probs", ["split"])
@@ -274,7 +278,7 @@ def score_with_supplied_network(
 
 def _class_dataset(task: AdmissionTask, hospital: Hospital, splits: Sequence[str] = SPLITS) -> DataFrame:
     """The stored model input of the rows whose label is one of the task's classes."""
-    rows = _model_input(task, task.from_notes(hospital))
+    rows = _model_input(task, task.dataset(hospital).rows)
     return stage(rows.where(F.col("truth").isin(*task.classes) & F.col("split").isin(*splits)), task.name)
 
 
@@ -288,13 +292,9 @@ def _configured_dataset(spark: SparkSession, config: TaskConfig, seed: int) -> D
 
 
 def _dataset_and_labels(task: OutcomeTask, hospital: Hospital) -> tuple[DataFrame, list[str]]:
-    texts = admission_texts(hospital.notes(), hospital.admissions())
-    if task.vocabulary_needs_texts:
-        texts = stage(texts, "texts")
+    rows, vocabulary = task.dataset(hospital)
     dataset, labels = run_together(
-        hospital.spark,
-        partial(stage, _model_input(task, task.dataset(hospital, texts)), task.name),
-        partial(label_list, task.vocabulary(hospital, texts)),
+        hospital.spark, partial(stage, _model_input(task, rows), task.name), partial(label_list, vocabulary)
     )
     return dataset, labels
 

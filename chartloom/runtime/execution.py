@@ -29,3 +29,8 @@ def spread(rows: DataFrame) -> DataFrame:
     if rows.isStreaming or rows.rdd.getNumPartitions() > cores:
         return rows
     return rows.repartition(cores)
+
+
+def partition_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """Shuffle into the full number of partitions. Spark would merge those of narrow rows that are about to grow."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)

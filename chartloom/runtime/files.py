@@ -6,6 +6,7 @@ Only markers, settings and model weights of a fixed size pass through here. Tabl
 import hashlib
 import io
 import json
+import re
 import uuid
 from collections.abc import Sequence
 from typing import Any
@@ -27,6 +28,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def escape_glob(path: str) -> str:
+    """A glob pattern that matches only this path."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 def _java_class(spark: SparkSession, name: str):
     return getattr(spark.sparkContext._jvm, name)
 
@@ -48,24 +54,18 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or [])
 
 
-def data_files(spark: SparkSession, pattern: str) -> list[str]:
-    """The files that a file, folder or glob pattern stands for, without markers and hidden files."""
+def data_files(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The size of each file that a file, folder or glob pattern stands for, without markers and hidden files."""
     file_system, hadoop_path = _locate(spark, pattern)
-    found, pending = [], list(file_system.globStatus(hadoop_path) or [])
+    sizes, pending = {}, list(file_system.globStatus(hadoop_path) or [])
     while pending:
         status = pending.pop()
         if status.isDirectory():
             children = file_system.listStatus(status.getPath())
             pending += [child for child in children if not child.getPath().getName().startswith(("_", "."))]
         else:
-            found.append(status.getPath().toString())
-    return sorted(found)
-
-
-def total_size(spark: SparkSession, pattern: str) -> int:
-    """The bytes in the files that match a glob pattern."""
-    file_system, hadoop_path = _locate(spark, pattern)
-    return sum(status.getLen() for status in file_system.globStatus(hadoop_path) or [])
+            sizes[status.getPath().toString()] = status.getLen()
+    return dict(sorted(sizes.items()))
 
 
 def fingerprint(spark: SparkSession, *patterns: str) -> str:

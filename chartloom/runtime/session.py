@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows hold whole notes, so a batch of the default 10,000 could crowd a Python worker.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "4096",
+    # The larger jobs generate more than the default 100 classes, and share many of them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of each expression takes longer than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.arrays import computed_once
 from chartloom.functions.headings import without_suffix
-from chartloom.functions.text import unify_line_ends, words
+from chartloom.functions.text import split_lines, words
+from chartloom.operators.records import cut_at_headings
 from chartloom.runtime.execution import spread
 from chartloom.runtime.files import Paths, as_list
+from chartloom.sources.lines import require_content
+from chartloom.sources.rules import read_synonyms
 from chartloom.sources.tables import has_table, read_table
 
 _NOTE_TYPE = "struct<well_formed: boolean, text: string, tags: array<struct<tag: string, time: string>>>"
@@ -25,7 +28,7 @@ def read_record_files(spark: SparkSession, paths: Paths) -> DataFrame:
     if has_table(spark, paths, "annotated_files"):
         return read_table(spark, paths, "annotated_files")
     found = spark.read.text(as_list(paths), wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.{xml,txt}")
-    return found.select(
+    return require_content(found, "XML notes or span files", paths).select(
         F.col("_metadata.file_name"),
         F.element_at(F.split("_metadata.file_path", "/"), -2).alias("set_name"),
         F.col("value").alias("content"),
@@ -63,11 +66,18 @@ def parse_span_files(record_files: DataFrame) -> DataFrame:
         )
         return F.when((F.size(fields) >= 5) & is_offset(F.get(fields, 2)) & is_offset(F.get(fields, 3)), parsed)
 
-    lines = F.transform(F.split(unify_line_ends(F.col("content")), r"\n"), words)
+    lines = F.transform(split_lines(F.col("content")), words)
     spans = F.array_compact(F.transform(lines, span))
     return _with_suffix(record_files, ".txt").select("record_id", "set_name", computed_once(spans).alias("spans"))
 
 
+def read_sectioned_records(spark: SparkSession, paths: Paths, synonym_file: str | None = None) -> DataFrame:
+    """One row per record, with its note cut into ``sections`` at its spans."""
+    record_files = read_record_files(spark, paths)
+    synonyms = read_synonyms(spark, paths, synonym_file)
+    return cut_at_headings(parse_notes(record_files), parse_span_files(record_files), synonyms)
+
+
 def _with_suffix(record_files: DataFrame, suffix: str) -> DataFrame:
     chosen = record_files.where(F.col("file_name").endswith(suffix))
     return spread(chosen.select(without_suffix(F.col("file_name")).alias("record_id"), "set_name", "content"))

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from chartloom.operators.relational import union_all
 from chartloom.runtime import files
 from chartloom.runtime.execution import run_together
+from chartloom.sources.lines import BLOCK_KEY, blocks_of_file, join_lines, lines_of_block, placed_lines
+
+# Spark reads a multi-line CSV file in one task. From this size on, two shuffles are the cheaper way.
+SPLIT_FILES_FROM_BYTES = 2**30
 
 _MAX_HEADER_BYTES = 65_536
 
@@ -26,11 +30,42 @@ class CsvColumn:
     data_type: str = "string"
     required: bool = True
 
+    def typed(self, field: Column) -> Column:
+        """The field as this column's type. A value of another type stops the job if the column is required."""
+        if self.data_type == "string":
+            return field.cast("string")
+        # Exports of integer columns that have gaps often write 12 as 12.0.
+        plain = F.regexp_replace(field, r"\.0*\z", "") if self.data_type.endswith("int") else field
+        value = plain.try_cast(self.data_type)
+        refusal = F.raise_error(F.concat(F.lit(f"Not a {self.data_type} in column {self.header}: "), field))
+        return F.when(field.isNotNull(), F.coalesce(value, refusal)) if self.required else value
+
 
 @dataclass(frozen=True)
 class _Layout:
     headers: tuple[str, ...]
     line_end: str
+    delimiter: str
+    quote: str
+
+    @classmethod
+    def of(cls, spark: SparkSession, path: str, delimiter: str, quote: str) -> "_Layout":
+        start = files.read_bytes(spark, path, _MAX_HEADER_BYTES).decode("utf-8-sig", errors="ignore")
+        line, line_end = re.match(r"([^\r\n]*)(\r\n|\r|\n|)", start).groups()
+        headers = next(csv.reader([line], delimiter=delimiter, quotechar=quote))
+        return cls(tuple(header.strip().lower() for header in headers), line_end or "\n", delimiter, quote)
+
+    def schema(self) -> str:
+        return ", ".join(f"field_{i} string" for i in range(len(self.headers)))
+
+    def options(self) -> dict[str, str]:
+        return {"sep": self.delimiter, "quote": self.quote, "escape": self.quote}
+
+    def has(self, column: CsvColumn) -> bool:
+        return column.header.lower() in self.headers
+
+    def field(self, column: CsvColumn) -> Column:
+        return F.col(f"field_{self.headers.index(column.header.lower())}") if self.has(column) else F.lit(None)
 
 
 def read_csv(
@@ -38,71 +73,62 @@ def read_csv(
 ) -> DataFrame:
     """Read the declared columns of a file, folder or glob pattern, plus ``file_path`` and ``file_order``.
 
-    ``file_order`` rises, with gaps, in the order of a file's rows. An empty field is null, and a value that is not of
-    its column's type stops the job. Spark binds a CSV schema by position, so the header of each file is read first:
-    files may order their columns differently, and one that lacks a required column is refused.
+    ``file_order`` counts a file's rows upwards from some number. An empty field is null. Spark binds a CSV schema by
+    position, so the header of each file is read first: files may order their columns differently, and one that lacks a
+    required column is refused.
     """
-    paths = files.data_files(spark, path)
-    if not paths:
+    sizes = files.data_files(spark, path)
+    if not sizes:
         raise FileNotFoundError(f"No CSV file at {path}")
-    layouts = run_together(spark, *[partial(_read_layout, spark, file, delimiter, quote) for file in paths], at_once=32)
-    by_layout = defaultdict(list)
-    for file, layout in zip(paths, layouts):
-        missing = [c.header for c in columns if c.required and c.header.lower() not in layout.headers]
+    layouts = run_together(spark, *[partial(_Layout.of, spark, file, delimiter, quote) for file in sizes], at_once=32)
+    groups = defaultdict(list)
+    for (file, size), layout in zip(sizes.items(), layouts):
+        missing = [column.header for column in columns if column.required and not layout.has(column)]
         if missing:
             raise ValueError(f"{file} lacks the columns {', '.join(missing)}")
-        by_layout[layout].append(file)
-    return union_all([_read_files(spark, group, layout, columns, delimiter, quote) for layout, group in by_layout.items()])
+        in_blocks = size >= SPLIT_FILES_FROM_BYTES and layout.line_end.endswith("\n")
+        groups[layout, _read_in_blocks if in_blocks else _read_whole].append(files.escape_glob(file))
+
+    def read_group(layout: _Layout, read, paths: list[str]) -> DataFrame:
+        values = [column.typed(layout.field(column)).alias(column.name) for column in columns]
+        return read(spark, paths, layout).select(*values, "file_path", "file_order")
+
+    return union_all([read_group(layout, read, paths) for (layout, read), paths in groups.items()])
 
 
 def csv_writer(rows: DataFrame, quote_all: bool = False, delimiter: str = ",") -> DataFrameWriter:
     """A writer that replaces earlier output, adds a header, doubles inner quotes and trims nothing."""
-    return rows.write.format("csv").mode("overwrite").options(
-        header=True,
-        sep=delimiter,
-        escape='"',
-        quoteAll=quote_all,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        partitionOverwriteMode="static",
-    )
-
-
-def _read_layout(spark: SparkSession, path: str, delimiter: str, quote: str) -> _Layout:
-    start = files.read_bytes(spark, path, _MAX_HEADER_BYTES).decode("utf-8-sig", errors="ignore")
-    line, line_end = re.match(r"([^\r\n]*)(\r\n|\r|\n|)", start).groups()
-    headers = next(csv.reader([line], delimiter=delimiter, quotechar=quote))
-    return _Layout(tuple(header.strip().lower() for header in headers), line_end or "\n")
-
-
-def _read_files(
-    spark: SparkSession, paths: list[str], layout: _Layout, columns: Sequence[CsvColumn], delimiter: str, quote: str
-) -> DataFrame:
+    writer = rows.write.format("csv").mode("overwrite").option("partitionOverwriteMode", "static")
+    untrimmed = writer.options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    return untrimmed.options(header=True, sep=delimiter, escape='"', quoteAll=quote_all)
+
+
+def _read_whole(spark: SparkSession, paths: list[str], layout: _Layout) -> DataFrame:
     # Naming the line end keeps the parser from rewriting the ones inside quoted fields.
-    fields = spark.read.csv(
-        [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in paths],
-        schema=", ".join(f"field_{i} string" for i in range(len(layout.headers))),
-        header=True,
-        multiLine=True,
-        sep=delimiter,
-        quote=quote,
-        escape=quote,
-        lineSep=layout.line_end,
-    )
-    by_header = {header: F.col(f"field_{i}") for i, header in enumerate(layout.headers)}
-    return fields.select(
-        *[_typed(by_header.get(column.header.lower()), column).alias(column.name) for column in columns],
-        F.col("_metadata.file_path"),
-        F.monotonically_increasing_id().alias("file_order"),
-    )
-
-
-def _typed(field: Column | None, column: CsvColumn) -> Column:
-    if field is None:
-        return F.lit(None).cast(column.data_type)
-    if column.data_type == "string":
-        return field
-    # Exports of integer columns that have gaps often write 12 as 12.0.
-    plain = F.regexp_replace(field, r"\.0*\z", "") if column.data_type.endswith("int") else field
-    refusal = F.raise_error(F.concat(F.lit(f"Not a {column.data_type} in column {column.header}: "), field))
-    return F.when(field.isNotNull(), F.coalesce(plain.try_cast(column.data_type), refusal))
+    reader = spark.read.options(header=True, multiLine=True, lineSep=layout.line_end, **layout.options())
+    fields = reader.csv(paths, layout.schema())
+    return fields.select("*", "_metadata.file_path", F.monotonically_increasing_id().alias("file_order"))
+
+
+def _read_in_blocks(spark: SparkSession, paths: list[str], layout: _Layout) -> DataFrame:
+    """A line starts a record if an even number of quotes precede it, provided that only quoted fields hold quotes.
+
+    A block does not know whether it begins inside quotes, so it counts its records for both cases. A running sum over
+    the summaries of the blocks then tells which count holds.
+    """
+    line, filled = F.col("line"), ~F.col("line").isin("", "\r")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(layout.quote)))
+    lines = placed_lines(spark.read.text(paths, lineSep="\n")).withColumn("quotes", quotes)
+    lines = lines.withColumn("parity", (F.sum("quotes").over(lines_of_block()) - F.col("quotes")) % 2)
+    starts_if = [F.count_if(filled & (F.col("parity") == parity)) for parity in (0, 1)]
+
+    blocks = lines.groupBy(*BLOCK_KEY).agg(F.sum("quotes").alias("quotes"), F.array(*starts_if).alias("starts"))
+    blocks = blocks.withColumn("entry", (F.sum("quotes").over(blocks_of_file()) - F.col("quotes")) % 2)
+    starts = F.col("starts")[F.col("entry")]
+    blocks = blocks.select(*BLOCK_KEY, "entry", (F.sum(starts).over(blocks_of_file()) - starts).alias("earlier"))
+
+    lines = lines.withColumn("starts", F.array(*[count.over(lines_of_block()) for count in starts_if]))
+    lines = lines.join(blocks, list(BLOCK_KEY)).where(filled | (F.col("parity") != F.col("entry")))
+    records = join_lines(lines, F.col("earlier") + starts).where(F.col("record_no") > 1)
+    fields = F.from_csv(F.rtrim("record", F.lit("\r")), layout.schema(), layout.options())
+    return records.select(F.inline(F.array(fields)), "file_path", F.col("record_no").alias("file_order"))

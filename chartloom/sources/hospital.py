@@ -38,6 +38,7 @@ class Hospital:
 
     spark: SparkSession
     folder: str
+    exports_only: bool = False
 
     def notes(self) -> DataFrame:
         """Every note."""
@@ -74,14 +75,17 @@ class Hospital:
         """A digest of the input as it was when this was first asked."""
         return input_fingerprint(self.spark, self.folder)
 
+    def _is_stored(self, table: str) -> bool:
+        return not self.exports_only and has_table(self.spark, self.folder, table)
+
     def _read(self, table: str, export: str) -> DataFrame:
-        if has_table(self.spark, self.folder, table):
+        if self._is_stored(table):
             return read_table(self.spark, self.folder, table)
         return self._read_export(table, export)
 
     def _read_parts(self, table: str, part_column: str, exports: dict[str, str], parts: Sequence[str]) -> DataFrame:
         """Read a table that is exported as one file per value of ``part_column``."""
-        if has_table(self.spark, self.folder, table):
+        if self._is_stored(table):
             rows = read_table(self.spark, self.folder, table)
             return rows.where(F.col(part_column).isin(*parts)) if parts else rows
         frames = {part: self._read_export(table, exports[part], part_column) for part in parts or exports}

@@ -1,17 +1,20 @@
 """Pair corpora: text files whose records are an admission side, a ``[SEP]`` line, a discharge side and a blank line."""
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.functions.arrays import computed_once, let, ordered_concat
-from chartloom.functions.text import SPACE, has_content, single_line, strip, unify_line_ends
+from chartloom.functions.arrays import computed_once, let
+from chartloom.functions.text import SPACE, has_content, single_line, split_lines, strip
 from chartloom.operators.chunks import RECORD_KEY
+from chartloom.operators.relational import literal_table
 from chartloom.operators.shuffling import shuffle_order
 from chartloom.runtime import files
 from chartloom.runtime.execution import spread
+from chartloom.sources.lines import BLOCK_KEY, blocks_of_file, join_lines, lines_of_block, placed_lines, require_content
 from chartloom.sources.tables import has_table, read_table
 
 DIVIDER = "[SEP]"
@@ -19,6 +22,9 @@ DIVIDER = "[SEP]"
 # Mismatched pairs need a second record to draw from.
 MIN_RECORDS = 2
 
+# One line end, any white space, and another. CRLF is a single line end.
+_BLANK_LINES = rf"[\r\n](?:(?<=\r)\n)?+[{SPACE}]*[\r\n]"
+
 
 class Corpus(ABC):
     """Corpus files, wherever they are kept."""
@@ -64,9 +70,9 @@ class CorpusTable(Corpus):
         return spread(self._files.select("file_name", "source", "split", numbered))
 
     def _file_counts(self) -> DataFrame:
-        parsed = self._files.select(
+        parsed = spread(self._files).select(
             "file_name",
-            F.split(unify_line_ends(F.col("content")), r"\n").alias("pieces"),
+            split_lines(F.col("content")).alias("pieces"),
             F.transform(self._paragraph_array(), lambda paragraph: _parse_record(paragraph).complete).alias("flags"),
         )
         n_lines = F.size("pieces") - (F.element_at("pieces", -1) == "").cast("long")
@@ -80,7 +86,7 @@ class CorpusTable(Corpus):
 
     @staticmethod
     def _paragraph_array() -> Column:
-        return F.array_remove(F.split(strip(unify_line_ends(F.col("content"))), rf"\n[{SPACE}]*\n"), "")
+        return F.filter(F.split("content", _BLANK_LINES), has_content)
 
 
 class CorpusFolders(Corpus):
@@ -94,53 +100,47 @@ class CorpusFolders(Corpus):
 
     def __init__(self, spark: SparkSession, paths: files.Paths):
         self._spark, self._paths = spark, files.as_list(paths)
-
-    def _lines(self) -> DataFrame:
-        text = self._spark.read.text(self._paths, recursiveFileLookup=True, pathGlobFilter="*.txt*")
-        return text.where(F.col("_metadata.file_path").rlike(self._PATH)).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("line"),
-            has_content(F.col("value")).alias("filled"),
-        )
+        text = spark.read.text(self._paths, recursiveFileLookup=True, pathGlobFilter="*.txt*")
+        lines = placed_lines(text.where(F.col("_metadata.file_path").rlike(self._PATH)))
+        self._lines = require_content(lines, "train or val corpus files", paths)
 
     def _paragraphs(self) -> DataFrame:
-        in_block = Window.partitionBy("file_name", "block").orderBy("place")
-        opens_run = F.col("filled") & ~F.lag("filled", default=False).over(in_block)
-        lines = self._lines().withColumn("run", F.count_if(opens_run).over(in_block))
+        lines = self._lines.withColumn("filled", has_content(F.col("line")))
+        opens_run = F.col("filled") & ~F.lag("filled", default=False).over(lines_of_block())
+        lines = lines.withColumn("run", F.count_if(opens_run).over(lines_of_block()))
 
-        blocks = lines.groupBy("file_name", "block").agg(
+        blocks = lines.groupBy(*BLOCK_KEY).agg(
             F.max("run").alias("n_runs"),
             F.min_by("filled", "place").alias("starts_filled"),
             F.max_by("filled", "place").alias("ends_filled"),
         )
-        in_file = Window.partitionBy("file_name").orderBy("block")
-        continues = F.col("starts_filled") & F.lag("ends_filled", default=False).over(in_file)
-        records_so_far = F.sum(F.col("n_runs") - continues.cast("long")).over(in_file)
-        shifts = blocks.select("file_name", "block", (records_so_far - F.col("n_runs") - 1).alias("shift"))
-
-        paragraphs = (
-            lines.where("filled")
-            .join(shifts, ["file_name", "block"])
-            .groupBy("file_name", (F.col("run") + F.col("shift")).cast("int").alias("record_no"))
-            .agg(ordered_concat("line", F.struct("block", "place"), "\n").alias("paragraph"))
+        continues = F.col("starts_filled") & F.lag("ends_filled", default=False).over(blocks_of_file())
+        records_so_far = F.sum(F.col("n_runs") - continues.cast("long")).over(blocks_of_file())
+        shifts = blocks.select(*BLOCK_KEY, (records_so_far - F.col("n_runs") - 1).alias("shift"))
+
+        record_no = (F.col("run") + F.col("shift")).cast("int")
+        source, *split = (F.regexp_extract("file_path", self._PATH, group) for group in (1, 2, 3))
+        return join_lines(lines.where("filled").join(shifts, list(BLOCK_KEY)), record_no).select(
+            F.col("file_path").alias("file_name"),
+            source.alias("source"),
+            F.concat(*split).alias("split"),
+            "record_no",
+            F.col("record").alias("paragraph"),
         )
-        source, *split = (F.regexp_extract("file_name", self._PATH, group) for group in (1, 2, 3))
-        return paragraphs.withColumns({"source": source, "split": F.concat(*split)})
 
     def _file_counts(self) -> DataFrame:
-        lines = self._lines().groupBy("file_name")
+        lines = self._lines.groupBy(F.col("file_path").alias("file_name"))
+        lines = lines.agg(F.count("*").alias("n_lines"), F.count_if(F.col("line") == "").alias("n_empty_lines"))
         records = self.all_records().groupBy("file_name")
-        return (
-            lines.agg(F.count("*").alias("n_lines"), F.count_if(F.col("line") == "").alias("n_empty_lines"))
-            .join(
-                records.agg(F.count("*").alias("n_records"), F.count_if("complete").alias("n_complete")),
-                "file_name",
-                "left",
-            )
-            .fillna(0)
-        )
+        records = records.agg(F.count("*").alias("n_records"), F.count_if("complete").alias("n_complete"))
+        counted = lines.join(records, "file_name", "left")
+        return counted.unionByName(self._empty_files(), allowMissingColumns=True).fillna(0)
+
+    def _empty_files(self) -> DataFrame:
+        """Files without a byte, which no scan returns."""
+        sizes = [item for path in self._paths for item in files.data_files(self._spark, path).items()]
+        names = [(name,) for name, size in sizes if size == 0 and re.search(self._PATH, name)]
+        return literal_table(self._spark, names, "file_name string")
 
 
 def open_corpus(spark: SparkSession, paths: files.Paths) -> Corpus:
@@ -180,4 +180,4 @@ def _parse_record(paragraph: Column) -> Column:
             ((divider > 1) & (F.size(after) > 0)).alias("complete"),
         )
 
-    return let(F.transform(F.split(paragraph, r"\n"), strip), sides)
+    return let(F.array_remove(F.transform(split_lines(paragraph), strip), ""), sides)

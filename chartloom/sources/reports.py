@@ -15,5 +15,5 @@ def write_report(findings: DataFrame, folder: str, name: str) -> None:
     path = files.join(folder, "reports", name)
     csv_writer(findings).save(path)
     header_line = ",".join(findings.columns) + "\n"
-    if files.total_size(findings.sparkSession, files.join(path, "part-*")) > len(header_line):
+    if sum(files.data_files(findings.sparkSession, path).values()) > len(header_line):
         logger.warning("Found %s; they are listed in %s", name.replace("_", " "), path)

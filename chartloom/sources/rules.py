@@ -67,12 +67,14 @@ def read_synonyms(spark: SparkSession, folder: files.Paths, csv_file: str | None
     return {heading: name for heading, name in last_entries.items() if heading is not None and name is not None}
 
 
-def read_token_ids(spark: SparkSession, path: str) -> dict[str, int]:
-    """Ids by token, from a folder's rule table or a file with one token per line. A token's first entry counts."""
-    if has_table(spark, path, "rule_lists"):
-        numbered = [(row.pos, row.entry) for row in _table_rows(spark, path, ["tokens"])]
+def read_token_ids(spark: SparkSession, folder: files.Paths, vocabulary_file: str | None = None) -> dict[str, int]:
+    """Ids by token, from a file with one token per line or else the folder's rule table. The first entry counts."""
+    if vocabulary_file:
+        numbered = list(enumerate(_read_lines(spark, vocabulary_file)))
+    elif has_table(spark, folder, "rule_lists"):
+        numbered = [(row.pos, row.entry) for row in _table_rows(spark, folder, ["tokens"])]
     else:
-        numbered = list(enumerate(_read_lines(spark, path)))
+        raise ValueError("Name a vocabulary file, as the input has no rule_lists table")
     return {token: token_id for token_id, token in reversed(numbered)}
 
 

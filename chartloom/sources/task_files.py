@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.operators.relational import union_sources
+from chartloom.operators.relational import literal_table, union_sources
 from chartloom.operators.shuffling import shuffle_order
 from chartloom.operators.splits import SPLITS
 from chartloom.runtime import files
@@ -17,9 +17,7 @@ from chartloom.sources.rules import read_settings_file
 MAX_LABELS = 1_000_000
 
 
-def write_task_files(
-    rows: DataFrame, path: str, columns: Sequence[str], seed: int, quote_all: bool = True
-) -> None:
+def write_task_files(rows: DataFrame, path: str, columns: Sequence[str], seed: int, quote_all: bool = True) -> None:
     """Write ``columns`` as CSV under ``split=<name>/``, in a seeded random order of the first column.
 
     The order runs through the part files of a split in the order of their names.
@@ -32,6 +30,8 @@ def read_task_files(
     spark: SparkSession, paths: Mapping[str, str], label_column: str, delimiter: str = ",", quote: str = '"'
 ) -> DataFrame:
     """Read the file or folder of each split into ``split``, ``id``, ``text`` and the unparsed ``label``."""
+    if not paths:
+        return literal_table(spark, [], "id bigint, split string, text string, label string")
     columns = [CsvColumn("id", "id", "bigint"), CsvColumn("text", "text"), CsvColumn(label_column, "label")]
     splits = {split: read_csv(spark, path, columns, delimiter, quote) for split, path in paths.items()}
     return union_sources(splits, "split").select("id", "split", "text", "label").fillna("", ["text", "label"])

@@ -14,12 +14,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from chartloom.functions.codes import CODE_SYSTEMS
 from chartloom.functions.text import strip
+from chartloom.metrics.logged import EVALUATION_KEY, OutputLog
 from chartloom.models.experiment import load_classifier, with_class_probabilities
 from chartloom.operators import labels
 from chartloom.operators.chunks import MAX_CHUNK_SIZE, ChunkSizes, chunk_rows
 from chartloom.operators.notes import REPORT_DESCRIPTION, cut_to_admission, discharge_summaries
 from chartloom.operators.relational import union_sources
-from chartloom.plans.evaluation import CLASSES, EVALUATION_KEY, single_label_task
 from chartloom.runtime import files
 from chartloom.runtime.execution import run_together
 from chartloom.runtime.workspace import output_folder
@@ -84,7 +84,7 @@ def keep_label_sets_current(spark: SparkSession, arrivals: Arrivals, output_dir:
     table = KeyedTable(spark, files.join(folder, "table"), schema, key)
 
     def merge(uses: DataFrame, batch: int) -> None:
-        stored = table.read(batch - 1, matching=uses.select(*key)).select(*key, F.inline("uses"))
+        stored = table.look_up(batch - 1, uses.select(*key), [*key, "uses"]).select(*key, F.inline("uses"))
         table.commit(batch, labels.first_uses(stored.unionByName(uses)))
 
     codes = arrivals.read(spark, "admission_codes").where(F.col("code_system").isin(*CODE_SYSTEMS))
@@ -98,7 +98,7 @@ def keep_confusion_counts(spark: SparkSession, arrivals: Arrivals, output_dir: s
     key = ["task", *EVALUATION_KEY, "true_class", "predicted"]
     schema = "task string, run_name string, step int, split string, true_class int, predicted int, n bigint"
     table = KeyedTable(spark, files.join(folder, "table"), schema, key)
-    rows = union_sources({task: single_label_task(outputs, task).rows().drop("task") for task in CLASSES}, "task")
+    rows = union_sources({name: task.rows() for name, task in OutputLog(outputs).single_label_tasks().items()}, "task")
     rows = rows.withColumnsRenamed({"truth": "true_class", "prediction": "predicted"})
     counts = rows.groupBy(*key).agg(F.count("*").alias("n"))
     arrivals.for_each_batch(folder, counts, lambda changed, batch: table.commit(batch, changed))

@@ -1,6 +1,7 @@
 """A Parquet table that takes upserts and deletes, for deployments without a transactional table format."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,26 +31,28 @@ class KeyedTable:
         """The newest committed version, or -1."""
         return max(self._committed("changes"), default=-1)
 
-    def read(
-        self, version: int | None = None, matching: DataFrame | None = None, columns: Sequence[str] | None = None
-    ) -> DataFrame:
-        """The table as of a version, by default the newest.
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as of a version, by default the newest."""
+        paths = self._paths_as_of(self.last_version() if version is None else version)
+        return self._current_rows(self._scan(paths), len(paths), self._columns)
 
-        ``matching`` keeps the rows that agree with one of its rows in all its columns, before anything is shuffled.
-        Those columns must never change for a key.
+    def look_up(self, version: int, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Some columns of the rows that agree with a row of ``wanted`` in all its columns.
+
+        Those columns must never change for a key. Other rows are dropped before anything is shuffled.
         """
-        version = self.last_version() if version is None else version
-        snapshot = max((number for number in self._committed("snapshot") if number <= version), default=-1)
-        paths = [self._path("snapshot", snapshot)] if snapshot >= 0 else []
-        paths += self._change_paths(snapshot, version)
-        stored = self._scan(paths)
-        if matching is not None:
-            stored = stored.join(matching, matching.columns, "left_semi")
-        columns = list(columns or self._columns)
-        if len(paths) > 1:
-            needed = dict.fromkeys([*self._key, *columns, "deleted", "version"])
-            stored = latest_per_key(stored.select(*needed), self._key, "version")
-        return stored.where(~F.col("deleted")).select(*columns)
+        paths = self._paths_as_of(version)
+        return self._current_rows(self._scan(paths).join(wanted, wanted.columns, "left_semi"), len(paths), columns)
+
+    def fetch(self, version: int, wanted: DataFrame) -> DataFrame:
+        """Like ``look_up`` for whole, wide rows: a scan of the compared columns first finds the files that hold any."""
+        paths = self._paths_as_of(version)
+        n_folders = len(paths)
+        if n_folders > 1:
+            located = self._scan(paths).select(*wanted.columns, "_metadata.file_path")
+            found = located.join(wanted, wanted.columns, "left_semi").select("file_path").distinct()
+            paths = [files.escape_glob(unquote(row.file_path)) for row in found.collect()]
+        return self._current_rows(self._scan(paths).join(wanted, wanted.columns, "left_semi"), n_folders, self._columns)
 
     def net_changes(self, after: int) -> DataFrame:
         """The last row that was written for each key after a version, and whether it was ``deleted``."""
@@ -78,6 +81,16 @@ class KeyedTable:
     def _scan(self, paths: list[str]) -> DataFrame:
         return self._spark.read.schema(self._stored_schema).parquet(*paths)
 
+    def _current_rows(self, stored: DataFrame, n_folders: int, columns: Sequence[str]) -> DataFrame:
+        if n_folders > 1:
+            needed = dict.fromkeys([*self._key, *columns, "deleted", "version"])
+            stored = latest_per_key(stored.select(*needed), self._key, "version")
+        return stored.where(~F.col("deleted")).select(*columns)
+
+    def _paths_as_of(self, version: int) -> list[str]:
+        snapshot = max((number for number in self._committed("snapshot") if number <= version), default=-1)
+        return ([self._path("snapshot", snapshot)] if snapshot >= 0 else []) + self._change_paths(snapshot, version)
+
     def _change_paths(self, after: int, through: int) -> list[str]:
         return [self._path("changes", number) for number in self._committed("changes") if after < number <= through]
 

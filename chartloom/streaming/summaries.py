@@ -46,14 +46,14 @@ class SummaryView:
         version = self._latest_copies.last_version() + 1 if version is None else version
         self._latest_copies.commit(version, self._changed_copies(notes, admissions, version))
         touched = self._latest_copies.net_changes(self.table.last_version()).select("hadm_id")
-        summaries = merge_admission_notes(self._latest_copies.read(version, matching=touched))
+        summaries = merge_admission_notes(self._latest_copies.fetch(version, touched))
         self.table.replace(version, touched.distinct().toDF(self._key), self._derive(summaries))
 
     def _changed_copies(self, notes: DataFrame, admissions: DataFrame, version: int) -> DataFrame:
         """The notes that are now the latest copy of their text, and deletes for the notes that were before."""
         arrived = keep_latest_copy(cohort_summaries(notes, admissions)).drop("n_copies")
         digests = discharge_summaries(notes).select(text_digest().alias("digest"))
-        stored = self._latest_copies.read(version - 1, digests, ["digest", "hadm_id", "row_id", "chartdate"])
+        stored = self._latest_copies.look_up(version - 1, digests, ["digest", "hadm_id", "row_id", "chartdate"])
         holders = stored.select("digest", F.struct("hadm_id", "row_id", note_order().alias("order")).alias("holder"))
         contests = arrived.withColumn("digest", text_digest()).join(holders, "digest", "left")
         winners = contests.where(F.isnull("holder") | (note_order() > F.col("holder.order")))

@@ -1,12 +1,16 @@
 """Helpers for building small tables and for comparing results."""
 
+import csv
+import io
+import json
 import math
 import os
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +57,16 @@ def part_texts(folder: Path) -> list[str]:
     return [path.read_bytes().decode() for path in sorted(folder.glob("part-*"))]
 
 
+def csv_rows(folder: Path) -> list[dict]:
+    """The rows of a folder's CSV part files, in written order."""
+    return [row for text in part_texts(folder) for row in csv.DictReader(io.StringIO(text, newline=""))]
+
+
+def json_rows(folder: Path) -> list[dict]:
+    """The rows of a folder's JSON part files."""
+    return [json.loads(line) for text in part_texts(folder) for line in text.splitlines()]
+
+
 def rule_rows(**lists: Iterable[str]) -> list[dict]:
     """Rows of the table ``rule_lists``."""
     return [
@@ -62,11 +76,25 @@ def rule_rows(**lists: Iterable[str]) -> list[dict]:
     ]
 
 
-def records(frame: DataFrame) -> list[dict]:
+def rows_of(frame: DataFrame) -> list[dict]:
     """The rows of a frame as plain dictionaries."""
     return frame.toArrow().to_pylist()
 
 
+def plan_text(frame: DataFrame) -> str:
+    """The physical plan. After an action on the frame, it is the plan that was run."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
+def pairwise_auc(is_positive: Iterable[bool], scores: Iterable[float]) -> float:
+    """The AUC, from comparing every positive with every negative."""
+    is_positive, scores = np.array(list(is_positive), bool), np.array(list(scores))
+    positives, negatives = scores[is_positive][:, None], scores[~is_positive]
+    return float(np.mean((positives > negatives) + (positives == negatives) / 2))
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
