@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 
 from chartloom.plans import datasets, evaluation, examples, labels, notes, pairs, pretraining, records, training
 from chartloom.runtime.session import build_session
-from chartloom.streaming import jobs as streaming_jobs
+from chartloom.streaming import jobs as streams
 from chartloom.streaming import refresh
 
-_MODULES = (notes, labels, datasets, records, pairs, examples, training, pretraining, evaluation, streaming_jobs, refresh)
+_MODULES = (notes, labels, datasets, records, pairs, examples, training, pretraining, evaluation, streams, refresh)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -49,7 +49,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--result", help="a new folder for the returned rows, as Parquet")
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             command.add_argument(

@@ -52,7 +52,8 @@ def label_places(labels: Column, vocabulary: Sequence[str]) -> Column:
     for place, entry in enumerate(vocabulary):
         places[entry].append(place)
     listed = F.array_intersect(constant(list(places), "array<string>"), labels)
-    return F.sort_array(F.flatten(F.transform(listed, lambda label: constant(places, "map<string, array<int>>")[label])))
+    places_of = constant(places, "map<string, array<int>>")
+    return F.sort_array(F.flatten(F.transform(listed, lambda label: places_of[label])))
 
 
 def multi_hot(places: Column, size: int) -> Column:

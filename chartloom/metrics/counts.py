@@ -59,4 +59,5 @@ def label_report(counts: DataFrame, by: Sequence[str], labels: Sequence[str]) ->
         row(F.lit(number), F.lit(name), F.sum(support), values)
         for number, (name, values) in enumerate(means.items(), start=len(labels))
     ]
-    return counts.groupBy(*by).agg(F.concat(label_rows, F.array(*mean_rows)).alias("rows")).select(*by, F.inline("rows"))
+    reports = counts.groupBy(*by).agg(F.concat(label_rows, F.array(*mean_rows)).alias("rows"))
+    return reports.select(*by, F.inline("rows"))

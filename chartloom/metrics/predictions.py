@@ -66,7 +66,8 @@ class Predictions(ABC):
     def rows(self) -> DataFrame:
         """The usable rows, with the parsed ``truth``, the ``prediction`` and the ``probs``."""
         usable = self.outputs.where(self.truth().isNotNull() & self.has_logits())
-        return usable.withColumns({"truth": self.truth(), "prediction": self.prediction(), "probs": self.probabilities()})
+        parsed = {"truth": self.truth(), "prediction": self.prediction(), "probs": self.probabilities()}
+        return usable.withColumns(parsed)
 
     def unusable_counts(self) -> DataFrame:
         """``n_unusable`` for each evaluation that has such rows."""
@@ -147,7 +148,8 @@ class SingleLabel(Predictions):
 
     def loss(self) -> DataFrame:
         classes = self.rows().groupBy(*self.by, "truth")
-        classes = classes.agg(F.count("*").alias("n"), F.sum(softmax_loss(F.col("logits"), F.col("truth"))).alias("sum"))
+        row_loss = softmax_loss(F.col("logits"), F.col("truth"))
+        classes = classes.agg(F.count("*").alias("n"), F.sum(row_loss).alias("sum"))
         n, n_classes = F.sum("n"), len(self.labels)
         weighted_sum = (n + n_classes) / n_classes * F.sum(F.col("sum") / (F.col("n") + 1))
         return classes.groupBy(*self.by).agg(

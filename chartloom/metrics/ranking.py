@@ -1,7 +1,7 @@
 """Exact rank statistics of groups that are too large to sort in one task.
 
 Rows are first counted per distinct score, which absorbs any number of ties. The scores are then merged up a fixed tree:
-into bands that agree in 32 significant bits, those into bands that agree in 12, and those into the group. A node has
+into bands that agree in 30 significant bits, those into bands that agree in 9, and those into the group. A node has
 at most a few million children, whatever the scores are, so every window is bounded and nothing has to be sampled.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.logits import array_sum
 
-_BAND_BITS = (32, 12)
+_BAND_BITS = (30, 9)
 _DOUBLE_BITS = 53
 _LARGEST_BANDED = 1e290
 
@@ -21,16 +21,20 @@ _SKETCH_QUANTILES = 200
 _SKETCH_ACCURACY = 1000
 
 
-def _with_band(rows: DataFrame, score: str, bits: int) -> DataFrame:
-    """Add ``band``: the score rounded to ``bits`` significant bits by Veltkamp's splitting, which keeps their order.
-
-    ``band_key`` is the same value as an integer; the hash of 64 bits is one-to-one. After a window over a key of
-    floating point, Spark would shuffle again to group by it.
-    """
+def _with_band(rows: DataFrame, by: Sequence[str], score: str, bits: int) -> DataFrame:
+    """Add ``band``: the score rounded to ``bits`` significant bits by Veltkamp's splitting, which keeps their order."""
     bounded = F.greatest(F.least(F.col(score), F.lit(_LARGEST_BANDED)), F.lit(-_LARGEST_BANDED))
     scaled = bounded * (2.0 ** (_DOUBLE_BITS - bits) + 1)
-    band = scaled - (scaled - bounded)
-    return rows.withColumns({"band": band, "band_key": F.xxhash64(band)})
+    return _with_band_key(rows.withColumn("band", scaled - (scaled - bounded)), by, "band")
+
+
+def _with_band_key(rows: DataFrame, by: Sequence[str], band: str) -> DataFrame:
+    """Add ``band_key``, a 64-bit hash of the band, which is one-to-one within a group.
+
+    As the first key of a window it decides nearly every comparison of the sort. It also spares a shuffle, since Spark
+    does not reuse a window's partitioning to group by a key of floating point.
+    """
+    return rows.withColumn("band_key", F.xxhash64(*by, band))
 
 
 def _sum_below(count: str, parent: Sequence[str], score: str) -> Column:
@@ -55,7 +59,7 @@ def roc_auc(cells: DataFrame, by: Sequence[str], **counts: Column) -> DataFrame:
         return children.withColumn("wins", wins).groupBy(*parent).agg(*totals, *kept)
 
     for bits in _BAND_BITS:
-        nodes = merged(_with_band(nodes, "score", bits), [*by, "band_key"], F.first("band").alias("score"))
+        nodes = merged(_with_band(nodes, by, "score", bits), ["band_key", *by], F.first("band").alias("score"))
     auc = F.try_divide("wins", positive.cast("double") * negative)
     return merged(nodes, by).select(*by, *counts, auc.alias("roc_auc"))
 
@@ -94,9 +98,9 @@ def with_running_totals(
     if not bands:
         totals = {f"{name}_total": F.sum(name).over(Window.partitionBy(*by)) for name in counts}
         return rows.withColumns({f"{name}_below": _sum_below(name, by, score) for name in counts} | totals)
-    banded, parent = _with_band(rows, score, bands[0]), [*by, "band_key"]
+    banded, parent = _with_band(rows, by, score, bands[0]), ["band_key", *by]
     parents = banded.groupBy(*parent).agg(F.first("band").alias(score), *[F.sum(name).alias(name) for name in counts])
     parents = with_running_totals(parents.drop("band_key"), by, score, counts, bands[1:])
-    parents = parents.withColumn("band_key", F.xxhash64(score)).drop(score, *counts)
+    parents = _with_band_key(parents, by, score).drop(score, *counts)
     below = {f"{name}_below": F.col(f"{name}_below") + _sum_below(name, parent, score) for name in counts}
     return banded.join(parents, parent).withColumns(below).drop("band", "band_key")

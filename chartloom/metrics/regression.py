@@ -15,7 +15,7 @@ _SIDES = ("truth", "prediction")
 
 @dataclass(frozen=True)
 class Regression:
-    """Rows with a ``true_value`` and one of the ``logits``, the estimate. Rows without two finite numbers are ignored."""
+    """Rows with a ``true_value`` and, as their only logit, an estimate. Rows without two finite numbers are ignored."""
 
     outputs: DataFrame
     by: Sequence[str]

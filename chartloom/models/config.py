@@ -74,7 +74,7 @@ class TaskConfig:
         return read_label_list(spark, self.labels)
 
     def dataset(self, spark: SparkSession, seed: int = TRAINING_SEED) -> DataFrame:
-        """The rows of all splits: ``id``, ``split``, ``text``, their ``labels`` and the ``label_ids`` of listed ones."""
+        """All rows, with ``id``, ``split``, ``text``, their ``labels`` and the ``label_ids`` of the listed ones."""
         paths = {TRAIN: self.train_file, VAL: self.val_file, TEST: self.test_file}
         given = {split: path for split, path in paths.items() if path}
         rows = read_task_files(spark, given, self.label_column, self.delimiter, self.quote)

@@ -7,7 +7,8 @@ train rows alone.
 import json
 import math
 import random
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import cycle, islice
@@ -20,7 +21,7 @@ from chartloom.metrics.predictions import MultiLabel, Predictions, SingleLabel
 from chartloom.metrics.registry import MetricRegistry
 from chartloom.models.classifier import Classifier, read_saved, score_with_each
 from chartloom.models.linear import LinearClassifier, LinearSettings, LinearTrainer
-from chartloom.models.multilabel import MultiLabelClassifier, NaiveBayesSettings
+from chartloom.models.multilabel import MultiLabelClassifier, NaiveBayesSettings, NaiveBayesTrainer
 from chartloom.models.terms import with_terms
 from chartloom.operators.relational import literal_table
 from chartloom.operators.splits import TEST, TRAIN, VAL
@@ -39,7 +40,8 @@ def load_classifier(spark: SparkSession, folder: str) -> Classifier:
 
 def fit_and_save(dataset: DataFrame, labels: Sequence[str], settings: Settings, model_dir: str) -> Classifier:
     """Fit the kind of model that the settings are for, save it, and return it as it reads back."""
-    _fitter(dataset, labels, settings)(settings).save(dataset.sparkSession, model_dir)
+    (model,) = _fit_each(dataset, labels, [settings])
+    model.save(dataset.sparkSession, model_dir)
     return load_classifier(dataset.sparkSession, model_dir)
 
 
@@ -119,9 +121,7 @@ def search(dataset: DataFrame, labels: Sequence[str], trials: Sequence[Settings]
     Writes ``trials``, ``best_settings.json`` and the best ``model`` below ``folder``, and returns the trials.
     """
     spark, val = dataset.sparkSession, dataset.where(F.col("split") == VAL).select("truth", "terms")
-    fit = _fitter(dataset, labels, trials[0])
-    models = run_together(spark, *[partial(fit, settings) for settings in trials])
-
+    models = _fit_each(dataset, labels, trials)
     predictions = as_predictions(models[0], score_with_each(models, val), ["model_no"])
     scores = {row.model_no: row for row in predictions.scores().collect()}
     aucs = [scores[i].roc_auc if scores else None for i in range(len(trials))]
@@ -137,8 +137,8 @@ def search(dataset: DataFrame, labels: Sequence[str], trials: Sequence[Settings]
     return write_results(literal_table(spark, rows, schema), files.join(folder, "trials"))
 
 
-def _fitter(dataset: DataFrame, labels: Sequence[str], like: Settings) -> Callable[[Settings], Classifier]:
-    train = dataset.where(F.col("split") == TRAIN)
-    if isinstance(like, NaiveBayesSettings):
-        return partial(MultiLabelClassifier.fit, train, labels)
-    return LinearTrainer(train, labels).fit
+def _fit_each(dataset: DataFrame, labels: Sequence[str], trials: Sequence[Settings]) -> list[Classifier]:
+    spark, train = dataset.sparkSession, dataset.where(F.col("split") == TRAIN)
+    is_multilabel = isinstance(trials[0], NaiveBayesSettings)
+    with nullcontext(NaiveBayesTrainer(train, labels)) if is_multilabel else LinearTrainer(train, labels) as trainer:
+        return run_together(spark, *[partial(trainer.fit, settings) for settings in trials])

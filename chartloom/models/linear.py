@@ -53,7 +53,10 @@ class LinearClassifier(Classifier):
 
 
 class LinearTrainer:
-    """Fits any number of models to the same rows, whose ``truth`` is a label. Other rows are ignored."""
+    """Fits any number of models to the same rows, whose ``truth`` is a label. Other rows are ignored.
+
+    MLlib reads the feature vectors twice per fit, so they are cached for the length of a ``with`` block.
+    """
 
     def __init__(
         self, train: DataFrame, labels: Sequence[str], input_column: str = TERMS, n_features: int = N_HASHED_FEATURES
@@ -63,9 +66,17 @@ class LinearTrainer:
         self._labels, self._input_column, self._n_features = list(labels), input_column, n_features
         self._counts = {label: counts[label] for label in labels if label in counts}
         if input_column == TERMS:
-            self._rows = HashingTF(inputCol=TERMS, outputCol="features", numFeatures=n_features).transform(known)
+            featured = HashingTF(inputCol=TERMS, outputCol="features", numFeatures=n_features).transform(known)
         else:
-            self._rows = known.withColumn("features", array_to_vector(F.col(input_column)))
+            featured = known.withColumn("features", array_to_vector(F.col(input_column)))
+        self._rows = featured.select("truth", "features")
+
+    def __enter__(self) -> "LinearTrainer":
+        self._rows.persist()
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._rows.unpersist()
 
     def fit(self, settings: LinearSettings = LinearSettings()) -> LinearClassifier:
         """Fit one model. With fewer than two classes in the rows, it is a constant."""

@@ -48,27 +48,6 @@ class MultiLabelClassifier(Classifier):
 
     multilabel: ClassVar[bool] = True
 
-    @classmethod
-    def fit(
-        cls, train: DataFrame, labels: Sequence[str], settings: NaiveBayesSettings = NaiveBayesSettings()
-    ) -> "MultiLabelClassifier":
-        """Fit to rows with ``terms`` and a comma-joined ``truth``."""
-        if len(labels) * settings.terms_per_label > MAX_WEIGHTS:
-            raise ValueError(f"The model could exceed {MAX_WEIGHTS:,} weights; lower terms_per_label")
-        counts = stage(_count_terms_by_label(train, labels), "term_counts")
-        totals = dict(counts.where(F.col("term") == _ANY_TERM).select("label_idx", "count").collect())
-        n_rows, positives = totals.get(_ANY_LABEL, 0), np.array([totals.get(i, 0) for i in range(len(labels))])
-
-        chosen = _choose_terms(counts, n_rows, positives.tolist(), settings).toArrow()
-        chosen = chosen.sort_by([("term", "ascending"), ("label_idx", "ascending")])
-        terms, label_indices, if_present, if_absent = (column.to_numpy() for column in chosen.columns)
-
-        odds = (positives + 0.5) / (n_rows - positives + 0.5)
-        if settings.balance_classes:
-            odds = odds * balancing_weight(positives, positives.sum(), len(labels))
-        bias = np.log(odds) + np.bincount(label_indices, if_absent, len(labels))
-        return cls(list(labels), TERMS, bias, terms, label_indices, if_present - if_absent)
-
     def restricted_to(self, labels: Sequence[str]) -> "MultiLabelClassifier":
         """The same model for other labels. One that it does not know gets its lowest bias and no terms."""
         places = {label: i for i, label in enumerate(self.labels)}
@@ -89,6 +68,32 @@ class MultiLabelClassifier(Classifier):
         return sums.reshape(n_rows, n_labels) + self.bias
 
 
+class NaiveBayesTrainer:
+    """Counts rows with ``terms`` and a comma-joined ``truth`` once, and fits any number of models to the counts."""
+
+    def __init__(self, train: DataFrame, labels: Sequence[str]):
+        self._labels = list(labels)
+        self._counts = stage(_count_terms_by_label(train, labels), "term_counts")
+        totals = dict(self._counts.where(F.col("term") == _ANY_TERM).select("label_idx", "count").collect())
+        self._n_rows = totals.get(_ANY_LABEL, 0)
+        self._positives = np.array([totals.get(label_idx, 0) for label_idx in range(len(labels))])
+
+    def fit(self, settings: NaiveBayesSettings = NaiveBayesSettings()) -> MultiLabelClassifier:
+        """Fit one model."""
+        n_labels, positives = len(self._labels), self._positives
+        if n_labels * settings.terms_per_label > MAX_WEIGHTS:
+            raise ValueError(f"The model could exceed {MAX_WEIGHTS:,} weights; lower terms_per_label")
+        chosen = _choose_terms(self._counts, self._n_rows, positives.tolist(), settings).toArrow()
+        chosen = chosen.sort_by([("term", "ascending"), ("label_idx", "ascending")])
+        terms, label_indices, if_present, if_absent = (column.to_numpy() for column in chosen.columns)
+
+        odds = (positives + 0.5) / (self._n_rows - positives + 0.5)
+        if settings.balance_classes:
+            odds = odds * balancing_weight(positives, positives.sum(), n_labels)
+        bias = np.log(odds) + np.bincount(label_indices, if_absent, n_labels)
+        return MultiLabelClassifier(self._labels, TERMS, bias, terms, label_indices, if_present - if_absent)
+
+
 def _count_terms_by_label(train: DataFrame, labels: Sequence[str]) -> DataFrame:
     vocabulary = train.sparkSession.tvf.posexplode(constant([None, *labels], "array<string>"))
     vocabulary = vocabulary.select((F.col("pos") + _ANY_LABEL).alias("label_idx"), F.col("col").alias("listed"))

@@ -1,7 +1,5 @@
 """The input of every model: the distinct words of a whole text, as hashes."""
 
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -38,32 +36,32 @@ def shared_terms(first: Column | str, second: Column | str) -> Column:
 class TermMatrix:
     """A batch of term arrays as a sparse matrix with a row per text. Terms are folded into ``width`` columns."""
 
-    # Bounds the temporary arrays of a product.
-    _ENTRIES_AT_ONCE = 2**14
-
     def __init__(self, term_arrays: pa.ListArray, width: int):
-        self._shape = len(term_arrays), width
-        self._rows = np.repeat(np.arange(len(term_arrays)), term_arrays.value_lengths().to_numpy())
+        self._width, self._lengths = width, term_arrays.value_lengths().to_numpy()
         self._columns = term_arrays.flatten().to_numpy() % width
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """For each text, the sum of the matrix rows of its terms."""
-        return self._summed(matrix, self._columns, self._rows, self._shape[0])
+        return _sum_runs(matrix, self._columns, self._lengths)
 
     def transposed_times(self, matrix: np.ndarray) -> np.ndarray:
         """For each column, the sum of the matrix rows of the texts that have it."""
-        order = np.argsort(self._columns, kind="stable")
-        return self._summed(matrix, self._rows[order], self._columns[order], self._shape[1])
-
-    def _summed(self, matrix: np.ndarray, sources: np.ndarray, sorted_targets: np.ndarray, size: int) -> np.ndarray:
-        """Each sum is taken in one piece, so a text's result does not depend on its place in the batch."""
-        result = np.zeros((size, *matrix.shape[1:]), matrix.dtype)
-        edges = np.flatnonzero(np.diff(sorted_targets, prepend=-1, append=-1))
-        cuts = np.unique(np.searchsorted(edges, [*range(0, len(sources), self._ENTRIES_AT_ONCE), len(sources)]))
-        for first, last in pairwise(cuts):
-            starts, entries = edges[first:last], sources[edges[first] : edges[last]]
-            result[sorted_targets[starts]] = np.add.reduceat(matrix[entries], starts - starts[0])
-        return result
+        texts = np.repeat(np.arange(len(self._lengths)), self._lengths)
+        return _sum_runs(matrix, texts[np.argsort(self._columns)], np.bincount(self._columns, minlength=self._width))
+
+
+def _sum_runs(matrix: np.ndarray, picks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Sum the picked rows of a matrix over consecutive runs of the given lengths.
+
+    Step k adds the k-th row of every run that has one. A sum therefore never depends on the other runs of its batch.
+    """
+    longest_first = np.argsort(-lengths)
+    starts = (np.cumsum(lengths) - lengths)[longest_first]
+    n_longer = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+    sums = np.zeros((len(lengths), *matrix.shape[1:]), matrix.dtype)
+    for step, n_runs in enumerate(n_longer):
+        sums[:n_runs] += matrix[picks[starts[:n_runs] + step]]
+    return sums[np.argsort(longest_first)]
 
 
 def as_list_array(matrix: np.ndarray) -> pa.ListArray:

@@ -37,9 +37,9 @@ def with_shuffle_position(rows: DataFrame, by: Sequence[str], key: Sequence[str]
         )
     )
     place_in_bucket = F.row_number().over(Window.partitionBy(*by, "bucket").orderBy(*order)) - 1
-    return partition_by(bucketed, *by, "bucket").join(bucket_starts, [*by, "bucket"]).select(
-        *rows.columns, (F.col("bucket_start") + place_in_bucket).alias("position"), "group_size"
-    )
+    # The join and the window share one shuffle of the rows.
+    placed = partition_by(bucketed, *by, "bucket").join(bucket_starts.hint("shuffle_hash"), [*by, "bucket"])
+    return placed.select(*rows.columns, (F.col("bucket_start") + place_in_bucket).alias("position"), "group_size")
 
 
 class RandomOrder:

@@ -10,7 +10,8 @@ from chartloom.plans.notes_sql import (
 )
 
 _SCRUBBED = """
-replace(replace(replace(text, 'patient died', ''), 'patient deceased', ''), chr(10) || 'deceased' || chr(10), chr(10))"""
+replace(
+    replace(replace(text, 'patient died', ''), 'patient deceased', ''), chr(10) || 'deceased' || chr(10), chr(10))"""
 _FLAGS = "SELECT hadm_id, hospital_expire_flag FROM admissions WHERE hospital_expire_flag IS NOT NULL"
 
 

@@ -118,7 +118,8 @@ def write_predictions(
             F.concat_ws(",", task.prediction()).alias("predicted"),
         )
 
-    rows = union_sources({name: predicted(task) for name, task in _classifiers(spark, input_dir, rules).items()}, "task")
+    tasks = _classifiers(spark, input_dir, rules)
+    rows = union_sources({name: predicted(task) for name, task in tasks.items()}, "task")
     folder = output_folder(spark, output_dir, "predictions")
     write_probabilities(rows, folder, "example_id", "probs", ["task", *EVALUATION_KEY])
     return rows.select("output_id", "task", "probs", "predicted")

@@ -44,7 +44,8 @@ FROM (
 def _auc(cells: str, key: str) -> str:
     return f"""
 SELECT {key}, count(*) FILTER (positive) AS n_positive, count(*) FILTER (NOT positive) AS n_negative,
-    (sum(mid_rank) FILTER (positive) - n_positive * (n_positive + 1) / 2) / nullif(n_positive * n_negative, 0) AS roc_auc
+    (sum(mid_rank) FILTER (positive) - n_positive * (n_positive + 1) / 2)
+        / nullif(n_positive * n_negative, 0) AS roc_auc
 FROM (
     SELECT *, rank() OVER (PARTITION BY {key} ORDER BY score)
         + (count(*) OVER (PARTITION BY {key}, score) - 1) / 2 AS mid_rank

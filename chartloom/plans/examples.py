@@ -151,7 +151,7 @@ def encode_admission_notes(
     lower_case: bool = False,
     encoding: Encoding = Encoding(),
 ) -> DataFrame:
-    """Encode the mortality dataset as classifier input, and save it under ``mortality_encoded/`` for ``load_encoded``."""
+    """Encode the mortality dataset as classifier input, saved under ``mortality_encoded/`` for ``load_encoded``."""
     folder = output_folder(spark, output_dir, "mortality_encoded")
     tokenizer = load_tokenizer(spark, input_dir, vocabulary, subwords=subwords, lower_case=lower_case)
     save_encoded(mortality_input_ids(Hospital(spark, input_dir), tokenizer, encoding), folder, encoding)

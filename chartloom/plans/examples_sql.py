@@ -65,7 +65,8 @@ FROM words LEFT JOIN whole ON word = words.token""")
 def _chunks(size: str) -> str:
     return f"""
 WITH sized AS (
-    SELECT *, {size} AS chunk_size, (n_tokens + chunk_size - 1) // chunk_size AS k, n_tokens // k AS q, n_tokens % k AS r
+    SELECT *, {size} AS chunk_size, (n_tokens + chunk_size - 1) // chunk_size AS k,
+        n_tokens // k AS q, n_tokens % k AS r
     FROM ({_WORDS})),
 grouped AS (
     SELECT {_SIDE}, chunk_size,

@@ -89,7 +89,10 @@ FROM admissions JOIN patients USING (subject_id)"""
 
 _CHECKS = {
     "note_no_admission": ("note_events", "hadm_id IS NULL"),
-    "note_unknown_admission": ("note_events", "hadm_id IS NOT NULL AND hadm_id NOT IN (SELECT hadm_id FROM admissions)"),
+    "note_unknown_admission": (
+        "note_events",
+        "hadm_id IS NOT NULL AND hadm_id NOT IN (SELECT hadm_id FROM admissions)",
+    ),
     "note_no_patient": ("note_events", "subject_id IS NULL"),
     "note_wrong_patient": (
         "note_events",

@@ -17,7 +17,7 @@ from chartloom.functions.logits import softmax, top_class
 from chartloom.metrics.predictions import LABEL_SUBSETS
 from chartloom.metrics.registry import MetricRegistry
 from chartloom.metrics.selection import EarlyStopping
-from chartloom.models.classifier import Classifier, is_saved, read_saved
+from chartloom.models.classifier import is_saved, read_saved
 from chartloom.models.config import TaskConfig
 from chartloom.models.experiment import (
     SearchSpace,
@@ -29,7 +29,7 @@ from chartloom.models.experiment import (
     with_class_probabilities,
 )
 from chartloom.models.linear import LinearSettings
-from chartloom.models.multilabel import MultiLabelClassifier, NaiveBayesSettings
+from chartloom.models.multilabel import MultiLabelClassifier, NaiveBayesSettings, NaiveBayesTrainer
 from chartloom.models.network import onnx_loader, score_encoded
 from chartloom.models.stepwise import StepwiseTrainer
 from chartloom.models.terms import with_terms
@@ -172,7 +172,7 @@ def risk_factor_transfer(
         if model_dir:
             return read_saved(spark, model_dir, MultiLabelClassifier).restricted_to(codes)
         rows = DIAGNOSES.dataset(Hospital(spark, input_dir)).rows.where(F.col("split") == TRAIN)
-        return MultiLabelClassifier.fit(_model_input(DIAGNOSES, rows), codes, NaiveBayesSettings(balance_classes=False))
+        return NaiveBayesTrainer(_model_input(DIAGNOSES, rows), codes).fit(NaiveBayesSettings(balance_classes=False))
 
     model, records = run_together(
         spark, diagnosis_model, partial(risk_factor_dataset, spark, input_dir, folder, rules=rules)

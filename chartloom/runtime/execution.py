@@ -24,9 +24,12 @@ def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a scan of few splits among all cores before costly per-row work. Larger scans are not shuffled."""
+    """Share a stream's batch, or a scan of few splits, among all cores before costly per-row work.
+
+    A scan with more splits than there are cores is not shuffled.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() > cores:
+    if not rows.isStreaming and rows.rdd.getNumPartitions() > cores:
         return rows
     return rows.repartition(cores)
 

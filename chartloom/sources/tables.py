@@ -49,7 +49,8 @@ def has_table(spark: SparkSession, paths: files.Paths, table: str) -> bool:
 
 def input_fingerprint(spark: SparkSession, folder: str) -> str:
     """A digest that tells whether a folder still holds the same tables and CSV exports."""
-    return files.fingerprint(spark, files.join(folder, f"{{{','.join(SCHEMAS)}}}.parquet"), files.join(folder, "*.csv*"))
+    any_table = "{" + ",".join(SCHEMAS) + "}"
+    return files.fingerprint(spark, table_path(folder, any_table), files.join(folder, "*.csv*"))
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -125,6 +125,6 @@ def append_note_scores(
 ) -> DataFrame:
     """Score each arriving discharge report on its own with a saved model, from its admission sections."""
     reports = discharge_summaries(arrivals.read(spark, "note_events")).where(F.col("description") == REPORT_DESCRIPTION)
-    texts = cut_to_admission(reports.select("row_id", "hadm_id", strip("text").alias("text")))
+    texts = cut_to_admission(spread(reports.select("row_id", "hadm_id", strip("text").alias("text"))))
     scores = with_class_probabilities(load_classifier(spark, model_dir), texts)
     return arrivals.append(output_folder(spark, output_dir, "note_scores"), scores)

@@ -42,7 +42,8 @@ def refresh_stay_dataset(
 
 def _describe_changes(old: DataFrame, changes: DataFrame) -> DataFrame:
     values = F.struct(*old.drop("id").columns)
-    both = old.select("id", values.alias("old")).join(changes.select("id", values.alias("new"), "deleted"), "id", "full")
+    new = changes.select("id", values.alias("new"), "deleted")
+    both = old.select("id", values.alias("old")).join(new, "id", "full")
     was_there, deleted = F.isnotnull("old"), F.col("deleted")
     change_type = (
         F.when(~was_there, "inserted")

@@ -110,9 +110,10 @@ TITLES = [
 ]
 
 _TAGS = '<T><CAD time="before DCT"><OBESE time="after DCT"/></CAD><!-- c --><CAD time="after DCT"/><DIABETES/></T>'
+_MESSY_SPANS = "t h 22 26 Plan\r\n\rt h 0 2 C/C:\nt h x 1 bad\nshort 1 2\nt\u00a0h 36 40 MEDS\nt h 900 905 Past  End"
 _RECORD_FILES = [
     ("1-1.xml", "a", f"<r><N><![CDATA[CC: 𝛽 pain --- 130/80\r\nPlan: rest &]]>&amp;\rMeds: x</N>{_TAGS}</r>"),
-    ("1-1.txt", "a", "t h 22 26 Plan\r\n\rt h 0 2 C/C:\nt h x 1 bad\nshort 1 2\nt\u00a0h 36 40 MEDS\nt h 900 905 Past  End"),
+    ("1-1.txt", "a", _MESSY_SPANS),
     ("1-2.xml", "a", "<r><N>CC: cut off"),
     ("1-2.txt", "a", "t h 0 2 CC"),
     ("2-1.xml", "a", '<r><N/><T><OBESE time="before dct"/></T></r>'),
@@ -182,7 +183,11 @@ _ARTICLES = [
     ("encyclopedia", "xyz a\r\nb\u00a0", [*_REPEATED_NAMES, _span("care", "", 3, 9), _span("origin", "", 4, 1), None]),
     ("encyclopedia", "xyz", [_span("signs", "", 0, 3), _span("signs", None, 0, 0), _span(None, "A", 0, 3)]),
     ("encyclopedia", "empty", []),
-    ("question_answer", "so. What is\nit? A rash.Rest. Why? adad  ", [_span("signs", "", 0, 23), _span("care", "", 23, 20)]),
+    (
+        "question_answer",
+        "so. What is\nit? A rash.Rest. Why? adad  ",
+        [_span("signs", "", 0, 23), _span("care", "", 23, 20)],
+    ),
     ("question_answer", "Why? ad", [_span("signs", "", 0, 4), _span("care", "", 0, 7)]),
     ("question_answer", None, None),
     ("blog", "another source", [_span("signs", "", 0, 3)]),
@@ -201,7 +206,7 @@ _CORPUS = {
         "no divider\n\n[SEP]\nno admission\n\nno discharge\n[SEP]\n[SEP]\r\r"
         f"fever{'s' * 95} fever{'s' * 96} feversx\n[SEP]\nlast"
     ),
-    "b/long_train.txt": f"{_LONG_SIDE}\n[SEP]\n{_LONG_SIDE}\n\n{_LONG_SIDE}\n[SEP]\nfever\n\nx\n[SEP]\n{_LONG_SIDE}\n\n",
+    "b/long_train.txt": "{0}\n[SEP]\n{0}\n\n{0}\n[SEP]\nfever\n\nx\n[SEP]\n{0}\n\n".format(_LONG_SIDE),
     "b/alone_val.txt": f"{_LONG_SIDE[:500]}\n[SEP]\nfever\n",
 }
 CORPUS_FILES = [
@@ -210,7 +215,7 @@ CORPUS_FILES = [
 ]
 
 _OUTPUTS = [
-    *[("mortality", "a", 1, "val", truth, [0.0, logit]) for truth, logit in zip("00111", [-2.0, 0.5, 0.5, 900.0, -900.0])],
+    *[("mortality", "a", 1, "val", truth, [0, logit]) for truth, logit in zip("00111", [-2, 0.5, 0.5, 900, -900])],
     ("mortality", "a", 1, "val", "1", [0.0, -0.0]),
     ("mortality", "a", 1, "val", "0", [-0.0, 0.0]),
     ("mortality", "a", 1, "val", "2", [0.0, 1.0]),
@@ -237,8 +242,9 @@ _ESTIMATES = [
     *[("same truth", 0.1, [estimate]) for estimate in (1.0, 2.0, 3.0)],
     *[("same estimate", truth, [0.1]) for truth in (1.0, 2.0, 3.0)],
 ]
+_OUTPUT_COLUMNS = ("task", "run_name", "step", "split", "truth", "logits", "true_value")
 OUTPUTS = [
-    dict(zip(("output_id", "example_id", "task", "run_name", "step", "split", "truth", "logits", "true_value"), (i, i, *row)))
+    {"output_id": i, "example_id": i, **dict(zip(_OUTPUT_COLUMNS, row))}
     for i, row in enumerate(_OUTPUTS + [("stay_days", run, 1, "val", None, logits, y) for run, y, logits in _ESTIMATES])
 ]
 

@@ -19,7 +19,8 @@ def test_every_job_explains_its_options(capsys):
 
 
 def test_false_switches_an_option_off(odd_tables, tmp_path):
-    cli.main(["mortality_dataset", "--input-dir", odd_tables, "--output-dir", str(tmp_path), "--admission-only", "False"])
+    folders = ["--input-dir", odd_tables, "--output-dir", str(tmp_path)]
+    cli.main(["mortality_dataset", *folders, "--admission-only", "False"])
     assert [path.name for path in tmp_path.iterdir()] == ["mortality_full_text"]
 
 

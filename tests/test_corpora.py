@@ -39,7 +39,10 @@ def test_several_json_files_without_ids_are_one_input(spark, tmp_path):
 
 def test_answers_lose_their_question_and_only_kept_pairs_are_written(spark, tmp_path):
     def answer(doc_id: int, signs: str, care: str) -> dict:
-        spans = [{"aspect": "signs", "begin": 0, "length": len(signs)}, {"aspect": "care", "begin": len(signs), "length": 99}]
+        spans = [
+            {"aspect": "signs", "begin": 0, "length": len(signs)},
+            {"aspect": "care", "begin": len(signs), "length": len(care)},
+        ]
         return {"doc_id": doc_id, "text": signs + care, "annotations": spans}
 
     documents = [answer(1, "What is it? A rash.", "Rest. See a doctor."), answer(2, "Why?", "Rest.")]
@@ -52,7 +55,8 @@ def test_answers_lose_their_question_and_only_kept_pairs_are_written(spark, tmp_
 
 
 def test_heading_lists_can_be_text_files(spark, tmp_path):
-    sections = [{"heading": "WHY ", "content": "a\nb"}, {"heading": "WHY", "content": "x"}, {"heading": "DONE", "content": "c"}]
+    contents = {"WHY ": "a\nb", "WHY": "x", "DONE": "c"}
+    sections = [{"heading": heading, "content": content} for heading, content in contents.items()]
     lists = {"transcription_admission.txt": "WHY \r\n", "transcription_discharge.txt": "DONE"}
     write_files(tmp_path, {"reports.json": json.dumps([{"sections": sections}]), **lists})
     (row,) = pairs.transcription_pairs(spark, str(tmp_path / "reports.json"), rules=str(tmp_path)).collect()
@@ -78,11 +82,15 @@ def test_a_folder_without_corpus_files_is_refused(spark, tmp_path):
 def test_files_that_are_read_in_blocks_give_the_records_of_whole_files(spark, tmp_path):
     source = random.Random(0)
     lines = ["", "", " ", "[SEP]", "[SEP]", "fever", " rash ", "long line " * 20]
+    shapes = [("a", "train", "\n", 300), ("b", "val", "\r\n", 200), ("c", "val", "", 0)]
     contents = {
         f"wards/{name}_{split}.txt": "".join(source.choice(lines) + line_end for _ in range(n_lines))
-        for name, split, line_end, n_lines in [("a", "train", "\n", 300), ("b", "val", "\r\n", 200), ("c", "val", "", 0)]
+        for name, split, line_end, n_lines in shapes
     }
-    table = [{"file_name": name, "source": "wards", "split": name[8:-4], "content": text} for name, text in contents.items()]
+    table = [
+        {"file_name": name, "source": "wards", "split": split, "content": text}
+        for (name, text), (_, split, _, _) in zip(contents.items(), shapes)
+    ]
 
     def results(path: str) -> list:
         corpus = open_corpus(spark, path)
@@ -111,7 +119,8 @@ def test_written_corpora_can_be_combined(spark, tables, tmp_path):
     n_predicted = pairs.predicted_section_pairs(spark, tables, str(tmp_path)).count()
     n_reports = pairs.case_report_pairs(spark, tables, str(tmp_path)).where("kept").count()
     combined = pairs.combine_corpora(spark, [str(tmp_path / "predicted_pairs"), str(tmp_path / "case_report_pairs")])
-    assert dict(combined.groupBy("source").count().collect()) == {"predicted_pairs": n_predicted, "case_report_pairs": n_reports}
+    sizes = dict(combined.groupBy("source").count().collect())
+    assert sizes == {"predicted_pairs": n_predicted, "case_report_pairs": n_reports}
     (csv_text, *_) = part_texts(tmp_path / "predicted_pairs" / "csv" / "split=val")
     assert csv_text.startswith("ROW_ID,SUBJECT_ID,ADMISSION_TEXT,DISCHARGE_TEXT\npred_")
 

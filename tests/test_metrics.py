@@ -49,7 +49,7 @@ def awkward_scores() -> pd.DataFrame:
         "wide": np.sign(signal) * 10.0 ** source.uniform(-320, 308, 1500),
         "extreme": source.choice(extremes, 1500),
     }
-    return pd.concat(pd.DataFrame({"kind": kind, "score": scores, "positive": positive}) for kind, scores in groups.items())
+    return pd.concat(pd.DataFrame({"kind": kind, "score": groups[kind], "positive": positive}) for kind in groups)
 
 
 def values(frame, *names: str) -> list[float]:
@@ -111,7 +111,8 @@ def test_named_metrics_of_multilabel_and_regression_tasks(spark, multilabel):
     assert named(MetricRegistry(), multilabel, "acc") == pytest.approx({"acc": 2 / 3})
     assert named(MetricRegistry(), multilabel, "risk_factor_metrics")["n_labels"] == 2
     rows = [("val", 1.0, [1.0]), ("val", 2.0, [2.0]), ("val", 3.0, [6.0])]
-    estimates = Regression(spark.createDataFrame(rows, "split string, true_value double, logits array<double>"), ["split"])
+    schema = "split string, true_value double, logits array<double>"
+    estimates = Regression(spark.createDataFrame(rows, schema), ["split"])
     computed = named(MetricRegistry(), estimates, "mse", "r2", "pear_spear")
     assert [computed[name] for name in ("mse", "r2", "spearman")] == pytest.approx([3, 1 - 3 / (2 / 3), 1])
 

@@ -5,7 +5,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from chartloom.metrics.selection import EarlyStopping
 from chartloom.models.config import TaskConfig
@@ -105,7 +104,8 @@ def test_interrupted_training_resumes_to_the_same_history(spark, tmp_path, monke
 
 
 def test_training_ends_at_the_epoch_limit_and_never_improves_without_an_auc(spark, tmp_path):
-    trainer = StepwiseTrainer(dataset(spark, ["flu", "cut"]), dataset(spark, ["flu"]), ["cut", "flu"], str(tmp_path), "run")
+    train, val = dataset(spark, ["flu", "cut"]), dataset(spark, ["flu"])
+    trainer = StepwiseTrainer(train, val, ["cut", "flu"], str(tmp_path), "run")
     assert [(epoch.val_auc, epoch.improved) for epoch in trainer.train(EarlyStopping(), 2)] == [(None, False)] * 2
 
 
@@ -159,6 +159,7 @@ def test_any_network_can_score_encoded_rows(spark):
     def load():
         return lambda ids, segments, mask: np.column_stack([(ids * segments).sum(axis=1), mask.sum(axis=1)])
 
-    encoding, pairs = Encoding(8), spark.createDataFrame([([7], [9] * n) for n in range(4)], "a array<int>, b array<int>")
+    encoding = Encoding(8)
+    pairs = spark.createDataFrame([([7], [9] * n) for n in range(4)], "a array<int>, b array<int>")
     scored = score_encoded(encoding.pad(encoding.join(pairs, "a", "b")).coalesce(1), load, 8, batch_size=3)
     assert [row.logits for row in scored.collect()] == [[9 * n + 2, n + 4] for n in range(4)]

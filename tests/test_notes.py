@@ -44,7 +44,8 @@ def test_a_stay_is_rounded_half_to_even_and_ignores_the_time_zone(spark, tmp_pat
 
 
 def test_short_codes_keep_file_order_letters_and_zeros(spark, odd_tables):
-    sets = {(row.code_system, row.hadm_id): row.short_codes for row in labels.short_code_labels(spark, odd_tables).collect()}
+    rows = labels.short_code_labels(spark, odd_tables).collect()
+    sets = {(row.code_system, row.hadm_id): row.short_codes for row in rows}
     assert sets["diagnosis", 1] == "428,250"
     assert sets["diagnosis", 2] == "V458,e87, 42"
     assert sets["procedure", 1] == "033,V45"

@@ -49,7 +49,7 @@ def test_a_holdout_does_not_shuffle_its_rows(spark):
 
 
 def test_auc_shuffles_once_per_level_and_counts_ties_first(spark):
-    cells = spark.range(100).select((F.col("id") % 2).alias("run"), F.sin("id").alias("score"), (F.col("id") < 9).alias("positive"))
+    cells = spark.range(100).selectExpr("id % 2 AS run", "sin(id) AS score", "id < 9 AS positive")
     auc = roc_auc(cells, ["run"])
     assert shuffles(auc) == 4
     assert "SinglePartition" not in plan_text(auc)

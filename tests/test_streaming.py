@@ -59,7 +59,12 @@ def test_a_keyed_table_applies_each_version_once_and_reads_from_snapshots(spark,
     schema = "k int, v string"
     table = KeyedTable(spark, str(tmp_path / "a table"), schema, ["k"], snapshot_interval=3)
     assert table.read().isEmpty()
-    versions = [[(1, "a", False), (2, "b", False)], [(1, None, True), (3, "c", False)], [(2, "B", False)], [(1, "A", False)]]
+    versions = [
+        [(1, "a", False), (2, "b", False)],
+        [(1, None, True), (3, "c", False)],
+        [(2, "B", False)],
+        [(1, "A", False)],
+    ]
     for version, rows in [*enumerate(versions), (1, [(9, "replayed", False)])]:
         table.commit(version, spark.createDataFrame(rows, f"{schema}, deleted boolean"))
 
@@ -122,8 +127,8 @@ def test_arriving_reports_get_the_scores_of_the_saved_model(spark, odd_tables, t
 
 
 def test_a_refresh_is_all_or_nothing_and_changes_nothing_when_repeated(spark, odd_tables, tmp_path, stop_before_commit):
-    def refresh(**options) -> dict[int, str]:
-        return dict(refresh_stay_dataset(spark, odd_tables, str(tmp_path), **options).select("id", "change_type").collect())
+    def refresh() -> dict[int, str]:
+        return dict(refresh_stay_dataset(spark, odd_tables, str(tmp_path)).select("id", "change_type").collect())
 
     hospital = Hospital(spark, odd_tables)
     dataset = stored_stay_dataset(hospital, str(tmp_path / "length_of_stay_current"))

@@ -50,7 +50,7 @@ def test_a_section_runs_to_the_next_heading_after_a_blank_line(spark):
 
 def test_one_pass_finds_what_a_search_per_heading_finds(spark):
     sections = [Section("", ("ab",)), Section("", ("b",)), Section("", ("cd", "ef"))]
-    pieces = ["ab:", "AB:", "b:", "cd:", "Ef:", "\n", "\n\n", "\n\n", ":", "#", "#:", " ", "x", "1", ".", "\r", "𝛽", "$1"]
+    pieces = ["ab:", "AB:", "b:", "cd:", "Ef:", "\n\n", "\n\n", "#:", "$1", *"\n:# x1.\r𝛽"]
     source = random.Random(0)
     notes = ["".join(source.choices(pieces, k=source.randrange(25))) for _ in range(5000)]
 
@@ -88,9 +88,11 @@ def test_cleaning(spark, function, given, expected):
 def test_a_span_holds_the_code_points_that_exist(spark):
     spans = [(begin, length) for begin in range(-3, 6) for length in range(-1, 7)]
     sliced = apply(spark, lambda span: text.slice_span(F.lit("a𝛽cd"), span[0], span[1]), spans, "array<int>")
-    assert sliced == ["".join(c for i, c in enumerate("a𝛽cd") if begin <= i < begin + length) for begin, length in spans]
+    for (begin, length), piece in zip(spans, sliced, strict=True):
+        assert piece == "".join(letter for i, letter in enumerate("a𝛽cd") if begin <= i < begin + length)
 
 
 def test_neighbours_with_the_same_key_are_grouped(spark):
-    runs = apply(spark, lambda items: group_adjacent(items, lambda item: item % 2), [[], [1], [1, 3, 2, 5]], "array<int>")
+    arrays = [[], [1], [1, 3, 2, 5]]
+    runs = apply(spark, lambda items: group_adjacent(items, lambda item: item % 2), arrays, "array<int>")
     assert runs == [[], [[1]], [[1, 3], [2], [5]]]
