@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.draws import TRAINING_SEED, draw_below
 from chartloom.functions.tokens import count_chunks, count_tokens, even_chunks, original_text, spaced_tokens
-from chartloom.operators.routing import SIDES
+from chartloom.operators.routing import DISCHARGE, SIDES
 from chartloom.operators.tokenization import Tokenizer
 
 RECORD_KEY = ("file_name", "record_no")
@@ -17,14 +17,18 @@ MIN_CHUNK_SIZE, MAX_CHUNK_SIZE = 30, 50
 
 @dataclass(frozen=True)
 class ChunkSizes:
-    """The bounds, both included, between which a limit on chunk size is drawn once for each side of each record."""
+    """The bounds, both included, between which a limit on chunk size is drawn once for each side of each record.
+
+    ``largest_discharge`` gives the discharge side an upper bound of its own.
+    """
 
     smallest: int = MIN_CHUNK_SIZE
     largest: int = MAX_CHUNK_SIZE
+    largest_discharge: int | None = None
     seed: int = TRAINING_SEED
 
     def __post_init__(self):
-        if not 0 < self.smallest <= self.largest:
+        if not 0 < self.smallest <= min(self.largest, self.largest_discharge or self.largest):
             raise ValueError("Chunk sizes must be positive, and the smallest at most the largest")
 
     @classmethod
@@ -34,10 +38,11 @@ class ChunkSizes:
 
     def limit(self, side: Column) -> Column:
         """The limit for one side of the current record."""
-        if self.smallest == self.largest:
+        if self.smallest == self.largest and self.largest_discharge is None:
             return F.lit(self.largest)
-        choices = self.largest - self.smallest + 1
-        return (self.smallest + draw_below(choices, self.seed, "chunk_size", *RECORD_KEY, side)).cast("int")
+        largest = F.when(side == DISCHARGE, self.largest_discharge or self.largest).otherwise(self.largest)
+        drawn = draw_below(largest - self.smallest + 1, self.seed, "chunk_size", *RECORD_KEY, side)
+        return (self.smallest + drawn).cast("int")
 
 
 def side_rows(records: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Fixed-length model input from token ids."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ VECTORS = ("input_ids", "segment_ids", "padding_mask")
 # The segment that models which pad on the left give to padding.
 _LEFT_PADDING_SEGMENT = 4
 
+_SPECIAL_TOKENS = {"padding_id": "[PAD]", "start_id": "[CLS]", "separator_id": "[SEP]"}
+
 
 @dataclass(frozen=True)
 class Encoding:
@@ -26,6 +29,13 @@ class Encoding:
         if self.max_length < 3:
             raise ValueError("max_length must leave room for the start token and two separators")
 
+    def for_vocabulary(self, token_ids: Mapping[str, int]) -> "Encoding":
+        """The format with the ids that a vocabulary gives its special tokens, unless other ids were chosen."""
+        if any(getattr(self, name) != getattr(Encoding, name) for name in _SPECIAL_TOKENS):
+            return self
+        named = {name: token_ids[token] for name, token in _SPECIAL_TOKENS.items() if token in token_ids}
+        return replace(self, **named)
+
     def join(self, rows: DataFrame, first: str, second: str | None = None) -> DataFrame:
         """Replace one or two columns of token ids by unpadded ``input_ids``.
 

@@ -29,10 +29,9 @@ from chartloom.sources.rules import read_token_ids
 
 
 def load_tokenizer(spark: SparkSession, input_path: Paths, vocabulary: str | None, **options: bool) -> Tokenizer:
-    """The tokenizer of a vocabulary file, which may give the unknown token any id, or of the folder's token list."""
+    """The tokenizer of a vocabulary file, or of the folder's token list."""
     token_ids = read_token_ids(spark, input_path, vocabulary)
-    unknown_id = token_ids.get(UNKNOWN_TOKEN, Tokenizer.unknown_id) if vocabulary else Tokenizer.unknown_id
-    return Tokenizer(token_ids, unknown_id=unknown_id, **options)
+    return Tokenizer(token_ids, unknown_id=token_ids.get(UNKNOWN_TOKEN, Tokenizer.unknown_id), **options)
 
 
 def tokenize_words(spark: SparkSession, input_path: Paths, *, vocabulary: str | None = None) -> DataFrame:
@@ -53,11 +52,12 @@ def chunk_pair_sides(
     subwords: bool = False,
     min_chunk_size: int = MIN_CHUNK_SIZE,
     max_chunk_size: int = MAX_CHUNK_SIZE,
+    max_discharge_chunk_size: int | None = None,
     seed: int = TRAINING_SEED,
 ) -> DataFrame:
     """Cut each side of every record into even chunks, under a size limit that is drawn for that side."""
     tokenizer = load_tokenizer(spark, input_path, vocabulary, subwords=subwords)
-    sizes = ChunkSizes(min_chunk_size, max_chunk_size, seed)
+    sizes = ChunkSizes(min_chunk_size, max_chunk_size, max_discharge_chunk_size, seed)
     return chunks.describe_chunks(open_corpus(spark, input_path).records(), tokenizer, sizes)
 
 
@@ -71,6 +71,7 @@ def encode_text_pairs(
 ) -> DataFrame:
     """Encode the two whole sides of every record as one matching pair of fixed length."""
     tokenizer = load_tokenizer(spark, input_path, vocabulary, subwords=subwords)
+    encoding = encoding.for_vocabulary(tokenizer.token_ids)
     records = open_corpus(spark, input_path).records()
     ids = records.withColumns({"first": tokenizer.ids("text_admission"), "second": tokenizer.ids("text_discharge")})
     encoded = encoding.pad(encoding.join(ids, "first", "second"))
@@ -86,6 +87,7 @@ def pair_training_examples(
     subwords: bool = False,
     min_chunk_size: int = MIN_CHUNK_SIZE,
     max_chunk_size: int = MAX_CHUNK_SIZE,
+    max_discharge_chunk_size: int | None = None,
     encoding: Encoding = Encoding(),
     seed: int = TRAINING_SEED,
 ) -> DataFrame:
@@ -96,7 +98,8 @@ def pair_training_examples(
     """
     folder = output_folder(spark, output_dir, "pair_examples")
     tokenizer = load_tokenizer(spark, input_path, vocabulary, subwords=subwords)
-    sizes = ChunkSizes(min_chunk_size, max_chunk_size, seed)
+    sizes = ChunkSizes(min_chunk_size, max_chunk_size, max_discharge_chunk_size, seed)
+    encoding = encoding.for_vocabulary(tokenizer.token_ids)
     records = stage(chunks.with_chunks(open_corpus(spark, input_path).all_records(), tokenizer.ids, sizes), "chunks")
     chunked = complete_records(records)
     pairs = examples.attach_chunks(examples.plan_examples(chunked, seed), chunked)
@@ -154,6 +157,7 @@ def encode_admission_notes(
     """Encode the mortality dataset as classifier input, saved under ``mortality_encoded/`` for ``load_encoded``."""
     folder = output_folder(spark, output_dir, "mortality_encoded")
     tokenizer = load_tokenizer(spark, input_dir, vocabulary, subwords=subwords, lower_case=lower_case)
+    encoding = encoding.for_vocabulary(tokenizer.token_ids)
     save_encoded(mortality_input_ids(Hospital(spark, input_dir), tokenizer, encoding), folder, encoding)
     return load_encoded(spark, folder)
 

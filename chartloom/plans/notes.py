@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.functions.draws import DATASET_SEED
 from chartloom.operators import notes, quality, splits
-from chartloom.runtime.execution import run_together, spread
+from chartloom.runtime.execution import run_together
 from chartloom.runtime.workspace import output_folder, store
 from chartloom.sources.hospital import Hospital
 from chartloom.sources.reports import write_report
@@ -32,7 +32,7 @@ def validate_hospital_tables(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def approx_note_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate patients, distinct texts and note lengths per category, to size a build and pick a sequence length."""
-    return quality.profile_notes(spread(Hospital(spark, input_dir).notes()))
+    return quality.profile_notes(Hospital(spark, input_dir).notes())
 
 
 def dedup_note_texts(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -269,6 +269,7 @@ def score_with_supplied_network(
 ) -> DataFrame:
     """Score the encoded mortality dataset with a user's own network, an ONNX file, and write the probabilities."""
     tokenizer = load_tokenizer(spark, input_dir, vocabulary, subwords=subwords, lower_case=lower_case)
+    encoding = encoding.for_vocabulary(tokenizer.token_ids)
     encoded = encoding.pad(mortality_input_ids(Hospital(spark, input_dir), tokenizer, encoding))
     logits = score_encoded(encoded, onnx_loader(spark, network_file), encoding.max_length)
     scored = stage(logits.select("id", "split", "label", softmax(F.col("logits")).alias("probs")), "scored")

@@ -20,7 +20,7 @@ NOTES_EXPORT = "NOTEEVENTS.csv"
 ADMISSIONS_EXPORT = "ADMISSIONS.csv"
 CODE_EXPORTS = {DIAGNOSIS: "DIAGNOSES_ICD.csv", PROCEDURE: "PROCEDURES_ICD.csv"}
 TITLE_EXPORTS = {DIAGNOSIS: "D_ICD_DIAGNOSES.csv", PROCEDURE: "D_ICD_PROCEDURES.csv"}
-ROSTER_EXPORTS = {split: f"*_{split}.csv" for split in SPLITS}
+ROSTER_EXPORTS = {split: f"{{*,roster/*}}_{split}.csv" for split in SPLITS}
 
 # Columns that no dataset needs, and that an export may therefore lack.
 _OPTIONAL_COLUMNS = {

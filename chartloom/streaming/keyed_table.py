@@ -42,7 +42,7 @@ class KeyedTable:
         Those columns must never change for a key. Other rows are dropped before anything is shuffled.
         """
         paths = self._paths_as_of(version)
-        return self._current_rows(self._scan(paths).join(wanted, wanted.columns, "left_semi"), len(paths), columns)
+        return self._current_rows(_matching(self._scan(paths), wanted), len(paths), columns)
 
     def fetch(self, version: int, wanted: DataFrame) -> DataFrame:
         """Like ``look_up`` for whole, wide rows: a scan of the compared columns first finds the files that hold any."""
@@ -50,9 +50,9 @@ class KeyedTable:
         n_folders = len(paths)
         if n_folders > 1:
             located = self._scan(paths).select(*wanted.columns, "_metadata.file_path")
-            found = located.join(wanted, wanted.columns, "left_semi").select("file_path").distinct()
+            found = _matching(located, wanted).select("file_path").distinct()
             paths = [files.escape_glob(unquote(row.file_path)) for row in found.collect()]
-        return self._current_rows(self._scan(paths).join(wanted, wanted.columns, "left_semi"), n_folders, self._columns)
+        return self._current_rows(_matching(self._scan(paths), wanted), n_folders, self._columns)
 
     def net_changes(self, after: int) -> DataFrame:
         """The last row that was written for each key after a version, and whether it was ``deleted``."""
@@ -100,3 +100,7 @@ class KeyedTable:
 
     def _path(self, kind: str, version: int) -> str:
         return files.join(self._folder, f"{kind}-{version:010d}")
+
+
+def _matching(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    return stored.join(wanted.distinct(), wanted.columns, "left_semi")

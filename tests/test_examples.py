@@ -24,6 +24,12 @@ def test_earlier_chunks_take_the_odd_tokens(spark):
     assert none == []
 
 
+def test_each_side_can_have_its_own_largest_chunk_size(spark, tables):
+    sides = examples.chunk_pair_sides(spark, tables, max_chunk_size=33, max_discharge_chunk_size=31)
+    sizes = dict(sides.groupBy("side").agg(F.sort_array(F.collect_set("chunk_size"))).collect())
+    assert sizes == {"admission": [30, 31, 32, 33], "discharge": [30, 31]}
+
+
 def test_a_pair_is_encoded_with_special_ids_and_padding_on_either_side(spark):
     (right,) = encode(spark, Encoding(8), [([7, 8], [9])])
     assert right.input_ids == [1, 7, 8, 2, 9, 2, 0, 0]
@@ -77,7 +83,7 @@ def test_mismatches_are_drawn_evenly_from_the_other_records_of_the_split(spark):
 
 
 def test_word_pieces_of_a_vocabulary_file_feed_chunking_and_encoding(spark, tmp_path):
-    tokens = ["[PAD]", "[CLS]", "[SEP]", "un", "##well", "##s", "[UNK]", "!"]
+    tokens = ["[SEP]", "[PAD]", "[CLS]", "un", "##well", "##s", "[UNK]", "!"]
     write_files(tmp_path, {"vocab.txt": "\n".join(tokens), "corpus/a_train.txt": "UnWells  unx!\n[SEP]\nun\n"})
     corpus, options = str(tmp_path / "corpus"), {"vocabulary": str(tmp_path / "vocab.txt")}
 
@@ -89,7 +95,7 @@ def test_word_pieces_of_a_vocabulary_file_feed_chunking_and_encoding(spark, tmp_
     chunks = examples.chunk_pair_sides(spark, corpus, subwords=True, min_chunk_size=2, max_chunk_size=2, **options)
     assert chunks.where("side = 'admission'").first().chunk_texts == ["UnWell", "s  unx", "!"]
     encoded = examples.encode_text_pairs(spark, corpus, subwords=True, encoding=Encoding(10), **options).first()
-    assert encoded.input_ids == [1, 3, 4, 5, 6, 7, 2, 3, 2, 0]
+    assert encoded.input_ids == [2, 3, 4, 5, 6, 7, 0, 3, 0, 1]
 
 
 def test_examples_are_saved_per_split_with_reports(spark, odd_tables, tmp_path):
