@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartloom.functions.arrays import constant
 from chartloom.functions.logits import array_sum
 
 _BAND_BITS = (30, 9)
@@ -66,7 +67,7 @@ def roc_auc(cells: DataFrame, by: Sequence[str], **counts: Column) -> DataFrame:
 
 def approximate_roc_auc(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     """Like ``roc_auc`` to within 0.007, from one quantile sketch per class. Only the sketches are shuffled."""
-    middles = F.expr(f"array({', '.join(f'{(i + 0.5) / _SKETCH_QUANTILES}D' for i in range(_SKETCH_QUANTILES))})")
+    middles = constant([(i + 0.5) / _SKETCH_QUANTILES for i in range(_SKETCH_QUANTILES)], "array<double>")
     positive, score = F.col("positive"), F.col("score")
     sketches = cells.groupBy(*by).agg(
         F.count_if(positive).alias("n_positive"),

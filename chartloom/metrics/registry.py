@@ -12,6 +12,8 @@ from chartloom.metrics.predictions import MultiLabel, Predictions
 from chartloom.metrics.regression import Regression
 from chartloom.operators.relational import union_all
 
+STANDARD_METRICS = "classification_metrics"
+
 Evaluated = Predictions | Regression
 
 # Returns an aggregate over the columns of ``rows()``: ``truth``, ``prediction`` and, for a classifier, ``probs``.
@@ -51,7 +53,7 @@ class MetricRegistry:
             self.register_suite(name, errors, [name])
         self.register_suite("pear_spear", scores, ["pearson", "spearman", "corr_mean"])
         self.register_suite("loss", methodcaller("loss"), ["loss"])
-        for name in ("classification_metrics", "binary_classification_metrics", "multiclass_classification_metrics"):
+        for name in (STANDARD_METRICS, "binary_classification_metrics", "multiclass_classification_metrics"):
             self.register_suite(name, scores)
         self.register_suite("three_digit_metrics", methodcaller("subset_scores", ["three_digit"]))
         self.register_suite("risk_factor_metrics", methodcaller("subset_scores", ["risk_factor"]))

@@ -1,5 +1,6 @@
 """The description of a classification task: its files, its labels and its metric."""
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from chartloom.functions.arrays import constant
 from chartloom.functions.codes import split_labels
 from chartloom.functions.draws import TRAINING_SEED
+from chartloom.metrics.registry import STANDARD_METRICS
 from chartloom.operators.splits import TEST, TRAIN, VAL, holdout_split
 from chartloom.runtime import files
 from chartloom.runtime.workspace import stage
@@ -29,9 +31,15 @@ class TaskConfig:
     test_file: str | None = None
     val_share: float = 0.0
     multilabel: bool = False
-    metric: str = "classification_metrics"
+    metric: str = STANDARD_METRICS
     delimiter: str = ","
     quote: str = '"'
+    seed: int = TRAINING_SEED
+
+    @classmethod
+    def resolve(cls, spark: SparkSession, config: "TaskConfig | str") -> "TaskConfig":
+        """A config that is given as such or as a path."""
+        return cls.read(spark, config) if isinstance(config, str) else config
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "TaskConfig":
@@ -54,6 +62,7 @@ class TaskConfig:
             metric=config.get("metric", cls.metric),
             delimiter=parsing.get("delimiter", cls.delimiter),
             quote=parsing.get("quote_char", cls.quote),
+            seed=config.get("seed", cls.seed),
         )
 
     @classmethod
@@ -69,18 +78,24 @@ class TaskConfig:
         name, labels = folder.rstrip("/").rpartition("/")[2], classes or files.join(folder, "labels.txt")
         return cls(name, written(TRAIN), label_column, labels, written(VAL), written(TEST), multilabel=not classes)
 
+    def fingerprint(self, spark: SparkSession) -> str:
+        """A digest of the config and of the files that a model learns from or is chosen on."""
+        file_digest = files.fingerprint(spark, *filter(None, [self.train_file, self.val_file]))
+        return hashlib.sha256(f"{self} {file_digest}".encode()).hexdigest()[:16]
+
     def label_list(self, spark: SparkSession) -> list[str]:
         """The labels, in the order of a model's outputs."""
         return read_label_list(spark, self.labels)
 
-    def dataset(self, spark: SparkSession, seed: int = TRAINING_SEED) -> DataFrame:
+    def dataset(self, spark: SparkSession) -> DataFrame:
         """All rows, with ``id``, ``split``, ``text``, their ``labels`` and the ``label_ids`` of the listed ones."""
         paths = {TRAIN: self.train_file, VAL: self.val_file, TEST: self.test_file}
         given = {split: path for split, path in paths.items() if path}
         rows = read_task_files(spark, given, self.label_column, self.delimiter, self.quote)
         if self.val_file is None and self.val_share:
             rows, in_train = stage(rows, "task"), F.col("split") == TRAIN
-            rows = holdout_split(rows.where(in_train), "id", self.val_share, seed).unionByName(rows.where(~in_train))
+            divided = holdout_split(rows.where(in_train), "id", self.val_share, self.seed)
+            rows = divided.unionByName(rows.where(~in_train))
         listed = constant(self.label_list(spark), "array<string>")
         places = F.transform("labels", lambda label: F.array_position(listed, label).cast("int") - 1)
         labels = split_labels(F.col("label")) if self.multilabel else F.array("label")

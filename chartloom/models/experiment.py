@@ -8,7 +8,6 @@ import json
 import math
 import random
 from collections.abc import Sequence
-from contextlib import nullcontext
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import cycle, islice
@@ -18,8 +17,9 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.logits import softmax, top_class
 from chartloom.metrics.predictions import MultiLabel, Predictions, SingleLabel
-from chartloom.metrics.registry import MetricRegistry
+from chartloom.metrics.registry import STANDARD_METRICS, MetricRegistry
 from chartloom.models.classifier import Classifier, read_saved, score_with_each
+from chartloom.models.config import TaskConfig
 from chartloom.models.linear import LinearClassifier, LinearSettings, LinearTrainer
 from chartloom.models.multilabel import MultiLabelClassifier, NaiveBayesSettings, NaiveBayesTrainer
 from chartloom.models.terms import with_terms
@@ -33,6 +33,30 @@ from chartloom.sources.results import write_probabilities, write_results
 Settings = LinearSettings | NaiveBayesSettings
 
 
+@dataclass(frozen=True)
+class TrainingData:
+    """A stored dataset with what is needed to learn and judge it. ``fingerprint`` identifies its input."""
+
+    name: str
+    stored: DataFrame
+    labels: list[str]
+    multilabel: bool
+    fingerprint: str
+    metric: str = STANDARD_METRICS
+
+    @property
+    def rows(self) -> DataFrame:
+        """The dataset, without the rows of a single-label task whose truth is not one of its labels."""
+        return self.stored if self.multilabel else self.stored.where(F.col("truth").isin(*self.labels))
+
+    @classmethod
+    def of_config(cls, spark: SparkSession, config: TaskConfig) -> "TrainingData":
+        """Read the files of a configured task."""
+        texts = config.dataset(spark).select("id", "split", F.array_join("labels", ",").alias("truth"), "text")
+        rows, labels = stage(with_terms(texts), config.name), config.label_list(spark)
+        return cls(config.name, rows, labels, config.multilabel, config.fingerprint(spark), config.metric)
+
+
 def load_classifier(spark: SparkSession, folder: str) -> Classifier:
     """Read a saved model of any kind."""
     return read_saved(spark, folder, LinearClassifier, MultiLabelClassifier)
@@ -60,7 +84,7 @@ def evaluate(
     model: Classifier,
     dataset: DataFrame,
     folder: str,
-    metric: str = "classification_metrics",
+    metric: str = STANDARD_METRICS,
     registry: MetricRegistry | None = None,
 ) -> DataFrame:
     """Score the val and test rows, and return them with their ``probs``.
@@ -138,7 +162,11 @@ def search(dataset: DataFrame, labels: Sequence[str], trials: Sequence[Settings]
 
 
 def _fit_each(dataset: DataFrame, labels: Sequence[str], trials: Sequence[Settings]) -> list[Classifier]:
-    spark, train = dataset.sparkSession, dataset.where(F.col("split") == TRAIN)
-    is_multilabel = isinstance(trials[0], NaiveBayesSettings)
-    with nullcontext(NaiveBayesTrainer(train, labels)) if is_multilabel else LinearTrainer(train, labels) as trainer:
-        return run_together(spark, *[partial(trainer.fit, settings) for settings in trials])
+    def fit_with(trainer: LinearTrainer | NaiveBayesTrainer) -> list[Classifier]:
+        return run_together(dataset.sparkSession, *[partial(trainer.fit, settings) for settings in trials])
+
+    train = dataset.where(F.col("split") == TRAIN)
+    if isinstance(trials[0], NaiveBayesSettings):
+        return fit_with(NaiveBayesTrainer(train, labels))
+    with LinearTrainer(train, labels) as linear_trainer:
+        return fit_with(linear_trainer)

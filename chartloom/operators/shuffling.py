@@ -21,6 +21,16 @@ def shuffle_order(key: Sequence[str], seed: int) -> list[Column]:
     return [draw(seed, "order", *key), *map(F.col, key)]
 
 
+def shuffled_within_splits(stored: DataFrame, key: Sequence[str], seed: int) -> DataFrame:
+    """Lay out a stored table so that each split's rows run through the partitions in ``shuffle_order``.
+
+    Each partition takes an equal range of draws. ``orderBy`` would read the table once more to sample those ranges.
+    """
+    order, n_partitions = shuffle_order(key, seed), max(1, stored.rdd.getNumPartitions())
+    partition = F.shiftright(F.shiftright(order[0], DRAW_BITS - 32) * n_partitions, 32).cast("int")
+    return stored.repartitionById(n_partitions, partition).sortWithinPartitions("split", *order)
+
+
 def with_shuffle_position(rows: DataFrame, by: Sequence[str], key: Sequence[str], seed: int) -> DataFrame:
     """Add ``position``, a row's place from 0 in the ``shuffle_order`` of its group, and ``group_size``."""
     order = shuffle_order(key, seed)

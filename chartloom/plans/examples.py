@@ -6,7 +6,7 @@ line; without it, the list ``tokens`` of the input folder is used. ``subwords``
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.functions.draws import TRAINING_SEED
@@ -169,10 +169,24 @@ def mortality_input_ids(hospital: Hospital, tokenizer: Tokenizer, encoding: Enco
     return encoding.join(ids.withColumn("n_tokens", F.size("ids")), "ids").drop("n_dropped")
 
 
-def sequence_length_stats(spark: SparkSession, input_dir: str, *, encoding: Encoding = Encoding()) -> DataFrame:
-    """Report how long encoded pairs and admission notes are, and how many reach the limit. It only counts words."""
-    pair_length = encoding.unpadded_length(count_tokens("text_admission"), count_tokens("text_discharge"))
-    note_length = encoding.unpadded_length(count_tokens("text"))
+def sequence_length_stats(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    vocabulary: str | None = None,
+    subwords: bool = False,
+    encoding: Encoding = Encoding(),
+) -> DataFrame:
+    """Report how long encoded pairs and admission notes are, and how many reach the limit, without encoding them."""
+
+    def length(*texts: str, lower_case: bool) -> Column:
+        if not subwords:
+            return encoding.unpadded_length(*map(count_tokens, texts))
+        tokenizer = load_tokenizer(spark, input_dir, vocabulary, subwords=True, lower_case=lower_case)
+        return encoding.unpadded_length(*[F.size(tokenizer.ids(text)) for text in texts])
+
+    pair_length = length("text_admission", "text_discharge", lower_case=True)
+    note_length = length("text", lower_case=False)
     lengths = {
         "pairs": open_corpus(spark, input_dir).records().select("split", pair_length.alias("length")),
         "mortality": MORTALITY.dataset(Hospital(spark, input_dir)).rows.select("split", note_length.alias("length")),

@@ -1,5 +1,8 @@
 """Jobs that train, tune and apply the outcome classifiers.
 
+A job builds its dataset from the hospital tables in ``input_dir``. Given a ``config``, a ``TaskConfig`` or the path of
+one, it reads the dataset's files, labels and metric from that instead.
+
 A training job writes a folder with the ``model``, and with ``metrics``, ``loss``, a per-label ``report`` and the
 ``probabilities`` of the val and test rows. Those rows are scored by the model as it reads back from that folder.
 """
@@ -21,6 +24,8 @@ from chartloom.models.classifier import is_saved, read_saved
 from chartloom.models.config import TaskConfig
 from chartloom.models.experiment import (
     SearchSpace,
+    Settings,
+    TrainingData,
     as_predictions,
     evaluate,
     fit_and_save,
@@ -39,15 +44,7 @@ from chartloom.operators.splits import SPLITS, TEST, TRAIN, VAL
 from chartloom.plans.examples import load_tokenizer, mortality_input_ids
 from chartloom.plans.notes import admission_notes
 from chartloom.plans.records import risk_factor_dataset
-from chartloom.plans.tasks import (
-    DIAGNOSES,
-    LENGTH_OF_STAY,
-    MORTALITY,
-    PROCEDURES,
-    AdmissionTask,
-    HierarchyTask,
-    OutcomeTask,
-)
+from chartloom.plans.tasks import DIAGNOSES, LENGTH_OF_STAY, MORTALITY, PROCEDURES, HierarchyTask, OutcomeTask
 from chartloom.runtime import files
 from chartloom.runtime.execution import run_together
 from chartloom.runtime.workspace import application_folder, output_folder, stage
@@ -63,75 +60,75 @@ def train_classifier(
     output_dir: str | None = None,
     *,
     balance_classes: bool = True,
-    seed: int = TRAINING_SEED,
     registry: MetricRegistry | None = None,
     model_dir: str | None = None,
 ) -> DataFrame:
-    """Train and evaluate a classifier on the files that a task config names. With ``model_dir``, only evaluate."""
-    config = TaskConfig.read(spark, config) if isinstance(config, str) else config
+    """Train and evaluate a classifier for any configured task. With ``model_dir``, only evaluate that model."""
+    config = TaskConfig.resolve(spark, config)
     (registry or MetricRegistry()).require([config.metric])
-    folder, dataset = output_folder(spark, output_dir, config.name), _configured_dataset(spark, config, seed)
+    folder, data = output_folder(spark, output_dir, config.name), TrainingData.of_config(spark, config)
     if model_dir:
         model = load_classifier(spark, model_dir)
     else:
         settings = (NaiveBayesSettings if config.multilabel else LinearSettings)(balance_classes)
-        model = fit_and_save(dataset, config.label_list(spark), settings, files.join(folder, "model"))
-    return evaluate(model, dataset, folder, config.metric, registry)
+        model = fit_and_save(data.rows, data.labels, settings, files.join(folder, "model"))
+    return evaluate(model, data.rows, folder, data.metric, registry)
 
 
 def train_mortality_classifier(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, settings: LinearSettings = LinearSettings()
+    spark: SparkSession,
+    input_dir: str | None = None,
+    output_dir: str | None = None,
+    *,
+    config: TaskConfig | str | None = None,
+    settings: LinearSettings = LinearSettings(),
 ) -> DataFrame:
     """Predict death in hospital from the admission note."""
-    folder = output_folder(spark, output_dir, "mortality_classifier")
-    dataset = _class_dataset(MORTALITY, Hospital(spark, input_dir))
-    model = fit_and_save(dataset, MORTALITY.classes, settings, files.join(folder, "model"))
-    prob = F.col("probs")[1]
-    return evaluate(model, dataset, folder).select(
-        "id",
-        "split",
-        F.col("truth").cast("int").alias(MORTALITY.label_column),
-        prob.alias("prob"),
-        (prob > 0.5).cast("int").alias("prediction"),
-    )
+    data = _training_data(spark, MORTALITY, input_dir, config)
+    scored = _train(data, settings, output_folder(spark, output_dir, "mortality_classifier"))
+    flag, prob = F.col("truth").cast("int").alias(MORTALITY.label_column), F.col("probs")[1]
+    return scored.select("id", "split", flag, prob.alias("prob"), (prob > 0.5).cast("int").alias("prediction"))
 
 
 def train_stay_classifier(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, settings: LinearSettings = LinearSettings()
+    spark: SparkSession,
+    input_dir: str | None = None,
+    output_dir: str | None = None,
+    *,
+    config: TaskConfig | str | None = None,
+    settings: LinearSettings = LinearSettings(),
 ) -> DataFrame:
     """Predict the class of a survivor's length of stay from the admission note."""
-    hospital = Hospital(spark, input_dir)
-    folder, dataset = _stay_folder(hospital, output_dir), _class_dataset(LENGTH_OF_STAY, hospital)
-    model = fit_and_save(dataset, LENGTH_OF_STAY.classes, settings, files.join(folder, "model"))
-    return evaluate(model, dataset, folder).select(
-        "id",
-        "split",
-        F.col("truth").cast("int").alias(LENGTH_OF_STAY.label_column),
-        "probs",
-        top_class(F.col("probs")).alias("prediction"),
-    )
+    data = _training_data(spark, LENGTH_OF_STAY, input_dir, config)
+    scored = _train(data, settings, _stay_folder(spark, output_dir, data.fingerprint))
+    label = F.col("truth").cast("int").alias(LENGTH_OF_STAY.label_column)
+    return scored.select("id", "split", label, "probs", top_class(F.col("probs")).alias("prediction"))
 
 
 def train_diagnosis_classifier(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: str | None = None,
     output_dir: str | None = None,
     *,
+    config: TaskConfig | str | None = None,
     settings: NaiveBayesSettings = NaiveBayesSettings(),
 ) -> DataFrame:
     """Predict the three-digit diagnosis groups from the admission note."""
-    return _train_on_short_codes(DIAGNOSES, Hospital(spark, input_dir), output_dir, settings)
+    data = _training_data(spark, DIAGNOSES, input_dir, config)
+    return _train_on_short_codes(data, settings, output_folder(spark, output_dir, "diagnosis_classifier"))
 
 
 def train_procedure_classifier(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: str | None = None,
     output_dir: str | None = None,
     *,
+    config: TaskConfig | str | None = None,
     settings: NaiveBayesSettings = NaiveBayesSettings(),
 ) -> DataFrame:
     """Predict the three-digit procedure groups from the admission note."""
-    return _train_on_short_codes(PROCEDURES, Hospital(spark, input_dir), output_dir, settings)
+    data = _training_data(spark, PROCEDURES, input_dir, config)
+    return _train_on_short_codes(data, settings, output_folder(spark, output_dir, "procedure_classifier"))
 
 
 def train_hierarchy_classifier(
@@ -143,15 +140,14 @@ def train_hierarchy_classifier(
     rules: Rules | None = None,
 ) -> DataFrame:
     """Learn and save all enriched diagnosis labels, and evaluate the three-digit groups among them."""
-    hospital, folder = Hospital(spark, input_dir), output_folder(spark, output_dir, "diagnosis_hierarchy_classifier")
+    folder = output_folder(spark, output_dir, "diagnosis_hierarchy_classifier")
     task = HierarchyTask.of(DIAGNOSIS, *read_lists(spark, rules or input_dir, "stop_words"))
-    dataset, labels = _dataset_and_labels(task, hospital)
-    groups = [label for label in labels if LABEL_SUBSETS["three_digit"](label)]
-    model = fit_and_save(dataset, labels, settings, files.join(folder, "model")).restricted_to(groups)
+    data = _training_data(spark, task, input_dir)
+    groups = [label for label in data.labels if LABEL_SUBSETS["three_digit"](label)]
+    model = fit_and_save(data.rows, data.labels, settings, files.join(folder, "model")).restricted_to(groups)
     true_groups = F.array_intersect(split_labels(F.col("truth")), constant(groups, "array<string>"))
-    return evaluate(model, dataset, folder).select(
-        "id", "split", F.array_join(true_groups, ",").alias("true_codes"), "probs"
-    )
+    scored = evaluate(model, data.rows, folder)
+    return scored.select("id", "split", F.array_join(true_groups, ",").alias("true_codes"), "probs")
 
 
 def risk_factor_transfer(
@@ -195,23 +191,18 @@ def tune_classifier(
     n_trials: int = 20,
     seed: int = TRAINING_SEED,
 ) -> DataFrame:
-    """Search settings for the mortality classifier, or for the task of a ``config``, by their AUC on the val rows."""
-    if config is None:
-        name, labels, multilabel = MORTALITY.name, MORTALITY.classes, False
-        dataset = _class_dataset(MORTALITY, Hospital(spark, input_dir), (TRAIN, VAL))
-    else:
-        config = TaskConfig.read(spark, config) if isinstance(config, str) else config
-        name, labels, multilabel = config.name, config.label_list(spark), config.multilabel
-        dataset = _configured_dataset(spark, config, seed)
-    trials = space.draw(n_trials, seed, multilabel)
-    return search(dataset, labels, trials, output_folder(spark, output_dir, f"{name}_search"))
+    """Search settings for the mortality classifier, or for any configured task, by their AUC on the val rows."""
+    data = _training_data(spark, MORTALITY, input_dir, config, (TRAIN, VAL))
+    trials = space.draw(n_trials, seed, data.multilabel)
+    return search(data.rows, data.labels, trials, output_folder(spark, output_dir, f"{data.name}_search"))
 
 
 def train_with_early_stopping(
     spark: SparkSession,
-    input_dir: str,
+    input_dir: str | None = None,
     output_dir: str | None = None,
     *,
+    config: TaskConfig | str | None = None,
     stopping: EarlyStopping = EarlyStopping(),
     max_epochs: int = 200,
 ) -> DataFrame:
@@ -220,10 +211,12 @@ def train_with_early_stopping(
     The best model is then restored to write the val probabilities. A run that was interrupted resumes from its last
     pass when it is given the same output folder and input.
     """
-    hospital, folder = Hospital(spark, input_dir), output_folder(spark, output_dir, "mortality_stepwise")
-    dataset = _class_dataset(MORTALITY, hospital, (TRAIN, VAL))
-    train, val = (dataset.where(F.col("split") == split) for split in (TRAIN, VAL))
-    trainer = StepwiseTrainer(train, val, MORTALITY.classes, folder, hospital.fingerprint)
+    data = _training_data(spark, MORTALITY, input_dir, config, (TRAIN, VAL))
+    if data.multilabel or len(data.labels) != 2:
+        raise ValueError("Training pass by pass needs a task with exactly two classes")
+    folder = output_folder(spark, output_dir, f"{data.name}_stepwise")
+    train, val = (data.rows.where(F.col("split") == split) for split in (TRAIN, VAL))
+    trainer = StepwiseTrainer(train, val, data.labels, folder, data.fingerprint)
     history = trainer.train(stopping, max_epochs)
     kept = max((epoch.epoch for epoch in history if epoch.improved), default=None)
     if kept:
@@ -235,10 +228,10 @@ def train_with_early_stopping(
 
 def ensure_stay_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> str:
     """The folder of the model that ``train_stay_classifier`` saves. If there is none yet, it is trained first."""
-    hospital = Hospital(spark, input_dir)
-    model_dir = files.join(_stay_folder(hospital, output_dir), "model")
+    model_dir = files.join(_stay_folder(spark, output_dir, Hospital(spark, input_dir).fingerprint), "model")
     if not is_saved(spark, model_dir):
-        fit_and_save(_class_dataset(LENGTH_OF_STAY, hospital), LENGTH_OF_STAY.classes, LinearSettings(), model_dir)
+        data = _training_data(spark, LENGTH_OF_STAY, input_dir, splits=[TRAIN])
+        fit_and_save(data.rows, data.labels, LinearSettings(), model_dir)
     return model_dir
 
 
@@ -277,42 +270,41 @@ def score_with_supplied_network(
     return scored.withColumn("prediction", top_class(F.col("probs")))
 
 
-def _class_dataset(task: AdmissionTask, hospital: Hospital, splits: Sequence[str] = SPLITS) -> DataFrame:
-    """The stored model input of the rows whose label is one of the task's classes."""
-    rows = _model_input(task, task.dataset(hospital).rows)
-    return stage(rows.where(F.col("truth").isin(*task.classes) & F.col("split").isin(*splits)), task.name)
+def _training_data(
+    spark: SparkSession,
+    task: OutcomeTask,
+    input_dir: str | None,
+    config: TaskConfig | str | None = None,
+    splits: Sequence[str] = SPLITS,
+) -> TrainingData:
+    if (input_dir is None) == (config is None):
+        raise ValueError("Give either an input folder or a task config")
+    if config is not None:
+        return TrainingData.of_config(spark, TaskConfig.resolve(spark, config))
+    hospital = Hospital(spark, input_dir)
+    dataset, vocabulary = task.dataset(hospital)
+    rows = _model_input(task, dataset.where(F.col("split").isin(*splits)))
+    rows, labels = run_together(spark, partial(stage, rows, task.name), partial(label_list, vocabulary))
+    return TrainingData(task.name, rows, labels, task.multilabel, hospital.fingerprint)
 
 
 def _model_input(task: OutcomeTask, rows: DataFrame) -> DataFrame:
     return with_terms(rows.select("id", "split", F.col(task.label_column).cast("string").alias("truth"), "text"))
 
 
-def _configured_dataset(spark: SparkSession, config: TaskConfig, seed: int) -> DataFrame:
-    rows = config.dataset(spark, seed).select("id", "split", F.array_join("labels", ",").alias("truth"), "text")
-    return stage(with_terms(rows), config.name)
+def _train(data: TrainingData, settings: Settings, folder: str) -> DataFrame:
+    model = fit_and_save(data.rows, data.labels, settings, files.join(folder, "model"))
+    return evaluate(model, data.rows, folder, data.metric)
 
 
-def _dataset_and_labels(task: OutcomeTask, hospital: Hospital) -> tuple[DataFrame, list[str]]:
-    rows, vocabulary = task.dataset(hospital)
-    dataset, labels = run_together(
-        hospital.spark, partial(stage, _model_input(task, rows), task.name), partial(label_list, vocabulary)
-    )
-    return dataset, labels
-
-
-def _train_on_short_codes(
-    task: OutcomeTask, hospital: Hospital, output_dir: str | None, settings: NaiveBayesSettings
-) -> DataFrame:
-    folder = output_folder(hospital.spark, output_dir, f"{task.name}_classifier")
-    dataset, labels = _dataset_and_labels(task, hospital)
-    model = fit_and_save(dataset, labels, settings, files.join(folder, "model"))
-    likely = F.filter(constant(labels, "array<string>"), lambda _, i: F.col("probs")[i] > 0.5)
-    return evaluate(model, dataset, folder).select(
-        "id", "split", F.col("truth").alias(task.label_column), "probs", F.array_join(likely, ",").alias("predicted")
+def _train_on_short_codes(data: TrainingData, settings: NaiveBayesSettings, folder: str) -> DataFrame:
+    likely = F.filter(constant(data.labels, "array<string>"), lambda _, i: F.col("probs")[i] > 0.5)
+    return _train(data, settings, folder).select(
+        "id", "split", F.col("truth").alias("short_codes"), "probs", F.array_join(likely, ",").alias("predicted")
     )
 
 
-def _stay_folder(hospital: Hospital, output_dir: str | None) -> str:
+def _stay_folder(spark: SparkSession, output_dir: str | None, fingerprint: str) -> str:
     """Unlike other scratch output, this one has a fixed place per input, where the scoring jobs find its model."""
-    parent = output_dir or files.join(application_folder(hospital.spark), f"models-{hospital.fingerprint}")
+    parent = output_dir or files.join(application_folder(spark), f"models-{fingerprint}")
     return files.join(parent, "length_of_stay_classifier")

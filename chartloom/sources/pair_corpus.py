@@ -11,7 +11,7 @@ from chartloom.functions.arrays import computed_once, let
 from chartloom.functions.text import SPACE, has_content, single_line, split_lines, strip
 from chartloom.operators.chunks import RECORD_KEY
 from chartloom.operators.relational import literal_table
-from chartloom.operators.shuffling import shuffle_order
+from chartloom.operators.shuffling import shuffled_within_splits
 from chartloom.runtime import files
 from chartloom.runtime.execution import spread
 from chartloom.sources.lines import BLOCK_KEY, blocks_of_file, join_lines, lines_of_block, placed_lines, require_content
@@ -161,10 +161,10 @@ def incomplete_records(records: DataFrame) -> DataFrame:
 
 
 def write_pair_corpus(pairs: DataFrame, folder: str, key: Sequence[str], seed: int) -> None:
-    """Write the pairs under ``<folder>/corpus/split=<name>/``, each side on one line, in the key's shuffled order."""
+    """Write stored pairs under ``<folder>/corpus/split=<name>/``, each side on one line, shuffled by their key."""
     admission, discharge = single_line(F.col("text_admission")), single_line(F.col("text_discharge"))
     record = F.concat(admission, F.lit(f"\n{DIVIDER}\n"), discharge, F.lit("\n"))
-    ordered = pairs.orderBy("split", *shuffle_order(key, seed)).select(record.alias("record"), "split")
+    ordered = shuffled_within_splits(pairs, key, seed).select(record.alias("record"), "split")
     writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("split").text(files.join(folder, "corpus"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.operators.relational import literal_table, union_sources
-from chartloom.operators.shuffling import shuffle_order
+from chartloom.operators.shuffling import shuffled_within_splits
 from chartloom.operators.splits import SPLITS
 from chartloom.runtime import files
 from chartloom.runtime.execution import collect_bounded, run_together
@@ -18,11 +18,11 @@ MAX_LABELS = 1_000_000
 
 
 def write_task_files(rows: DataFrame, path: str, columns: Sequence[str], seed: int, quote_all: bool = True) -> None:
-    """Write ``columns`` as CSV under ``split=<name>/``, in a seeded random order of the first column.
+    """Write a stored table's ``columns`` as CSV under ``split=<name>/``, shuffled by the first column.
 
     The order runs through the part files of a split in the order of their names.
     """
-    ordered = rows.orderBy("split", *shuffle_order(columns[:1], seed))
+    ordered = shuffled_within_splits(rows, columns[:1], seed)
     csv_writer(ordered.select(*columns, "split"), quote_all).partitionBy("split").save(path)
 
 

@@ -6,7 +6,7 @@ import json
 import math
 import os
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -83,9 +83,7 @@ def rows_of(frame: DataFrame) -> list[dict]:
 
 def plan_text(frame: DataFrame) -> str:
     """The physical plan. After an action on the frame, it is the plan that was run."""
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue().partition("== Initial Plan ==")[0]
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
 def pairwise_auc(is_positive: Iterable[bool], scores: Iterable[float]) -> float:

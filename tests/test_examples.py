@@ -98,6 +98,12 @@ def test_word_pieces_of_a_vocabulary_file_feed_chunking_and_encoding(spark, tmp_
     assert encoded.input_ids == [2, 3, 4, 5, 6, 7, 0, 3, 0, 1]
 
 
+def test_length_statistics_can_count_word_pieces(spark, odd_tables):
+    stats = examples.sequence_length_stats(spark, odd_tables, subwords=True)
+    (encoded,) = examples.encode_text_pairs(spark, odd_tables, subwords=True).where("split = 'val'").collect()
+    assert stats.where("dataset = 'pairs' AND split = 'val'").first().max_length == sum(encoded.padding_mask)
+
+
 def test_examples_are_saved_per_split_with_reports(spark, odd_tables, tmp_path):
     examples.pair_training_examples(spark, odd_tables, str(tmp_path), seed=1)
     rows = examples.pair_training_examples(spark, odd_tables, str(tmp_path), encoding=Encoding(128)).collect()
