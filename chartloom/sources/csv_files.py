@@ -56,7 +56,9 @@ class _Layout:
         return cls(tuple(header.strip().lower() for header in headers), line_end or "\n", delimiter, quote)
 
     def schema(self) -> str:
-        return ", ".join(f"field_{i} string" for i in range(len(self.headers)))
+        """Strings under the header's own names. A name that is blank or repeated is replaced by its position."""
+        names = [name if name and self.headers.index(name) == i else f"_c{i}" for i, name in enumerate(self.headers)]
+        return ", ".join(f"{_quoted(name)} string" for name in names)
 
     def options(self) -> dict[str, str]:
         return {"sep": self.delimiter, "quote": self.quote, "escape": self.quote}
@@ -65,7 +67,7 @@ class _Layout:
         return column.header.lower() in self.headers
 
     def field(self, column: CsvColumn) -> Column:
-        return F.col(f"field_{self.headers.index(column.header.lower())}") if self.has(column) else F.lit(None)
+        return F.col(_quoted(column.header.lower())) if self.has(column) else F.lit(None)
 
 
 def read_csv(
@@ -103,6 +105,10 @@ def csv_writer(rows: DataFrame, quote_all: bool = False, delimiter: str = ",") -
     return untrimmed.options(header=True, sep=delimiter, escape='"', quoteAll=quote_all)
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _read_whole(spark: SparkSession, paths: list[str], layout: _Layout) -> DataFrame:
     # Naming the line end keeps the parser from rewriting the ones inside quoted fields.
     reader = spark.read.options(header=True, multiLine=True, lineSep=layout.line_end, **layout.options())

@@ -10,6 +10,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("chartloom-tests", "local[*]", settings)

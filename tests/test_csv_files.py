@@ -58,8 +58,8 @@ def test_any_text_comes_back_character_for_character(spark, tmp_path, monkeypatc
     assert [tuple(row) for row in read] == [(row["id"], row["text"] or None) for row in rows] * 2
 
 
-def test_compressed_files_byte_order_marks_and_whole_floats_are_read(spark, tmp_path):
-    (tmp_path / "notes.csv.gz").write_bytes(gzip.compress('\ufeff"id",Other,Text\n12.0,x,a\n'.encode()))
+def test_compressed_files_odd_headers_and_whole_floats_are_read(spark, tmp_path):
+    (tmp_path / "notes.csv.gz").write_bytes(gzip.compress('\ufeff"id",,a.`b,a.`b,Text\n12.0,x,y,z,a\n'.encode()))
     assert tuple(read_csv(spark, str(tmp_path), COLUMNS).select("id", "text").first()) == (12, "a")
 
 
