@@ -1,4 +1,4 @@
-"""Cleaning and slicing of free text. White space always means Unicode white space, as in ``str.isspace``."""
+"""Cleaning of free text. White space always means Unicode white space, as in ``str.isspace``."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -81,19 +81,3 @@ def drop_leading_question(text: Column) -> Column:
 def contains_any(text: Column, needles: Iterable[str]) -> Column:
     """Whether any of the literal strings occurs in the text."""
     return reduce(or_, (text.contains(needle) for needle in needles), F.lit(False))
-
-
-def slice_between(text: Column, begin: Column, end: Column) -> Column:
-    """The code points from 0-based ``begin`` up to ``end``, as far as they exist; empty if anything is null."""
-    first = F.when(begin < 0, 0).otherwise(begin)
-    length = end.cast("long") - first
-    return F.coalesce(F.when(length > 0, F.substr(text, _as_int(first.cast("long") + 1), _as_int(length))), F.lit(""))
-
-
-def slice_span(text: Column, begin: Column, length: Column) -> Column:
-    """The ``length`` code points from 0-based ``begin``, as far as they exist; empty if anything is null."""
-    return slice_between(text, begin, begin.cast("long") + length)
-
-
-def _as_int(number: Column) -> Column:
-    return F.least(number, F.lit(2**31 - 1)).cast("int")

@@ -11,6 +11,7 @@ from chartloom.functions import text
 from chartloom.functions.arrays import group_adjacent, let
 from chartloom.functions.headings import letters_only, standard_heading
 from chartloom.functions.sections import Section, find_sections, section_body
+from chartloom.functions.spans import cutting
 
 ALLERGIES = Section("ALLERGIES", ("allergies",))
 
@@ -85,11 +86,16 @@ def test_cleaning(spark, function, given, expected):
     assert apply(spark, function, [given]) == [expected]
 
 
-def test_a_span_holds_the_code_points_that_exist(spark):
-    spans = [(begin, length) for begin in range(-3, 6) for length in range(-1, 7)]
-    sliced = apply(spark, lambda span: text.slice_span(F.lit("a𝛽cd"), span[0], span[1]), spans, "array<int>")
-    for (begin, length), piece in zip(spans, sliced, strict=True):
-        assert piece == "".join(letter for i, letter in enumerate("a𝛽cd") if begin <= i < begin + length)
+@pytest.mark.parametrize("whole", ["", "a𝛽cd", "a𝛽\né" * 128, "a𝛽\r" * 200], ids=len)
+def test_a_span_holds_the_code_points_that_exist(spark, whole):
+    numbers = [-(2**31), -3, -1, 0, 1, 3, 4, 255, 256, 257, 511, 512, 513, 600, 2**31 - 1]
+    spans = [(begin, length) for begin in numbers for length in numbers]
+
+    def cut(span):
+        return cutting(F.lit(whole), lambda source: source.span(span[0], span[1]))
+
+    expected = [whole[max(begin, 0) : max(begin + length, 0)] for begin, length in spans]
+    assert apply(spark, cut, spans, "array<int>") == expected
 
 
 def test_neighbours_with_the_same_key_are_grouped(spark):
