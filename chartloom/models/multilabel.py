@@ -18,7 +18,9 @@ from chartloom.functions.codes import split_labels
 from chartloom.models.classifier import Classifier
 from chartloom.models.terms import TERMS
 from chartloom.operators.labels import balancing_weight
+from chartloom.operators.relational import literal_table
 from chartloom.runtime.workspace import stage
+from chartloom.sources.task_files import MAX_LABELS
 
 MAX_WEIGHTS = 5_000_000
 
@@ -62,6 +64,7 @@ class MultiLabelClassifier(Classifier):
         terms = inputs.flatten().to_numpy()
         first, end = np.searchsorted(self.terms, terms, "left"), np.searchsorted(self.terms, terms, "right")
         n_weights = end - first
+        # The indices from ``first`` up to ``end``, for one term after the other.
         entries = np.repeat(end - np.cumsum(n_weights), n_weights) + np.arange(n_weights.sum())
         rows = np.repeat(np.repeat(np.arange(n_rows), inputs.value_lengths().to_numpy()), n_weights)
         sums = np.bincount(rows * n_labels + self.label_indices[entries], self.weights[entries], n_rows * n_labels)
@@ -95,12 +98,15 @@ class NaiveBayesTrainer:
 
 
 def _count_terms_by_label(train: DataFrame, labels: Sequence[str]) -> DataFrame:
-    vocabulary = train.sparkSession.tvf.posexplode(constant([None, *labels], "array<string>"))
-    vocabulary = vocabulary.select((F.col("pos") + _ANY_LABEL).alias("label_idx"), F.col("col").alias("listed"))
-    row_labels = F.concat(F.array_distinct(split_labels(F.col("truth"))), F.array(F.lit(None).cast("string")))
-    row_terms = F.concat(F.col("terms").cast("array<bigint>"), F.array(F.lit(_ANY_TERM)))
-    labelled = train.select(F.explode(row_labels).alias("label"), "terms")
-    labelled = labelled.join(vocabulary, F.col("label").eqNullSafe(F.col("listed")))
+    """The number of rows for each ``label_idx`` and ``term``. Tasks combine their counts before the one shuffle."""
+    if len(labels) > MAX_LABELS:
+        raise ValueError(f"Expected at most {MAX_LABELS:,} labels")
+    # No item of a comma-joined truth can be a comma, so that is the name of the label which every row has.
+    entries = [(_ANY_LABEL, ","), *enumerate(labels)]
+    vocabulary = literal_table(train.sparkSession, entries, "label_idx int, label string")
+    row_labels = F.array_union(split_labels(F.col("truth")), F.lit([","]))
+    labelled = train.select(F.explode(row_labels).alias("label"), TERMS).join(F.broadcast(vocabulary), "label")
+    row_terms = F.concat(F.col(TERMS).cast("array<bigint>"), F.lit([_ANY_TERM]))
     return labelled.select("label_idx", F.explode(row_terms).alias("term")).groupBy("label_idx", "term").count()
 
 

@@ -245,7 +245,7 @@ def score_with_saved_model(
     model = load_classifier(spark, model_dir or ensure_stay_model(spark, input_dir, output_dir))
     notes = admission_notes(spark, input_dir).select("hadm_id", "text")
     scored = stage(with_class_probabilities(model, notes), "scored")
-    write_probabilities(scored, output_folder(spark, output_dir, "stay_probabilities"), "hadm_id", "probs")
+    write_probabilities(scored, output_folder(spark, output_dir, "stay_probabilities"), "hadm_id", F.col("probs"))
     return scored
 
 
@@ -266,7 +266,8 @@ def score_with_supplied_network(
     encoded = encoding.pad(mortality_input_ids(Hospital(spark, input_dir), tokenizer, encoding))
     logits = score_encoded(encoded, onnx_loader(spark, network_file), encoding.max_length)
     scored = stage(logits.select("id", "split", "label", softmax(F.col("logits")).alias("probs")), "scored")
-    write_probabilities(scored, output_folder(spark, output_dir, "network_probabilities"), "id", "probs", ["split"])
+    folder = output_folder(spark, output_dir, "network_probabilities")
+    write_probabilities(scored, folder, "id", F.col("probs"), ["split"])
     return scored.withColumn("prediction", top_class(F.col("probs")))
 
 

@@ -28,9 +28,11 @@ def read_record_files(spark: SparkSession, paths: Paths) -> DataFrame:
     if has_table(spark, paths, "annotated_files"):
         return read_table(spark, paths, "annotated_files")
     found = spark.read.text(as_list(paths), wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.{xml,txt}")
+    # The path is a URI, in which a plus sign stands for itself.
+    names = F.split(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), "/")
     return require_content(found, "XML notes or span files", paths).select(
-        F.col("_metadata.file_name"),
-        F.element_at(F.split("_metadata.file_path", "/"), -2).alias("set_name"),
+        F.element_at(names, -1).alias("file_name"),
+        F.element_at(names, -2).alias("set_name"),
         F.col("value").alias("content"),
     )
 
@@ -47,7 +49,8 @@ def parse_notes(record_files: DataFrame) -> DataFrame:
         note = pa.struct({"well_formed": pa.bool_(), "text": pa.string(), "tags": tags})
         return pa.array([_parse_note(content) for content in contents.to_pylist()], note)
 
-    notes = _with_suffix(record_files, ".xml").withColumn("note", computed_once(parse_note("content")))
+    readable = F.coalesce(F.try_validate_utf8("content"), F.lit(""))
+    notes = _with_suffix(record_files, ".xml").withColumn("note", computed_once(parse_note(readable)))
     return notes.select("record_id", "set_name", "note.*")
 
 

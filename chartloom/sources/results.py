@@ -12,10 +12,8 @@ def write_results(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).json(path)
 
 
-def write_probabilities(
-    rows: DataFrame, path: str, row_id: str, probabilities: Column | str, by: Sequence[str] = ()
-) -> None:
+def write_probabilities(rows: DataFrame, path: str, row_id: str, probs: Column, by: Sequence[str] = ()) -> None:
     """Write a line per row, its id and then its probabilities, all space-separated, in a folder per ``by`` value."""
-    line = F.concat_ws(" ", row_id, F.concat(probabilities).cast("array<string>"))
+    line = F.concat_ws(" ", row_id, probs.cast("array<string>"))
     writer = rows.select(line.alias("line"), *by).write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*by).text(path)

@@ -115,6 +115,16 @@ def test_a_combined_corpus_is_written_in_the_order_of_its_positions(spark, table
         assert written_corpus(tmp_path / "pretraining_all", split) == corpus_text(r for r in rows if r.split == split)
 
 
+def test_the_hospital_corpus_holds_only_the_pairs_of_training_patients(spark, odd_tables, tmp_path):
+    pairs.hospital_note_pairs(spark, odd_tables, str(tmp_path))
+    pairs.hospital_pair_corpus(spark, odd_tables, str(tmp_path))
+    folder = tmp_path / "hospital_pairs"
+    written = [row.text_admission for row in open_corpus(spark, str(folder)).records().collect()]
+    training_pairs = csv_rows(folder / "csv" / "split=train")
+    assert sorted(written) == sorted(row["text_admission"].replace("\n", " ").strip() for row in training_pairs)
+    assert csv_rows(folder / "csv" / "split=test")
+
+
 def test_written_corpora_can_be_combined(spark, tables, tmp_path):
     n_predicted = pairs.predicted_section_pairs(spark, tables, str(tmp_path)).count()
     n_reports = pairs.case_report_pairs(spark, tables, str(tmp_path)).where("kept").count()

@@ -13,7 +13,7 @@ from chartloom.metrics.ranking import approximate_roc_auc, roc_auc, with_running
 from chartloom.metrics.registry import MetricRegistry
 from chartloom.metrics.regression import Regression
 from chartloom.plans import evaluation
-from tests.support import pairwise_auc
+from tests.support import assert_same_rows, csv_rows, json_rows, pairwise_auc, rows_of
 
 
 def outputs(spark, rows: list[tuple[str, list[float]]]):
@@ -130,3 +130,11 @@ def test_prediction_files_have_a_line_per_row(spark, odd_tables, tmp_path):
     example_id, *probs = path.read_text().split(" ")
     assert example_id.isdigit()
     assert [float(p) for p in probs] == pytest.approx(np.exp([0, 1, 2, 0]) / np.exp([0, 1, 2, 0]).sum())
+
+
+def test_an_evaluation_writes_its_metrics_and_counts_the_unusable_rows(spark, odd_tables, tmp_path):
+    scores = evaluation.evaluate_binary(spark, odd_tables, str(tmp_path))
+    folder = tmp_path / "mortality_evaluation"
+    assert_same_rows(json_rows(folder / "metrics"), rows_of(scores))
+    (unusable,) = csv_rows(folder / "reports" / "unusable_rows")
+    assert unusable == {"run_name": "a", "step": "1", "split": "val", "n_unusable": "8"}

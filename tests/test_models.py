@@ -150,6 +150,17 @@ def test_a_configured_multilabel_task_can_be_tuned(spark, config_file, tmp_path)
     assert json.loads((tmp_path / "triage_search" / "best_settings.json").read_text()) == json.loads(best.settings)
 
 
+def test_a_finished_run_with_early_stopping_is_not_trained_again(spark, config_file, tmp_path, monkeypatch):
+    def epochs() -> list:
+        options = {"config": config_file, "stopping": EarlyStopping(patience=1)}
+        return training.train_with_early_stopping(spark, output_dir=str(tmp_path), **options).collect()
+
+    first = epochs()
+    assert [(row.val_auc, row.is_kept) for row in first] == [(1, True), (1, False), (1, False)]
+    monkeypatch.delattr(StepwiseTrainer, "_gradient_and_loss")
+    assert epochs() == first
+
+
 def test_an_unknown_metric_is_refused_before_training(spark):
     with pytest.raises(KeyError):
         training.train_classifier(spark, TaskConfig("task", "no such file", "label", ["0", "1"], metric="top_k"))
