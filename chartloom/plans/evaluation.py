@@ -121,7 +121,7 @@ def write_predictions(
     tasks = _classifiers(spark, input_dir, rules)
     rows = union_sources({name: predicted(task) for name, task in tasks.items()}, "task")
     folder = output_folder(spark, output_dir, "predictions")
-    write_probabilities(rows, folder, "example_id", "probs", ["task", *EVALUATION_KEY])
+    write_probabilities(rows, folder, "example_id", F.col("probs"), ["task", *EVALUATION_KEY])
     return rows.select("output_id", "task", "probs", "predicted")
 
 
