@@ -87,6 +87,14 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
         file_system.deleteOnExit(hadoop_path)
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the part files that a job has just written to ``folder`` another suffix."""
+    for path in matching(spark, join(escape_glob(folder), f"part-*{old}")):
+        file_system, hadoop_path = _locate(spark, path)
+        if not file_system.rename(hadoop_path, _locate(spark, path.removesuffix(old) + new)[1]):
+            raise OSError(f"Could not rename {path}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, hadoop_path = _locate(spark, path)

@@ -86,6 +86,21 @@ def plan_text(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def executed_plans(spark: SparkSession):
+    """Gather the physical plan of every query that runs in a block, those that only store a step included."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def finished_queries() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        recent = store.executionsList(max(store.executionsCount() - 200, 0), 200)
+        return [recent.apply(place) for place in range(recent.size())]
+
+    last_before = max((query.executionId() for query in finished_queries()[-1:]), default=-1)
+    yield plans
+    plans += [query.physicalPlanDescription() for query in finished_queries() if query.executionId() > last_before]
+
+
 def pairwise_auc(is_positive: Iterable[bool], scores: Iterable[float]) -> float:
     """The AUC, from comparing every positive with every negative."""
     is_positive, scores = np.array(list(is_positive), bool), np.array(list(scores))
@@ -96,9 +111,8 @@ def pairwise_auc(is_positive: Iterable[bool], scores: Iterable[float]) -> float:
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            if Path(folder, f"{table}.parquet").exists():
-                connection.read_parquet(str(Path(folder, f"{table}.parquet"))).create_view(table)
+        for table in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 
