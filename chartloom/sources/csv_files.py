@@ -1,4 +1,8 @@
-"""CSV files whose quoted fields span lines, read and written character for character."""
+"""CSV files whose quoted fields span lines, read and written character for character.
+
+One parser reads every file, whatever its size. Where a record starts depends on all the quotes before it, so a task
+streams through a whole file, and a large table should be exported in parts.
+"""
 
 import csv
 import re
@@ -13,12 +17,14 @@ from pyspark.sql import functions as F
 from chartloom.operators.relational import union_all
 from chartloom.runtime import files
 from chartloom.runtime.execution import run_together
-from chartloom.sources.lines import BLOCK_KEY, blocks_of_file, join_lines, lines_of_block, placed_lines
+from chartloom.sources.lines import PART_FILE_ID
+
+# How much of a file is read to find its header: first a little, and if that is not enough, the most that is allowed.
+_HEADER_BYTES = (2**16, 2**26)
 
-# Spark reads a multi-line CSV file in one task. From this size on, two shuffles are the cheaper way.
-SPLIT_FILES_FROM_BYTES = 2**30
 
-_MAX_HEADER_BYTES = 65_536
+class MissingColumns(ValueError):
+    """A file's header does not name all the required columns."""
 
 
 @dataclass(frozen=True)
@@ -50,10 +56,15 @@ class _Layout:
 
     @classmethod
     def of(cls, spark: SparkSession, path: str, delimiter: str, quote: str) -> "_Layout":
-        start = files.read_bytes(spark, path, _MAX_HEADER_BYTES).decode("utf-8-sig", errors="ignore")
-        line, line_end = re.match(r"([^\r\n]*)(\r\n|\r|\n|)", start).groups()
-        headers = next(csv.reader([line], delimiter=delimiter, quotechar=quote))
-        return cls(tuple(header.strip().lower() for header in headers), line_end or "\n", delimiter, quote)
+        for limit in _HEADER_BYTES:
+            start = files.read_bytes(spark, path, limit)
+            lines = re.findall(r"[^\r\n]*(?:\r\n?|\n|\Z)", start.decode("utf-8-sig", errors="ignore"))
+            reader = csv.reader(lines, delimiter=delimiter, quotechar=quote)
+            headers = tuple(header.strip().lower() for header in next(reader))
+            if len(start) < limit or reader.line_num < len(lines) - 1:
+                last_line = lines[reader.line_num - 1]
+                return cls(headers, last_line[len(last_line.rstrip("\r\n")) :] or "\n", delimiter, quote)
+        raise ValueError(f"The header of {path} is longer than {limit:,} bytes")
 
     def schema(self) -> str:
         """Strings under the header's own names. A name that is blank or repeated is replaced by its position."""
@@ -77,25 +88,30 @@ def read_csv(
 
     ``file_order`` counts a file's rows upwards from some number. An empty field is null. Spark binds a CSV schema by
     position, so the header of each file is read first: files may order their columns differently, and one that lacks a
-    required column is refused.
+    required column is refused. Of the part files that Spark wrote together, only one is opened for this.
     """
-    sizes = files.data_files(spark, path)
-    if not sizes:
+    writes = defaultdict(list)
+    for file in files.data_files(spark, path):
+        write_id = re.search(PART_FILE_ID, file)
+        writes[write_id[0] if write_id else file].append(file)
+    if not writes:
         raise FileNotFoundError(f"No CSV file at {path}")
-    layouts = run_together(spark, *[partial(_Layout.of, spark, file, delimiter, quote) for file in sizes], at_once=32)
+    readings = [partial(_Layout.of, spark, parts[0], delimiter, quote) for parts in writes.values()]
     groups = defaultdict(list)
-    for (file, size), layout in zip(sizes.items(), layouts):
+    for parts, layout in zip(writes.values(), run_together(spark, *readings, at_once=32)):
         missing = [column.header for column in columns if column.required and not layout.has(column)]
         if missing:
-            raise ValueError(f"{file} lacks the columns {', '.join(missing)}")
-        in_blocks = size >= SPLIT_FILES_FROM_BYTES and layout.line_end.endswith("\n")
-        groups[layout, _read_in_blocks if in_blocks else _read_whole].append(files.escape_glob(file))
+            raise MissingColumns(f"{parts[0]} lacks the columns {', '.join(missing)}")
+        groups[layout] += map(files.escape_glob, parts)
 
-    def read_group(layout: _Layout, read, paths: list[str]) -> DataFrame:
+    def read_group(layout: _Layout, paths: list[str]) -> DataFrame:
+        # Naming the line end keeps the parser from rewriting the ones inside quoted fields.
+        reader = spark.read.options(header=True, multiLine=True, lineSep=layout.line_end, **layout.options())
         values = [column.typed(layout.field(column)).alias(column.name) for column in columns]
-        return read(spark, paths, layout).select(*values, "file_path", "file_order")
+        file_order = F.monotonically_increasing_id().alias("file_order")
+        return reader.csv(paths, layout.schema()).select(*values, "_metadata.file_path", file_order)
 
-    return union_all([read_group(layout, read, paths) for (layout, read), paths in groups.items()])
+    return union_all([read_group(layout, paths) for layout, paths in groups.items()])
 
 
 def csv_writer(rows: DataFrame, quote_all: bool = False, delimiter: str = ",") -> DataFrameWriter:
@@ -107,34 +123,3 @@ def csv_writer(rows: DataFrame, quote_all: bool = False, delimiter: str = ",") -
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
-
-
-def _read_whole(spark: SparkSession, paths: list[str], layout: _Layout) -> DataFrame:
-    # Naming the line end keeps the parser from rewriting the ones inside quoted fields.
-    reader = spark.read.options(header=True, multiLine=True, lineSep=layout.line_end, **layout.options())
-    fields = reader.csv(paths, layout.schema())
-    return fields.select("*", "_metadata.file_path", F.monotonically_increasing_id().alias("file_order"))
-
-
-def _read_in_blocks(spark: SparkSession, paths: list[str], layout: _Layout) -> DataFrame:
-    """A line starts a record if an even number of quotes precede it, provided that only quoted fields hold quotes.
-
-    A block does not know whether it begins inside quotes, so it counts its records for both cases. A running sum over
-    the summaries of the blocks then tells which count holds.
-    """
-    line, filled = F.col("line"), ~F.col("line").isin("", "\r")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(layout.quote)))
-    lines = placed_lines(spark.read.text(paths, lineSep="\n")).withColumn("quotes", quotes)
-    lines = lines.withColumn("parity", (F.sum("quotes").over(lines_of_block()) - F.col("quotes")) % 2)
-    starts_if = [F.count_if(filled & (F.col("parity") == parity)) for parity in (0, 1)]
-
-    blocks = lines.groupBy(*BLOCK_KEY).agg(F.sum("quotes").alias("quotes"), F.array(*starts_if).alias("starts"))
-    blocks = blocks.withColumn("entry", (F.sum("quotes").over(blocks_of_file()) - F.col("quotes")) % 2)
-    starts = F.col("starts")[F.col("entry")]
-    blocks = blocks.select(*BLOCK_KEY, "entry", (F.sum(starts).over(blocks_of_file()) - starts).alias("earlier"))
-
-    lines = lines.withColumn("starts", F.array(*[count.over(lines_of_block()) for count in starts_if]))
-    lines = lines.join(blocks, list(BLOCK_KEY)).where(filled | (F.col("parity") != F.col("entry")))
-    records = join_lines(lines, F.col("earlier") + starts).where(F.col("record_no") > 1)
-    fields = F.from_csv(F.rtrim("record", F.lit("\r")), layout.schema(), layout.options())
-    return records.select(F.inline(F.array(fields)), "file_path", F.col("record_no").alias("file_order"))

@@ -1,5 +1,9 @@
 """Scans of text files. Lines remember their place, so that records of several lines can be read from splits."""
 
+import posixpath
+import re
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -7,6 +11,49 @@ from chartloom.functions.arrays import ordered_concat
 from chartloom.runtime.files import Paths, as_list
 
 BLOCK_KEY = ("file_path", "block")
+MAX_BLOCK_LINES = 2**16
+
+_SCHEME_AND_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?"
+# Spark puts a random id into the name of every part file.
+PART_FILE_ID = r"-[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?=[-.]c[0-9]{3}[^/]*$)"
+
+
+class FileNames:
+    """Names for a set of files that stay the same when they are moved together or written anew.
+
+    A name is the path below the files' common folder, without a part file's random id unless only that tells it apart.
+    """
+
+    def __init__(self, paths: Collection[str]):
+        local = [re.sub(_SCHEME_AND_HOST, "", path) for path in paths]
+        self._depth = folder_depth(posixpath.commonpath([posixpath.dirname(path) for path in local]))
+        self._is_local = len(set(local)) == len(paths)
+        self._needs_ids = len({re.sub(PART_FILE_ID, "", path) for path in paths}) < len(paths)
+
+    def of_path(self, path: Column) -> Column:
+        """The name for a path as the file system lists it."""
+        name = F.array_join(path_below(path, self._depth), "/") if self._is_local else path
+        return name if self._needs_ids else F.regexp_replace(name, PART_FILE_ID, "")
+
+    def of_scanned(self, uri: Column | str) -> Column:
+        """The name for a path as a scan reports it."""
+        return self.of_path(decoded_path(uri))
+
+
+def decoded_path(uri: Column | str) -> Column:
+    """A scan's ``file_path`` without its escapes. In a URI, a plus sign stands for itself."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def folder_depth(folder: str) -> int:
+    """The number of names in an absolute path."""
+    return re.sub(_SCHEME_AND_HOST, "", folder).rstrip("/").count("/")
+
+
+def path_below(path: Column, depth: int) -> Column:
+    """The names in an absolute path after the first ``depth``."""
+    names = F.split(F.regexp_replace(path, _SCHEME_AND_HOST, ""), "/")
+    return F.slice(names, depth + 2, F.size(names))
 
 
 def require_content(text: DataFrame, what: str, paths: Paths) -> DataFrame:
@@ -18,16 +65,13 @@ def require_content(text: DataFrame, what: str, paths: Paths) -> DataFrame:
 
 def placed_lines(text: DataFrame) -> DataFrame:
     """Each ``line`` of a text scan with its ``file_path``, the ``block`` that it starts in and its ``place`` there."""
-    return text.select(
-        F.col("_metadata.file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line"),
-    )
+    lines = text.select("_metadata.*", F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+    block = F.struct("file_block_start", F.expr(f"place div {MAX_BLOCK_LINES}").alias("part"))
+    return lines.select("file_path", block.alias("block"), "place", "line")
 
 
 def lines_of_block() -> WindowSpec:
-    """The lines of one block in order. A block is at most one input split."""
+    """The lines of one block in order. A block is a bounded part of one input split, even of a compressed file."""
     return Window.partitionBy(*BLOCK_KEY).orderBy("place")
 
 

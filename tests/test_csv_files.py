@@ -9,11 +9,10 @@ from datetime import datetime
 import pytest
 
 from chartloom.plans import datasets, notes
-from chartloom.sources import csv_files
 from chartloom.sources.csv_files import CsvColumn, read_csv
 from chartloom.sources.hospital import CODE_EXPORTS, TITLE_EXPORTS, Hospital
 from chartloom.sources.sentences import read_sentence_files
-from tests.support import assert_same_rows, rows_of, spark_settings, table_rows, write_files
+from tests.support import assert_same_rows, plan_text, rows_of, spark_settings, table_rows, write_files
 
 COLUMNS = [CsvColumn("ID", "id", "bigint"), CsvColumn("TEXT", "text")]
 
@@ -44,20 +43,38 @@ def exports(odd_tables, tmp_path) -> str:
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("in_blocks", [False, True])
-def test_any_text_comes_back_character_for_character(spark, tmp_path, monkeypatch, line_end, in_blocks):
+@pytest.mark.parametrize("split_bytes", ["300", "128m"])
+def test_any_text_comes_back_character_for_character(spark, tmp_path, line_end, split_bytes):
     source = random.Random(0)
     pieces = ['"', '""', ",", "\n", "\n\n", "\r", "\r\n", " ", "\t", "\\", "#", "word", "𝛽", "x" * 150]
     rows = [{"text": "".join(source.choices(pieces, k=source.randrange(9))), "id": i} for i in range(400)]
     swapped = [{"id": row["id"], "text": row["text"]} for row in rows]
     folder = write_files(tmp_path, {"a [1].csv": as_csv(rows, line_end), "b.csv": as_csv(swapped, line_end) + line_end})
-    monkeypatch.setattr(csv_files, "SPLIT_FILES_FROM_BYTES", 0 if in_blocks else 2**30)
 
-    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         read = read_csv(spark, folder, COLUMNS).orderBy("file_path", "file_order").select("id", "text").collect()
     assert [tuple(row) for row in read] == [(row["id"], row["text"] or None) for row in rows] * 2
 
 
+@pytest.mark.parametrize("split_bytes", ["200", "128m"])
+@pytest.mark.parametrize("name, pack", [("notes.csv", bytes), ("notes.csv.gz", gzip.compress)])
+def test_a_bare_quote_loses_no_row_in_a_file_of_any_size(spark, tmp_path, split_bytes, name, pack):
+    texts = {10: ('wound 5" long', 'wound 5" long'), 20: ('"two\r\nlines"', "two\r\nlines")}
+    rows = [(number, *texts.get(number, ("plain", "plain"))) for number in range(100)]
+    content = "ID,TEXT\r\n" + "".join(f"{number},{field}\r\n" for number, field, _ in rows)
+    (tmp_path / name).write_bytes(pack(content.encode()))
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        read = read_csv(spark, str(tmp_path), COLUMNS).select("id", "text")
+        assert [tuple(row) for row in read.collect()] == [(number, text) for number, _, text in rows]
+    assert "Exchange" not in plan_text(read)
+
+
+def test_a_long_header_with_a_quoted_line_end_is_read_whole(spark, tmp_path):
+    row = {"a" * 50_000: 1, "two\nlines": 2, "b" * 50_000: 3, "text": "last but one", "id": 7}
+    read = read_csv(spark, write_files(tmp_path, {"wide.csv": as_csv([row], "\r\n")}), COLUMNS)
+    assert [tuple(row) for row in read.select("id", "text").collect()] == [(7, "last but one")]
+
+
 def test_compressed_files_odd_headers_and_whole_floats_are_read(spark, tmp_path):
     (tmp_path / "notes.csv.gz").write_bytes(gzip.compress('\ufeff"id",,a.`b,a.`b,Text\n12.0,x,y,z,a\n'.encode()))
     assert tuple(read_csv(spark, str(tmp_path), COLUMNS).select("id", "text").first()) == (12, "a")
