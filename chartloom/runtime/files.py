@@ -8,7 +8,7 @@ import io
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 import numpy as np
@@ -54,29 +54,36 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or [])
 
 
-def data_files(spark: SparkSession, pattern: str) -> dict[str, int]:
-    """The size of each file that a file, folder or glob pattern stands for, without markers and hidden files."""
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path in the form in which listings give it, with its scheme."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def _data_file_statuses(spark: SparkSession, pattern: str) -> Iterator:
     file_system, hadoop_path = _locate(spark, pattern)
-    sizes, pending = {}, list(file_system.globStatus(hadoop_path) or [])
+    pending = list(file_system.globStatus(hadoop_path) or [])
     while pending:
         status = pending.pop()
         if status.isDirectory():
             children = file_system.listStatus(status.getPath())
             pending += [child for child in children if not child.getPath().getName().startswith(("_", "."))]
         else:
-            sizes[status.getPath().toString()] = status.getLen()
-    return dict(sorted(sizes.items()))
+            yield status
+
+
+def data_files(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The size of each file that a file, folder or glob pattern stands for, without markers and hidden files."""
+    return dict(sorted((file.getPath().toString(), file.getLen()) for file in _data_file_statuses(spark, pattern)))
 
 
 def fingerprint(spark: SparkSession, *patterns: str) -> str:
-    """A digest that changes when a matching file is rewritten, or when a matching folder's content changes size."""
-    facts = []
-    for pattern in patterns:
-        file_system, hadoop_path = _locate(spark, pattern)
-        for status in file_system.globStatus(hadoop_path) or []:
-            content = file_system.getContentSummary(status.getPath())
-            version = content.getFileCount() if status.isDirectory() else status.getModificationTime()
-            facts.append((status.getPath().toString(), content.getLength(), version))
+    """A digest of the path, size and modification time of each of the patterns' ``data_files``."""
+    facts = [
+        (file.getPath().toString(), file.getLen(), file.getModificationTime())
+        for pattern in patterns
+        for file in _data_file_statuses(spark, pattern)
+    ]
     return hashlib.sha256(repr(sorted(facts)).encode()).hexdigest()[:16]
 
 

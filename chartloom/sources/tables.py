@@ -34,6 +34,7 @@ SCHEMAS = {
         " true_value double, logits array<double>"
     ),
     "rule_lists": "list_name string, pos int, entry string, maps_to string",
+    "networks": "network_id bigint, task string, content binary",
 }
 
 
@@ -48,9 +49,10 @@ def has_table(spark: SparkSession, paths: files.Paths, table: str) -> bool:
 
 
 def input_fingerprint(spark: SparkSession, folder: str) -> str:
-    """A digest that tells whether a folder still holds the same tables and CSV exports."""
+    """A digest that tells whether a folder still holds the same tables, rosters, exports and JSON documents."""
     any_table = "{" + ",".join(SCHEMAS) + "}"
-    return files.fingerprint(spark, table_path(folder, any_table), files.join(folder, "*.csv*"))
+    other_files = [files.join(folder, name) for name in ("roster", "*.{csv,tsv,json,ndjson}*")]
+    return files.fingerprint(spark, table_path(folder, any_table), *other_files)
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
