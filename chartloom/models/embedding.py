@@ -85,8 +85,7 @@ def _agreement(examples: DataFrame, vectors: np.ndarray) -> np.ndarray:
         slots = np.flatnonzero(sums.any(axis=1))
         yield pa.record_batch({"slot": slots, "part": as_list_array(sums[slots])})
 
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    parts = examples.coalesce(cores).mapInArrow(partial_sums, "slot bigint, part array<double>")
+    parts = examples.mapInArrow(partial_sums, "slot bigint, part array<double>")
     total = vector_to_array(Summarizer.sum(array_to_vector(F.col("part"))))
     slot, sums = parts.groupBy("slot").agg(total).toArrow().columns
     result = np.zeros_like(vectors)

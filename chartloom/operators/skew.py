@@ -6,21 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.operators.relational import literal_table
+from chartloom.runtime.execution import shuffle_partitions
 
 MAX_BROADCAST_ROWS = 200_000
 _PARTS_PER_TASK = 4
 _SMALLEST_PART = 100
 
 
-def hot_keys(rows: DataFrame, *key: str) -> dict[int, int]:
-    """Into how many parts to deal the rows of each frequent key, by the key's hash.
+def hot_keys(rows: DataFrame, *key: str, weight: Column | int = 1) -> dict[int, int]:
+    """Into how many parts to deal the rows of each frequent key, by the key's hash. A row stands for ``weight`` rows.
 
     A key is frequent if it fills over a quarter of an average task, so there are at most four per shuffle partition.
     """
-    parts = _PARTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part_size = max(_SMALLEST_PART, rows.count() / parts)
-    counts = rows.groupBy(F.xxhash64(*key).alias("key_hash")).count().where(F.col("count") > part_size)
-    return dict(counts.select("key_hash", F.ceil(F.col("count") / part_size)).collect())
+    parts, size = _PARTS_PER_TASK * shuffle_partitions(rows), F.sum(F.lit(weight))
+    part_size = max(_SMALLEST_PART, (rows.select(size).first()[0] or 0) / parts)
+    counts = rows.groupBy(F.xxhash64(*key)).agg(F.ceil(size / part_size).alias("parts"))
+    return dict(counts.where(F.col("parts") > 1).collect())
 
 
 def salted_join(

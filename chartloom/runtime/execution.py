@@ -1,5 +1,6 @@
 """Helpers that keep the cluster busy and keep collected results small."""
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -7,6 +8,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
+_BYTES_PER_TASK = 32 * 2**20
+_UNKNOWN_SIZE = 2**63 - 1
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 8) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
@@ -24,16 +28,24 @@ def collect_bounded(rows: DataFrame, bound: int, what: str) -> list[Row]:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a stream's batch, or a scan of few splits, among all cores before costly per-row work.
+    """Share a scan of few splits, such as one compressed file, among the cores before costly per-row work.
 
-    A scan with more splits than there are cores is not shuffled.
+    The tasks grow in number with the bytes scanned. A stream, or a scan with more splits than cores, is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if not rows.isStreaming and rows.rdd.getNumPartitions() > cores:
+    if rows.isStreaming or rows.rdd.getNumPartitions() > cores:
         return rows
-    return rows.repartition(cores)
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(leaves.apply(place).stats().sizeInBytes()) for place in range(leaves.size())]
+    scanned = sum(size for size in sizes if size < _UNKNOWN_SIZE)
+    return rows.repartition(max(cores, math.ceil(scanned / _BYTES_PER_TASK)))
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session's shuffles have."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def partition_by(rows: DataFrame, *columns: str) -> DataFrame:
     """Shuffle into the full number of partitions. Spark would merge those of narrow rows that are about to grow."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+    return rows.repartition(shuffle_partitions(rows), *columns)
