@@ -123,7 +123,7 @@ def section_rows(
     return _with_found(summaries, sections).select("hadm_id", F.inline(F.array(*rows)))
 
 
-def summary_pairs(summaries: DataFrame) -> DataFrame:
+def summary_pairs(summaries: DataFrame, *kept: str) -> DataFrame:
     """Split each summary into ``text_admission`` and ``text_discharge``. Both need an essential section."""
     found = F.col("found")
     usable = _with_found(summaries, PAIR_ADMISSION_SECTIONS + DISCHARGE_SECTIONS).where(
@@ -134,6 +134,7 @@ def summary_pairs(summaries: DataFrame) -> DataFrame:
         "subject_id",
         render_sections(found, PAIR_ADMISSION_SECTIONS).alias("text_admission"),
         render_sections(found, DISCHARGE_SECTIONS).alias("text_discharge"),
+        *kept,
     )
 
 

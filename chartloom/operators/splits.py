@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from chartloom.functions.draws import DATASET_SEED
 from chartloom.operators.relational import lookup_table
 from chartloom.operators.shuffling import RandomOrder
+from chartloom.operators.skew import MAX_BROADCAST_ROWS, salted_join
+from chartloom.runtime.workspace import stage
 
 TRAIN, VAL, TEST = SPLITS = ("train", "val", "test")
 
@@ -29,6 +31,21 @@ def split_by_roster(rows: DataFrame, roster: DataFrame) -> DataFrame:
     return rows.join(settled_roster(roster), "subject_id").select(*rows.columns, "split")
 
 
+def split_admissions(texts: DataFrame, roster: DataFrame, filed: DataFrame) -> DataFrame:
+    """Like ``split_by_roster`` for texts that lie partitioned by ``hadm_id``, which are not shuffled again.
+
+    A roster that is too long to broadcast is joined to the bare keys in ``filed``, which must hold each text's
+    ``hadm_id`` with its ``subject_id``. A patient with very many admissions is dealt over several tasks there.
+    """
+    if roster.count() <= MAX_BROADCAST_ROWS:
+        return texts.join(F.broadcast(settled_roster(roster)), "subject_id").select(*texts.columns, "split")
+    keys = stage(filed.select("hadm_id", "subject_id").dropna().distinct(), "admission_keys")
+    by_patient = F.map_from_entries(F.collect_list(F.struct("subject_id", "split"))).alias("splits")
+    splits = salted_join(keys, settled_roster(roster), "subject_id", by="hadm_id").groupBy("hadm_id").agg(by_patient)
+    split = F.col("splits")[F.col("subject_id")].alias("split")
+    return texts.join(splits, "hadm_id").select(*texts.columns, split).where(F.isnotnull("split"))
+
+
 def holdout_split(rows: DataFrame, key: str, share: float, seed: int = DATASET_SEED) -> DataFrame:
     """Put exactly ``ceil(share * n)`` randomly chosen rows in val and the rest in train.
 

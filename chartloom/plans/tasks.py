@@ -12,7 +12,6 @@ from chartloom.functions.codes import DIAGNOSIS, PROCEDURE, split_labels, withou
 from chartloom.operators import labels, outcomes
 from chartloom.operators.notes import admission_texts
 from chartloom.operators.relational import literal_table
-from chartloom.operators.splits import split_by_roster
 from chartloom.runtime.workspace import stage
 from chartloom.sources.hospital import Hospital
 
@@ -41,13 +40,13 @@ class OutcomeTask(ABC):
         """The settings that change the task's labels."""
         return {}
 
-    def dataset(self, hospital: Hospital, texts: DataFrame | None = None) -> Labelled:
+    def dataset(self, hospital: Hospital, texts: DataFrame | None = None, filed: DataFrame | None = None) -> Labelled:
         """The labelled texts, split by patient. By default the texts are the hospital's admission notes."""
         if texts is None:
             texts = admission_texts(hospital.notes(), hospital.admissions())
         rows, vocabulary = self.label(hospital, texts)
-        rows = rows.select(F.col("hadm_id").alias("id"), "subject_id", "text", self.label_column)
-        return Labelled(split_by_roster(rows, hospital.roster()), vocabulary)
+        rows = hospital.split(rows.select("hadm_id", "subject_id", "text", self.label_column), filed)
+        return Labelled(rows.withColumnRenamed("hadm_id", "id"), vocabulary)
 
     def row_labels(self) -> Column:
         """The labels of a dataset row as an array."""

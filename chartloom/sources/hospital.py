@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartloom.functions.codes import DIAGNOSIS, PROCEDURE
+from chartloom.operators.notes import SUMMARY_CATEGORY
 from chartloom.operators.relational import union_sources
-from chartloom.operators.splits import SPLITS
+from chartloom.operators.splits import SPLITS, split_admissions
 from chartloom.runtime import files
 from chartloom.sources.csv_files import CsvColumn, read_csv
 from chartloom.sources.tables import SCHEMAS, has_table, input_fingerprint, read_table
@@ -60,6 +61,12 @@ class Hospital:
         """The lists that assign patients to splits."""
         return self._read_parts("patient_roster", "split", ROSTER_EXPORTS, ())
 
+    def split(self, texts: DataFrame, filed: DataFrame | None = None) -> DataFrame:
+        """Give each admission's text its patient's ``split``. Texts of other notes than these need ``filed`` keys."""
+        if filed is None:
+            filed = self.notes().where(F.col("category") == SUMMARY_CATEGORY)
+        return split_admissions(texts, self.roster(), filed)
+
     def tables(self) -> dict[str, DataFrame]:
         """All five tables by name."""
         return {

@@ -19,7 +19,7 @@ def stored_stay_dataset(hospital: Hospital, folder: str) -> SummaryView:
         folder,
         _DATASET_SCHEMA,
         "id",
-        lambda summaries: LENGTH_OF_STAY.dataset(hospital, cut_to_admission(summaries)).rows,
+        lambda summaries: LENGTH_OF_STAY.dataset(hospital, cut_to_admission(summaries), summaries).rows,
     )
 
 
