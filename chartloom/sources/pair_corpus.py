@@ -1,5 +1,6 @@
 """Pair corpora: text files whose records are an admission side, a ``[SEP]`` line, a discharge side and a blank line."""
 
+import logging
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
@@ -12,11 +13,14 @@ from chartloom.functions.text import SPACE, has_content, single_line, split_line
 from chartloom.operators.chunks import RECORD_KEY
 from chartloom.operators.relational import literal_table
 from chartloom.operators.shuffling import shuffled_within_splits
+from chartloom.operators.splits import TRAIN, VAL
 from chartloom.runtime import files
 from chartloom.runtime.execution import spread
-from chartloom.sources.lines import BLOCK_KEY, blocks_of_file, join_lines, lines_of_block, placed_lines, require_content
+from chartloom.sources.lines import BLOCK_KEY, FileNames, blocks_of_file, join_lines, lines_of_block, placed_lines
 from chartloom.sources.tables import has_table, read_table
 
+logger = logging.getLogger(__name__)
+
 DIVIDER = "[SEP]"
 
 # Mismatched pairs need a second record to draw from.
@@ -27,7 +31,9 @@ _BLANK_LINES = rf"[\r\n](?:(?<=\r)\n)?+[{SPACE}]*[\r\n]"
 
 
 class Corpus(ABC):
-    """Corpus files, wherever they are kept."""
+    """Corpus files, wherever they are kept. ``skipped_files`` lie among them but are not named as corpus files."""
+
+    skipped_files: Sequence[str] = ()
 
     @abstractmethod
     def _paragraphs(self) -> DataFrame:
@@ -90,19 +96,28 @@ class CorpusTable(Corpus):
 
 
 class CorpusFolders(Corpus):
-    """Text files of any size, named ``*_train.txt`` and ``*_val.txt`` or lying under ``split=train`` and ``split=val``.
+    """Text files of any size, named like ``train.txt``, ``x_val.txt`` and ``dev.txt`` or lying under ``split=<name>``.
 
     A file is read in blocks. Each block numbers its own runs of non-blank lines, and a summary row per block then
     shifts those numbers and rejoins the records that a block boundary cut.
     """
 
-    _PATH = r"([^/]+)/(?:(?:corpus/)?split=(train|val)/[^/]+|[^/]*_(train|val)\.txt[^/]*)$"
-
-    def __init__(self, spark: SparkSession, paths: files.Paths):
-        self._spark, self._paths = spark, files.as_list(paths)
-        text = spark.read.text(self._paths, recursiveFileLookup=True, pathGlobFilter="*.txt*")
-        lines = placed_lines(text.where(F.col("_metadata.file_path").rlike(self._PATH)))
-        self._lines = require_content(lines, "train or val corpus files", paths)
+    def __init__(self, spark: SparkSession, paths: files.Paths, splits: Sequence[str], without: str | None):
+        split = "(" + "|".join([*splits, "dev"] if VAL in splits else splits) + ")"
+        self._pattern = rf"([^/]+)/(?:(?:corpus/)?split={split}/[^/]+|(?:[^/]*[_.-])?{split})\.txt[^/]*$"
+        sizes = {file: size for path in files.as_list(paths) for file, size in files.data_files(spark, path).items()}
+        own_output = files.absolute(spark, without) + "/" if without else ()
+        found = {file for file in sizes if not file.startswith(own_output)}
+        chosen = sorted(file for file in found if re.search(self._pattern, file))
+        if not any(sizes[file] for file in chosen) or not all(files.matching(spark, p) for p in files.as_list(paths)):
+            raise FileNotFoundError(f"No {' or '.join(splits)} corpus files at {', '.join(files.as_list(paths))}")
+        self.skipped_files = sorted(found.difference(chosen))
+        if self.skipped_files:
+            logger.warning("Skipped %d files of no split, such as %s", len(self.skipped_files), self.skipped_files[0])
+        self._names = FileNames(chosen)
+        self._lines = placed_lines(spark.read.text([files.escape_glob(file) for file in chosen]))
+        # No scan returns a file without a byte.
+        self._empty_files = literal_table(spark, [[file] for file in chosen if not sizes[file]], "path string")
 
     def _paragraphs(self) -> DataFrame:
         lines = self._lines.withColumn("filled", has_content(F.col("line")))
@@ -119,35 +134,33 @@ class CorpusFolders(Corpus):
         shifts = blocks.select(*BLOCK_KEY, (records_so_far - F.col("n_runs") - 1).alias("shift"))
 
         record_no = (F.col("run") + F.col("shift")).cast("int")
-        source, *split = (F.regexp_extract("file_path", self._PATH, group) for group in (1, 2, 3))
+        source, *split = (F.regexp_extract("file_path", self._pattern, group) for group in (1, 2, 3))
         return join_lines(lines.where("filled").join(shifts, list(BLOCK_KEY)), record_no).select(
-            F.col("file_path").alias("file_name"),
+            self._names.of_scanned("file_path").alias("file_name"),
             source.alias("source"),
-            F.concat(*split).alias("split"),
+            F.replace(F.concat(*split), F.lit("dev"), F.lit(VAL)).alias("split"),
             "record_no",
             F.col("record").alias("paragraph"),
         )
 
     def _file_counts(self) -> DataFrame:
-        lines = self._lines.groupBy(F.col("file_path").alias("file_name"))
+        lines = self._lines.groupBy("file_path")
         lines = lines.agg(F.count("*").alias("n_lines"), F.count_if(F.col("line") == "").alias("n_empty_lines"))
+        lines = lines.withColumn("file_name", self._names.of_scanned("file_path"))
         records = self.all_records().groupBy("file_name")
         records = records.agg(F.count("*").alias("n_records"), F.count_if("complete").alias("n_complete"))
         counted = lines.join(records, "file_name", "left")
-        return counted.unionByName(self._empty_files(), allowMissingColumns=True).fillna(0)
-
-    def _empty_files(self) -> DataFrame:
-        """Files without a byte, which no scan returns."""
-        sizes = [item for path in self._paths for item in files.data_files(self._spark, path).items()]
-        names = [(name,) for name, size in sizes if size == 0 and re.search(self._PATH, name)]
-        return literal_table(self._spark, names, "file_name string")
+        empty = self._empty_files.select(self._names.of_path(F.col("path")).alias("file_name"))
+        return counted.unionByName(empty, allowMissingColumns=True).fillna(0)
 
 
-def open_corpus(spark: SparkSession, paths: files.Paths) -> Corpus:
-    """The corpus in a folder of typed tables, or in text files and folders of them."""
+def open_corpus(
+    spark: SparkSession, paths: files.Paths, without: str | None = None, splits: Sequence[str] = (TRAIN, VAL)
+) -> Corpus:
+    """The corpus in a folder of typed tables, or in text files and folders of them, but for the folder ``without``."""
     if has_table(spark, paths, "corpus_files"):
         return CorpusTable(read_table(spark, paths, "corpus_files"))
-    return CorpusFolders(spark, paths)
+    return CorpusFolders(spark, paths, splits, without)
 
 
 def complete_records(records: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
 """Reading documents and corpus files, and the corpora that the pair jobs write. All documents here are made up."""
 
+import gzip
 import json
 import random
 
 import pytest
 
-from chartloom.plans import pairs
+from chartloom.plans import examples, pairs
+from chartloom.sources import lines as text_scans
+from chartloom.sources.documents import read_json_source, read_json_sources
 from chartloom.sources.pair_corpus import open_corpus
 from tests.support import csv_rows, part_texts, spark_settings, write_files, write_tables
 
@@ -148,3 +151,62 @@ def test_a_restart_keeps_the_finished_sources_of_the_pretraining_corpus(spark, o
     assert finished and finished < set(tmp_path.glob("pretraining/sources/*/table/part-*"))
     assert len({row.source for row in rows}) == 6
     assert written_corpus(tmp_path / "pretraining", "train") == corpus_text(r for r in rows if r.split == "train")
+
+
+def numbered_records(first: int, count: int = 5) -> str:
+    return "".join(f"came with {number}\n[SEP]\nleft with {number}\n\n" for number in range(first, first + count))
+
+
+def test_every_train_and_val_file_is_combined_once_and_the_others_are_reported(spark, tmp_path):
+    names = ["a/x_train.txt", "b/train.txt", "b/val.txt", "c/dev.txt", "c/restrain.txt", "c/test.txt"]
+    folder = write_files(tmp_path, {name: numbered_records(5 * place) for place, name in enumerate(names)})
+    for _ in range(2):
+        combined = pairs.combine_corpora(spark, folder, folder).groupBy("source", "split").count()
+        assert sorted(combined.collect()) == [("a", "train", 5), ("b", "train", 5), ("b", "val", 5), ("c", "val", 5)]
+    report = csv_rows(tmp_path / "pretraining_combined" / "reports" / "skipped_files")
+    assert [row["file"].rpartition("/")[2] for row in report] == ["restrain.txt", "test.txt"]
+
+
+def test_a_corpus_that_is_written_anew_elsewhere_gives_the_same_order_and_examples(spark, tmp_path):
+    source = write_files(tmp_path / "source", {"train.txt": numbered_records(0, 40)})
+
+    def results(folder) -> list:
+        pairs.combine_corpora(spark, source, str(folder))
+        return [sorted(job(spark, str(folder)).collect()) for job in (pairs.combine_corpora, examples.all_chunk_pairs)]
+
+    assert results(tmp_path / "here") == results(tmp_path / "some where" / "else")
+
+
+def test_a_compressed_corpus_file_is_cut_into_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_scans, "MAX_BLOCK_LINES", 7)
+    (tmp_path / "train.txt.gz").write_bytes(gzip.compress(numbered_records(0, 30).encode()))
+    blocks = text_scans.placed_lines(spark.read.text(str(tmp_path))).groupBy("block").count()
+    assert max(row["count"] for row in blocks.collect()) == 7
+    assert corpus_text(sorted(open_corpus(spark, str(tmp_path)).records().collect())) == numbered_records(0, 30)
+
+
+def test_documents_without_ids_are_split_alike_wherever_and_however_they_are_stored(spark, tmp_path):
+    documents = [{"sections": [{"heading": "WHY", "content": f"case {number % 50}"}]} for number in range(200)]
+    as_array = write_files(tmp_path / "one", {"reports.json": json.dumps(documents, indent=1)})
+    as_lines = write_files(tmp_path / "two", {"other.jsonl": "\n".join(map(json.dumps, reversed(documents)))})
+    expected = sorted(pairs.transcription_pairs(spark, as_array).collect())
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        assert sorted(pairs.transcription_pairs(spark, as_lines).collect()) == expected
+        assert len(read_json_source(spark, as_lines, "transcription").inputFiles()) > 3
+    assert len({row.doc_id for row in expected}) == 200
+
+
+def test_sources_of_different_shapes_are_read_into_one_table(spark, tmp_path):
+    span = {"aspect": "signs", "begin": 0, "length": 2}
+    contents = {
+        "transcription": [{"doc_id": 1, "sections": []}, {"doc_id": 2}],
+        "case_report": [],
+        "question_answer": {"documents": [{"doc_id": 1, "text": " é\n", "annotations": [span]}]},
+    }
+    write_files(tmp_path, {f"{source}.json": json.dumps(value) for source, value in contents.items()})
+    rows = read_json_sources(spark, {source: str(tmp_path / f"{source}.json") for source in contents}).collect()
+    assert sorted(rows) == [
+        ("question_answer", 1, " é\n", None, [(None, None, "signs", None, 0, 2)]),
+        ("transcription", 1, None, [], None),
+        ("transcription", 2, None, None, None),
+    ]
