@@ -1,7 +1,8 @@
 """Jobs on annotated clinic records.
 
 They read the ``annotated_files`` and ``section_sentences`` tables of a folder, or the original files: give the
-folders of XML notes and span files as ``input_path``, and name the other files where a job asks for them.
+folders of XML notes as ``input_path``, those of span files as ``span_path`` if they lie apart, and name the other files
+where a job asks for them. A note and its spans must be in like-named subfolders, once ``set_prefix`` is taken off.
 """
 
 from functools import partial
@@ -18,7 +19,7 @@ from chartloom.runtime import files
 from chartloom.runtime.execution import run_together
 from chartloom.runtime.files import Paths
 from chartloom.runtime.workspace import output_folder, stage
-from chartloom.sources.annotations import parse_notes, parse_span_files, read_record_files, read_sectioned_records
+from chartloom.sources.annotations import read_notes, read_sectioned_records, read_spans
 from chartloom.sources.csv_files import csv_writer
 from chartloom.sources.reports import write_report
 from chartloom.sources.rules import Rules, read_lists
@@ -28,12 +29,12 @@ from chartloom.sources.task_files import write_task_files
 
 def read_xml_notes(spark: SparkSession, input_path: Paths) -> DataFrame:
     """Read each XML note's exact text and its tags. An ill-formed file gives a row that says so."""
-    return parse_notes(read_record_files(spark, input_path))
+    return read_notes(spark, input_path)
 
 
 def read_heading_spans(spark: SparkSession, input_path: Paths) -> DataFrame:
     """Read the position of each heading in its note. Blank and malformed lines are skipped."""
-    spans = parse_span_files(read_record_files(spark, input_path)).select("record_id", "set_name", F.inline("spans"))
+    spans = read_spans(spark, input_path).select("record_id", "set_name", F.inline("spans"))
     return spans.select("record_id", "line_no", "set_name", "span_start", "span_end", "heading")
 
 
@@ -43,9 +44,16 @@ def risk_factor_labels(spark: SparkSession, input_path: Paths) -> DataFrame:
     return labelled.select("record_id", F.array_join("labels", ",").alias("labels"))
 
 
-def annotated_sections(spark: SparkSession, input_path: Paths, *, synonym_file: str | None = None) -> DataFrame:
+def annotated_sections(
+    spark: SparkSession,
+    input_path: Paths,
+    *,
+    span_path: Paths | None = None,
+    set_prefix: str = "",
+    synonym_file: str | None = None,
+) -> DataFrame:
     """Cut each note into cleaned sections at its annotated headings, and give each heading its standard name."""
-    parts = read_sectioned_records(spark, input_path, synonym_file).select(
+    parts = read_sectioned_records(spark, input_path, synonym_file, span_path, set_prefix).select(
         "record_id", F.posexplode("sections").alias("section_no", "part")
     )
     return parts.select("record_id", "section_no", "part.heading", "part.body")
@@ -56,12 +64,15 @@ def annotated_admission_notes(
     input_path: Paths,
     output_dir: str | None = None,
     *,
+    span_path: Paths | None = None,
+    set_prefix: str = "",
     synonym_file: str | None = None,
     rules: Rules | None = None,
 ) -> DataFrame:
     """Cut each note down to its admission sections, and report the records whose note is missing or ill-formed."""
     folder = output_folder(spark, output_dir, "annotated_admission_notes")
-    sides = _marked_sides(spark, input_path, folder, synonym_file, rules, ["admission_text"])
+    sectioned = read_sectioned_records(spark, input_path, synonym_file, span_path, set_prefix)
+    sides = _marked_sides(sectioned, folder, rules or input_path, ["admission_text"])
     return sides.select("record_id", "subject_id", "admission_text")
 
 
@@ -70,6 +81,8 @@ def annotated_note_pairs(
     input_path: Paths,
     output_dir: str | None = None,
     *,
+    span_path: Paths | None = None,
+    set_prefix: str = "",
     synonym_file: str | None = None,
     rules: Rules | None = None,
     seed: int = DATASET_SEED,
@@ -77,7 +90,8 @@ def annotated_note_pairs(
     """Pair each note's admission and discharge sections, and write them as CSV, split 70/10/20 by patient."""
     folder = output_folder(spark, output_dir, "annotated_pairs")
     texts = ["admission_text", "discharge_text"]
-    sides = _marked_sides(spark, input_path, folder, synonym_file, rules, texts).where(F.col("discharge_text") != "")
+    sectioned = read_sectioned_records(spark, input_path, synonym_file, span_path, set_prefix)
+    sides = _marked_sides(sectioned, folder, rules or input_path, texts).where(F.col("discharge_text") != "")
     pairs = group_split(sides.select(F.col("record_id").alias("id"), "subject_id", *texts), "subject_id", seed)
     write_task_files(pairs, files.join(folder, "csv"), ["id", *texts], seed)
     return pairs
@@ -116,14 +130,11 @@ def risk_factor_dataset(
     return dataset
 
 
-def _marked_sides(
-    spark: SparkSession, input_path: Paths, folder: str, synonym_file: str | None, rules: Rules | None, texts: list[str]
-) -> DataFrame:
+def _marked_sides(sectioned: DataFrame, folder: str, rules: Rules | Paths, texts: list[str]) -> DataFrame:
     """The named texts of the records whose admission side has a marker. Writes the report of unusable records."""
     admission, discharge, markers = read_lists(
-        spark, rules or input_path, "annotated_admission", "annotated_discharge", "annotated_markers"
+        sectioned.sparkSession, rules, "annotated_admission", "annotated_discharge", "annotated_markers"
     )
-    sectioned = read_sectioned_records(spark, input_path, synonym_file)
     sides = records.annotated_sides(sectioned, Routing(admission, discharge))
     sides = stage(sides.select("record_id", "set_name", "problem", "subject_id", *texts), "records")
     problems = sides.where(F.isnotnull("problem")).select("record_id", "set_name", "problem")

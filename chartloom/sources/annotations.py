@@ -1,61 +1,89 @@
 """Hand-annotated clinic records: an XML note and a text file of heading spans per record."""
 
-from xml.etree.ElementTree import TreeBuilder
-from xml.parsers import expat
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.functions.arrays import computed_once
 from chartloom.functions.headings import without_suffix
 from chartloom.functions.text import split_lines, words
+from chartloom.functions.xml_notes import note_tags, note_text, screened
 from chartloom.operators.records import cut_at_headings
-from chartloom.runtime.execution import spread
-from chartloom.runtime.files import Paths, as_list
-from chartloom.sources.lines import require_content
+from chartloom.operators.relational import union_all
+from chartloom.runtime import files
+from chartloom.runtime.execution import partition_by, spread
+from chartloom.runtime.files import Paths
+from chartloom.sources.lines import decoded_path, folder_depth, path_below, require_content
 from chartloom.sources.rules import read_synonyms
 from chartloom.sources.tables import has_table, read_table
 
-_NOTE_TYPE = "struct<well_formed: boolean, text: string, tags: array<struct<tag: string, time: string>>>"
+_RECORD = ["record_id", "set_name"]
 
 
-def read_record_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """A folder's ``annotated_files`` table, or the XML and text files below some folders in the same form.
+def read_record_files(spark: SparkSession, paths: Paths, suffix: str, set_prefix: str = "") -> DataFrame:
+    """``record_id``, ``set_name`` and ``content`` of the files with a suffix, from ``annotated_files`` or from folders.
 
-    A file's ``set_name`` is the name of the folder that holds it. A note and its spans must agree in it.
+    A file's set is the path of its folder below the given one, without ``set_prefix``. It is empty at the top.
     """
     if has_table(spark, paths, "annotated_files"):
-        return read_table(spark, paths, "annotated_files")
-    found = spark.read.text(as_list(paths), wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.{xml,txt}")
-    # The path is a URI, in which a plus sign stands for itself.
-    names = F.split(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), "/")
-    return require_content(found, "XML notes or span files", paths).select(
-        F.element_at(names, -1).alias("file_name"),
-        F.element_at(names, -2).alias("set_name"),
-        F.col("value").alias("content"),
-    )
+        found = read_table(spark, paths, "annotated_files").where(F.col("file_name").endswith(suffix))
+    else:
+        scans = [_files_below(spark, root, suffix, set_prefix) for root in files.as_list(paths)]
+        found = require_content(union_all(scans), f"{suffix} files", paths)
+    return found.select(without_suffix(F.col("file_name")).alias("record_id"), "set_name", "content")
+
+
+def read_notes(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Each XML file's exact ``text`` and its ``tags``. Both are null if it is not ``well_formed``."""
+    notes = _with_text(spread(read_record_files(spark, paths, ".xml")))
+    tags = F.when(F.col("well_formed"), note_tags("document"))
+    return notes.select(*_RECORD, "well_formed", "text", tags.alias("tags"))
+
 
+def read_spans(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Each text file's ``spans``."""
+    span_files = spread(read_record_files(spark, paths, ".txt"))
+    return span_files.select(*_RECORD, computed_once(_spans(F.col("content"))).alias("spans"))
 
-def parse_notes(record_files: DataFrame) -> DataFrame:
-    """Each XML file's exact ``text`` and its ``tags``. Both are null if it is not ``well_formed``.
 
-    Spark's XML functions stop at an ill-formed document and cannot list elements of unknown names, hence the UDF.
+def read_sectioned_records(
+    spark: SparkSession,
+    paths: Paths,
+    synonym_file: str | None = None,
+    span_paths: Paths | None = None,
+    set_prefix: str = "",
+) -> DataFrame:
+    """One row per record, with its note cut into ``sections`` at its spans. Each file is shuffled once, unparsed.
+
+    Folders in which no span file finds its note are refused.
     """
+    notes = read_record_files(spark, paths, ".xml", set_prefix)
+    spans = read_record_files(spark, span_paths or paths, ".txt", set_prefix).withColumnRenamed("content", "span_lines")
+    if not has_table(spark, paths, "annotated_files") and spans.join(notes, _RECORD, "left_semi").isEmpty():
+        raise ValueError("No span file has a note of the same name in the same set; check the folders and set_prefix")
+    records = _with_text(partition_by(spans, *_RECORD).join(partition_by(notes, *_RECORD), _RECORD, "full"))
+    records = records.withColumn("spans", computed_once(_spans(F.col("span_lines"))))
+    return cut_at_headings(records, read_synonyms(spark, paths, synonym_file))
+
+
+def _files_below(spark: SparkSession, root: str, suffix: str, set_prefix: str) -> DataFrame:
+    found = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+    path = decoded_path("_metadata.file_path")
+    depth = folder_depth(files.absolute(spark, root))
+    folder = F.array_join(path_below(F.regexp_replace(path, "/[^/]*$", ""), depth), "/")
+    set_name = F.substr(folder, F.when(folder.startswith(set_prefix), len(set_prefix) + 1).otherwise(1))
+    file_name = F.substring_index(path, "/", -1)
+    return found.select(file_name.alias("file_name"), set_name.alias("set_name"), F.col("content").cast("string"))
 
-    @F.arrow_udf(_NOTE_TYPE)
-    def parse_note(contents: pa.Array) -> pa.Array:
-        tags = pa.list_(pa.struct({"tag": pa.string(), "time": pa.string()}))
-        note = pa.struct({"well_formed": pa.bool_(), "text": pa.string(), "tags": tags})
-        return pa.array([_parse_note(content) for content in contents.to_pylist()], note)
 
-    readable = F.coalesce(F.try_validate_utf8("content"), F.lit(""))
-    notes = _with_suffix(record_files, ".xml").withColumn("note", computed_once(parse_note(readable)))
-    return notes.select("record_id", "set_name", "note.*")
+def _with_text(notes: DataFrame) -> DataFrame:
+    """Add the screened ``document``, its ``text``, and ``well_formed``, which is null where there is no note."""
+    parsed = notes.withColumn("document", computed_once(screened("content")))
+    parsed = parsed.withColumn("text", computed_once(note_text("document")))
+    return parsed.withColumn("well_formed", F.when(F.isnotnull("content"), F.isnotnull("text")))
 
 
-def parse_span_files(record_files: DataFrame) -> DataFrame:
-    """Each text file's ``spans``, from its lines of the form ``<any> <any> <start> <end> <heading>``."""
+def _spans(content: Column) -> Column:
+    """The spans in a file's lines of the form ``<any> <any> <start> <end> <heading>``."""
 
     def is_offset(field: Column) -> Column:
         return field.rlike(r"\A[0-9]{1,9}\z")
@@ -69,36 +97,4 @@ def parse_span_files(record_files: DataFrame) -> DataFrame:
         )
         return F.when((F.size(fields) >= 5) & is_offset(F.get(fields, 2)) & is_offset(F.get(fields, 3)), parsed)
 
-    lines = F.transform(split_lines(F.col("content")), words)
-    spans = F.array_compact(F.transform(lines, span))
-    return _with_suffix(record_files, ".txt").select("record_id", "set_name", computed_once(spans).alias("spans"))
-
-
-def read_sectioned_records(spark: SparkSession, paths: Paths, synonym_file: str | None = None) -> DataFrame:
-    """One row per record, with its note cut into ``sections`` at its spans."""
-    record_files = read_record_files(spark, paths)
-    synonyms = read_synonyms(spark, paths, synonym_file)
-    return cut_at_headings(parse_notes(record_files), parse_span_files(record_files), synonyms)
-
-
-def _with_suffix(record_files: DataFrame, suffix: str) -> DataFrame:
-    chosen = record_files.where(F.col("file_name").endswith(suffix))
-    return spread(chosen.select(without_suffix(F.col("file_name")).alias("record_id"), "set_name", "content"))
-
-
-def _parse_note(content: str) -> dict:
-    """The note is the root's first child, and its tags are the children of the second."""
-    tree, parser = TreeBuilder(), expat.ParserCreate()
-    parser.buffer_text = True
-    parser.StartElementHandler, parser.EndElementHandler = tree.start, tree.end
-    parser.CharacterDataHandler = tree.data
-    try:
-        parser.Parse(content, True)
-    except expat.ExpatError:
-        return {"well_formed": False}
-    root = tree.close()
-    return {
-        "well_formed": True,
-        "text": "".join(root[0].itertext()) if len(root) > 0 else "",
-        "tags": [{"tag": tag.tag, "time": tag.get("time")} for tag in root[1]] if len(root) > 1 else [],
-    }
+    return F.array_compact(F.transform(F.transform(split_lines(content), words), span))
