@@ -6,7 +6,6 @@ caught up. Run again, it resumes where it left off. No row is ever too late, so
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,14 +13,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from chartloom.functions.codes import CODE_SYSTEMS
 from chartloom.functions.text import strip
-from chartloom.metrics.logged import EVALUATION_KEY, OutputLog
+from chartloom.metrics.logged import OutputLog
 from chartloom.models.experiment import load_classifier, with_class_probabilities
 from chartloom.operators import labels
 from chartloom.operators.chunks import MAX_CHUNK_SIZE, ChunkSizes, chunk_rows
 from chartloom.operators.notes import REPORT_DESCRIPTION, cut_to_admission, discharge_summaries
 from chartloom.operators.relational import union_sources
 from chartloom.runtime import files
-from chartloom.runtime.execution import run_together, spread
 from chartloom.runtime.workspace import output_folder
 from chartloom.sources.hospital import Hospital
 from chartloom.sources.pair_corpus import CorpusTable, complete_records, incomplete_records
@@ -79,12 +77,12 @@ def keep_summaries_current(
 
 def keep_label_sets_current(spark: SparkSession, arrivals: Arrivals, output_dir: str | None = None) -> DataFrame:
     """Keep each admission's three-digit groups current, and in file order, as billing codes arrive."""
-    folder, key = output_folder(spark, output_dir, "label_sets"), labels.ADMISSION_KEY
+    folder, key = output_folder(spark, output_dir, "label_sets"), ("hadm_id", "code_system")
     schema = "code_system string, hadm_id bigint, uses array<struct<row_id: bigint, label: string>>"
     table = KeyedTable(spark, files.join(folder, "table"), schema, key)
 
     def merge(uses: DataFrame, batch: int) -> None:
-        stored = table.look_up(batch - 1, uses.select(*key), [*key, "uses"]).select(*key, F.inline("uses"))
+        stored = table.look_up(batch - 1, uses.select("hadm_id")).select(*key, F.inline("uses"))
         table.commit(batch, labels.first_uses(stored.unionByName(uses)))
 
     codes = arrivals.read(spark, "admission_codes").where(F.col("code_system").isin(*CODE_SYSTEMS))
@@ -94,30 +92,46 @@ def keep_label_sets_current(spark: SparkSession, arrivals: Arrivals, output_dir:
 
 def keep_confusion_counts(spark: SparkSession, arrivals: Arrivals, output_dir: str | None = None) -> DataFrame:
     """Keep running confusion counts of every mortality and stay evaluation as training runs log their outputs."""
-    folder, outputs = output_folder(spark, output_dir, "confusion_counts"), arrivals.read(spark, "model_outputs")
-    key = ["task", *EVALUATION_KEY, "true_class", "predicted"]
+    folder = output_folder(spark, output_dir, "confusion_counts")
+    key = ["step", "task", "run_name", "split", "true_class", "predicted"]
     schema = "task string, run_name string, step int, split string, true_class int, predicted int, n bigint"
     table = KeyedTable(spark, files.join(folder, "table"), schema, key)
-    rows = union_sources({name: task.rows() for name, task in OutputLog(outputs).single_label_tasks().items()}, "task")
-    rows = rows.withColumnsRenamed({"truth": "true_class", "prediction": "predicted"})
-    counts = rows.groupBy(*key).agg(F.count("*").alias("n"))
-    arrivals.for_each_batch(folder, counts, lambda changed, batch: table.commit(batch, changed))
+
+    def add(outputs: DataFrame, batch: int) -> None:
+        tasks = {name: task.confusion() for name, task in OutputLog(outputs).single_label_tasks().items()}
+        counts = union_sources(tasks, "task").withColumnsRenamed({"truth": "true_class", "prediction": "predicted"})
+        stored = table.look_up(batch - 1, outputs.select("step")).withColumnRenamed("n", "before")
+        table.commit(batch, counts.join(stored, key, "left").withColumn("n", F.col("n") + F.zeroifnull("before")))
+
+    arrivals.for_each_batch(folder, arrivals.read(spark, "model_outputs"), add)
     return table.read()
 
 
 def append_corpus_chunks(
     spark: SparkSession, arrivals: Arrivals, output_dir: str | None = None, *, chunk_size: int = MAX_CHUNK_SIZE
 ) -> DataFrame:
-    """Parse and chunk corpus files as they arrive. A second query reports the incomplete records."""
-    folder = output_folder(spark, output_dir, "corpus_chunks")
-    records = CorpusTable(arrivals.read(spark, "corpus_files")).all_records()
-    report_folder = files.join(folder, "reports", "incomplete_records")
-    chunks, _ = run_together(
-        spark,
-        partial(arrivals.append, folder, chunk_rows(complete_records(records), ChunkSizes.fixed(chunk_size))),
-        partial(arrivals.append, report_folder, incomplete_records(records)),
-    )
-    return chunks
+    """Parse and chunk corpus files as they arrive, and report the incomplete records from the same pass.
+
+    Each batch has a folder of its own, which a replay of the batch replaces.
+    """
+    folder, sizes = output_folder(spark, output_dir, "corpus_chunks"), ChunkSizes.fixed(chunk_size)
+    table, report = files.join(folder, "table"), files.join(folder, "reports", "incomplete_records", "table")
+
+    def chunks_of(records: DataFrame) -> DataFrame:
+        return chunk_rows(complete_records(records), sizes)
+
+    def append(corpus_files: DataFrame, batch: int) -> None:
+        records = CorpusTable(corpus_files).all_records().persist()
+        try:
+            for rows, path in ((chunks_of(records), table), (incomplete_records(records), report)):
+                rows.write.parquet(files.join(path, f"batch={batch}"), mode="overwrite")
+        finally:
+            records.unpersist()
+
+    stream = arrivals.read(spark, "corpus_files")
+    files.touch(spark, files.join(table, "_STARTED"))
+    arrivals.for_each_batch(folder, stream, append)
+    return spark.read.schema(chunks_of(CorpusTable(stream).all_records()).schema).parquet(table).drop("batch")
 
 
 def append_note_scores(
@@ -125,6 +139,6 @@ def append_note_scores(
 ) -> DataFrame:
     """Score each arriving discharge report on its own with a saved model, from its admission sections."""
     reports = discharge_summaries(arrivals.read(spark, "note_events")).where(F.col("description") == REPORT_DESCRIPTION)
-    texts = cut_to_admission(spread(reports.select("row_id", "hadm_id", strip("text").alias("text"))))
+    texts = cut_to_admission(reports.select("row_id", "hadm_id", strip("text").alias("text")))
     scores = with_class_probabilities(load_classifier(spark, model_dir), texts)
     return arrivals.append(output_folder(spark, output_dir, "note_scores"), scores)

@@ -1,16 +1,19 @@
 """A Parquet table that takes upserts and deletes, for deployments without a transactional table format."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chartloom.functions.arrays import constant
 from chartloom.operators.relational import latest_per_key
+from chartloom.operators.skew import MAX_BROADCAST_ROWS
 from chartloom.runtime import files
 
 _COMMITTED = "_COMMITTED"
+_MAX_RANGES = 32
 
 
 class KeyedTable:
@@ -20,11 +23,13 @@ class KeyedTable:
     and committing the same version again does nothing, which makes a replayed batch harmless. Every
     ``snapshot_interval`` versions the whole table is written out, so that reads never merge more folders than that.
     Folders from before the newest snapshot are no longer read by new queries, and may then be removed.
+
+    Each file holds one sorted range of the index, which is the first column of the key and an integer.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], snapshot_interval: int = 32):
         self._spark, self._folder, self._key, self._snapshot_interval = spark, folder, list(key), snapshot_interval
-        self._columns = StructType.fromDDL(schema).names
+        self._columns, self._index = StructType.fromDDL(schema).names, key[0]
         self._stored_schema = f"{schema}, deleted boolean, version bigint"
 
     def last_version(self) -> int:
@@ -34,25 +39,20 @@ class KeyedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of a version, by default the newest."""
         paths = self._paths_as_of(self.last_version() if version is None else version)
-        return self._current_rows(self._scan(paths), len(paths), self._columns)
+        return self._current_rows(self._scan(paths), len(paths))
 
-    def look_up(self, version: int, wanted: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Some columns of the rows that agree with a row of ``wanted`` in all its columns.
+    def look_up(self, version: int, wanted: DataFrame) -> DataFrame:
+        """The rows whose index value is in the one column of ``wanted``.
 
-        Those columns must never change for a key. Other rows are dropped before anything is shuffled.
+        A few values become ranges, which are pushed into the scan so that it skips the files and pages outside them.
         """
-        paths = self._paths_as_of(version)
-        return self._current_rows(_matching(self._scan(paths), wanted), len(paths), columns)
-
-    def fetch(self, version: int, wanted: DataFrame) -> DataFrame:
-        """Like ``look_up`` for whole, wide rows: a scan of the compared columns first finds the files that hold any."""
-        paths = self._paths_as_of(version)
-        n_folders = len(paths)
-        if n_folders > 1:
-            located = self._scan(paths).select(*wanted.columns, "_metadata.file_path")
-            found = _matching(located, wanted).select("file_path").distinct()
-            paths = [files.escape_glob(unquote(row.file_path)) for row in found.collect()]
-        return self._current_rows(_matching(self._scan(paths), wanted), n_folders, self._columns)
+        paths, wanted = self._paths_as_of(version), wanted.toDF(self._index).dropna().distinct()
+        stored = self._scan(paths)
+        values = np.sort(wanted.limit(MAX_BROADCAST_ROWS + 1).toArrow()[0].to_numpy()) if paths else np.zeros(0, int)
+        if len(values) <= MAX_BROADCAST_ROWS:
+            stored = stored.where(_covering_ranges(self._index, values))
+            wanted = F.broadcast(self._spark.tvf.explode(constant(values.tolist(), "array<bigint>")).toDF(self._index))
+        return self._current_rows(stored.join(wanted, self._index, "left_semi"), len(paths))
 
     def net_changes(self, after: int) -> DataFrame:
         """The last row that was written for each key after a version, and whether it was ``deleted``."""
@@ -75,17 +75,15 @@ class KeyedTable:
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
         deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
         stamped = rows.select(*self._columns, deleted.alias("deleted"), F.lit(version).cast("bigint").alias("version"))
-        stamped.write.parquet(self._path(kind, version), mode="overwrite")
+        stamped.orderBy(self._index).write.parquet(self._path(kind, version), mode="overwrite")
         files.touch(self._spark, files.join(self._path(kind, version), _COMMITTED))
 
     def _scan(self, paths: list[str]) -> DataFrame:
         return self._spark.read.schema(self._stored_schema).parquet(*paths)
 
-    def _current_rows(self, stored: DataFrame, n_folders: int, columns: Sequence[str]) -> DataFrame:
-        if n_folders > 1:
-            needed = dict.fromkeys([*self._key, *columns, "deleted", "version"])
-            stored = latest_per_key(stored.select(*needed), self._key, "version")
-        return stored.where(~F.col("deleted")).select(*columns)
+    def _current_rows(self, stored: DataFrame, n_folders: int) -> DataFrame:
+        latest = latest_per_key(stored, self._key, "version") if n_folders > 1 else stored
+        return latest.where(~F.col("deleted")).select(*self._columns)
 
     def _paths_as_of(self, version: int) -> list[str]:
         snapshot = max((number for number in self._committed("snapshot") if number <= version), default=-1)
@@ -102,5 +100,8 @@ class KeyedTable:
         return files.join(self._folder, f"{kind}-{version:010d}")
 
 
-def _matching(stored: DataFrame, wanted: DataFrame) -> DataFrame:
-    return stored.join(wanted.distinct(), wanted.columns, "left_semi")
+def _covering_ranges(column: str, values: np.ndarray) -> str:
+    """A condition that holds for all the sorted values, and leaves out the widest gaps between them."""
+    cuts = np.sort(np.argsort(-np.diff(values.astype(float)))[: _MAX_RANGES - 1]) + 1
+    ranges = [f"`{column}` >= {run[0]} AND `{column}` <= {run[-1]}" for run in np.split(values, cuts) if len(run)]
+    return " OR ".join(ranges) or "false"

@@ -19,14 +19,16 @@ from chartloom.streaming.keyed_table import KeyedTable
 SUMMARY_SCHEMA = "hadm_id bigint, row_id bigint, subject_id bigint, chartdate date, text string"
 
 _NOTE_SCHEMA = f"{SUMMARY_SCHEMA}, description string, digest binary"
+_NOTE_KEY = ("hadm_id", "row_id")
+_HOLDER_SCHEMA = "digest_hash bigint, digest binary, hadm_id bigint, row_id bigint, chartdate date"
 
 
 class SummaryView:
     """A stored ``table`` with a row per admission, which ``derive`` makes from the consolidated summaries.
 
-    The latest copy of every text is stored beside it. A note that arrives takes its text away from an earlier copy,
-    which may belong to another admission, so both admissions are merged again. The outcome is that of consolidating
-    all notes at once, in whatever order and however often they arrive.
+    The latest copy of every text is stored beside it by admission, with a narrow index by digest. A note that arrives
+    takes its text away from an earlier copy, which may belong to another admission, so both admissions are merged
+    again. The outcome is that of consolidating all notes at once, in whatever order and however often they arrive.
     """
 
     def __init__(
@@ -38,22 +40,26 @@ class SummaryView:
         derive: Callable[[DataFrame], DataFrame] = lambda summaries: summaries,
     ):
         self.table = KeyedTable(spark, files.join(folder, "table"), schema, [key])
-        self._latest_copies = KeyedTable(spark, files.join(folder, "latest_copies"), _NOTE_SCHEMA, ["row_id"])
+        self._latest_copies = KeyedTable(spark, files.join(folder, "latest_copies"), _NOTE_SCHEMA, _NOTE_KEY)
+        self._holders = KeyedTable(spark, files.join(folder, "holders"), _HOLDER_SCHEMA, ["digest_hash", "digest"])
         self._key, self._derive = key, derive
 
     def merge(self, notes: DataFrame, admissions: DataFrame, version: int | None = None) -> None:
         """Take in some notes as the given version, by default the next. This also finishes an interrupted merge."""
-        version = self._latest_copies.last_version() + 1 if version is None else version
-        self._latest_copies.commit(version, self._changed_copies(notes, admissions, version))
-        touched = self._latest_copies.net_changes(self.table.last_version()).select("hadm_id")
-        summaries = merge_admission_notes(self._latest_copies.fetch(version, touched))
+        copies = self._latest_copies
+        version = copies.last_version() + 1 if version is None else version
+        if version > copies.last_version():
+            newer = copies.net_changes(self._holders.last_version()).where(~F.col("deleted"))
+            self._holders.commit(copies.last_version(), newer.withColumn("digest_hash", F.xxhash64("digest")))
+            copies.commit(version, self._changed_copies(notes, admissions, version))
+        touched = copies.net_changes(self.table.last_version()).select("hadm_id")
+        summaries = merge_admission_notes(copies.look_up(version, touched))
         self.table.replace(version, touched.distinct().toDF(self._key), self._derive(summaries))
 
     def _changed_copies(self, notes: DataFrame, admissions: DataFrame, version: int) -> DataFrame:
         """The notes that are now the latest copy of their text, and deletes for the notes that were before."""
         arrived = keep_latest_copy(cohort_summaries(notes, admissions)).drop("n_copies")
-        digests = discharge_summaries(notes).select(text_digest().alias("digest"))
-        stored = self._latest_copies.look_up(version - 1, digests, ["digest", "hadm_id", "row_id", "chartdate"])
+        stored = self._holders.look_up(version - 1, discharge_summaries(notes).select(F.xxhash64(text_digest())))
         holders = stored.select("digest", F.struct("hadm_id", "row_id", note_order().alias("order")).alias("holder"))
         contests = arrived.withColumn("digest", text_digest()).join(holders, "digest", "left")
         winners = contests.where(F.isnull("holder") | (note_order() > F.col("holder.order")))

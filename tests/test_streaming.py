@@ -1,6 +1,7 @@
 """Stored tables end up as a batch job would build them, whatever the batches, repeats and restarts."""
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -16,10 +17,10 @@ from chartloom.plans.notes_sql import CONSOLIDATED_NOTES
 from chartloom.runtime import files
 from chartloom.sources.hospital import Hospital
 from chartloom.sources.tables import read_table
-from chartloom.streaming import jobs
+from chartloom.streaming import jobs, keyed_table
 from chartloom.streaming.keyed_table import KeyedTable
 from chartloom.streaming.refresh import refresh_stay_dataset, stored_stay_dataset
-from tests.support import assert_matches_sql, table_rows, write_rows
+from tests.support import assert_matches_sql, spark_settings, table_rows, write_rows
 
 
 class Feed:
@@ -37,15 +38,22 @@ class Feed:
         return self.arrivals
 
 
+@pytest.fixture(params=["before", "after"])
+def stop_at_commit(request, stop_before_commit):
+    """Run a job that stops just before or just after it commits its result table's next change."""
+    return partial(stop_before_commit, commit_first=request.param == "after")
+
+
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """Run a job that stops after it has written its result table's next change, but before it has committed it."""
 
-    def run(job) -> None:
+    def run(job, commit_first: bool = False) -> None:
         def touch(spark, path: str) -> None:
+            if commit_first or "/table/" not in path:
+                real_touch(spark, path)
             if "/table/" in path:
                 raise OSError("stopped")
-            real_touch(spark, path)
 
         real_touch = files.touch
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
@@ -71,35 +79,47 @@ def test_a_keyed_table_applies_each_version_once_and_reads_from_snapshots(spark,
     assert dict(table.read(1).collect()) == {2: "b", 3: "c"}
     assert dict(table.read().collect()) == {1: "A", 2: "B", 3: "c"}
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"snapshot-0000000002", "changes-0000000003"}
-    fetched = table.fetch(1, spark.createDataFrame([(3,)], "k int"))
-    assert dict(fetched.collect()) == {3: "c"}
-    assert len(fetched.inputFiles()) == 1
+    assert dict(table.look_up(1, spark.createDataFrame([(1,), (3,)], "k int")).collect()) == {3: "c"}
+
+
+def test_a_small_batch_reads_a_small_share_of_a_keyed_table(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), "k bigint, v bigint", ["k"])
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.enabled": "false"}):
+        table.commit(0, spark.range(40_000).selectExpr("id * 7919 % 40000 AS k", "id AS v"))
+        found = table.look_up(0, spark.createDataFrame([(5,), (6,), (39_000,)], "k bigint"))
+        assert sorted(row.k for row in found.collect()) == [5, 6, 39_000]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert len(found.inputFiles()) == 40 and scan.metrics().apply("numOutputRows").value() < 3000
+
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_ROWS", 10)
+    assert table.look_up(0, spark.range(0, 50_000, 100)).count() == 400
 
 
-def test_summaries_survive_a_stop_and_a_repeated_delivery(spark, any_tables, tmp_path, stop_before_commit):
+def test_summaries_survive_a_stop_and_a_repeated_delivery(spark, any_tables, tmp_path, stop_at_commit):
     feed = Feed(any_tables, "note_events", tmp_path / "in")
 
     def run(*parts: int):
         return jobs.keep_summaries_current(spark, feed.deliver(*parts), str(tmp_path), admissions_dir=any_tables)
 
     before = sorted(run(0).collect())
-    stop_before_commit(lambda: run(1))
-    assert sorted(jobs.SummaryView(spark, str(tmp_path / "summaries")).table.read().collect()) == before
+    stop_at_commit(lambda: run(1))
+    after = sorted(jobs.SummaryView(spark, str(tmp_path / "summaries")).table.read().collect())
+    assert (after != before) == stop_at_commit.keywords["commit_first"]
     assert_matches_sql(run(2, 0), any_tables, CONSOLIDATED_NOTES)
 
 
-def test_label_sets_survive_a_stop_and_a_repeated_delivery(spark, any_tables, tmp_path, stop_before_commit):
+def test_label_sets_survive_a_stop_and_a_repeated_delivery(spark, any_tables, tmp_path, stop_at_commit):
     feed = Feed(any_tables, "admission_codes", tmp_path / "in")
     jobs.keep_label_sets_current(spark, feed.deliver(0), str(tmp_path))
-    stop_before_commit(lambda: jobs.keep_label_sets_current(spark, feed.deliver(1), str(tmp_path)))
+    stop_at_commit(lambda: jobs.keep_label_sets_current(spark, feed.deliver(1), str(tmp_path)))
     label_sets = jobs.keep_label_sets_current(spark, feed.deliver(2, 0), str(tmp_path))
     assert_matches_sql(label_sets, any_tables, SHORT_CODE_LABELS)
 
 
-def test_confusion_counts_are_not_doubled_by_a_restart(spark, odd_tables, tmp_path, stop_before_commit):
+def test_confusion_counts_are_not_doubled_by_a_restart(spark, odd_tables, tmp_path, stop_at_commit):
     feed = Feed(odd_tables, "model_outputs", tmp_path / "in")
     jobs.keep_confusion_counts(spark, feed.deliver(0), str(tmp_path))
-    stop_before_commit(lambda: jobs.keep_confusion_counts(spark, feed.deliver(1), str(tmp_path)))
+    stop_at_commit(lambda: jobs.keep_confusion_counts(spark, feed.deliver(1), str(tmp_path)))
     counts = jobs.keep_confusion_counts(spark, feed.deliver(2), str(tmp_path))
     tasks = OutputLog(read_table(spark, odd_tables, "model_outputs")).single_label_tasks()
     expected = [(name, *row) for name, task in tasks.items() for row in task.confusion().collect()]
