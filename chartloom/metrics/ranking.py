@@ -1,41 +1,34 @@
 """Exact rank statistics of groups that are too large to sort in one task.
 
-Rows are first counted per distinct score, which absorbs any number of ties. The scores are then merged up a fixed tree:
-into bands that agree in 30 significant bits, those into bands that agree in 9, and those into the group. A node has
-at most a few million children, whatever the scores are, so every window is bounded and nothing has to be sampled.
+Rows are first counted per distinct score, which absorbs any number of ties. Approximate quantiles then cut the scores
+into ranges that each hold a task's share of all rows. A range is sorted on its own and shifted by the totals of those
+below it, so the result is exact wherever the cuts fall.
 """
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartloom.functions.arrays import constant
 from chartloom.functions.logits import array_sum
-
-_BAND_BITS = (30, 9)
-_DOUBLE_BITS = 53
-_LARGEST_BANDED = 1e290
+from chartloom.runtime.execution import shuffle_partitions
 
 # Each class's distribution is then off by at most 1 / 400 + 1 / 1000, and the AUC by at most twice that.
 _SKETCH_QUANTILES = 200
 _SKETCH_ACCURACY = 1000
 
 
-def _with_band(rows: DataFrame, by: Sequence[str], score: str, bits: int) -> DataFrame:
-    """Add ``band``: the score rounded to ``bits`` significant bits by Veltkamp's splitting, which keeps their order."""
-    bounded = F.greatest(F.least(F.col(score), F.lit(_LARGEST_BANDED)), F.lit(-_LARGEST_BANDED))
-    scaled = bounded * (2.0 ** (_DOUBLE_BITS - bits) + 1)
-    return _with_band_key(rows.withColumn("band", scaled - (scaled - bounded)), by, "band")
-
-
-def _with_band_key(rows: DataFrame, by: Sequence[str], band: str) -> DataFrame:
-    """Add ``band_key``, a 64-bit hash of the band, which is one-to-one within a group.
-
-    As the first key of a window it decides nearly every comparison of the sort. It also spares a shuffle, since Spark
-    does not reuse a window's partitioning to group by a key of floating point.
-    """
-    return rows.withColumn("band_key", F.xxhash64(*by, band))
+def _with_range(rows: DataFrame, score: str, like: DataFrame) -> DataFrame:
+    """Add ``range``, which rises with the score. The ranges are found by a scan of the scores in ``like``."""
+    n_ranges = shuffle_partitions(rows)
+    shares = constant([number / n_ranges for number in range(n_ranges)], "array<double>")
+    quantiles = like.select(F.percentile_approx(score, shares, 4 * n_ranges)).first()[0] or []
+    edges = sorted({-math.inf, 0.0, math.inf, *(float(edge) for edge in quantiles if not math.isnan(edge))})
+    ranges = Bucketizer(splits=edges, inputCol=score, outputCol="range", handleInvalid="keep").transform(rows)
+    return ranges.withColumn("range", F.col("range").cast("int"))
 
 
 def _sum_below(count: str, parent: Sequence[str], score: str) -> Column:
@@ -55,14 +48,14 @@ def roc_auc(cells: DataFrame, by: Sequence[str], **counts: Column) -> DataFrame:
     nodes = nodes.withColumn("wins", 0.5 * positive * negative)
     totals = [F.sum(name).alias(name) for name in [*counts, "wins"]]
 
-    def merged(children: DataFrame, parent: Sequence[str], *kept: Column) -> DataFrame:
-        wins = F.col("wins") + positive.cast("double") * _sum_below("n_negative", parent, "score")
-        return children.withColumn("wins", wins).groupBy(*parent).agg(*totals, *kept)
+    def merged(children: DataFrame, parent: Sequence[str], order: str) -> DataFrame:
+        wins = F.col("wins") + positive.cast("double") * _sum_below("n_negative", parent, order)
+        return children.withColumn("wins", wins).groupBy(*parent).agg(*totals)
 
-    for bits in _BAND_BITS:
-        nodes = merged(_with_band(nodes, by, "score", bits), ["band_key", *by], F.first("band").alias("score"))
-    auc = F.try_divide("wins", positive.cast("double") * negative)
-    return merged(nodes, by).select(*by, *counts, auc.alias("roc_auc"))
+    # As the first key of the window, this hash decides most comparisons of the sort.
+    ranged = _with_range(nodes, "score", cells).withColumn("range_key", F.xxhash64(*by, "range"))
+    groups = merged(merged(ranged, ["range_key", *by, "range"], "score"), by, "range")
+    return groups.select(*by, *counts, F.try_divide("wins", positive.cast("double") * negative).alias("roc_auc"))
 
 
 def approximate_roc_auc(cells: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -89,19 +82,17 @@ def approximate_roc_auc(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     return sketches.select(*by, "n_positive", "n_negative", (wins / _SKETCH_QUANTILES**2).alias("roc_auc"))
 
 
-def with_running_totals(
-    rows: DataFrame, by: Sequence[str], score: str, counts: Sequence[str], bands: Sequence[int] = _BAND_BITS
-) -> DataFrame:
+def with_running_totals(rows: DataFrame, by: Sequence[str], score: str, counts: Sequence[str]) -> DataFrame:
     """For each count ``x``, add ``x_below``, its sum over the group's lower scores, and ``x_total``.
 
-    ``rows`` has one row per group and score, and is read once per level of the tree.
+    ``rows`` has one row per group and score. It is read three times, so it should be a stored table.
     """
-    if not bands:
-        totals = {f"{name}_total": F.sum(name).over(Window.partitionBy(*by)) for name in counts}
-        return rows.withColumns({f"{name}_below": _sum_below(name, by, score) for name in counts} | totals)
-    banded, parent = _with_band(rows, by, score, bands[0]), ["band_key", *by]
-    parents = banded.groupBy(*parent).agg(F.first("band").alias(score), *[F.sum(name).alias(name) for name in counts])
-    parents = with_running_totals(parents.drop("band_key"), by, score, counts, bands[1:])
-    parents = _with_band_key(parents, by, score).drop(score, *counts)
+    ranged, parent = _with_range(rows, score, rows), [*by, "range"]
+    ranges = ranged.groupBy(*parent).agg(*[F.sum(name).alias(name) for name in counts])
+    offsets = ranges.select(
+        *parent,
+        *[_sum_below(name, by, "range").alias(f"{name}_below") for name in counts],
+        *[F.sum(name).over(Window.partitionBy(*by)).alias(f"{name}_total") for name in counts],
+    )
     below = {f"{name}_below": F.col(f"{name}_below") + _sum_below(name, parent, score) for name in counts}
-    return banded.join(parents, parent).withColumns(below).drop("band", "band_key")
+    return ranged.join(offsets, parent).withColumns(below).drop("range")

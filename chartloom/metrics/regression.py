@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.logits import are_usable, is_finite
 from chartloom.metrics.ranking import with_running_totals
+from chartloom.operators.skew import hot_keys, salted_join
 from chartloom.runtime.workspace import stage
 
 _SIDES = ("truth", "prediction")
@@ -41,14 +42,14 @@ class Regression:
 
     def _with_ranks(self) -> DataFrame:
         """Add the rank of both numbers within the evaluation. Tied values share their mean rank."""
-        rows = self.rows().select(*self.by, *_SIDES)
+        rows = self.rows().select(*self.by, *_SIDES, F.xxhash64(*self.outputs.columns).alias("row_hash"))
         values = rows.unpivot(list(self.by), list(_SIDES), "side", "value").groupBy(*self.by, "side", "value").count()
-        totals = with_running_totals(values, [*self.by, "side"], "value", ["count"])
+        totals = with_running_totals(stage(values, "values"), [*self.by, "side"], "value", ["count"])
         rank = F.col("count_below") + (F.col("count") + 1) / 2
         ranks = stage(totals.select(*self.by, "side", "value", rank.alias("rank")), "ranks")
         for side in _SIDES:
             of_side = ranks.where(F.col("side") == side).drop("side").toDF(*self.by, side, f"{side}_rank")
-            rows = rows.join(of_side, [*self.by, side])
+            rows = salted_join(rows, of_side, *self.by, side, by="row_hash", hot=hot_keys(self.rows(), *self.by, side))
         return rows
 
 
