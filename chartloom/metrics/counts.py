@@ -18,6 +18,11 @@ def f1(tp: Column, fp: Column, fn: Column) -> Column:
     return share(2 * tp, 2 * tp + fp + fn)
 
 
+def measures(tp: Column, fp: Column, fn: Column) -> dict[str, Column]:
+    """Precision, recall and F1 by name."""
+    return {"precision": share(tp, tp + fp), "recall": share(tp, tp + fn), "f1": f1(tp, fp, fn)}
+
+
 def label_f1() -> Column:
     """The F1 of one label's row."""
     return f1(F.col("tp"), F.col("fp"), F.col("fn"))
@@ -40,9 +45,6 @@ def matthews_correlation() -> Column:
 def label_report(counts: DataFrame, by: Sequence[str], labels: Sequence[str]) -> DataFrame:
     """Support, precision, recall and F1 for each ``label_idx``, followed by their micro, macro and weighted means."""
 
-    def measures(tp: Column, fp: Column, fn: Column) -> dict[str, Column]:
-        return {"precision": share(tp, tp + fp), "recall": share(tp, tp + fn), "f1": f1(tp, fp, fn)}
-
     def row(number: Column, label: Column, support: Column, values: dict[str, Column]) -> Column:
         columns = {"row_no": number, "label": label, "support": support, **values}
         return F.struct(*[column.alias(name) for name, column in columns.items()])

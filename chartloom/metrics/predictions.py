@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from chartloom.functions.arrays import constant
 from chartloom.functions.codes import RISK_FACTOR_CODES, label_places
 from chartloom.functions.logits import are_usable, sigmoid, sigmoid_loss, softmax, softmax_loss, top_class
-from chartloom.metrics.counts import label_f1, label_report, matthews_correlation, pooled_f1
+from chartloom.metrics.counts import label_f1, label_report, matthews_correlation, measures, pooled_f1
 from chartloom.metrics.ranking import approximate_roc_auc, roc_auc
 
 LABEL_SUBSETS: Mapping[str, Callable[[str], object]] = {
@@ -218,6 +218,12 @@ class MultiLabel(Predictions):
         ranked = (roc_auc if exact else approximate_roc_auc)(self.cells(), [*self.by, "label_idx"])
         return ranked.select(*self.by, "label_idx", self.label(), "n_positive", "n_negative", "roc_auc")
 
+    def label_scores(self, threshold: float = 0.0) -> DataFrame:
+        """Each label's counts, precision, recall, F1 and exact AUC. It is predicted above ``threshold``."""
+        ranked = self._ranked(self.cells().withColumn("predicted", F.col("score") > threshold), "label_idx")
+        named = [value.alias(name) for name, value in measures(F.col("tp"), F.col("fp"), F.col("fn")).items()]
+        return ranked.select(*self.by, self.label(), "n_positive", "n_negative", *named, "roc_auc")
+
     def scores(self) -> DataFrame:
         """Accuracy is per cell. Labels without an AUC are skipped in its means, and counted in ``n_skipped``."""
         return self._summarised(self._ranked(self.cells(), "label_idx"))

@@ -77,6 +77,10 @@ class MetricRegistry:
 
     def compute(self, predictions: Evaluated, names: Sequence[str]) -> DataFrame:
         """One row per evaluation and value, as ``metric`` and ``metric_value``."""
+        return union_all([_long_form(table, list(predictions.by)) for table in self.tables(predictions, names)])
+
+    def tables(self, predictions: Evaluated, names: Sequence[str]) -> list[DataFrame]:
+        """The same values as columns, in as few tables as will do, each with a row per evaluation."""
         self.require(names)
         by, tables, wanted = list(predictions.by), [], defaultdict(list)
         aggregates = {name: self._metrics[name](predictions).alias(name) for name in names if name in self._metrics}
@@ -88,7 +92,7 @@ class MetricRegistry:
             table = suite(predictions)
             numbers = [name for name, kind in table.dtypes if name not in by and kind != "string"]
             tables.append(table.select(*by, *dict.fromkeys(name for choice in choices for name in choice or numbers)))
-        return union_all([_long_form(table, by) for table in tables])
+        return tables
 
 
 def _long_form(table: DataFrame, by: list[str]) -> DataFrame:

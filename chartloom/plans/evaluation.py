@@ -3,17 +3,17 @@
 The logits of task ``diagnosis`` follow the list ``diagnosis_labels``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartloom.metrics.logged import EVALUATION_KEY, OutputLog
 from chartloom.metrics.predictions import MultiLabel, Predictions, SingleLabel
 from chartloom.metrics.registry import MetricRegistry
-from chartloom.metrics.selection import EarlyStopping, best_thresholds
-from chartloom.operators.relational import flag_best, union_sources
+from chartloom.metrics.selection import EarlyStopping, Objective, best_thresholds
+from chartloom.operators.relational import flag_best, union_all, union_sources
 from chartloom.operators.splits import VAL
 from chartloom.runtime import files
 from chartloom.runtime.execution import run_together
@@ -23,6 +23,11 @@ from chartloom.sources.results import write_probabilities, write_results
 from chartloom.sources.rules import Rules, read_lists
 from chartloom.sources.tables import read_table
 
+RANKED_METRICS = {
+    **dict.fromkeys(("mortality", "stay", "diagnosis"), {"loss": "min", "f1_macro": "max"}),
+    "stay_days": {"mse": "min"},
+}
+
 
 def evaluate_binary(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the mortality models with accuracy, exact AUC, F1 and Matthews correlation, and write the result."""
@@ -104,6 +109,36 @@ def select_best_checkpoint(
     return flag_best(stage(runs, "runs"), "run_name", "best_auc")
 
 
+def rank_runs_by_metric(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    modes: Mapping[str, Mapping[str, str]] = RANKED_METRICS,
+    stopping: EarlyStopping = EarlyStopping(),
+    registry: MetricRegistry | None = None,
+    rules: Rules | None = None,
+) -> DataFrame:
+    """Pick each run's checkpoint by early stopping on a val metric, and rank the runs of a task by its value there.
+
+    ``modes`` gives, for each task, the metrics to judge it by, each with ``max`` or ``min``.
+    """
+    log = OutputLog(read_table(spark, input_dir, "model_outputs").where(F.col("split") == VAL))
+    tasks = {**log.single_label_tasks(), "stay_days": log.stay_days()}
+    if "diagnosis" in modes:
+        tasks["diagnosis"] = log.diagnosis(*read_lists(spark, rules or input_dir, "diagnosis_labels"))
+
+    def walked(task: str, metric: str, mode: str) -> DataFrame:
+        objective = Objective(metric, mode, registry or MetricRegistry())
+        runs = stopping.replay(objective.values(tasks[task]), ["run_name"], "step", "value", objective.sign, None)
+        named = {"task": F.lit(task), "metric": F.lit(metric), "mode": F.lit(mode), "best_value": F.col("best_score")}
+        return runs.withColumns({**named, "merit": objective.sign * F.round("best_score", 9)})
+
+    runs = union_all([walked(task, *choice) for task, choices in modes.items() for choice in choices.items()])
+    rank = F.row_number().over(Window.partitionBy("task", "metric").orderBy(F.desc_nulls_last("merit"), "run_name"))
+    columns = ("task", "metric", "run_name", "mode", "best_step", "best_value", "last_step")
+    return runs.select(*columns, rank.alias("run_rank"))
+
+
 def write_predictions(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, rules: Rules | None = None
 ) -> DataFrame:

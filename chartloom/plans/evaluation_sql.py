@@ -194,6 +194,27 @@ SELECT run_name, best_step, best_auc, last_step, stalled = 11 AS stopped_early,
     row_number() OVER (ORDER BY best_auc DESC NULLS LAST, run_name) = 1 AS is_best
 FROM ends"""
 
+RANKED_RUNS = f"""
+WITH RECURSIVE scores AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY task, metric, run_name ORDER BY step) AS turn FROM (
+        SELECT task, 'loss' AS metric, -1 AS sign, {_RUN}, loss AS score FROM ({MEAN_LOSS})
+        UNION ALL SELECT 'mortality', 'f1_macro', 1, {_RUN}, f1_macro FROM ({BINARY_SCORES})
+        UNION ALL SELECT 'stay', 'f1_macro', 1, {_RUN}, f1_macro FROM ({MULTICLASS_SCORES})
+        UNION ALL SELECT 'diagnosis', 'f1_macro', 1, {_RUN}, f1_macro FROM ({MULTILABEL_SCORES})
+        UNION ALL SELECT 'stay_days', 'mse', -1, {_RUN}, mse FROM ({REGRESSION_SCORES}))
+    WHERE split = 'val'),
+walk(task, metric, run_name, sign, turn, best_step, best_value, last_step, stalled) AS (
+    SELECT task, metric, run_name, sign, turn, step, score, step, 0 FROM scores WHERE turn = 1
+    UNION ALL
+    SELECT task, metric, run_name, sign, turn, if(gains, step, best_step), if(gains, score, best_value), step,
+        if(gains, 0, stalled + 1)
+    FROM (
+        SELECT scores.*, best_step, best_value, stalled, scores.sign * (score - best_value) > 0.0001 AS gains
+        FROM walk JOIN scores USING (task, metric, run_name) WHERE scores.turn = walk.turn + 1 AND stalled < 11))
+SELECT task, metric, run_name, if(sign = 1, 'max', 'min') AS mode, best_step, best_value, last_step,
+    row_number() OVER (PARTITION BY task, metric ORDER BY sign * round(best_value, 9) DESC, run_name)::INT AS run_rank
+FROM (SELECT * FROM walk QUALIFY turn = max(turn) OVER (PARTITION BY task, metric, run_name))"""
+
 PREDICTIONS = f"""
 SELECT output_id, task,
     list(if(task = 'diagnosis', 1 / (1 + exp(-logit)), exp(logit - log_total)) ORDER BY label_idx)
