@@ -1,21 +1,17 @@
-"""What all fitted classifiers share: weights of a bounded size, one way to save them and one way to score rows."""
+"""What all fitted classifiers share: one way to save them and one way to score rows."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.models.terms import as_list_array
 from chartloom.runtime import files
+from chartloom.runtime.workspace import store
 
 _DESCRIPTION_FILE, _WEIGHTS_FILE = "model.json", "weights.npz"
-_LOGITS_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -27,29 +23,30 @@ class Classifier(ABC):
 
     multilabel: ClassVar[bool]
 
+    @staticmethod
     @abstractmethod
-    def logits(self, inputs: pa.ListArray) -> np.ndarray:
-        """A row of logits for each input."""
-
-    def prepared_input(self) -> Column:
-        """What ``logits`` is given."""
-        return F.col(self.input_column)
+    def score_with_each(models: Sequence["Classifier"], rows: DataFrame) -> DataFrame:
+        """Each row once per model of this kind, with ``model_no`` and ``logits`` in place of the input column."""
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Replace the input column by ``logits``. This needs no shuffle, and also works on a stream."""
-        return score_with_each([self], rows).drop("model_no")
+        """Replace the input column by ``logits``."""
+        return self.score_with_each([self], rows).drop("model_no")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model to a folder, replacing an earlier one. The description comes last and marks it as whole."""
         arrays = {name: value for name, value in vars(self).items() if isinstance(value, np.ndarray)}
+        tables = {name: value for name, value in vars(self).items() if isinstance(value, DataFrame)}
+        files.write_json(spark, files.join(folder, _DESCRIPTION_FILE), None)
         files.write_arrays(spark, files.join(folder, _WEIGHTS_FILE), **arrays)
+        for name, table in tables.items():
+            store(table, files.join(folder, name))
         description = {"kind": type(self).__name__, "labels": list(self.labels), "input_column": self.input_column}
-        files.write_json(spark, files.join(folder, _DESCRIPTION_FILE), description)
+        files.write_json(spark, files.join(folder, _DESCRIPTION_FILE), {**description, "tables": list(tables)})
 
 
 def is_saved(spark: SparkSession, folder: str) -> bool:
     """Whether the folder holds a model."""
-    return files.exists(spark, files.join(folder, _DESCRIPTION_FILE))
+    return files.read_json(spark, files.join(folder, _DESCRIPTION_FILE)) is not None
 
 
 def read_saved(spark: SparkSession, folder: str, *kinds: type[Classifier]) -> Classifier:
@@ -60,21 +57,5 @@ def read_saved(spark: SparkSession, folder: str, *kinds: type[Classifier]) -> Cl
     by_name, kind = {kind.__name__: kind for kind in kinds}, description.pop("kind")
     if kind not in by_name:
         raise ValueError(f"{folder} holds a {kind}, not a {' or '.join(by_name)}")
-    return by_name[kind](**description, **files.read_arrays(spark, files.join(folder, _WEIGHTS_FILE)))
-
-
-def score_with_each(models: Sequence[Classifier], rows: DataFrame) -> DataFrame:
-    """Each row once per model, with ``model_no`` and ``logits`` in place of the input column, from a single pass."""
-    column = models[0].input_column
-    rows_at_once = max(1, _LOGITS_AT_ONCE // max(1, len(models[0].labels)))
-
-    def add_logits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), rows_at_once):
-                part = batch.slice(start, rows_at_once)
-                for number, model in enumerate(models):
-                    numbered = part.drop_columns(column).append_column("model_no", np.full(len(part), number, np.int32))
-                    yield numbered.append_column("logits", as_list_array(model.logits(part[column])))
-
-    schema = StructType([*rows.drop(column).schema, *StructType.fromDDL("model_no int, logits array<double>")])
-    return rows.withColumn(column, models[0].prepared_input()).mapInArrow(add_logits, schema)
+    tables = {name: spark.read.parquet(files.join(folder, name)) for name in description.pop("tables", [])}
+    return by_name[kind](**description, **tables, **files.read_arrays(spark, files.join(folder, _WEIGHTS_FILE)))

@@ -24,7 +24,7 @@ class TaskConfig:
     """``labels`` is a list or the path of a label file. Without a ``val_file``, ``val_share`` of train is held out."""
 
     name: str
-    train_file: str
+    train_file: str | None
     label_column: str
     labels: Sequence[str] | str
     val_file: str | None = None
@@ -43,18 +43,25 @@ class TaskConfig:
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "TaskConfig":
-        """Read a YAML or JSON file. The file names in its ``data`` section are relative to ``data_dir``."""
+        """Read a YAML or JSON file. The file names in its ``data`` section are relative to ``data_dir``.
+
+        A label file is first sought in the folder ``labels`` there.
+        """
         config = yaml.safe_load(read_settings_file(spark, path))
         data, parsing = config["data"], config["data"]["parsing"]
 
         def located(key: str) -> str | None:
             return files.join(data.get("data_dir", "."), data[key]) if data.get(key) else None
 
+        labels = data["label_list"]
+        if isinstance(labels, str):
+            filed = files.join(data.get("data_dir", "."), "labels", labels)
+            labels = filed if files.exists(spark, filed) else located("label_list")
         return cls(
             name=config["experiment_name"],
             train_file=located("train_filename"),
             label_column=parsing["label_column"],
-            labels=located("label_list") if isinstance(data["label_list"], str) else data["label_list"],
+            labels=labels,
             val_file=located("dev_filename"),
             test_file=located("test_filename"),
             val_share=data.get("dev_split") or cls.val_share,
@@ -88,13 +95,13 @@ class TaskConfig:
         return read_label_list(spark, self.labels)
 
     def dataset(self, spark: SparkSession) -> DataFrame:
-        """All rows, with ``id``, ``split``, ``text``, their ``labels`` and the ``label_ids`` of the listed ones."""
+        """The rows of ``read_task_files``, with their ``labels`` and the ``label_ids`` of the listed ones."""
         paths = {TRAIN: self.train_file, VAL: self.val_file, TEST: self.test_file}
         given = {split: path for split, path in paths.items() if path}
         rows = read_task_files(spark, given, self.label_column, self.delimiter, self.quote)
         if self.val_file is None and self.val_share:
             rows, in_train = stage(rows, "task"), F.col("split") == TRAIN
-            divided = holdout_split(rows.where(in_train), "id", self.val_share, self.seed)
+            divided = holdout_split(rows.where(in_train), "row_name", self.val_share, self.seed)
             rows = divided.unionByName(rows.where(~in_train))
         listed = constant(self.label_list(spark), "array<string>")
         places = F.transform("labels", lambda label: F.array_position(listed, label).cast("int") - 1)

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from chartloom.functions.logits import softmax, top_class
 from chartloom.metrics.predictions import MultiLabel, Predictions, SingleLabel
 from chartloom.metrics.registry import STANDARD_METRICS, MetricRegistry
-from chartloom.models.classifier import Classifier, read_saved, score_with_each
+from chartloom.metrics.selection import Objective
+from chartloom.models.classifier import Classifier, read_saved
 from chartloom.models.config import TaskConfig
 from chartloom.models.linear import LinearClassifier, LinearSettings, LinearTrainer
 from chartloom.models.multilabel import MultiLabelClassifier, NaiveBayesSettings, NaiveBayesTrainer
@@ -52,7 +53,8 @@ class TrainingData:
     @classmethod
     def of_config(cls, spark: SparkSession, config: TaskConfig) -> "TrainingData":
         """Read the files of a configured task."""
-        texts = config.dataset(spark).select("id", "split", F.array_join("labels", ",").alias("truth"), "text")
+        truth = F.array_join("labels", ",").alias("truth")
+        texts = config.dataset(spark).select("id", "split", truth, "text", "row_name")
         rows, labels = stage(with_terms(texts), config.name), config.label_list(spark)
         return cls(config.name, rows, labels, config.multilabel, config.fingerprint(spark), config.metric)
 
@@ -89,7 +91,8 @@ def evaluate(
 ) -> DataFrame:
     """Score the val and test rows, and return them with their ``probs``.
 
-    Writes ``metrics``, ``loss``, a per-label ``report`` and ``probabilities`` for both splits below ``folder``.
+    Writes ``metrics``, ``loss``, a per-label ``report`` and ``probabilities`` for both splits below ``folder``. A line
+    of probabilities starts with its row's ``row_name`` if the dataset has those, and otherwise with its id.
     """
     scored = stage(model.score(dataset.where(F.col("split").isin(VAL, TEST))), "scored")
     predictions = as_predictions(model, scored)
@@ -98,7 +101,7 @@ def evaluate(
         "loss": predictions.loss,
         "report": predictions.report,
     }
-    probabilities = predictions.written_probabilities()
+    probabilities, row_id = predictions.written_probabilities(), "row_name" if "row_name" in dataset.columns else "id"
 
     def write(name: str) -> None:
         write_results(results[name](), files.join(folder, name))
@@ -106,7 +109,7 @@ def evaluate(
     run_together(
         dataset.sparkSession,
         *[partial(write, name) for name in results],
-        partial(write_probabilities, scored, files.join(folder, "probabilities"), "id", probabilities, ["split"]),
+        partial(write_probabilities, scored, files.join(folder, "probabilities"), row_id, probabilities, ["split"]),
     )
     return scored.withColumn("probs", predictions.probabilities()).drop("logits")
 
@@ -118,7 +121,6 @@ class SearchSpace:
     balance_classes: tuple[bool, ...] = (True, False)
     regularization: tuple[float, float] = (0.0005, 0.2)
     l1_share: tuple[float, float] = (0.0, 1.0)
-    max_iterations: tuple[int, int] = (4, 12)
     min_evidence: tuple[float, float] = (5.0, 30.0)
     smoothing: tuple[float, float] = (1.0, 100.0)
 
@@ -133,34 +135,49 @@ class SearchSpace:
             if multilabel:
                 evidence = source.uniform(*self.min_evidence)
                 return NaiveBayesSettings(balance, min_evidence=evidence, smoothing=log_uniform(self.smoothing))
-            l1_share, iterations = source.uniform(*self.l1_share), source.randint(*self.max_iterations)
-            return LinearSettings(balance, log_uniform(self.regularization), l1_share, iterations)
+            return LinearSettings(balance, log_uniform(self.regularization), source.uniform(*self.l1_share))
 
         return [settings(balance) for balance in islice(cycle(self.balance_classes), n_trials)]
 
 
-def search(dataset: DataFrame, labels: Sequence[str], trials: Sequence[Settings], folder: str) -> DataFrame:
-    """Fit a model per trial, side by side, and rank them by their exact AUC on the val rows.
+def search(
+    dataset: DataFrame,
+    labels: Sequence[str],
+    trials: Sequence[Settings],
+    folder: str,
+    objective: Objective = Objective(),
+) -> DataFrame:
+    """Fit a model per trial, side by side, and rank them by the objective on the val rows.
 
-    Writes ``trials``, ``best_settings.json`` and the best ``model`` below ``folder``, and returns the trials.
+    Writes ``trials``, ``best_settings.json`` and the best ``model`` below ``folder``, and returns the trials with their
+    exact AUC. Any other objective than the highest AUC is added as ``val_score``.
     """
-    spark, val = dataset.sparkSession, dataset.where(F.col("split") == VAL).select("truth", "terms")
+    spark, val = dataset.sparkSession, dataset.where(F.col("split") == VAL)
     models = _fit_each(dataset, labels, trials)
-    predictions = as_predictions(models[0], score_with_each(models, val), ["model_no"])
-    scores = {row.model_no: row for row in predictions.scores().collect()}
-    aucs = [scores[i].roc_auc if scores else None for i in range(len(trials))]
-    best = max(range(len(trials)), key=lambda i: -math.inf if aucs[i] is None else aucs[i])
+    aucs, scores = validate(models, val, objective)
+    best = max(range(len(trials)), key=lambda i: -math.inf if scores[i] is None else objective.sign * scores[i])
     models[best].save(spark, files.join(folder, "model"))
     files.write_json(spark, files.join(folder, "best_settings.json"), asdict(trials[best]))
 
+    n_rows = val.count()
     rows = [
-        (i, settings.balance_classes, json.dumps(asdict(settings)), scores[i].n if scores else 0, aucs[i], i == best)
+        (i, settings.balance_classes, json.dumps(asdict(settings)), n_rows, aucs[i], i == best, scores[i])
         for i, settings in enumerate(trials)
     ]
     schema = "trial_no int, balance_classes boolean, settings string, val_rows bigint, val_auc double, is_best boolean"
+    schema += "" if objective == Objective() else ", val_score double"
     return write_results(literal_table(spark, rows, schema), files.join(folder, "trials"))
 
 
+def validate(models: Sequence[Classifier], val: DataFrame, objective: Objective) -> tuple[list, list]:
+    """Each model's AUC and its value of the objective on some rows, or None where one is undefined."""
+    scored = stage(models[0].score_with_each(models, val.select("truth", "terms")), "validation")
+    predictions = as_predictions(models[0], scored, ["model_no"])
+    values = {chosen: dict(chosen.values(predictions).collect()) for chosen in {Objective(), objective}}
+    aucs, scores = (list(map(values[chosen].get, range(len(models)))) for chosen in (Objective(), objective))
+    return aucs, scores
+
+
 def _fit_each(dataset: DataFrame, labels: Sequence[str], trials: Sequence[Settings]) -> list[Classifier]:
     def fit_with(trainer: LinearTrainer | NaiveBayesTrainer) -> list[Classifier]:
         return run_together(dataset.sparkSession, *[partial(trainer.fit, settings) for settings in trials])

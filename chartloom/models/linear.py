@@ -1,7 +1,8 @@
 """Logistic regression for classes that exclude each other, fitted by MLlib."""
 
+import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -10,14 +11,18 @@ import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chartloom.models.classifier import Classifier
-from chartloom.models.terms import TERMS, TermMatrix, feature_hashes
+from chartloom.models.terms import TERMS, TermMatrix, as_list_array, feature_hashes
 from chartloom.operators.labels import balancing_weight
 
+logger = logging.getLogger(__name__)
+
 N_HASHED_FEATURES = 2**16
+_LOGITS_AT_ONCE = 2**20
 
 # The logit of a class that training never saw.
 _UNSEEN_LOGIT = -50.0
@@ -25,12 +30,16 @@ _UNSEEN_LOGIT = -50.0
 
 @dataclass(frozen=True)
 class LinearSettings:
-    """How to fit. Without a ``regularization``, the penalty shrinks with the square root of the number of rows."""
+    """How to fit. Without a ``regularization``, the penalty shrinks with the square root of the number of rows.
+
+    A fit ends when it has converged to within ``tolerance``. ``max_iterations`` is a safety limit, and is reported.
+    """
 
     balance_classes: bool = True
     regularization: float | None = None
     l1_share: float = 0.5
-    max_iterations: int = 12
+    tolerance: float = 1e-6
+    max_iterations: int = 2000
 
 
 @dataclass(frozen=True)
@@ -42,12 +51,25 @@ class LinearClassifier(Classifier):
 
     multilabel: ClassVar[bool] = False
 
-    def prepared_input(self) -> Column:
-        return feature_hashes(TERMS) if self.input_column == TERMS else super().prepared_input()
+    @staticmethod
+    def score_with_each(models: Sequence["LinearClassifier"], rows: DataFrame) -> DataFrame:
+        """All models share one pass, which needs no shuffle and also works on a stream."""
+        column = models[0].input_column
+        rows_at_once = max(1, _LOGITS_AT_ONCE // max(1, len(models[0].labels)))
+
+        def add_logits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in (b.slice(start, rows_at_once) for b in batches for start in range(0, len(b), rows_at_once)):
+                for number, model in enumerate(models):
+                    numbered = part.drop_columns(column).append_column("model_no", np.full(len(part), number, np.int32))
+                    yield numbered.append_column("logits", as_list_array(model.logits(part[column])))
+
+        schema = StructType([*rows.drop(column).schema, *StructType.fromDDL("model_no int, logits array<double>")])
+        return rows.mapInArrow(add_logits, schema)
 
     def logits(self, inputs: pa.ListArray) -> np.ndarray:
+        """A row of logits for each input."""
         if self.input_column == TERMS:
-            return TermMatrix(inputs, len(self.weights)).times(self.weights) + self.bias
+            return TermMatrix(feature_hashes(inputs), len(self.weights)).times(self.weights) + self.bias
         vectors = inputs.flatten().to_numpy().reshape(len(inputs), len(self.weights))
         return np.einsum("rf,fl->rl", vectors, self.weights) + self.bias
 
@@ -102,6 +124,11 @@ class LinearTrainer:
             weightCol="weight",
             regParam=2 / math.sqrt(total) if settings.regularization is None else settings.regularization,
             elasticNetParam=settings.l1_share,
+            tol=settings.tolerance,
             maxIter=settings.max_iterations,
         )
-        return estimator.fit(self._rows.select("features", index.alias("label"), F.lit(weights)[index].alias("weight")))
+        weighted = self._rows.select("features", index.alias("label"), F.lit(weights)[index].alias("weight"))
+        model = estimator.fit(weighted)
+        if model.summary.totalIterations >= settings.max_iterations:
+            logger.warning("A fit was stopped after %d iterations, before it had converged", settings.max_iterations)
+        return model

@@ -1,7 +1,7 @@
 """One-vs-rest naive Bayes for thousands of independent labels, all fitted from one count of terms by label.
 
-MLlib has no multi-label estimator, and a job per label would not scale. Each label keeps only the terms that are most
-clearly tied to it. That makes the model much more accurate than plain naive Bayes, and bounds its size.
+MLlib has no multi-label estimator, and a job per label would not scale. Each label keeps all the terms that are
+clearly tied to it and no others, which makes the model much more accurate than plain naive Bayes.
 """
 
 from collections.abc import Sequence
@@ -10,19 +10,21 @@ from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions.arrays import constant
+from chartloom.functions.arrays import constant, indices
 from chartloom.functions.codes import split_labels
 from chartloom.models.classifier import Classifier
-from chartloom.models.terms import TERMS
+from chartloom.models.terms import TERMS, as_list_array
 from chartloom.operators.labels import balancing_weight
-from chartloom.operators.relational import literal_table
+from chartloom.operators.relational import literal_table, union_all
+from chartloom.operators.skew import look_up
 from chartloom.runtime.workspace import stage
 from chartloom.sources.task_files import MAX_LABELS
 
-MAX_WEIGHTS = 5_000_000
+# Weights are whole multiples of this, so that they add up to the same in any order and equal texts tie exactly.
+_UNIT = 2.0**-24
 
 # Every row is also counted under these, so that one aggregate gives the totals as well. No real key has either value.
 _ANY_LABEL = -1
@@ -34,41 +36,48 @@ class NaiveBayesSettings:
     """``min_evidence`` is a G statistic, where 15 means p = 0.0001. ``smoothing`` counts imagined average rows."""
 
     balance_classes: bool = True
-    terms_per_label: int = 100
     min_evidence: float = 15.0
     smoothing: float = 20.0
 
 
 @dataclass(frozen=True)
 class MultiLabelClassifier(Classifier):
-    """A ``bias`` per label, and sparse weights as three parallel arrays that are sorted by term."""
+    """A ``bias`` per label, and a stored table of any size with the ``weight`` of a ``term`` for a ``label_idx``."""
 
     bias: np.ndarray
-    terms: np.ndarray
-    label_indices: np.ndarray
-    weights: np.ndarray
+    weights: DataFrame
 
     multilabel: ClassVar[bool] = True
 
     def restricted_to(self, labels: Sequence[str]) -> "MultiLabelClassifier":
         """The same model for other labels. One that it does not know gets its lowest bias and no terms."""
         places = {label: i for i, label in enumerate(self.labels)}
-        new_places = {label: i for i, label in enumerate(labels)}
         bias = np.array([self.bias[places[label]] if label in places else self.bias.min(initial=0) for label in labels])
-        label_indices = np.array([new_places.get(label, -1) for label in self.labels], int)[self.label_indices]
-        kept = label_indices >= 0
-        return MultiLabelClassifier(labels, TERMS, bias, self.terms[kept], label_indices[kept], self.weights[kept])
-
-    def logits(self, inputs: pa.ListArray) -> np.ndarray:
-        n_rows, n_labels = len(inputs), len(self.labels)
-        terms = inputs.flatten().to_numpy()
-        first, end = np.searchsorted(self.terms, terms, "left"), np.searchsorted(self.terms, terms, "right")
-        n_weights = end - first
-        # The indices from ``first`` up to ``end``, for one term after the other.
-        entries = np.repeat(end - np.cumsum(n_weights), n_weights) + np.arange(n_weights.sum())
-        rows = np.repeat(np.repeat(np.arange(n_rows), inputs.value_lengths().to_numpy()), n_weights)
-        sums = np.bincount(rows * n_labels + self.label_indices[entries], self.weights[entries], n_rows * n_labels)
-        return sums.reshape(n_rows, n_labels) + self.bias
+        moves = [(places[label], place) for place, label in enumerate(labels) if label in places]
+        moved = self.weights.join(_label_table(self.weights, moves, "label_idx int, place int"), "label_idx")
+        return MultiLabelClassifier(labels, TERMS, bias, moved.withColumn("label_idx", F.col("place")).drop("place"))
+
+    @staticmethod
+    def score_with_each(models: Sequence["MultiLabelClassifier"], rows: DataFrame) -> DataFrame:
+        """The rows' terms are joined to the weights, with the commonest terms dealt over several tasks."""
+        numbered = stage(rows.withColumn("row_no", F.monotonically_increasing_id()), "unscored")
+        weights = union_all([model.weights.withColumn("model_no", F.lit(n)) for n, model in enumerate(models)])
+        uses = numbered.select("row_no", F.explode(F.col(TERMS).cast("array<bigint>")).alias("term"))
+        sums = look_up(uses, weights, "term", by="row_no", how="inner").groupBy("row_no", "model_no", "label_idx")
+        sums = sums.agg(F.sum("weight").alias("sum")).groupBy("row_no", "model_no")
+        sums = sums.agg(F.collect_list(F.struct("label_idx", "sum")).alias("sums"))
+        biases = np.array([model.bias for model in models], float)
+
+        @F.arrow_udf("array<double>")
+        def logits(model_nos: pa.Array, label_sums: pa.Array) -> pa.Array:
+            dense = biases[model_nos.to_numpy()]
+            label_indices, values = (field.to_numpy() for field in label_sums.flatten().flatten())
+            dense[label_sums.value_parent_indices().to_numpy(), label_indices] += values
+            return as_list_array(dense)
+
+        per_model = numbered.drop(TERMS).withColumn("model_no", F.explode(indices(F.lit(len(models)))))
+        scored = per_model.join(sums, ["row_no", "model_no"], "left")
+        return scored.select(*rows.drop(TERMS).columns, "model_no", logits("model_no", "sums").alias("logits"))
 
 
 class NaiveBayesTrainer:
@@ -84,36 +93,32 @@ class NaiveBayesTrainer:
     def fit(self, settings: NaiveBayesSettings = NaiveBayesSettings()) -> MultiLabelClassifier:
         """Fit one model."""
         n_labels, positives = len(self._labels), self._positives
-        if n_labels * settings.terms_per_label > MAX_WEIGHTS:
-            raise ValueError(f"The model could exceed {MAX_WEIGHTS:,} weights; lower terms_per_label")
-        chosen = _choose_terms(self._counts, self._n_rows, positives.tolist(), settings).toArrow()
-        chosen = chosen.sort_by([("term", "ascending"), ("label_idx", "ascending")])
-        terms, label_indices, if_present, if_absent = (column.to_numpy() for column in chosen.columns)
+        chosen = stage(_choose_terms(self._counts, self._n_rows, positives.tolist(), settings), "weights")
+        absences = chosen.groupBy("label_idx").sum("if_absent").toArrow()
+        label_indices, if_absent = (column.to_numpy() for column in absences.columns)
 
         odds = (positives + 0.5) / (self._n_rows - positives + 0.5)
         if settings.balance_classes:
             odds = odds * balancing_weight(positives, positives.sum(), n_labels)
         bias = np.log(odds) + np.bincount(label_indices, if_absent, n_labels)
-        return MultiLabelClassifier(self._labels, TERMS, bias, terms, label_indices, if_present - if_absent)
+        return MultiLabelClassifier(self._labels, TERMS, bias, chosen.drop("if_absent"))
 
 
 def _count_terms_by_label(train: DataFrame, labels: Sequence[str]) -> DataFrame:
     """The number of rows for each ``label_idx`` and ``term``. Tasks combine their counts before the one shuffle."""
-    if len(labels) > MAX_LABELS:
-        raise ValueError(f"Expected at most {MAX_LABELS:,} labels")
     # No item of a comma-joined truth can be a comma, so that is the name of the label which every row has.
     entries = [(_ANY_LABEL, ","), *enumerate(labels)]
-    vocabulary = literal_table(train.sparkSession, entries, "label_idx int, label string")
+    vocabulary = _label_table(train, entries, "label_idx int, label string")
     row_labels = F.array_union(split_labels(F.col("truth")), F.lit([","]))
-    labelled = train.select(F.explode(row_labels).alias("label"), TERMS).join(F.broadcast(vocabulary), "label")
+    labelled = train.select(F.explode(row_labels).alias("label"), TERMS).join(vocabulary, "label")
     row_terms = F.concat(F.col(TERMS).cast("array<bigint>"), F.lit([_ANY_TERM]))
     return labelled.select("label_idx", F.explode(row_terms).alias("term")).groupBy("label_idx", "term").count()
 
 
 def _choose_terms(counts: DataFrame, n_rows: int, positives: list[int], settings: NaiveBayesSettings) -> DataFrame:
-    """The best terms of each label, with the log odds that a text gains by having the term and by lacking it."""
+    """The telling terms of each label, with the log odds of lacking the term and the ``weight`` of having it."""
     term_totals = counts.where(F.col("label_idx") == _ANY_LABEL).select("term", F.col("count").alias("with_term"))
-    pairs = counts.where((F.col("label_idx") != _ANY_LABEL) & (F.col("count") > 1)).join(term_totals, "term")
+    pairs = counts.where(F.col("label_idx") != _ANY_LABEL).join(term_totals, "term")
     n, both, with_term = F.lit(float(n_rows)), F.col("count"), F.col("with_term")
     with_label = constant(positives, "array<double>")[F.col("label_idx")]
 
@@ -121,19 +126,23 @@ def _choose_terms(counts: DataFrame, n_rows: int, positives: list[int], settings
     margins = [with_term, n - with_term, with_label, n - with_label]
     evidence = 2 * (sum(map(_times_log, cells)) - sum(map(_times_log, margins)))
     tied = pairs.where(both * n > with_term * with_label).withColumn("evidence", evidence)
-    place = F.row_number().over(Window.partitionBy("label_idx").orderBy(F.desc("evidence"), "term"))
-    best = tied.where(F.col("evidence") >= settings.min_evidence).withColumn("place", place)
 
     imagined = settings.smoothing * with_term / n
     rate_if_true = (both + imagined) / (with_label + settings.smoothing)
     rate_if_false = (with_term - both + imagined) / (n - with_label + settings.smoothing)
-    return best.where(F.col("place") <= settings.terms_per_label).select(
-        "term",
-        "label_idx",
-        F.log(rate_if_true / rate_if_false).alias("if_present"),
-        (F.log1p(-rate_if_true) - F.log1p(-rate_if_false)).alias("if_absent"),
+    if_absent = F.log1p(-rate_if_true) - F.log1p(-rate_if_false)
+    log_odds = {"weight": F.log(rate_if_true / rate_if_false) - if_absent, "if_absent": if_absent}
+    return tied.where(F.col("evidence") >= settings.min_evidence).select(
+        "term", "label_idx", *[(F.rint(value / _UNIT) * _UNIT).alias(name) for name, value in log_odds.items()]
     )
 
 
+def _label_table(beside: DataFrame, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A row per label, to be broadcast."""
+    if len(rows) > MAX_LABELS:
+        raise ValueError(f"Expected fewer than {MAX_LABELS:,} labels")
+    return F.broadcast(literal_table(beside.sparkSession, rows, schema))
+
+
 def _times_log(count: Column) -> Column:
     return count * F.log(F.greatest(count, F.lit(1.0)))

@@ -5,10 +5,12 @@ from collections.abc import Callable
 import numpy as np
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from chartloom.operators.encoding import VECTORS
 from chartloom.runtime import files
+from chartloom.sources.tables import has_table, read_table
 
 MAX_NETWORK_BYTES = 2**30
 
@@ -29,11 +31,23 @@ def score_encoded(encoded: DataFrame, load: Callable[[], Network], length: int,
     return encoded.withColumn("logits", predict(*VECTORS)).drop(*VECTORS)
 
 
-def onnx_loader(spark: SparkSession, path: str) -> Callable[[], Network]:
-    """A ``load`` function for an ONNX file whose first output is the logits. Executors need ``onnxruntime``."""
-    content = files.read_bytes(spark, path, MAX_NETWORK_BYTES + 1)
+def read_network(spark: SparkSession, path: str, task: str) -> bytes:
+    """An ONNX file, or the one for a task in a folder's ``networks`` table. Its size is checked, as it is broadcast."""
+    if has_table(spark, path, "networks"):
+        own = read_table(spark, path, "networks").where(F.col("task") == task).orderBy("network_id")
+        row = own.select(F.substring("content", 1, MAX_NETWORK_BYTES + 1)).first()
+        if row is None:
+            raise FileNotFoundError(f"The networks of {path} have none for the task {task}")
+        content = bytes(row[0])
+    else:
+        content = files.read_bytes(spark, path, MAX_NETWORK_BYTES + 1)
     if len(content) > MAX_NETWORK_BYTES:
         raise ValueError(f"{path} is too large to broadcast; put it on the executors and pass your own loader")
+    return content
+
+
+def onnx_loader(spark: SparkSession, content: bytes) -> Callable[[], Network]:
+    """A ``load`` function for an ONNX network whose first output is the logits. Executors need ``onnxruntime``."""
     shared = spark.sparkContext.broadcast(content)
 
     def load() -> Network:

@@ -22,9 +22,21 @@ def with_terms(rows: DataFrame) -> DataFrame:
     return rows.withColumn(TERMS, terms("text")).drop("text")
 
 
-def feature_hashes(term_array: Column | str) -> Column:
-    """Numbers that, modulo the number of features, are the indices that MLlib's ``HashingTF`` gives these terms."""
-    return F.transform(term_array, lambda term: F.hash(term))
+def feature_hashes(term_arrays: pa.ListArray) -> pa.ListArray:
+    """Numbers that, modulo the number of features, are the indices that MLlib's ``HashingTF`` gives these terms.
+
+    They are the 32-bit MurmurHash3 of each term with seed 42, worked out for a whole batch at once.
+    """
+
+    def rotated(values: np.ndarray, bits: int) -> np.ndarray:
+        return values << bits | values >> 32 - bits
+
+    word = np.uint32
+    mixed = rotated(term_arrays.values.to_numpy().view(word) * word(0xCC9E2D51), 15) * word(0x1B873593)
+    hashes = (rotated(mixed ^ 42, 13) * 5 + word(0xE6546B64)) ^ 4
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        hashes = (hashes ^ hashes >> shift) * word(factor)
+    return pa.ListArray.from_arrays(term_arrays.offsets, hashes.view(np.int32))
 
 
 def shared_terms(first: Column | str, second: Column | str) -> Column:

@@ -9,8 +9,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartloom.functions.codes import label_places, multi_hot
 from chartloom.functions.draws import TRAINING_SEED
 from chartloom.functions.tokens import count_tokens
+from chartloom.models.config import TaskConfig
 from chartloom.operators import chunks, examples
 from chartloom.operators.chunks import MAX_CHUNK_SIZE, MIN_CHUNK_SIZE, RECORD_KEY, ChunkSizes
 from chartloom.operators.encoding import VECTORS, Encoding
@@ -18,7 +20,7 @@ from chartloom.operators.examples import EXAMPLE_KEY, MATCH, PARTNER_KEY
 from chartloom.operators.relational import literal_table, union_sources
 from chartloom.operators.tokenization import UNKNOWN_TOKEN, Tokenizer
 from chartloom.plans.tasks import MORTALITY
-from chartloom.runtime.execution import run_together
+from chartloom.runtime.execution import run_together, spread
 from chartloom.runtime.files import Paths
 from chartloom.runtime.workspace import output_folder, stage
 from chartloom.sources.encoded import load_encoded, save_encoded
@@ -26,6 +28,7 @@ from chartloom.sources.hospital import Hospital
 from chartloom.sources.pair_corpus import MIN_RECORDS, complete_records, incomplete_records, open_corpus
 from chartloom.sources.reports import write_report
 from chartloom.sources.rules import read_token_ids
+from chartloom.sources.tables import has_table
 
 
 def load_tokenizer(spark: SparkSession, input_path: Paths, vocabulary: str | None, **options: bool) -> Tokenizer:
@@ -102,7 +105,7 @@ def pair_training_examples(
     encoding = encoding.for_vocabulary(tokenizer.token_ids)
     records = stage(chunks.with_chunks(open_corpus(spark, input_path).all_records(), tokenizer.ids, sizes), "chunks")
     chunked = complete_records(records)
-    pairs = examples.attach_chunks(examples.plan_examples(chunked, seed), chunked)
+    pairs = examples.chunk_examples(chunked, seed)
     pairs = pairs.select(*EXAMPLE_KEY, "split", "example_no", *PARTNER_KEY, "discharge_chunk", "text_a", "text_b")
     split_sizes = records.groupBy("split").agg(F.count_if("complete").alias("n_records"))
     run_together(
@@ -162,6 +165,33 @@ def encode_admission_notes(
     return load_encoded(spark, folder)
 
 
+def encode_task(
+    spark: SparkSession,
+    config: TaskConfig | str,
+    output_dir: str | None = None,
+    *,
+    vocabulary: str,
+    lower_case: bool = False,
+    encoding: Encoding = Encoding(),
+) -> DataFrame:
+    """Encode the files of any configured task as word pieces, saved under ``<name>_encoded/`` for ``load_encoded``.
+
+    ``label_ids`` holds the place of a row's label in the list, or for a multi-label task a 0 or 1 per entry of it.
+    ``vocabulary`` may also be a folder with the list ``tokens``.
+    """
+    config, is_folder = TaskConfig.resolve(spark, config), has_table(spark, vocabulary, "rule_lists")
+    options = {"subwords": True, "lower_case": lower_case}
+    tokenizer = load_tokenizer(spark, vocabulary, None if is_folder else vocabulary, **options)
+    encoding, labels = encoding.for_vocabulary(tokenizer.token_ids), config.label_list(spark)
+    rows = spread(config.dataset(spark)).withColumn("ids", tokenizer.ids("text"))
+    if config.multilabel:
+        rows = rows.withColumn("label_ids", multi_hot(label_places(F.col("labels"), labels), len(labels)))
+    rows = rows.select("split", "id", "row_name", F.size("ids").alias("n_tokens"), "label_ids", "ids")
+    folder = output_folder(spark, output_dir, f"{config.name}_encoded")
+    save_encoded(encoding.join(rows, "ids").drop("n_dropped"), folder, encoding)
+    return load_encoded(spark, folder)
+
+
 def mortality_input_ids(hospital: Hospital, tokenizer: Tokenizer, encoding: Encoding) -> DataFrame:
     """The mortality dataset with unpadded ``input_ids``, and ``n_tokens``, a text's length before truncation."""
     label = F.col(MORTALITY.label_column).alias("label")

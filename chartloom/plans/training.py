@@ -8,6 +8,7 @@ A training job writes a folder with the ``model``, and with ``metrics``, ``loss`
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,9 @@ from chartloom.functions.arrays import constant
 from chartloom.functions.codes import DIAGNOSIS, RISK_FACTOR_CODES, split_labels
 from chartloom.functions.draws import TRAINING_SEED
 from chartloom.functions.logits import softmax, top_class
-from chartloom.metrics.predictions import LABEL_SUBSETS
+from chartloom.metrics.predictions import LABEL_SUBSETS, MultiLabel
 from chartloom.metrics.registry import MetricRegistry
-from chartloom.metrics.selection import EarlyStopping
+from chartloom.metrics.selection import EarlyStopping, Objective
 from chartloom.models.classifier import is_saved, read_saved
 from chartloom.models.config import TaskConfig
 from chartloom.models.experiment import (
@@ -34,8 +35,8 @@ from chartloom.models.experiment import (
     with_class_probabilities,
 )
 from chartloom.models.linear import LinearSettings
-from chartloom.models.multilabel import MultiLabelClassifier, NaiveBayesSettings, NaiveBayesTrainer
-from chartloom.models.network import onnx_loader, score_encoded
+from chartloom.models.multilabel import MultiLabelClassifier, NaiveBayesSettings
+from chartloom.models.network import onnx_loader, read_network, score_encoded
 from chartloom.models.stepwise import StepwiseTrainer
 from chartloom.models.terms import with_terms
 from chartloom.operators.encoding import Encoding
@@ -47,7 +48,7 @@ from chartloom.plans.records import risk_factor_dataset
 from chartloom.plans.tasks import DIAGNOSES, LENGTH_OF_STAY, MORTALITY, PROCEDURES, HierarchyTask, OutcomeTask
 from chartloom.runtime import files
 from chartloom.runtime.execution import run_together
-from chartloom.runtime.workspace import application_folder, output_folder, stage
+from chartloom.runtime.workspace import findable_folder, output_folder, stage
 from chartloom.sources.hospital import Hospital
 from chartloom.sources.results import write_probabilities, write_results
 from chartloom.sources.rules import Rules, read_lists
@@ -86,7 +87,7 @@ def train_mortality_classifier(
     """Predict death in hospital from the admission note."""
     data = _training_data(spark, MORTALITY, input_dir, config)
     scored = _train(data, settings, output_folder(spark, output_dir, "mortality_classifier"))
-    flag, prob = F.col("truth").cast("int").alias(MORTALITY.label_column), F.col("probs")[1]
+    flag, prob = F.col("truth").cast("int").alias(MORTALITY.label_column), F.col("probs")[data.labels.index("1")]
     return scored.select("id", "split", flag, prob.alias("prob"), (prob > 0.5).cast("int").alias("prediction"))
 
 
@@ -100,9 +101,10 @@ def train_stay_classifier(
 ) -> DataFrame:
     """Predict the class of a survivor's length of stay from the admission note."""
     data = _training_data(spark, LENGTH_OF_STAY, input_dir, config)
-    scored = _train(data, settings, _stay_folder(spark, output_dir, data.fingerprint))
+    scored = _train(data, settings, _model_folder(spark, LENGTH_OF_STAY, output_dir, data.fingerprint))
     label = F.col("truth").cast("int").alias(LENGTH_OF_STAY.label_column)
-    return scored.select("id", "split", label, "probs", top_class(F.col("probs")).alias("prediction"))
+    prediction = F.lit(data.labels)[top_class(F.col("probs"))].cast("int")
+    return scored.select("id", "split", label, "probs", prediction.alias("prediction"))
 
 
 def train_diagnosis_classifier(
@@ -115,7 +117,7 @@ def train_diagnosis_classifier(
 ) -> DataFrame:
     """Predict the three-digit diagnosis groups from the admission note."""
     data = _training_data(spark, DIAGNOSES, input_dir, config)
-    return _train_on_short_codes(data, settings, output_folder(spark, output_dir, "diagnosis_classifier"))
+    return _train_on_short_codes(data, settings, _model_folder(spark, DIAGNOSES, output_dir, data.fingerprint))
 
 
 def train_procedure_classifier(
@@ -160,15 +162,13 @@ def risk_factor_transfer(
 ) -> DataFrame:
     """Test a diagnosis model on the external clinic records, for the five risk factors, and write its metrics.
 
-    Without the ``model_dir`` of a saved model, one is trained on the hospital's notes.
+    Without a ``model_dir``, the model is that of ``ensure_diagnosis_model``.
     """
     folder, codes = output_folder(spark, output_dir, "risk_factor_transfer"), sorted(RISK_FACTOR_CODES.values())
 
     def diagnosis_model() -> MultiLabelClassifier:
-        if model_dir:
-            return read_saved(spark, model_dir, MultiLabelClassifier).restricted_to(codes)
-        rows = DIAGNOSES.dataset(Hospital(spark, input_dir)).rows.where(F.col("split") == TRAIN)
-        return NaiveBayesTrainer(_model_input(DIAGNOSES, rows), codes).fit(NaiveBayesSettings(balance_classes=False))
+        saved = model_dir or ensure_diagnosis_model(spark, input_dir)
+        return read_saved(spark, saved, MultiLabelClassifier).restricted_to(codes)
 
     model, records = run_together(
         spark, diagnosis_model, partial(risk_factor_dataset, spark, input_dir, folder, rules=rules)
@@ -189,12 +189,13 @@ def tune_classifier(
     config: TaskConfig | str | None = None,
     space: SearchSpace = SearchSpace(),
     n_trials: int = 20,
+    objective: Objective = Objective(),
     seed: int = TRAINING_SEED,
 ) -> DataFrame:
-    """Search settings for the mortality classifier, or for any configured task, by their AUC on the val rows."""
+    """Search settings for the mortality classifier, or for any configured task, by an objective on the val rows."""
     data = _training_data(spark, MORTALITY, input_dir, config, (TRAIN, VAL))
     trials = space.draw(n_trials, seed, data.multilabel)
-    return search(data.rows, data.labels, trials, output_folder(spark, output_dir, f"{data.name}_search"))
+    return search(data.rows, data.labels, trials, output_folder(spark, output_dir, f"{data.name}_search"), objective)
 
 
 def train_with_early_stopping(
@@ -205,11 +206,12 @@ def train_with_early_stopping(
     config: TaskConfig | str | None = None,
     stopping: EarlyStopping = EarlyStopping(),
     max_epochs: int = 200,
+    objective: Objective = Objective(),
 ) -> DataFrame:
     """Train the mortality classifier pass by pass until its val AUC stalls, and return a row per pass.
 
     The best model is then restored to write the val probabilities. A run that was interrupted resumes from its last
-    pass when it is given the same output folder and input.
+    pass when it is given the same output folder and input. Another ``objective`` is shown as ``val_score``.
     """
     data = _training_data(spark, MORTALITY, input_dir, config, (TRAIN, VAL))
     if data.multilabel or len(data.labels) != 2:
@@ -217,22 +219,40 @@ def train_with_early_stopping(
     folder = output_folder(spark, output_dir, f"{data.name}_stepwise")
     train, val = (data.rows.where(F.col("split") == split) for split in (TRAIN, VAL))
     trainer = StepwiseTrainer(train, val, data.labels, folder, data.fingerprint)
-    history = trainer.train(stopping, max_epochs)
+    history = trainer.train(stopping, max_epochs, objective)
     kept = max((epoch.epoch for epoch in history if epoch.improved), default=None)
     if kept:
         scored, death = trainer.best_model().score(val), F.array(softmax(F.col("logits"))[1])
         write_probabilities(scored, files.join(folder, "probabilities"), "id", death, ["split"])
     schema = "epoch int, train_loss double, val_auc double, improved boolean, is_kept boolean"
-    return literal_table(spark, [(*epoch, epoch.epoch == kept) for epoch in history], schema)
+    schema += "" if objective == Objective() else ", val_score double"
+    return literal_table(spark, [(*epoch[:-1], epoch.epoch == kept, epoch.val_score) for epoch in history], schema)
 
 
 def ensure_stay_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> str:
     """The folder of the model that ``train_stay_classifier`` saves. If there is none yet, it is trained first."""
-    model_dir = files.join(_stay_folder(spark, output_dir, Hospital(spark, input_dir).fingerprint), "model")
-    if not is_saved(spark, model_dir):
-        data = _training_data(spark, LENGTH_OF_STAY, input_dir, splits=[TRAIN])
-        fit_and_save(data.rows, data.labels, LinearSettings(), model_dir)
-    return model_dir
+    return _ensure_model(spark, LENGTH_OF_STAY, LinearSettings(), input_dir, output_dir)
+
+
+def ensure_diagnosis_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> str:
+    """The same for the model that ``train_diagnosis_classifier`` saves."""
+    return _ensure_model(spark, DIAGNOSES, NaiveBayesSettings(), input_dir, output_dir)
+
+
+def evaluate_classifier(
+    spark: SparkSession, config: TaskConfig | str, output_dir: str | None = None, *, model_dir: str
+) -> DataFrame:
+    """Evaluate a saved multi-label model on a config's test file, without training, and return a row per label.
+
+    The config's metric chooses among its labels: ``three_digit_metrics``, ``risk_factor_metrics``, or else all.
+    """
+    config = replace(TaskConfig.resolve(spark, config), train_file=None, val_file=None, val_share=0.0, multilabel=True)
+    MetricRegistry().require([config.metric])
+    data, subset = TrainingData.of_config(spark, config), LABEL_SUBSETS.get(config.metric.removesuffix("_metrics"))
+    labels = [label for label in dict.fromkeys(data.labels) if subset is None or subset(label)]
+    model = read_saved(spark, model_dir, MultiLabelClassifier).restricted_to(labels)
+    scored = evaluate(model, data.rows, output_folder(spark, output_dir, config.name), data.metric)
+    return MultiLabel(scored.withColumnRenamed("probs", "logits"), labels, []).label_scores(threshold=0.5)
 
 
 def score_with_saved_model(
@@ -254,17 +274,21 @@ def score_with_supplied_network(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    network_file: str,
+    network_file: str | None = None,
     vocabulary: str | None = None,
     subwords: bool = False,
     lower_case: bool = False,
     encoding: Encoding = Encoding(),
 ) -> DataFrame:
-    """Score the encoded mortality dataset with a user's own network, an ONNX file, and write the probabilities."""
+    """Score the encoded mortality dataset with a user's own network, and write the probabilities.
+
+    The network is an ONNX file, or else the mortality network in the input folder's ``networks`` table.
+    """
+    network = onnx_loader(spark, read_network(spark, network_file or input_dir, MORTALITY.name))
     tokenizer = load_tokenizer(spark, input_dir, vocabulary, subwords=subwords, lower_case=lower_case)
     encoding = encoding.for_vocabulary(tokenizer.token_ids)
     encoded = encoding.pad(mortality_input_ids(Hospital(spark, input_dir), tokenizer, encoding))
-    logits = score_encoded(encoded, onnx_loader(spark, network_file), encoding.max_length)
+    logits = score_encoded(encoded, network, encoding.max_length)
     scored = stage(logits.select("id", "split", "label", softmax(F.col("logits")).alias("probs")), "scored")
     folder = output_folder(spark, output_dir, "network_probabilities")
     write_probabilities(scored, folder, "id", F.col("probs"), ["split"])
@@ -281,7 +305,10 @@ def _training_data(
     if (input_dir is None) == (config is None):
         raise ValueError("Give either an input folder or a task config")
     if config is not None:
-        return TrainingData.of_config(spark, TaskConfig.resolve(spark, config))
+        data = TrainingData.of_config(spark, TaskConfig.resolve(spark, config))
+        # A task's own classes keep their order however the config lists them, so that class 1 is the second output.
+        has_own_classes = not task.multilabel and set(data.labels) == set(task.classes)
+        return replace(data, labels=list(task.classes)) if has_own_classes else data
     hospital = Hospital(spark, input_dir)
     dataset, vocabulary = task.dataset(hospital)
     rows = _model_input(task, dataset.where(F.col("split").isin(*splits)))
@@ -305,7 +332,13 @@ def _train_on_short_codes(data: TrainingData, settings: NaiveBayesSettings, fold
     )
 
 
-def _stay_folder(spark: SparkSession, output_dir: str | None, fingerprint: str) -> str:
-    """Unlike other scratch output, this one has a fixed place per input, where the scoring jobs find its model."""
-    parent = output_dir or files.join(application_folder(spark), f"models-{fingerprint}")
-    return files.join(parent, "length_of_stay_classifier")
+def _model_folder(spark: SparkSession, task: OutcomeTask, output_dir: str | None, fingerprint: str) -> str:
+    return findable_folder(spark, output_dir, f"{task.name}_classifier", fingerprint)
+
+
+def _ensure_model(spark: SparkSession, task: OutcomeTask, settings: Settings, input_dir: str, output_dir: str | None):
+    model_dir = files.join(_model_folder(spark, task, output_dir, Hospital(spark, input_dir).fingerprint), "model")
+    if not is_saved(spark, model_dir):
+        data = _training_data(spark, task, input_dir, splits=[TRAIN])
+        fit_and_save(data.rows, data.labels, settings, model_dir)
+    return model_dir

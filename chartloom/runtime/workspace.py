@@ -35,6 +35,11 @@ def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str
     return files.join(output_dir, name) if output_dir else scratch_folder(spark, name)
 
 
+def findable_folder(spark: SparkSession, output_dir: str | None, name: str, fingerprint: str) -> str:
+    """Like ``output_folder``, but with a fixed place in scratch space per input, where a later job can find a model."""
+    return files.join(output_dir or files.join(application_folder(spark), f"models-{fingerprint}"), name)
+
+
 def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` as a Parquet table, replacing an earlier one, and return a scan of it."""
     rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from chartloom.operators.relational import literal_table, union_sources
 from chartloom.operators.shuffling import shuffled_within_splits
+from chartloom.operators.skew import look_up
 from chartloom.operators.splits import SPLITS
 from chartloom.runtime import files
 from chartloom.runtime.execution import collect_bounded, run_together
-from chartloom.sources.csv_files import CsvColumn, csv_writer, read_csv
+from chartloom.runtime.workspace import stage
+from chartloom.sources.csv_files import CsvColumn, MissingColumns, csv_writer, read_csv
+from chartloom.sources.lines import FileNames
 from chartloom.sources.rules import read_settings_file
 
 MAX_LABELS = 1_000_000
@@ -29,12 +32,29 @@ def write_task_files(rows: DataFrame, path: str, columns: Sequence[str], seed: i
 def read_task_files(
     spark: SparkSession, paths: Mapping[str, str], label_column: str, delimiter: str = ",", quote: str = '"'
 ) -> DataFrame:
-    """Read the file or folder of each split into ``split``, ``id``, ``text`` and the unparsed ``label``."""
+    """Read the file or folder of each split into ``id``, ``split``, ``text``, the unparsed ``label`` and ``row_name``.
+
+    ``id`` is null unless a file has an integer column of that name. ``row_name`` leads back to the row: it is the id as
+    written or, where a file has none, ``<file>:<row>`` with the rows of each file counted from 0.
+    """
     if not paths:
-        return literal_table(spark, [], "id bigint, split string, text string, label string")
-    columns = [CsvColumn("id", "id", "bigint"), CsvColumn("text", "text"), CsvColumn(label_column, "label")]
-    splits = {split: read_csv(spark, path, columns, delimiter, quote) for split, path in paths.items()}
-    return union_sources(splits, "split").select("id", "split", "text", "label").fillna("", ["text", "label"])
+        return literal_table(spark, [], "id bigint, split string, text string, label string, row_name string")
+
+    def read(*more: CsvColumn) -> DataFrame:
+        columns = [CsvColumn("text", "text"), CsvColumn(label_column, "label"), *more]
+        splits = {split: read_csv(spark, path, columns, delimiter, quote) for split, path in paths.items()}
+        return union_sources(splits, "split").fillna("", ["text", "label"])
+
+    any_id = CsvColumn("id", "id", "bigint", required=False)
+    try:
+        rows = read(any_id, CsvColumn("id", "row_name"))
+    except MissingColumns:
+        names = FileNames({file for path in paths.values() for file in files.data_files(spark, path)})
+        rows = stage(read(any_id), "task_rows")
+        firsts = rows.groupBy("split", "file_path").agg(F.min("file_order").alias("first"))
+        row_name = F.concat_ws(":", names.of_scanned("file_path"), F.col("file_order") - F.col("first"))
+        rows = look_up(rows, firsts, "split", "file_path", by="file_order").withColumn("row_name", row_name)
+    return rows.select("id", "split", "text", "label", "row_name")
 
 
 def label_list(vocabulary: DataFrame) -> list[str]:

@@ -1,10 +1,13 @@
 """The files that the dataset jobs write, and what a rerun does to them."""
 
+from pathlib import Path
+
 import pytest
 
 from chartloom.models.config import TaskConfig
-from chartloom.plans import datasets
-from tests.support import assert_same_rows, csv_rows, part_texts, rows_of, spark_settings
+from chartloom.plans import datasets, notes, pairs, training
+from chartloom.sources.hospital import Hospital
+from tests.support import assert_same_rows, csv_rows, part_texts, rows_of, spark_settings, write_files
 
 
 def test_csv_files_hold_the_dataset_with_every_field_quoted(spark, tables, tmp_path):
@@ -49,6 +52,7 @@ def test_a_written_task_loads_back_with_its_label_ids(spark, tables, tmp_path):
         for row in dataset
     ]
     expected = [{**row, "label_ids": [listed.index(label) for label in row["labels"]]} for row in expected]
+    expected = [{**row, "row_name": str(row["id"])} for row in expected]
     assert_same_rows(rows_of(TaskConfig.of_dataset(spark, str(folder), "short_codes").dataset(spark)), expected)
 
 
@@ -77,3 +81,31 @@ def test_a_restart_keeps_finished_datasets_and_rebuilds_a_half_written_one(spark
 
     build(seed=1)
     assert parts("mortality").isdisjoint(finished)
+
+
+def test_swapping_two_patients_between_rosters_changes_the_fingerprint(spark, tmp_path):
+    def fingerprint(train: int, val: int) -> str:
+        rosters = {f"roster/r_{split}.csv/part": f"SUBJECT_ID\n{n}" for split, n in (("train", train), ("val", val))}
+        return Hospital(spark, write_files(tmp_path, rosters)).fingerprint
+
+    assert fingerprint(11, 22) == Hospital(spark, str(tmp_path)).fingerprint != fingerprint(22, 11)
+
+
+def test_restartable_jobs_start_anew_after_the_roster_is_drawn_again(spark, tables, tmp_path):
+    folder, output = tmp_path / "in", str(tmp_path / "out")
+    folder.mkdir()
+    for table in Path(tables).glob("*.parquet"):
+        if table.stem != "patient_roster":
+            (folder / table.name).symlink_to(table)
+    patients = dict(notes.consolidate_notes(spark, tables).select("hadm_id", "subject_id").collect())
+
+    def run(seed: int) -> float:
+        splits = dict(notes.patient_split(spark, str(folder), str(folder), seed=seed).drop("hadm_id").collect())
+        datasets.build_all_datasets(spark, str(folder), output)
+        mortality = spark.read.parquet(f"{output}/mortality_admission/table").collect()
+        assert all(row.split == splits[row.subject_id] for row in mortality)
+        corpus = pairs.build_pretraining_corpus(spark, str(folder), output).where("source = 'hospital'")
+        assert {splits[patients[int(row.doc_key)]] for row in corpus.collect()} == {"train"}
+        return training.train_with_early_stopping(spark, str(folder), output, max_epochs=1).first().train_loss
+
+    assert run(seed=1) != run(seed=2)

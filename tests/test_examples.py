@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartloom.functions.tokens import even_chunks
+from chartloom.models.config import TaskConfig
 from chartloom.operators.encoding import Encoding
-from chartloom.operators.examples import MATCH, MISMATCH, plan_examples
+from chartloom.operators.examples import MATCH, MISMATCH, chunk_examples
 from chartloom.plans import examples
 from chartloom.sources.encoded import load_encoded
 from tests.support import csv_rows, write_files
@@ -61,10 +62,13 @@ def test_ids_that_are_too_long_for_the_format_are_refused(spark):
 def test_mismatches_are_drawn_evenly_from_the_other_records_of_the_split(spark):
     records = [("f", number, "train" if number < 5 else "val", 300, 4) for number in range(6)]
     schema = "file_name string, record_no int, split string, n_admission int, n_discharge int"
-    counts = spark.createDataFrame(records, schema)
-    plan = sorted(plan_examples(counts, seed=11).collect())
-    assert plan == sorted(plan_examples(counts.repartition(3), seed=11).collect())
-    assert plan != sorted(plan_examples(counts, seed=12).collect())
+    chunks = {side: F.expr(f"sequence(record_no, record_no + n_{side} - 1)") for side in ("admission", "discharge")}
+    counts = spark.createDataFrame(records, schema).withColumns(chunks)
+    plan = sorted(chunk_examples(counts, seed=11).collect())
+    assert plan == sorted(chunk_examples(counts.repartition(3), seed=11).collect())
+    assert plan != sorted(chunk_examples(counts, seed=12).collect())
+    assert all(row.text_a == row.record_no + row.admission_chunk for row in plan)
+    assert all(row.text_b == row.partner_record + row.discharge_chunk for row in plan)
 
     by_record = defaultdict(list)
     for row in plan:
@@ -114,3 +118,17 @@ def test_examples_are_saved_per_split_with_reports(spark, odd_tables, tmp_path):
     assert {len(vector) for row in rows for vector in row[-3:]} == {128}
     assert csv_rows(folder / "reports" / "splits_without_mismatches") == [{"split": "val", "n_records": "1"}]
     assert len(csv_rows(folder / "reports" / "incomplete_records")) == 3
+
+
+@pytest.mark.parametrize(
+    "multilabel, label_ids", [(False, [[0], [0], [], []]), (True, [[1, 0, 1], [1, 0, 1], [0, 1, 0], [0, 0, 0]])]
+)
+def test_any_task_is_encoded_from_files_without_ids(spark, tmp_path, multilabel, label_ids):
+    rows = 'text,tags\nunwell,a\nunwell,a\nUnwell un,"b,unlisted"\n,\n'
+    write_files(tmp_path, {"vocab.txt": "[PAD]\n[CLS]\n[SEP]\n[UNK]\nun\n##well", "test.csv": rows})
+    config = TaskConfig("task", None, "tags", list("aba"), test_file=str(tmp_path / "test.csv"), multilabel=multilabel)
+    examples.encode_task(spark, config, str(tmp_path), vocabulary=str(tmp_path / "vocab.txt"), encoding=Encoding(5))
+    encoded = load_encoded(spark, str(tmp_path / "task_encoded")).orderBy("row_name").collect()
+    assert [row[:4] for row in encoded] == [("test", None, f"test.csv:{n}", 2 if n < 3 else 0) for n in range(4)]
+    assert [row.input_ids for row in encoded] == [[1, 4, 5, 2, 0], [1, 4, 5, 2, 0], [1, 3, 4, 2, 0], [1, 2, 0, 0, 0]]
+    assert [row.label_ids for row in encoded] == label_ids

@@ -4,19 +4,22 @@ import json
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from chartloom.metrics.selection import EarlyStopping
+from chartloom.metrics.selection import EarlyStopping, Objective
 from chartloom.models.config import TaskConfig
 from chartloom.models.experiment import fit_and_save, with_class_probabilities
 from chartloom.models.linear import LinearSettings
 from chartloom.models.multilabel import NaiveBayesSettings
 from chartloom.models.network import score_encoded
 from chartloom.models.stepwise import StepwiseTrainer
-from chartloom.models.terms import with_terms
+from chartloom.models.terms import feature_hashes, with_terms
 from chartloom.operators.encoding import Encoding
-from chartloom.plans import training
-from tests.support import json_rows, write_files
+from chartloom.plans import pretraining, records, training
+from chartloom.plans.examples_sql import ENCODED_ADMISSION_NOTES
+from tests.support import data_dir, json_rows, part_texts, run_sql, table_rows, write_files
 
 CLUES = {"flu": "Fever", "cut": "wound", "cold": "sneezes"}
 
@@ -69,11 +72,12 @@ def test_a_multilabel_model_ties_each_label_to_its_own_clue(spark, tmp_path):
     rows = dataset(spark, ["flu,cut", "flu,flu", "cold,unlisted", "", "cut,cold"] * 40)
     settings = NaiveBayesSettings(balance_classes=False)
     model = fit_and_save(rows, ["cold", "unseen", "cut", "flu"], settings, str(tmp_path))
-    assert len(model.weights) == 3
+    assert model.weights.count() == 3
     inputs = with_terms(texts(spark, "fever and sneezes", "wound", ""))
-    logits = np.array([row.logits for row in model.score(inputs).collect()])
+    inputs = inputs.withColumn("id", F.monotonically_increasing_id())
+    logits = np.array([row.logits for row in sorted(model.score(inputs).collect())])
     assert (logits > 0).astype(int).tolist() == [[1, 0, 0, 1], [0, 0, 1, 0], [0, 0, 0, 0]]
-    restricted = np.array([row.logits for row in model.restricted_to(["flu", "new"]).score(inputs).collect()])
+    restricted = np.array([row.logits for row in sorted(model.restricted_to(["flu", "new"]).score(inputs).collect())])
     assert (restricted[:, 0] == logits[:, 3]).all() and (restricted[:, 1] < 0).all()
 
 
@@ -174,3 +178,95 @@ def test_any_network_can_score_encoded_rows(spark):
     pairs = spark.createDataFrame([([7], [9] * n) for n in range(4)], "a array<int>, b array<int>")
     scored = score_encoded(encoding.pad(encoding.join(pairs, "a", "b")).coalesce(1), load, 8, batch_size=3)
     assert [row.logits for row in scored.collect()] == [[9 * n + 2, n + 4] for n in range(4)]
+
+
+def test_the_supplied_network_sees_the_encoded_notes(spark):
+    folder, onnxruntime = data_dir("sf0.001"), pytest.importorskip("onnxruntime")
+    encoded = run_sql(folder, ENCODED_ADMISSION_NOTES).sort_by("id").to_pydict()
+    inputs = {name: np.array(encoded[name]) for name in ("input_ids", "segment_ids", "padding_mask")}
+    weights = np.exp(onnxruntime.InferenceSession(table_rows(folder, "networks")[0]["content"]).run(None, inputs)[0])
+    probs = [row.probs for row in training.score_with_supplied_network(spark, folder).orderBy("id").collect()]
+    assert probs == pytest.approx(weights / weights.sum(axis=1, keepdims=True), abs=1e-5)
+
+
+def test_terms_are_hashed_as_spark_hashes_them(spark):
+    terms = [0, 1, -1, 2**31 - 1, -(2**31), 123456789]
+    expected = spark.range(1).select(F.transform(F.lit(terms), lambda term: F.hash(term))).first()[0]
+    assert feature_hashes(pa.array([[7], terms, []], pa.list_(pa.int32()))[1:]).to_pylist() == [expected, []]
+
+
+def test_a_fit_converges_or_says_that_it_did_not(spark, tmp_path, caplog):
+    rows = dataset(spark, ["flu", "cut", "cold"] * 40)
+    fit_and_save(rows, list(CLUES), LinearSettings(), str(tmp_path))
+    assert "converged" not in caplog.text
+    fit_and_save(rows, list(CLUES), LinearSettings(max_iterations=2), str(tmp_path))
+    assert "stopped after 2 iterations" in caplog.text
+
+
+def test_a_label_keeps_any_number_of_telling_terms(spark, tmp_path, monkeypatch):
+    clues = " ".join(f"clue{number}" for number in range(250))
+    rows = [(number, "train", *(("flu", clues) if number % 2 else ("", "well"))) for number in range(300)]
+    rows = with_terms(spark.createDataFrame(rows, "id int, split string, truth string, text string"))
+    model = fit_and_save(rows, ["flu"], NaiveBayesSettings(), str(tmp_path))
+    assert model.weights.count() == 250
+    by_broadcast = sorted(model.score(rows).collect())
+    monkeypatch.setattr("chartloom.operators.skew.MAX_BROADCAST_ROWS", 0)
+    assert sorted(model.score(rows).collect()) == by_broadcast
+
+
+@pytest.mark.parametrize(
+    "job, labels",
+    [
+        (training.train_mortality_classifier, "10"),
+        (training.train_stay_classifier, "2031"),
+        (training.train_stay_classifier, "31"),
+    ],
+)
+def test_the_order_of_a_config_s_labels_does_not_change_the_answers(spark, tmp_path, job, labels):
+    lines = "".join(f"{number},sign{label},{label}\n" for number, label in enumerate(labels * 40))
+    path = write_files(tmp_path, {"rows.csv": f"id,text,label\n{lines}"})
+    scored = job(spark, config=TaskConfig("task", path, "label", list(labels), test_file=path)).collect()
+    assert len(scored) == 40 * len(labels) and all(row.prediction == row[2] for row in scored)
+
+
+def test_tuning_and_early_stopping_can_choose_by_the_lowest_loss(spark, config_file):
+    objective = Objective("loss", "min")
+    trials = training.tune_classifier(spark, config=config_file, n_trials=3, objective=objective).collect()
+    assert [trial.val_score for trial in trials if trial.is_best] == [min(trial.val_score for trial in trials)]
+    epochs = training.train_with_early_stopping(spark, config=config_file, max_epochs=4, objective=objective).collect()
+    (kept,) = [epoch for epoch in epochs if epoch.is_kept]
+    assert kept.epoch > 1 and kept.val_score == pytest.approx(min(epoch.val_score for epoch in epochs), abs=1e-4)
+
+
+def test_the_risk_factor_file_can_be_the_test_file_of_a_saved_model(spark, odd_tables, tmp_path):
+    external = records.risk_factor_dataset(spark, odd_tables, str(tmp_path)).collect()
+    model_dir = str(tmp_path / "model")
+    fit_and_save(dataset(spark, ["401"] * 9 + ["250"]), ["250", "401"], NaiveBayesSettings(False), model_dir)
+    data = {"data_dir": str(tmp_path), "test_filename": "risk_factors/csv", "label_list": "codes.txt"}
+    data["parsing"] = {"label_column": "labels"}
+    config = {"experiment_name": "external", "metric": "risk_factor_metrics", "data": data}
+    write_files(tmp_path, {"labels/codes.txt": "401 V458 250 401", "task.yaml": json.dumps(config)})
+
+    scores = training.evaluate_classifier(spark, str(tmp_path / "task.yaml"), str(tmp_path), model_dir=model_dir)
+    uses = {label: sum(label in row.labels for row in external) for label in ("250", "401")}
+    assert sorted(scores.select("label", "n_positive", "n_negative", "precision").collect()) == [
+        ("250", uses["250"], len(external) - uses["250"], 0),
+        ("401", uses["401"], len(external) - uses["401"], uses["401"] / len(external)),
+    ]
+    lines = "".join(part_texts(tmp_path / "external" / "probabilities" / "split=test")).splitlines()
+    assert len({line.split()[0] for line in lines}) == len(external) > 1
+
+
+def test_a_saved_matcher_is_tested_on_the_files_of_another_corpus(spark, tmp_path):
+    def corpus(first: int) -> str:
+        return "".join(f"has a{n} b{n} c{n}\n[SEP]\nhad a{n} b{n} c{n}\n\n" for n in range(first, first + 20))
+
+    model_dir = pretraining.ensure_pair_matcher(spark, write_files(tmp_path / "old", {"train.txt": corpus(0)}))
+    new = write_files(tmp_path / "new", {"dev.txt": corpus(100), "test.txt": corpus(200)})
+    scored = pretraining.evaluate_pair_matcher(spark, new, str(tmp_path), model_dir=model_dir).collect()
+    matches, mismatches = ([row.match_prob for row in scored if row.label == label] for label in (0, 1))
+    assert len(matches) == len(mismatches) == 40 and min(matches) > max(mismatches)
+    metrics = {row["metric"]: row["metric_value"] for row in json_rows(tmp_path / "pair_matcher_test" / "metrics")}
+    assert metrics["acc"] == np.mean([row.prediction == row.label for row in scored])
+    assert metrics["loss"] == pytest.approx(-np.mean(np.log([*matches, *(1 - np.array(mismatches))])))
+    assert len(json_rows(tmp_path / "pair_matcher_test" / "report")) == 5

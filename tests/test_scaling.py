@@ -1,17 +1,27 @@
 """The plans have the shape that lets them scale, and scratch data goes where a cluster can reach it."""
 
 import re
+import tempfile
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from chartloom.metrics.ranking import roc_auc
+from chartloom.operators.skew import salted_join
 from chartloom.operators.splits import holdout_split, split_by_roster
-from chartloom.plans import evaluation, notes, pairs
+from chartloom.plans import datasets, datasets_sql, evaluation, examples, notes, pairs, records
 from chartloom.runtime.execution import collect_bounded, spread
 from chartloom.runtime.workspace import application_folder, stage
-from tests.support import plan_text, spark_settings
+from tests.support import assert_matches_sql, executed_plans, plan_text, spark_settings
+
+PLAIN_PLANS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+
+
+def exchanges(plans: list[str]) -> list[tuple[str, str]]:
+    """The columns and the partitioning of every shuffle."""
+    return re.findall(r"\) Exchange\nInput.*?: (.*)\nArguments: (.*)", "".join(plans))
 
 
 def shuffles(frame) -> int:
@@ -44,6 +54,49 @@ def test_a_hot_patient_is_split_among_tasks_when_the_roster_is_too_large_to_broa
     assert "skew=true" in plan_text(assigned)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_is_exact_and_even_without_adaptive_execution(spark, how):
+    rows = spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS k")
+    table = spark.range(0, 30_000, 2).selectExpr("id AS k", "-id AS v")
+    with spark_settings(spark, PLAIN_PLANS):
+        joined = salted_join(rows, table, "k", by="id", how=how).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:-1] for row in joined) == Counter(map(tuple, rows.join(table, "k", how).collect()))
+    assert max(Counter(row.task for row in joined).values()) < 6000
+
+
+def test_texts_are_never_shuffled_by_patient_when_the_roster_is_long(spark, any_tables, monkeypatch):
+    monkeypatch.setattr("chartloom.operators.splits.MAX_BROADCAST_ROWS", 0)
+    with spark_settings(spark, PLAIN_PLANS), executed_plans(spark) as plans:
+        dataset = datasets.length_of_stay_dataset(spark, any_tables)
+    assert_matches_sql(dataset, any_tables, datasets_sql.LENGTH_OF_STAY_DATASET)
+    by_patient = [columns for columns, key in exchanges(plans) if "subject_id" in key]
+    assert by_patient and not any("text" in columns for columns in by_patient)
+
+
+def test_matches_are_built_without_a_shuffle_and_records_are_numbered_once(spark, tables):
+    with spark_settings(spark, PLAIN_PLANS), executed_plans(spark) as plans:
+        examples.pair_training_examples(spark, tables)
+    assert len(exchanges([plan for plan in plans if "input_ids" in plan])) == 6
+    assert sum("row_number" in plan for plan in plans) == 1
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        datasets.diagnosis_hierarchy_dataset,
+        pairs.build_pretraining_corpus,
+        records.annotated_note_pairs,
+        examples.all_chunk_pairs,
+        evaluation.evaluate_regression,
+        evaluation.tune_label_thresholds,
+    ],
+)
+def test_no_stored_step_has_a_cross_join_or_row_wise_python(spark, odd_tables, job):
+    with spark_settings(spark, PLAIN_PLANS), executed_plans(spark) as plans:
+        job(spark, odd_tables).collect()
+    assert len(plans) > 1 and not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
+
+
 def test_a_holdout_does_not_shuffle_its_rows(spark):
     assert shuffles(holdout_split(spark.range(1000), "id", 0.15)) == 0
 
@@ -51,7 +104,7 @@ def test_a_holdout_does_not_shuffle_its_rows(spark):
 def test_auc_shuffles_once_per_level_and_counts_ties_first(spark):
     cells = spark.range(100).selectExpr("id % 2 AS run", "sin(id) AS score", "id < 9 AS positive")
     auc = roc_auc(cells, ["run"])
-    assert shuffles(auc) == 4
+    assert shuffles(auc) == 3
     assert "SinglePartition" not in plan_text(auc)
 
 
@@ -66,6 +119,10 @@ def test_a_scan_with_enough_splits_is_not_shuffled(spark, tables):
         assert shuffles(pairs.article_label_texts(spark, tables)) == 0
 
 
+def test_a_scan_of_few_splits_is_spread_by_its_size(spark):
+    assert "RoundRobinPartitioning(256)" in plan_text(spread(spark.range(0, 2**30, 1, 1)))
+
+
 def test_more_rows_than_the_bound_are_not_collected(spark):
     assert len(collect_bounded(spark.range(3), 3, "labels")) == 3
     with pytest.raises(ValueError, match="at most 3 labels"):
@@ -74,7 +131,7 @@ def test_more_rows_than_the_bound_are_not_collected(spark):
 
 def test_staged_rows_lie_in_the_shared_folder(spark):
     staged = stage(spark.range(5), "numbers")
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or tempfile.gettempdir()
     assert staged.count() == 5
     assert all(shared.removeprefix("file:") in path for path in staged.inputFiles())
 
