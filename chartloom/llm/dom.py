@@ -32,10 +32,13 @@ PART_NAMES = {
     "footer": "bottom colophon contentinfo copyright foot footer legal",
     "header": "header logo masthead",
     "byline": "author byline dateline meta",
-    "content": "article content entry main post story",
+    "article": "article entry post story",
+    "main": "content main",
 }
 _PART_OF_WORD = {word: (rank, part) for rank, (part, words) in enumerate(PART_NAMES.items()) for word in words.split()}
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+# Classes such as border-bottom describe a style, not a part.
+_STYLE_CLASS = re.compile(r"\b(?:align|border|has|margin|no|padding|with)-\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -129,6 +132,6 @@ class _TreeBuilder(HTMLParser):
 
 
 def _part(tag: str, attributes: dict) -> str:
-    names = " ".join([tag, *filter(None, map(attributes.get, _NAMING_ATTRIBUTES))])
+    names = _STYLE_CLASS.sub("", " ".join([tag, *filter(None, map(attributes.get, _NAMING_ATTRIBUTES))]))
     ranked = filter(None, (_PART_OF_WORD.get(word.lower()) for word in _NAME_WORD.findall(names)))
     return min(ranked, default=(0, ""))[1]

@@ -11,7 +11,8 @@ from chartloom.llm.dom import TEXT, Node
 N_WEIGHTS = 2**18
 FEATURES_PER_NODE = 13
 
-_OPEN_ZONES = ("", "content", "title")
+_CONTENT_ZONES = ("article", "main")
+_OPEN_ZONES = ("", "title", *_CONTENT_ZONES)
 _PROSE_TAGS = ("p", "blockquote", "pre", "h2", "h3")
 # Words that short pieces of page furniture tend to hold.
 _FURNITURE = re.compile(
@@ -27,18 +28,18 @@ def node_features(nodes: Sequence[Node]) -> np.ndarray:
     controls = _subtree_sums(nodes, [node.controls for node in nodes])
     cues = _subtree_sums(nodes, [len(node.text) < 200 and bool(_FURNITURE.search(node.text.lower())) for node in nodes])
     zones = _zones(nodes, chars)
-    is_marked = "content" in zones
+    marked = next((zone for zone in _CONTENT_ZONES if zone in zones), "")
     from_headline, from_core = _paths(nodes, _headline(nodes, zones)), _paths(nodes, _core(nodes, zones))
 
     features = []
     for place, (node, zone) in enumerate(zip(nodes, zones)):
-        area = f"{zone if zone in _OPEN_ZONES else 'furniture'} {is_marked}"
+        area = f"{zone if zone in _OPEN_ZONES else 'furniture'} {marked}"
         tag = f"{TEXT} {nodes[node.parent].tag}" if node.text else node.tag
         size, share = min(chars[place].bit_length(), 11), 4 * chars[place] // (chars[0] + 1)
         linked = min(4 * links[place] // (chars[place] + 1), 3)
         (up, down, side), (core_up, core_down, core_side) = from_headline[place], from_core[place]
         features += [
-            f"zone {zone} {is_marked}",
+            f"zone {zone} {marked}",
             f"area {area} {bool(node.text)}",
             f"tag {area} {tag}",
             f"nesting {area} {tag} {nodes[node.parent].tag} {node.part == zone}",
@@ -67,14 +68,16 @@ def _subtree_sums(nodes: Sequence[Node], values: list[int]) -> list[int]:
 
 
 def _zones(nodes: Sequence[Node], chars: Sequence[int]) -> list[str]:
-    """The named part that each node lies in. A frame around the article, such as ``has-sidebar``, names nothing."""
+    """The named part that each node lies in. A frame around the article, such as ``sidebar-left``, names nothing."""
     has_heart = holds_any(nodes, [node.tag in ("h1", "main") for node in nodes])
     zones = [""]
     for place, node in enumerate(nodes[1:], 1):
         outer, own = zones[node.parent], node.part
         if own == "header":
-            own = "title" if outer == "content" else own
-        elif own != "content" and has_heart[place] and node.tag not in ("aside", "footer", "nav"):
+            own = "title" if outer in _CONTENT_ZONES else own
+        elif own in _CONTENT_ZONES:
+            own = outer if outer == "article" else own
+        elif has_heart[place] and node.tag not in ("aside", "footer", "nav"):
             own = "" if 5 * chars[place] > chars[0] else own
         zones.append(own if own and outer in _OPEN_ZONES else outer)
     return zones
@@ -82,7 +85,7 @@ def _zones(nodes: Sequence[Node], chars: Sequence[int]) -> list[str]:
 
 def _headline(nodes: Sequence[Node], zones: Sequence[str]) -> int | None:
     headings = [n for n, node in enumerate(nodes) if node.tag in ("h1", "h2") and zones[n] in _OPEN_ZONES]
-    return min(headings, key=lambda place: (zones[place] == "", nodes[place].tag), default=None)
+    return min(headings, key=lambda n: (zones[n] == "", nodes[n].tag, zones[n] == "main"), default=None)
 
 
 def _core(nodes: Sequence[Node], zones: Sequence[str]) -> int | None:
