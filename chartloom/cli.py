@@ -5,6 +5,7 @@ import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 import yaml
 from pyspark.sql import DataFrame
@@ -17,20 +18,20 @@ from chartloom.streaming import refresh
 _MODULES = (notes, labels, datasets, records, pairs, examples, training, pretraining, evaluation, streams, refresh)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that take a session first and return a DataFrame."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_") and _is_job(function)
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run the job that the arguments name, then store its result or show its first rows."""
-    options = vars(_parser().parse_args(arguments))
-    job, result_path = jobs()[options.pop("job")], options.pop("result")
+    options = vars(_parser(modules).parse_args(arguments))
+    job, result_path = jobs(modules)[options.pop("job")], options.pop("result")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     result = job(build_session(job.__name__), **options)
     if result_path:
@@ -44,10 +45,10 @@ def _is_job(function: Callable) -> bool:
     return next(iter(signature.parameters)) == "spark" and signature.return_annotation is DataFrame
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chartloom", description="Lists and groups of settings are given as YAML.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
