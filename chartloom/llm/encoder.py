@@ -2,21 +2,23 @@
 
 import os
 import re
-from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from chartloom.runtime import files
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-_SENTENCE_END = re.compile(r"""[.!?。！？]["')\]”’]*(?=\s|$)""")
-_ENDS_SENTENCE = np.uint32(1 << 31)
-_CACHE_BYTES = 128 * 2**20
-_BYTES_PER_ENTRY = 130
+_SENTENCE_END = r"""[.!?。！？]["')\]”’]*"""
+_TEXT_BYTES_AT_ONCE = 5 * 2**20
+_WORDS_AT_ONCE = 500
+_CACHE_BYTES = 64 * 2**20
 
 
 @dataclass
@@ -41,9 +43,14 @@ class Encoder:
         folder = folder or f"file:{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
         return cls.load(spark, files.join(folder, DEFAULT_VOCABULARY), by_word=True)
 
-    def encode(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a UTF-8 text, and for each sentence the number of ids up to its end."""
-        return self._encode_words(data) if self.by_word else self._encode_whole(data.decode(errors="replace"))
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ids of each text, and for each of its sentences the number of ids up to the sentence's end."""
+        if not self.by_word:
+            yield from (self._encode_whole(text.as_py()) for text in texts)
+            return
+        parts = pc.binary_length(texts).to_numpy().cumsum() // _TEXT_BYTES_AT_ONCE
+        for start, count in zip(*np.unique(parts, return_index=True, return_counts=True)[1:]):
+            yield from self._encode_words(texts.slice(start, count))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -61,29 +68,43 @@ class Encoder:
     def _encode_whole(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         encoding = self._tokenizer.encode(text, add_special_tokens=False)
         starts = [start for start, _ in encoding.offsets]
-        ends = np.unique(np.searchsorted(starts, [end.end() for end in _SENTENCE_END.finditer(text)]))
+        ends = np.unique(np.searchsorted(starts, [end.end() for end in re.finditer(rf"{_SENTENCE_END}(?!\S)", text)]))
         return np.array(encoding.ids, np.uint32), ends[ends > 0]
 
-    def _encode_words(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
-        marked = np.frombuffer(b"".join(map(self._words.__getitem__, data.split())), np.uint32)
-        return marked & ~_ENDS_SENTENCE, np.flatnonzero(marked >= _ENDS_SENTENCE) + 1
+    def _encode_words(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        by_text = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = by_text.flatten().dictionary_encode()
+        encoded = self._words.ids_of(words.dictionary).take(words.indices)
+        ends_sentence = pc.match_substring_regex(words.dictionary, f"{_SENTENCE_END}$").take(words.indices)
+        ids, word_ends = encoded.values.to_numpy(), encoded.offsets.to_numpy()
+        text_ends, sentence_ends = word_ends[by_text.offsets.to_numpy()], word_ends[1:][np.asarray(ends_sentence)]
+        sentences = np.split(sentence_ends, sentence_ends.searchsorted(text_ends, "right"))
+        for start, end, own in zip(text_ends, text_ends[1:], sentences[1:]):
+            yield ids[start:end], own - start
 
 
-class _WordCache(dict):
-    """Each word's ids as bytes. The top bit of the last id says that the word ends a sentence."""
+class _WordCache:
+    """The ids of the words met most recently, in Arrow arrays."""
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.tokenizer, self.size = tokenizer, 0
-
-    def __missing__(self, word: bytes) -> bytes:
-        if self.size > _CACHE_BYTES:
-            self.clear()
-            self.size = 0
-        text = word.decode(errors="replace")
-        ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-        if ids and _SENTENCE_END.search(text):
-            ids[-1] |= int(_ENDS_SENTENCE)
-        self[word] = packed = array("I", ids).tobytes()
-        self.size += _BYTES_PER_ENTRY + len(word) + len(packed)
-        return packed
+        self._tokenizer = tokenizer
+        self._known = self._encoded(pa.array([], pa.string()))
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words."""
+        places = pc.index_in(self._known["word"], words)
+        found = places.drop_null().to_numpy()
+        missing = np.flatnonzero(np.bincount(found, minlength=len(words)) == 0)
+        new = self._encoded(words.take(missing))
+        ids = pa.concat_tables([self._known.filter(places.is_valid()), new])["ids"].combine_chunks()
+        self._known = pa.concat_tables([self._known, new])
+        while self._known.nbytes > _CACHE_BYTES:
+            self._known = pa.Table.from_batches(self._known.to_batches()[1:], new.schema)
+        return ids.take(np.argsort(np.concatenate([found, missing])))
+
+    def _encoded(self, words: pa.Array) -> pa.Table:
+        texts = words.to_numpy(zero_copy_only=False).tolist()
+        groups = (texts[start : start + _WORDS_AT_ONCE] for start in range(0, len(texts), _WORDS_AT_ONCE))
+        encodings = (self._tokenizer.encode_batch_fast(group, add_special_tokens=False) for group in groups)
+        ids = pa.chunked_array(([word.ids for word in group] for group in encodings), pa.list_(pa.uint32()))
+        return pa.table({"word": words, "ids": ids.combine_chunks()})

@@ -6,6 +6,8 @@ is least. Texts are shuffled once and tokenized once.
 """
 
 import math
+from array import array
+from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -79,12 +81,12 @@ def pack_documents(documents: DataFrame, encoder: Encoder, packing: Packing = Pa
             starts = np.cumsum([0] + [len(document.ids) for document in plan])
             places = np.concatenate([document.places + start for document, start in zip(plan, starts)])
             penalties = np.concatenate([document.penalties for document in plan])
-            cuts = cheapest_cuts(places.tolist(), penalties.tolist(), packing.capacity)
+            cuts = cheapest_cuts(memoryview(places), memoryview(penalties), packing.capacity)
             pieces = _pieces(plan, cuts, shard * _SEQUENCES_PER_SHARD + n_sequences)
             yield pa.record_batch(list(zip(*pieces)), schema=schema)
             n_sequences += len(cuts)
 
-    texts = documents.select(F.col("doc_id").cast("bigint"), or_empty("text").cast("binary").alias("text"))
+    texts = documents.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(or_empty("text")).alias("text"))
     return _in_shards(texts, packing.shard_bytes).mapInArrow(pack_shard, PIECES)
 
 
@@ -110,25 +112,25 @@ def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], capacity: int
     The ids themselves are a constant, so a sequence costs its whole capacity plus the penalty of the cut that ends it.
     The best earlier cut is then the minimum of a sliding window, which a monotone queue gives in constant time.
     """
-    queue, previous = deque([(0, 0)]), {}
+    queue, previous = deque([(0, 0)]), array("q")
     for place, penalty in zip(places, penalties):
         while queue[0][1] < place - capacity:
             queue.popleft()
-        cost, previous[place] = queue[0]
-        cost += capacity + penalty
+        cost = queue[0][0] + capacity + penalty
+        previous.append(queue[0][1])
         while queue and queue[-1][0] >= cost:
             queue.pop()
         queue.append((cost, place))
     cuts = [places[-1]]
-    while previous[cuts[-1]]:
-        cuts.append(previous[cuts[-1]])
+    while earlier := previous[bisect_left(places, cuts[-1])]:
+        cuts.append(earlier)
     return cuts[::-1]
 
 
 def _in_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
     """One sorted partition per ``shard``. The edges come from a draw that marks documents in proportion to size."""
     chance = F.pmod(F.xxhash64(row_key()), F.lit(2**52)) / 2**52
-    sizes = stage(texts.select("doc_id", (F.length("text") + 1).alias("size"), chance.alias("chance")), "text-sizes")
+    sizes = stage(texts.select("doc_id", (F.octet_length("text") + 1).alias("size"), chance.alias("chance")), "sizes")
     total = sizes.agg(F.sum("size")).first()[0] or 1
     n_marks = _MARKS_PER_SHARD * min(math.ceil(total / shard_bytes), MAX_SHARDS)
     marked = sizes.where(F.col("chance") < F.col("size") * (n_marks / total)).select("doc_id").dropna().distinct()
@@ -146,8 +148,8 @@ def _plans(batches: Iterator[pa.RecordBatch], encoder: Encoder, packing: Packing
     """A shard's number with each run of its documents that is planned together."""
     plan, n_ids = [], 0
     for batch in batches:
-        for shard, doc_id, text in zip(*batch.columns):
-            plan.append(_document(doc_id.as_py(), *encoder.encode(text.as_py()), packing))
+        for shard, doc_id, encoded in zip(batch["shard"], batch["doc_id"], encoder.encode(batch["text"])):
+            plan.append(_document(doc_id.as_py(), *encoded, packing))
             n_ids += len(plan[-1].ids)
             if n_ids >= packing.plan_tokens:
                 yield shard.as_py(), plan

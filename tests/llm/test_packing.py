@@ -8,6 +8,7 @@ from dataclasses import replace
 from itertools import accumulate, combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -49,12 +50,21 @@ def test_no_choice_of_cuts_is_cheaper(units):
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text(max_size=4) | st.sampled_from([" ", "\n", "\x0b", " ", "́", "'s", "ΑΣ", "<|endoftext|>"])))
 def test_encoding_word_by_word_gives_the_tokenizer_s_ids(encoder, ids_of, parts):
-    assert encoder.encode("".join(parts).encode())[0].tolist() == ids_of("".join(parts))
+    texts = [*parts, "".join(parts), ""]
+    assert [ids.tolist() for ids, _ in encoder.encode(pa.array(texts))] == list(map(ids_of, texts))
 
 
-def test_both_ways_of_encoding_find_the_same_sentence_ends(encoder):
-    data = b'One two. Is it 4.5 at example.com? "Yes!"\nAnd so on'
-    assert encoder.encode(data)[1].tolist() == replace(encoder, by_word=False).encode(data)[1].tolist() == [3, 13, 16]
+def test_a_full_cache_and_small_parts_change_no_id(encoder, ids_of, monkeypatch):
+    monkeypatch.setattr("chartloom.llm.encoder._CACHE_BYTES", 5000)
+    monkeypatch.setattr("chartloom.llm.encoder._TEXT_BYTES_AT_ONCE", 500)
+    texts = [prose(n % 7, 10 * n) for n in range(30)]
+    assert [ids.tolist() for ids, _ in replace(encoder).encode(pa.array(texts))] == list(map(ids_of, texts))
+
+
+@pytest.mark.parametrize("by_word", [True, False])
+def test_both_ways_of_encoding_find_the_same_sentence_ends(encoder, by_word):
+    texts = pa.array(["First.", "", 'One two. Is it 4.5 at example.com? "Yes!"\nAnd so on'])
+    assert [ends.tolist() for _, ends in replace(encoder, by_word=by_word).encode(texts)] == [[2], [], [3, 13, 16]]
 
 
 def fewest_sequences(texts: list[str], ids_of) -> int:
