@@ -23,7 +23,8 @@ from chartloom.runtime.workspace import stage
 
 THRESHOLD = 0.8
 MAX_TEMPLATE_TOKENS = 500_000
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Small letters, digits and anything beyond ASCII. Java matches this several times as fast as the negated class.
+WORD = "[a-z0-9\x80-\U0010ffff]+"
 # A blank line, or a line break after a sentence. The lines of a wrapped sentence thus stay in one block.
 BLOCK_END = r"[.!?\n][ \t\r]*+\n"
 
