@@ -5,13 +5,13 @@ from itertools import islice, repeat
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.llm.anchors import TILE_SIDE, link_fingerprints
 from chartloom.llm.components import component_roots
 from chartloom.llm.rows import keyed, per_text, row_key
-from chartloom.operators.skew import salted_join
+from chartloom.operators.skew import look_up, salted_join
 from chartloom.runtime.workspace import stage
 
 HASH_SEED = 42
@@ -61,9 +61,15 @@ def drop_near_duplicates(documents: DataFrame, method: SimHash = SimHash()) -> D
 
     It is the row with the smallest id, null first. Equal ids are decided by a digest of the text, and then at will.
     """
-    survivors = _members(documents, method).groupBy("root").agg(F.min("key").alias("key"))
-    numbered = keyed(documents).withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
-    return numbered.where(F.col("copy") == 1).join(survivors, "key", "left_semi").select("row.*")
+    members = stage(_members(documents, method).groupBy("root", "key").count(), "simhash-members")
+    judged = salted_join(members, members.groupBy("root").agg(F.min("key").alias("first")), "root", by="key")
+    survives = F.col("key") == F.col("first")
+    # A survivor that is a repeated row is taken out with the rest, and one of its copies is put back.
+    taken_out = stage(judged.where(~survives | (F.col("count") > 1)).select("key", "first"), "near-duplicates")
+    kept = look_up(keyed(documents), taken_out, "key", by="key", how="left_anti")
+    if not (repeated := taken_out.where(survives)).isEmpty():
+        kept = kept.union(look_up(keyed(documents), repeated, "key", by="key", how="left_semi").dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def _members(documents: DataFrame, method: SimHash) -> DataFrame:
