@@ -18,6 +18,7 @@ from chartloom.llm.rows import per_text
 
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 DICTIONARY_WORDS = 4000
+_RANKING_TASKS = 16
 
 # Known forms of secrets: the pattern, whose last group is the secret, and the secret's least length.
 PATTERNS = {
@@ -136,7 +137,9 @@ def frequent_identifiers(documents: DataFrame, n_words: int = DICTIONARY_WORDS)
     """The words and parts of identifiers that most documents use. They have no digits, so no much-copied key is one."""
     parts = F.array_distinct(F.regexp_extract_all("text", F.lit("[A-Za-z][a-z]{3,15}"), 0))
     counts = documents.select(F.explode(parts).alias("part")).groupBy("part").count().where(F.col("count") > 1)
-    return [row.part for row in counts.orderBy(F.desc("count"), "part").limit(n_words).collect()]
+    # Each partition sends on its own best words, so their number must not grow with the corpus.
+    best = counts.repartition(_RANKING_TASKS).orderBy(F.desc("count"), "part").limit(n_words)
+    return [row.part for row in best.collect()]
 
 
 def identifier_dictionary(identifiers: Iterable[str]) -> bytes:
