@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from chartloom.functions.arrays import constant
 from chartloom.llm.components import spanning_links
 from chartloom.operators.skew import look_up
+from chartloom.runtime.execution import partition_by
 from chartloom.runtime.workspace import stage
 
 CODE_LENGTH = 31
@@ -39,7 +40,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, tile_side: int
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"The distance must be from 0 to {MAX_DISTANCE} bits")
-    tiled = _tiled(place_at_anchors(fingerprints, max_distance), tile_side)
+    tiled = _tiled(place_at_anchors(partition_by(fingerprints, "fingerprint"), max_distance), tile_side)
     tiles = (
         tiled.repartition("anchor", "tile")
         .groupBy("anchor", "tile")
