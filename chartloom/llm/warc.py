@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from chartloom.llm import warc_format
 from chartloom.llm.rows import or_empty
-from chartloom.operators.skew import look_up, salted_join
+from chartloom.operators.skew import hot_keys, look_up, salted_join
 from chartloom.runtime import files
 from chartloom.runtime.workspace import stage
 
@@ -132,27 +132,24 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
 
 def _companions(records: DataFrame) -> DataFrame:
-    """The ``request`` and merged ``metadata`` that belong with each ``record_id``."""
+    """The ``request`` and merged ``metadata`` that belong with each ``record_id``, however many records name it."""
     named = records.select("record_id", F.explode("concurrent_to").alias("other"))
     links = named.union(named.select("other", "record_id"))
     part = F.struct("record_type", "date", "record_id", "http_start", "fields")
-    parts = records.select("record_id", part.alias("part"))
-    direct = parts.where(F.col("part.record_type").isin("request", "metadata")).join(links, "record_id")
-    is_request = F.col("part.record_type") == "request"
+    parts = records.where(F.col("record_type").isin("request", "metadata")).select("record_id", part.alias("part"))
+    is_request, much_named = F.col("part.record_type") == "request", hot_keys(links, "record_id")
+    direct = salted_join(links, parts, "record_id", by="other", hot=much_named)
     requested = direct.where(is_request).select(F.col("record_id").alias("other"), F.col("other").alias("capture"))
-    indirect = direct.where(~is_request).join(requested, "other").select("capture", "part")
-    attached = direct.select("other", "part").union(indirect).toDF("record_id", "part")
+    indirect = salted_join(direct.where(~is_request), requested, "other", by="record_id", hot=much_named)
+    attached = direct.select("other", "part").union(indirect.select("capture", "part")).toDF("record_id", "part")
 
     order = F.struct("part.date", "part.record_id")
-    request = F.struct("part.record_id", "part.http_start", "part.fields")
-    described = F.when(~is_request, F.struct(order, F.map_entries("part.fields").alias("entries")))
-    gathered = attached.groupBy("record_id").agg(
-        F.min_by(request, F.when(is_request, order)).alias("request"),
-        F.flatten(F.sort_array(F.collect_set(described))["entries"]).alias("entries"),
-    )
-    earliest = F.filter("entries", lambda entry, n: F.array_position(F.col("entries.key"), entry["key"]) == n + 1)
-    metadata = F.when(F.size("entries") > 0, F.map_from_entries(earliest))
-    return gathered.select("record_id", "request", metadata.alias("metadata"))
+    request = F.min_by(F.struct("part.record_id", "part.http_start", "part.fields"), F.when(is_request, order))
+    fields = attached.select("*", F.explode_outer(F.when(~is_request, F.col("part.fields"))))
+    earliest = fields.groupBy("record_id", "key").agg(request.alias("request"), F.min_by("value", order).alias("value"))
+    entries = F.sort_array(F.collect_list(F.when(F.isnotnull("key"), F.struct("key", "value"))))
+    metadata = F.when(F.count("key") > 0, F.map_from_entries(entries)).alias("metadata")
+    return earliest.groupBy("record_id").agg(F.first("request", ignorenulls=True).alias("request"), metadata)
 
 
 def _transaction(date: str, page: dict, holder: dict | None, digest: str, payload: bytes) -> bytes:

@@ -93,6 +93,14 @@ def test_records_are_joined_across_files_whichever_side_names_the_link(spark, tm
     assert (three.record_type, three.request, three.payload, three.original) == ("revisit", None, None, None)
 
 
+def test_a_capture_may_have_any_number_of_metadata_records(spark, tmp_path):
+    notes = [record("metadata", f"m{n:03}", f"note{n % 2}: {n}\r\n", "WARC-Concurrent-To: <q>") for n in range(500)]
+    request = record("request", "q", "GET / HTTP/1.1\r\n\r\n", "WARC-Concurrent-To: <r>")
+    (tmp_path / "one.warc").write_bytes(b"".join([*notes, request, record("response", "r", "HTTP/1.1 200 OK\r\n\r\n")]))
+    (capture,) = assemble_captures(read_records(spark, str(tmp_path))).collect()
+    assert (capture.request.record_id, capture.metadata) == ("<q>", {"note0": "0", "note1": "1"})
+
+
 def test_records_may_arrive_in_chunks_of_any_size():
     archive = record("response", "a", "HTTP/1.1 200 OK\r\n\r\nbody") * 3
     records = warc_format.parse_records((archive[place : place + 1] for place in range(len(archive))), "file")
