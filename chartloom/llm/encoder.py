@@ -16,8 +16,10 @@ from chartloom.runtime import files
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 _SENTENCE_END = r"""[.!?。！？]["')\]”’]*"""
-_TEXT_BYTES_AT_ONCE = 5 * 2**20
+_TEXT_BYTES_AT_ONCE = 3 * 2**20
 _WORDS_AT_ONCE = 500
+_MARK = "~"
+_ID_LISTS = pa.list_(pa.uint32())
 _CACHE_BYTES = 64 * 2**20
 
 
@@ -51,6 +53,7 @@ class Encoder:
         parts = pc.binary_length(texts).to_numpy().cumsum() // _TEXT_BYTES_AT_ONCE
         for start, count in zip(*np.unique(parts, return_index=True, return_counts=True)[1:]):
             yield from self._encode_words(texts.slice(start, count))
+        pa.default_memory_pool().release_unused()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -105,6 +108,17 @@ class _WordCache:
     def _encoded(self, words: pa.Array) -> pa.Table:
         texts = words.to_numpy(zero_copy_only=False).tolist()
         groups = (texts[start : start + _WORDS_AT_ONCE] for start in range(0, len(texts), _WORDS_AT_ONCE))
-        encodings = (self._tokenizer.encode_batch_fast(group, add_special_tokens=False) for group in groups)
-        ids = pa.chunked_array(([word.ids for word in group] for group in encodings), pa.list_(pa.uint32()))
+        ids = pa.chunked_array(map(self._encode_together, groups), _ID_LISTS)
         return pa.table({"word": words, "ids": ids.combine_chunks()})
+
+    def _encode_together(self, words: list[str]) -> pa.Array:
+        """One text with a mark after each word is encoded faster than the words alone, unless one holds the mark."""
+        mark, marked = self._encode([_MARK, f" {_MARK} ".join([*words, ""])])
+        ids = np.array(marked, np.uint32)
+        ends = np.flatnonzero(np.isin(ids, mark))
+        if len(mark) != 1 or len(ends) != len(words):
+            return pa.array(self._encode(words), _ID_LISTS)
+        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

@@ -47,8 +47,11 @@ def test_no_choice_of_cuts_is_cheaper(units):
     assert cuts[-1] == places[-1] and cost(cuts) == min(map(cost, choices))
 
 
+AWKWARD_PARTS = [" ", "\n", "\x0b", "\xa0", "\u0301", "~", "'s", "ΑΣ", "<|endoftext|>"]
+
+
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text(max_size=4) | st.sampled_from([" ", "\n", "\x0b", " ", "́", "'s", "ΑΣ", "<|endoftext|>"])))
+@given(st.lists(st.text(max_size=4) | st.sampled_from(AWKWARD_PARTS)))
 def test_encoding_word_by_word_gives_the_tokenizer_s_ids(encoder, ids_of, parts):
     texts = [*parts, "".join(parts), ""]
     assert [ids.tolist() for ids, _ in encoder.encode(pa.array(texts))] == list(map(ids_of, texts))
