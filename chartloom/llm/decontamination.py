@@ -1,32 +1,35 @@
 """Finding benchmark items in training documents, also where their passages were reordered, recased or edited.
 
-A seed is a run of as many words as the shortest tile. One pass over the corpus keeps only the words that lie in a seed
-which the benchmark may hold, so no text is shuffled for the search. Documents and items are then joined on shared
-seeds, and each such pair is tiled.
+A seed is a run of as many words as the shortest tile. One pass over the corpus keeps only the seeds that the benchmark
+may hold, so no text is shuffled for the search. Documents and items are then joined on their shared seeds. Every tile
+lies within those, so a pair is tiled from them alone, however long the document is.
 """
 
 import string
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from chartloom.llm.rows import keyed, or_empty, row_key
-from chartloom.llm.tiling import greedy_tiles, window_hashes
+from chartloom.llm.tiling import Tile, greedy_tiles, window_hashes
 from chartloom.operators.skew import look_up, salted_join
 from chartloom.runtime.workspace import stage
 
 _TILES = "array<struct<item_start: int, doc_start: int, length: int>>"
-_EXCERPTS = "array<struct<words: array<bigint>, places: array<bigint>, seeds: array<bigint>>>"
+_ITEM_SEEDS = "array<struct<seed: bigint, start: int, words: array<bigint>, n_words: int>>"
+_DOCUMENT_SEEDS = "array<struct<seed: bigint, places: array<int>>>"
+_TEXTS_AT_ONCE = 500
 _MAX_FILTER_BITS = 28
 _SPARE_FILTER_BITS = 12
-_GAP = 0
 _ASCII_SEPARATORS = bytes(set(range(128)) - set((string.ascii_letters + string.digits).encode()))
 _TO_SPACES = bytes.maketrans(_ASCII_SEPARATORS, b" " * len(_ASCII_SEPARATORS))
 # Beyond ASCII: a character of a script without spaces, which is a word of its own, or a separator.
@@ -74,52 +77,68 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, tiling: Tiling
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, tiling: Tiling) -> DataFrame:
-    items = stage(_items(benchmark, tiling), "benchmark-items")
-    excerpts = stage(_excerpts(documents, _seed_filter(items), tiling).dropDuplicates(["key"]), "excerpts")
-    pairs = stage(_candidates(excerpts, items, tiling).join(excerpts.drop("seeds"), "key"), "tiling-pairs")
+    item_seeds = stage(_item_seeds(benchmark, tiling), "item-seeds")
+    doc_seeds = stage(_document_seeds(documents, _seed_filter(item_seeds), tiling), "document-seeds")
+    pairs = stage(_candidates(doc_seeds, item_seeds, tiling), "tiling-pairs")
+    shared = salted_join(pairs, item_seeds, "item", by="key").join(doc_seeds, ["key", "seed"])
+    gathered = shared.groupBy("key", "item", "n_words", "needed")
+    gathered = gathered.agg(F.collect_list(F.struct("words", "start", "places")).alias("seeds"))
     tile_lists = to_arrow_type(DataType.fromDDL(_TILES))
 
     @F.arrow_udf(_TILES)
-    def tiles(item_words: pa.Array, doc_words: pa.Array, doc_places: pa.Array) -> pa.Array:
-        found = []
-        for pair in zip(item_words, doc_words, doc_places):
-            item, excerpt, places = (column.values.to_numpy() for column in pair)
-            found.append([(i, places[d], n) for i, d, n in sorted(greedy_tiles(item, excerpt, tiling.min_match))])
-        return pa.array(found, tile_lists)
-
-    item_words = items.select("item", "needed", F.col("words").alias("item_words"))
-    with_items = salted_join(pairs, item_words, "item", by="key")
-    tiled = with_items.withColumn("tiles", F.explode_outer(F.array(tiles("item_words", "words", "places"))))
+    def tiles(shared_seeds: pa.Array) -> pa.Array:
+        return pa.array([_tile(seeds.as_py()) for seeds in shared_seeds], tile_lists)
+
+    tiled = gathered.withColumn("tiles", F.explode_outer(F.array(tiles("seeds"))))
     covered = F.aggregate(F.col("tiles.length"), F.lit(0), lambda total, length: total + length)
     leaks = tiled.where(covered >= F.col("needed"))
-    return leaks.select("key", "item", (covered / F.size("item_words")).alias("coverage"), "tiles")
+    return leaks.select("key", "item", (covered / F.col("n_words")).alias("coverage"), "tiles")
+
+
+def _tile(seeds: Sequence[dict]) -> list[Tile]:
+    """Tile the parts of an item and a document that their shared seeds cover."""
+
+    def excerpt(runs: Iterable[tuple[int, list[int]]], gap: int) -> tuple[np.ndarray, np.ndarray]:
+        covered = {place: word for start, words in runs for place, word in enumerate(words, start)}
+        places, words = np.array(sorted(covered.items())).T
+        gaps = np.flatnonzero(np.diff(places) > 1) + 1
+        return np.insert(words, gaps, gap), np.insert(places, gaps, -1)
 
+    item, in_item = excerpt(((seed["start"], seed["words"]) for seed in seeds), gap=0)
+    document, in_document = excerpt(((place, seed["words"]) for seed in seeds for place in seed["places"]), gap=1)
+    found = greedy_tiles(item, document, min_match=len(seeds[0]["words"]))
+    return sorted(Tile(in_item[i], in_document[d], length) for i, d, length in found)
 
-def _word_hashes(texts: pa.Array):
+
+def _word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
     """The hashed words of each text in turn."""
-    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_BREAK, r" \1 ")
-    for text in spaced.cast(pa.large_binary()):
-        words = text.as_py().translate(_TO_SPACES).split()
-        yield np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), np.int64)
+    for start in range(0, len(texts), _TEXTS_AT_ONCE):
+        spaced = pc.replace_substring_regex(pc.utf8_lower(texts.slice(start, _TEXTS_AT_ONCE)), _WIDE_BREAK, r" \1 ")
+        for text in spaced.cast(pa.large_binary()):
+            words = text.as_py().translate(_TO_SPACES).split()
+            yield np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), np.int64)
+
 
+def _item_seeds(benchmark: DataFrame, tiling: Tiling) -> DataFrame:
+    """Each ``seed`` of each ``item`` with its ``start`` and ``words``, and the covered words ``needed`` for a leak."""
+    seed_lists = to_arrow_type(DataType.fromDDL(_ITEM_SEEDS))
 
-def _items(benchmark: DataFrame, tiling: Tiling) -> DataFrame:
-    """Each ``item`` with its ``words``, its ``seeds`` in order, and the covered words ``needed`` for a leak."""
+    def seeds_of(words: np.ndarray) -> list[tuple]:
+        seeds = enumerate(window_hashes(words, tiling.min_match))
+        return [(seed, start, words[start : start + tiling.min_match], len(words)) for start, seed in seeds]
 
-    @F.arrow_udf("words array<bigint>, seeds array<bigint>")
-    def hashed(texts: pa.Array) -> pa.Array:
-        rows = [(words, window_hashes(words, tiling.min_match)) for words in _word_hashes(texts)]
-        return pa.array(rows, pa.struct([("words", pa.list_(pa.int64())), ("seeds", pa.list_(pa.int64()))]))
+    @F.arrow_udf(_ITEM_SEEDS)
+    def item_seeds(texts: pa.Array) -> pa.Array:
+        return pa.array([seeds_of(words) for words in _word_hashes(texts)], seed_lists)
 
-    text = hashed(F.make_valid_utf8(or_empty("text")))
-    items = benchmark.select(row_key("item_id").alias("item"), text.alias("text"))
-    needed = F.greatest(F.ceil(F.size("text.words") * tiling.min_coverage - 1e-9), F.lit(1))
-    return items.select("item", "text.*", needed.alias("needed")).dropDuplicates(["item"])
+    items = benchmark.select(row_key("item_id").alias("item"), _valid_text()).distinct()
+    needed = F.greatest(F.ceil(F.col("n_words") * tiling.min_coverage - 1e-9), F.lit(1))
+    seeds = items.select("item", F.inline_outer(item_seeds("text")))
+    return seeds.where(F.isnotnull("seed")).withColumn("needed", needed)
 
 
-def _seed_filter(items: DataFrame) -> np.ndarray:
+def _seed_filter(seeds: DataFrame) -> np.ndarray:
     """A bitmap, of 32 MB at most, in which the top bits of each benchmark seed are set. A false hit only costs time."""
-    seeds = items.select(F.explode("seeds").alias("seed"))
     n_bits = min(seeds.count().bit_length() + _SPARE_FILTER_BITS, _MAX_FILTER_BITS)
     slots = seeds.select(F.shiftrightunsigned("seed", 64 - n_bits).alias("slot"))
     cells = slots.groupBy(F.shiftright("slot", 6)).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))")).toArrow()
@@ -128,38 +147,38 @@ def _seed_filter(items: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _excerpts(documents: DataFrame, seed_filter: np.ndarray, tiling: Tiling) -> DataFrame:
-    """For documents with ``seeds`` that pass the filter: those seeds' ``words``, with gaps marked, and ``places``."""
+def _document_seeds(documents: DataFrame, seed_filter: np.ndarray, tiling: Tiling) -> DataFrame:
+    """Each distinct ``seed`` of a document that passes the filter, with the ``places`` at which it starts."""
     bitmap = documents.sparkSession.sparkContext.broadcast(seed_filter)
     unused_bits = 65 - (64 * len(seed_filter)).bit_length()
-    excerpt_lists = to_arrow_type(DataType.fromDDL(_EXCERPTS))
+    seed_lists = to_arrow_type(DataType.fromDDL(_DOCUMENT_SEEDS))
 
-    def excerpt_of(words: np.ndarray) -> list[tuple]:
+    def seeds_of(words: np.ndarray) -> list[tuple]:
         seeds = window_hashes(words, tiling.min_match)
         slots = (seeds.view(np.uint64) >> unused_bits).view(np.int64)
-        hits = np.flatnonzero(bitmap.value[slots >> 6] >> (slots & 63) & 1)
-        if not len(hits):
-            return []
-        places = np.unique(hits[:, None] + np.arange(tiling.min_match))
-        gaps = np.flatnonzero(np.diff(places) > 1) + 1
-        return [(np.insert(words[places], gaps, _GAP), np.insert(places, gaps, -1), np.unique(seeds[hits]))]
+        hits, places = np.flatnonzero(bitmap.value[slots >> 6] >> (slots & 63) & 1), defaultdict(list)
+        for place, seed in zip(hits.tolist(), seeds[hits].tolist()):
+            places[seed].append(place)
+        return list(places.items())
+
+    @F.arrow_udf(_DOCUMENT_SEEDS)
+    def document_seeds(texts: pa.Array) -> pa.Array:
+        return pa.array((seeds_of(words) for words in _word_hashes(texts)), seed_lists, size=len(texts))
+
+    found = documents.select(row_key().alias("key"), F.inline_outer(document_seeds(_valid_text())))
+    return found.where(F.isnotnull("seed")).dropDuplicates(["key", "seed"])
 
-    @F.arrow_udf(_EXCERPTS)
-    def excerpt(texts: pa.Array) -> pa.Array:
-        return pa.array([excerpt_of(words) for words in _word_hashes(texts)], excerpt_lists)
 
-    found = documents.select(row_key().alias("key"), F.inline_outer(excerpt(F.make_valid_utf8(or_empty("text")))))
-    return found.where(F.col("seeds").isNotNull())
+def _valid_text() -> Column:
+    return F.make_valid_utf8(or_empty("text")).alias("text")
 
 
-def _candidates(excerpts: DataFrame, items: DataFrame, tiling: Tiling) -> DataFrame:
+def _candidates(doc_seeds: DataFrame, item_seeds: DataFrame, tiling: Tiling) -> DataFrame:
     """The ``key`` and ``item`` of every pair that can reach the threshold.
 
     An item's most widespread seeds are not joined on, for as long as together they cover too few words for a leak.
     So a stock phrase that many items and documents share makes no pairs, and yet no leak is missed.
     """
-    doc_seeds = excerpts.select("key", F.explode("seeds").alias("seed"))
-    item_seeds = items.select("item", "needed", F.posexplode("seeds").alias("start", "seed"))
     ranked = salted_join(item_seeds, doc_seeds.groupBy("seed").count(), "seed", by="item")
     covered = ranked.withColumn("word", F.explode(F.sequence("start", F.col("start") + tiling.min_match - 1)))
     widespread_first = F.desc("count"), F.col("seed")
