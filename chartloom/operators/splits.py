@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartloom.functions.draws import DATASET_SEED
 from chartloom.operators.relational import lookup_table
 from chartloom.operators.shuffling import RandomOrder
-from chartloom.operators.skew import MAX_BROADCAST_ROWS, salted_join
+from chartloom.operators.skew import MAX_BROADCAST_ROWS, look_up, salted_join
 from chartloom.runtime.workspace import stage
 
 TRAIN, VAL, TEST = SPLITS = ("train", "val", "test")
@@ -28,7 +28,8 @@ def settled_roster(roster: DataFrame) -> DataFrame:
 
 def split_by_roster(rows: DataFrame, roster: DataFrame) -> DataFrame:
     """Give each row its patient's ``split``. A patient in no split, or in several, is left out so that none leaks."""
-    return rows.join(settled_roster(roster), "subject_id").select(*rows.columns, "split")
+    assigned = look_up(rows, settled_roster(roster), "subject_id", by=F.xxhash64(*rows.columns), how="inner")
+    return assigned.select(*rows.columns, "split")
 
 
 def split_admissions(texts: DataFrame, roster: DataFrame, filed: DataFrame) -> DataFrame:

@@ -38,20 +38,14 @@ def test_notes_are_scanned_once_filtered_at_the_scan_and_searched_once(spark, ta
     assert "partial_max_by" in plan and shuffles(texts) == 2
 
 
-def test_a_hot_patient_is_split_among_tasks_when_the_roster_is_too_large_to_broadcast(spark):
+def test_a_hot_patient_is_split_among_tasks_when_the_roster_is_too_large_to_broadcast(spark, monkeypatch):
     patient = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("subject_id")
     rows = spark.range(0, 90_000, 1, 8).select(patient, F.md5(F.col("id").cast("string")).alias("text"))
     roster = spark.range(90_000).select(F.col("id").alias("subject_id"), F.lit("train").alias("split"))
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    }
-    with spark_settings(spark, settings):
-        assigned = split_by_roster(rows, roster)
-        assert len(assigned.collect()) == 90_000
-    assert "skew=true" in plan_text(assigned)
+    monkeypatch.setattr("chartloom.operators.skew.MAX_BROADCAST_ROWS", 0)
+    with spark_settings(spark, PLAIN_PLANS):
+        tasks = dict(split_by_roster(rows, roster).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(tasks.values()) == 90_000 and max(tasks.values()) < 20_000
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
