@@ -15,6 +15,7 @@ _INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby s samp small span"
     " strike strong sub sup time tt u var".split()
 )
+_HEADINGS = {f"h{level}" for level in range(1, 7)}
 _CONTROLS = {"button", "input", "select", "textarea"}
 # The open elements that a start tag closes, beside a paragraph.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -132,6 +133,8 @@ class _TreeBuilder(HTMLParser):
 
 
 def _part(tag: str, attributes: dict) -> str:
-    names = _STYLE_CLASS.sub("", " ".join([tag, *filter(None, map(attributes.get, _NAMING_ATTRIBUTES))]))
+    # The id of a heading is made from its words, as in related-work.
+    naming = ("class",) if tag in _HEADINGS else _NAMING_ATTRIBUTES
+    names = _STYLE_CLASS.sub("", " ".join([tag, *filter(None, map(attributes.get, naming))]))
     ranked = filter(None, (_PART_OF_WORD.get(word.lower()) for word in _NAME_WORD.findall(names)))
     return min(ranked, default=(0, ""))[1]

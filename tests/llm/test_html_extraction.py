@@ -75,6 +75,14 @@ def test_blocks_of_awkward_markup(html, blocks):
     assert [node.text for node in parse_page(html) if node.text] == blocks
 
 
+def test_parts_are_named_by_tags_classes_and_roles_but_not_by_styles_or_anchors():
+    html = (
+        '<nav></nav><div class="rightRail"></div><div role="main"></div><div class="post-comments"></div>'
+        '<div class="border-bottom shadow"></div><h2 id="related-work"></h2>'
+    )
+    assert [node.part for node in parse_page(html)[1:]] == ["menu", "sidebar", "main", "comment", "", ""]
+
+
 TAGS = "p a li td tr div b svg h1 form br".split()
 FRAGMENTS = [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")]
 FRAGMENTS += ["<span class=ad>", "<p hidden>", "<![", "<", "&#", "x "]
