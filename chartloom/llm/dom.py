@@ -3,11 +3,25 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 TEXT = "#text"
 
+# A comment, a declaration, an element that holds no markup, or a tag. One that never ends takes the rest of the page,
+# as in a browser, so nothing is scanned twice. The standard library's parser takes quadratic time on such pages.
+_IN_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
+_MARKUP = re.compile(
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*+>?"
+    rf"|<(script|style|textarea|title)(?=[\s>]){_IN_TAG}(?<![\"'\s]/)>.*?(?:</\1[^>]*+>?|\Z)"
+    rf"|<(?P<closes>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_IN_TAG})>?",
+    re.ASCII | re.DOTALL | re.IGNORECASE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+_SELF_CLOSING = re.compile(r"""(?:\A|["'\s])/\Z""")
+# Eight digits already lie beyond Unicode, and Python refuses to convert thousands of them.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 # HTML elements by how they are laid out.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNRENDERED = set("audio canvas iframe noscript object script select style svg template textarea title video".split())
@@ -58,9 +72,16 @@ class Node:
 
 def parse_page(html: str) -> list[Node]:
     """The nodes of any markup, however broken, in page order. References are decoded and white space is collapsed."""
-    builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\ufeff"))
-    builder.close()
+    builder, place = _TreeBuilder(), int(html.startswith("\ufeff"))
+    for markup in _MARKUP.finditer(html, place):
+        builder.add_text(html[place : markup.start()])
+        place = markup.end()
+        if tag := (markup["tag"] or "").lower():
+            if not markup["closes"]:
+                builder.open(tag, {name.lower(): value for name, value in _ATTRIBUTE.findall(markup["attributes"])})
+            if markup["closes"] or _SELF_CLOSING.search(markup["attributes"][-2:]):
+                builder.close(tag)
+    builder.add_text(html[place:])
     builder.end_run()
     return builder.nodes
 
@@ -73,19 +94,17 @@ class _Open(NamedTuple):
     hidden: bool = False
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        super().__init__()
         self.nodes, self.stack, self.n_open, self.run = [Node(0, "#page")], [_Open("#page", 0)], Counter(), []
 
-    def handle_starttag(self, tag: str, attributes: list) -> None:
+    def open(self, tag: str, named: dict[str, str]) -> None:
         self.nodes[self.stack[-1].block].controls += tag in _CONTROLS
         if tag in ("br", "hr"):
-            self.handle_data(" ")
+            self.add_text(" ")
         if tag in _VOID or tag in ("html", "head", "body"):
             return
-        named, top = dict(attributes), self.stack[-1]
-        part = _part(tag, named)
+        part, top = _part(tag, named), self.stack[-1]
         if top.hidden or tag in _UNRENDERED or "hidden" in named or _HIDING_STYLE.search(named.get("style") or ""):
             opened = _Open(tag, top.block, hidden=True)
         elif tag in _INLINE and part != "advert":
@@ -101,18 +120,15 @@ class _TreeBuilder(HTMLParser):
         self.stack.append(opened)
         self.n_open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         if not (tag in _INLINE or tag in _VOID or self.stack[-1].hidden):
             self.end_run()
         if self.n_open[tag] and (tag not in _INLINE or self.stack[-1].tag in _INLINE):
             self.close_through(tag)
 
-    def handle_data(self, data: str) -> None:
-        if not self.stack[-1].hidden:
-            self.run.append((data, self.stack[-1]))
-
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        return self.parse_bogus_comment(start, report)
+    def add_text(self, data: str) -> None:
+        if data and not self.stack[-1].hidden:
+            self.run.append((unescape(_LONG_NUMBER.sub(r"&#\1", data)), self.stack[-1]))
 
     def close_through(self, tag: str) -> None:
         block = self.stack[-1].block

@@ -1,6 +1,7 @@
 """Message passing against enumeration, parsing of broken markup, and extraction from made-up pages."""
 
 import random
+import time
 from itertools import product
 
 import numpy as np
@@ -66,6 +67,7 @@ def test_marginals_are_those_of_enumerating_all_states():
     [
         ("<p>un<b>bro</b>ken&nbsp;&amp;amp; &#x1F600;\n\t x<br>y", ["unbroken &amp; 😀 x y"]),
         ("<p><b>open<p>next", ["open", "next"]),
+        ("<SCRIPT src=a/>no</ScRiPt ><svg/><script src='b'/>&#0065;<a href=/x/>&#x42;</a>", ["AB"]),
         ('<title>t</title><script>a="</p>"</script><style>p{}</style><!-- <p>c -->1 < 2', ["1 < 2"]),
         ('<p title="a>b">seen <span hidden>not</span>too</p><div style="display: none"><p>no</div>', ["seen too"]),
         ("</div><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>f</p>g<![x]>h", [*"abcdef", "gh"]),
@@ -75,6 +77,13 @@ def test_blocks_of_awkward_markup(html, blocks):
     assert [node.text for node in parse_page(html) if node.text] == blocks
 
 
+@pytest.mark.parametrize("unit", ["<", "<a ", "<a b='", "<!--", "<script>", "<title ", "&#99", "9", "<b>", "</p>"])
+def test_endless_or_unfinished_markup_is_read_in_linear_time(unit):
+    start = time.process_time()
+    assert parse_page(f"<p>kept</p>&#{unit * 100_000}")[2].text == "kept"
+    assert time.process_time() - start < 5
+
+
 def test_parts_are_named_by_tags_classes_and_roles_but_not_by_styles_or_anchors():
     html = (
         '<nav></nav><div class="rightRail"></div><div role="main"></div><div class="post-comments"></div>'
