@@ -6,6 +6,7 @@ equations are then sums over rows, so executors add them up over all labelled ro
 
 import math
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,11 +16,11 @@ from pyspark.sql import functions as F
 
 from chartloom.llm.measures import Measures
 from chartloom.llm.rows import per_text
+from chartloom.operators.skew import salted_join
 from chartloom.runtime.workspace import stage
 
 N_STATISTICS = 13
 _FOLDS = 5
-_ROWS_PER_SUM = 20_000
 # Calibration sees ridge scores, whose targets are 0 and 1, in bins of this width and within this range.
 _SCORE_STEP = 0.001
 _SCORE_RANGE = (-1.0, 2.0)
@@ -97,8 +98,10 @@ def fit_quality_model(
     features = FourierMap.draw(widths, settings.n_features, settings.seed)
 
     known = labels.select("doc_id", F.col("label").try_cast("double")).where(F.col("label").isin(0, 1))
-    fold = F.pmod(F.xxhash64("statistics"), F.lit(_FOLDS))
-    examples = stage(statistics.join(known, "doc_id").withColumn("fold", fold), "examples")
+    # The labels of one id become one weighted mean, so an id that both tables repeat does not multiply rows.
+    votes = known.groupBy("doc_id").agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+    labelled = salted_join(statistics, votes, "doc_id", by="statistics").drop("doc_id")
+    examples = stage(labelled.withColumn("fold", F.pmod(F.xxhash64("statistics"), F.lit(_FOLDS))), "examples")
     by_fold = _normal_equations(examples, features)
     total = by_fold.sum(axis=0)
 
@@ -122,18 +125,25 @@ def isotonic_curve(points: list[tuple[float, float, float]]) -> tuple[np.ndarray
 
 
 def _normal_equations(examples: DataFrame, features: FourierMap) -> np.ndarray:
-    """For each fold, the summed products of every two columns of the features followed by the label."""
+    """For each fold, the weighted sums of products of every two columns of the features followed by the label."""
     width = len(features.phases) + 1
-
-    def partial_sum(part: pa.Table) -> pa.Table:
-        rows = np.column_stack([features(_matrix(part["statistics"].combine_chunks())), part["label"].to_numpy()])
-        return pa.table({"fold": part["fold"][:1], "cells": [(rows.T @ rows)[np.triu_indices(width)]]})
-
-    part = F.pmod(F.xxhash64("doc_id", "statistics"), F.lit(examples.count() // _ROWS_PER_SUM + 1))
-    parts = examples.withColumn("part", part).groupBy("fold", "part")
-    cells = parts.applyInArrow(partial_sum, "fold bigint, cells array<double>").select("fold", F.posexplode("cells"))
+    upper = np.triu_indices(width)
+
+    def partition_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_fold: dict[int, np.ndarray] = {}
+        for batch in batches:
+            folds, labels, weights = (batch[name].to_numpy() for name in ("fold", "label", "weight"))
+            rows = np.column_stack([features(_matrix(batch["statistics"])), labels]) * np.sqrt(weights)[:, None]
+            for fold in np.unique(folds).tolist():
+                own = rows[folds == fold]
+                by_fold[fold] = by_fold.get(fold, 0) + own.T @ own
+        for fold, products in by_fold.items():
+            yield pa.record_batch({"fold": [fold], "cells": [products[upper]]})
+
+    partial = examples.mapInArrow(partition_sums, "fold bigint, cells array<double>")
+    cells = partial.select("fold", F.posexplode("cells"))
     folds, places, sums = (column.to_numpy() for column in cells.groupBy("fold", "pos").sum("col").toArrow().columns)
-    rows, columns = (index[places] for index in np.triu_indices(width))
+    rows, columns = (index[places] for index in upper)
     moments = np.zeros((_FOLDS, width, width))
     moments[folds, rows, columns] = moments[folds, columns, rows] = sums
     return moments
@@ -145,8 +155,9 @@ def _held_out_bins(examples: DataFrame, features: FourierMap, weights_by_fold: n
         scores = np.einsum("ij,ij->i", features(_matrix(rows)), weights_by_fold[folds.to_numpy()])
         return pa.array(scores.clip(*_SCORE_RANGE))
 
-    scored = examples.select(ridge_score("statistics", "fold").alias("score"), "label")
-    bins = scored.groupBy(F.floor(F.col("score") / _SCORE_STEP)).agg(F.avg("score"), F.avg("label"), F.count("*"))
+    scored = examples.select(ridge_score("statistics", "fold").alias("score"), "label", "weight")
+    means = [F.sum(F.col(name) * F.col("weight")) / F.sum("weight") for name in ("score", "label")]
+    bins = scored.groupBy(F.floor(F.col("score") / _SCORE_STEP)).agg(*means, F.sum("weight"))
     return [tuple(row[1:]) for row in bins.collect()]
 
 

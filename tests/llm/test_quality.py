@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from chartloom.llm import quality_classifier, queries
 from chartloom.llm.quality_classifier import FourierMap, KernelSettings, isotonic_curve, score_quality
@@ -99,8 +100,7 @@ def test_the_isotonic_curve_pools_violators_by_weight():
     assert (knots.tolist(), values.tolist()) == ([1, 2.75, 4], [0.1, 0.25, 1])
 
 
-def test_summed_normal_equations_give_the_direct_ridge_solution(spark, monkeypatch):
-    monkeypatch.setattr(quality_classifier, "_ROWS_PER_SUM", 15)
+def test_summed_normal_equations_give_the_direct_ridge_solution(spark):
     table = documents(spark, [(n, prose(n) if n % 2 else prose(n).upper()) for n in range(40)])
     statistics, settings = quality_classifier.document_statistics(table), KernelSettings(n_features=16)
     labels = documents(spark, [(n, n % 2) for n in range(40)], LABELS)
@@ -110,6 +110,19 @@ def test_summed_normal_equations_give_the_direct_ridge_solution(spark, monkeypat
     assert model.weights == pytest.approx(direct)
 
 
+def test_an_id_that_both_tables_repeat_weighs_as_all_its_pairs_without_making_them(spark):
+    texts, copies, settings = [prose(1), prose(2).upper()], 30_000, KernelSettings(n_features=16)
+    distinct = quality_classifier.document_statistics(documents(spark, enumerate(texts)))
+    repeats = F.explode(F.sequence(F.lit(1), F.when(F.col("doc_id") == 0, copies).otherwise(1)))
+    statistics = distinct.withColumn("copy", repeats)
+    labels = statistics.select("doc_id", (F.col("copy") % 4 != 1).cast("int").alias("label"))
+    model = quality_classifier.fit_quality_model(statistics.drop("copy"), labels, settings)
+    features = model.features(np.array([row.statistics for row in distinct.orderBy("doc_id").collect()]))
+    weighted = features.T * [copies**2, 1]
+    direct = np.linalg.solve(weighted @ features + settings.ridge * np.eye(16), weighted @ [0.75, 0])
+    assert features @ model.weights == pytest.approx(features @ direct, abs=1e-3)
+
+
 def test_held_out_documents_are_scored_well(spark, tables):
     quality = {row["doc_id"]: row["quality"] for row in table_rows(tables, "labels")}
     rows = rows_of(queries.quality_scores(spark, tables))
