@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -51,16 +52,23 @@ PART_NAMES = {
     "main": "content main",
 }
 _PART_OF_WORD = {word: (rank, part) for rank, (part, words) in enumerate(PART_NAMES.items()) for word in words.split()}
-_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
-# Classes such as border-bottom describe a style, not a part.
-_STYLE_CLASS = re.compile(r"\b(?:align|border|has|margin|no|padding|with)-\S+")
+_NAMING_ATTRIBUTES = ("id", "class", "role", "itemprop")
+# Words that only qualify the name of a part, and may be written in one with it, as in topnav.
+_QUALIFIERS = "area bar block box container left list main page reader right section site slot sub top user wrapper"
+_QUALIFIER = _QUALIFIERS.replace(" ", "|")
+_PART_WORD = re.compile(f"(?:{_QUALIFIER})??({'|'.join(_PART_OF_WORD)})(?:{_QUALIFIER})?")
+# Classes that describe a style, such as border-bottom, or the subject of a post, such as category-social.
+_DESCRIBING_CLASS = re.compile(r"\b(?:align|border|category|has|margin|no|padding|tag|with)-\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass
 class Node:
-    """An element or a run of text. It comes after its parent, and ``part`` is what its markup calls it, if anything."""
+    """An element or a run of text, which comes after its parent.
+
+    ``part`` is what its markup calls it, if anything, and an element is ``closed`` if it has an end tag of its own.
+    """
 
     parent: int
     tag: str
@@ -68,6 +76,7 @@ class Node:
     text: str = ""
     link_chars: int = 0
     controls: int = 0
+    closed: bool = False
 
 
 def parse_page(html: str) -> list[Node]:
@@ -104,16 +113,18 @@ class _TreeBuilder:
             self.add_text(" ")
         if tag in _VOID or tag in ("html", "head", "body"):
             return
-        part, top = _part(tag, named), self.stack[-1]
+        while self.stack[-1].hidden and _ends(tag, self.stack[-1].tag):
+            self.close_through(self.stack[-1].tag)
+        # The classes within a listing, such as comment, only colour its syntax.
+        is_syntax = tag in _INLINE and (self.n_open["pre"] or self.n_open["code"])
+        part, top = "" if is_syntax else _part(tag, *map(named.get, _NAMING_ATTRIBUTES)), self.stack[-1]
         if top.hidden or tag in _UNRENDERED or "hidden" in named or _HIDING_STYLE.search(named.get("style") or ""):
             opened = _Open(tag, top.block, hidden=True)
         elif tag in _INLINE and part != "advert":
             opened = _Open(tag, top.block, part or top.part, top.in_link or "href" in named)
         else:
             self.end_run()
-            while (block_tag := self.nodes[self.stack[-1].block].tag) in _CLOSES.get(tag, ()) or (
-                block_tag == "p" and tag not in _INLINE
-            ):
+            while _ends(tag, block_tag := self.nodes[self.stack[-1].block].tag):
                 self.close_through(block_tag)
             self.nodes.append(Node(self.stack[-1].block, tag, part))
             opened = _Open(tag, len(self.nodes) - 1, in_link=self.stack[-1].in_link)
@@ -124,21 +135,23 @@ class _TreeBuilder:
         if not (tag in _INLINE or tag in _VOID or self.stack[-1].hidden):
             self.end_run()
         if self.n_open[tag] and (tag not in _INLINE or self.stack[-1].tag in _INLINE):
-            self.close_through(tag)
+            element = self.nodes[self.close_through(tag).block]
+            element.closed |= element.tag == tag
 
     def add_text(self, data: str) -> None:
         if data and not self.stack[-1].hidden:
             self.run.append((unescape(_LONG_NUMBER.sub(r"&#\1", data)), self.stack[-1]))
 
-    def close_through(self, tag: str) -> None:
+    def close_through(self, tag: str) -> _Open:
         block = self.stack[-1].block
         while True:
-            closed = self.stack.pop().tag
-            self.n_open[closed] -= 1
-            if closed == tag:
+            closed = self.stack.pop()
+            self.n_open[closed.tag] -= 1
+            if closed.tag == tag:
                 break
         if self.stack[-1].block != block:
             self.end_run()
+        return closed
 
     def end_run(self) -> None:
         if shown := [(data, inside) for data, inside in self.run if data.strip()]:
@@ -148,9 +161,27 @@ class _TreeBuilder:
         self.run = []
 
 
-def _part(tag: str, attributes: dict) -> str:
-    # The id of a heading is made from its words, as in related-work.
-    naming = ("class",) if tag in _HEADINGS else _NAMING_ATTRIBUTES
-    names = _STYLE_CLASS.sub("", " ".join([tag, *filter(None, map(attributes.get, naming))]))
-    ranked = filter(None, (_PART_OF_WORD.get(word.lower()) for word in _NAME_WORD.findall(names)))
-    return min(ranked, default=(0, ""))[1]
+def _ends(tag: str, open_tag: str) -> bool:
+    """Whether a start tag stands for the end tag of an open element."""
+    return open_tag in _CLOSES.get(tag, ()) or (open_tag == "p" and tag not in _INLINE)
+
+
+@lru_cache(maxsize=1024)
+def _part(tag: str, anchor: str | None, *names: str | None) -> str:
+    """The part that an element's tag, id and other names stand for. The header of an article is its ``title``."""
+    from_anchor = _name_words(anchor)
+    # The id of a heading or a section tends to be made from the heading's words, as in related-work.
+    if tag in _HEADINGS:
+        from_anchor = []
+    elif tag == "section":
+        from_anchor = [word for word in from_anchor if word not in _QUALIFIERS.split() and word.isalpha()][-1:]
+    words = [*from_anchor, *(word for name in (tag, *names) for word in _name_words(name))]
+    parts = [part for _, part in sorted(_PART_OF_WORD[known[1]] for known in map(_PART_WORD.fullmatch, words) if known)]
+    if "article" in parts and parts[0] == "header":
+        return "title"
+    # An article may carry its author's name as a class.
+    return next((part for part in parts if (tag, part) != ("article", "byline")), "")
+
+
+def _name_words(name: str | None) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(_DESCRIBING_CLASS.sub("", name or ""))]

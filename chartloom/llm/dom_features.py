@@ -13,7 +13,6 @@ FEATURES_PER_NODE = 13
 
 _CONTENT_ZONES = ("article", "main")
 _OPEN_ZONES = ("", "title", *_CONTENT_ZONES)
-_PROSE_TAGS = ("p", "blockquote", "pre", "h2", "h3")
 # Words that short pieces of page furniture tend to hold.
 _FURNITURE = re.compile(
     r"©|\b(?:advertisement|comments?|cookies|copyright|newsletter|posted|privacy|reply|says|share|sponsored"
@@ -29,7 +28,8 @@ def node_features(nodes: Sequence[Node]) -> np.ndarray:
     cues = _subtree_sums(nodes, [len(node.text) < 200 and bool(_FURNITURE.search(node.text.lower())) for node in nodes])
     zones = _zones(nodes, chars)
     marked = next((zone for zone in _CONTENT_ZONES if zone in zones), "")
-    from_headline, from_core = _paths(nodes, _headline(nodes, zones)), _paths(nodes, _core(nodes, zones))
+    from_headline = _paths(nodes, chars, _headline(nodes, zones))
+    from_core = _paths(nodes, chars, _core(nodes, chars, zones))
 
     features = []
     for place, (node, zone) in enumerate(zip(nodes, zones)):
@@ -68,7 +68,10 @@ def _subtree_sums(nodes: Sequence[Node], values: list[int]) -> list[int]:
 
 
 def _zones(nodes: Sequence[Node], chars: Sequence[int]) -> list[str]:
-    """The named part that each node lies in. A frame around the article, such as ``sidebar-left``, names nothing."""
+    """The named part that each node lies in.
+
+    A frame around the article names nothing, be it called ``sidebar-left`` or a menu that lacks its end tag.
+    """
     has_heart = holds_any(nodes, [node.tag in ("h1", "main") for node in nodes])
     zones = [""]
     for place, node in enumerate(nodes[1:], 1):
@@ -77,7 +80,7 @@ def _zones(nodes: Sequence[Node], chars: Sequence[int]) -> list[str]:
             own = "title" if outer in _CONTENT_ZONES else own
         elif own in _CONTENT_ZONES:
             own = outer if outer == "article" else own
-        elif has_heart[place] and node.tag not in ("aside", "footer", "nav"):
+        elif has_heart[place] and own != "title" and not (node.closed and node.tag in ("aside", "footer", "nav")):
             own = "" if 5 * chars[place] > chars[0] else own
         zones.append(own if own and outer in _OPEN_ZONES else outer)
     return zones
@@ -88,29 +91,33 @@ def _headline(nodes: Sequence[Node], zones: Sequence[str]) -> int | None:
     return min(headings, key=lambda n: (zones[n] == "", nodes[n].tag, zones[n] == "main"), default=None)
 
 
-def _core(nodes: Sequence[Node], zones: Sequence[str]) -> int | None:
-    """The element that directly holds the most unlinked prose."""
-    prose = [0] * len(nodes)
-    for node, zone in zip(nodes, zones):
-        if node.text and zone in _OPEN_ZONES:
-            block = nodes[node.parent]
-            prose[block.parent if block.tag in _PROSE_TAGS else node.parent] += len(node.text) - node.link_chars
+def _core(nodes: Sequence[Node], chars: Sequence[int], zones: Sequence[str]) -> int | None:
+    """The element that directly holds the most unlinked prose. Wrappers of a single run of text are passed over."""
+    prose, holders = [0] * len(nodes), [0]
+    for place, node in enumerate(nodes[1:], 1):
+        holders.append(node.parent if chars[node.parent] > chars[place] else holders[node.parent])
+        if node.text and zones[place] in _OPEN_ZONES:
+            prose[holders[place]] += len(node.text) - node.link_chars
     return prose.index(max(prose)) if max(prose) > 0 else None
 
 
-def _paths(nodes: Sequence[Node], landmark: int | None) -> list[tuple]:
-    """How many steps, up to a few, lead up from the landmark and then down to each node, and which comes first."""
+def _paths(nodes: Sequence[Node], chars: Sequence[int], landmark: int | None) -> list[tuple]:
+    """How many steps, up to a few, lead up from the landmark and then down to each node, and which comes first.
+
+    A wrapper that adds no text to its child is no step.
+    """
     if landmark is None:
         return [(None, None, None)] * len(nodes)
+    is_step = [chars[node.parent] > own for node, own in zip(nodes, chars)]
     steps_up, place = {landmark: 0}, landmark
     while place:
+        steps_up[nodes[place].parent] = min(steps_up[place] + is_step[place], 4)
         place = nodes[place].parent
-        steps_up[place] = min(len(steps_up), 4)
     paths: list[tuple] = []
     for place, node in enumerate(nodes):
         if place in steps_up:
             paths.append((steps_up[place], 0, "around"))
         else:
             up, down, _ = paths[node.parent]
-            paths.append((up, min(down + 1, 5), "before" if place < landmark else "after"))
+            paths.append((up, min(down + is_step[place], 5), "before" if place < landmark else "after"))
     return paths

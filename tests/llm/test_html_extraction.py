@@ -67,6 +67,7 @@ def test_marginals_are_those_of_enumerating_all_states():
     [
         ("<p>un<b>bro</b>ken&nbsp;&amp;amp; &#x1F600;\n\t x<br>y", ["unbroken &amp; 😀 x y"]),
         ("<p><b>open<p>next", ["open", "next"]),
+        ("<p hidden>no<p>next<ul><li hidden>no<li>item</ul><div hidden><p>no<p>no</div>", ["next", "item"]),
         ("<SCRIPT src=a/>no</ScRiPt ><svg/><script src='b'/>&#0065;<a href=/x/>&#x42;</a>", ["AB"]),
         ('<title>t</title><script>a="</p>"</script><style>p{}</style><!-- <p>c -->1 < 2', ["1 < 2"]),
         ('<p title="a>b">seen <span hidden>not</span>too</p><div style="display: none"><p>no</div>', ["seen too"]),
@@ -92,6 +93,24 @@ def test_parts_are_named_by_tags_classes_and_roles_but_not_by_styles_or_anchors(
     assert [node.part for node in parse_page(html)[1:]] == ["menu", "sidebar", "main", "comment", "", ""]
 
 
+@pytest.mark.parametrize(
+    "html, part",
+    [
+        ('<div id="topnav">', "menu"),
+        ('<div class="usercomments">', "comment"),
+        ('<div class="adbox">', "advert"),
+        ('<div class="address download">', ""),
+        ('<article class="post category-social tag-cookies author-ann">', "article"),
+        ('<div class="post-header">', "title"),
+        ('<section id="search-options">', ""),
+        ('<section id="comment-section">', "comment"),
+        ('<pre><span class="comment">text', ""),
+    ],
+)
+def test_compound_and_misleading_names(html, part):
+    assert parse_page(html)[-1].part == part
+
+
 TAGS = "p a li td tr div b svg h1 form br".split()
 FRAGMENTS = [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")]
 FRAGMENTS += ["<span class=ad>", "<p hidden>", "<![", "<", "&#", "x "]
