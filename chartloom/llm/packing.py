@@ -7,21 +7,20 @@ is least. Texts are shuffled once and tokenized once.
 
 import math
 from array import array
-from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import count
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from chartloom.functions.arrays import ordered_list
+from chartloom.functions.arrays import constant, let, ordered_list
 from chartloom.llm.encoder import Encoder
 from chartloom.llm.rows import or_empty, per_worker, row_key
 from chartloom.runtime.workspace import stage
@@ -30,6 +29,7 @@ PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequenc
 ID_FORMAT = "<u4"
 MAX_SHARDS = 50_000
 _MARKS_PER_SHARD = 16
+_CUTS_AT_ONCE = 2**14
 _SEQUENCES_PER_SHARD = 2**32
 
 
@@ -38,8 +38,9 @@ class Packing:
     """The size of a sequence, the id that ends a document, and what a cut costs in ids of padding.
 
     ``sentence_penalty`` is paid for a cut between two sentences of a document. Only a sentence that no sequence can
-    hold may be cut inside, for ``forced_penalty``. A task holds about ``plan_tokens`` ids at once, and each such plan
-    ends with a sequence that may not be full.
+    hold may be cut inside, for ``forced_penalty``. To save padding, a sequence may stop at a power of two, but none
+    below ``min_unpadded`` is aimed at. A task holds about ``plan_tokens`` ids at once, and each such plan ends with a
+    sequence that may not be full.
     """
 
     capacity: int = 2048
@@ -48,11 +49,16 @@ class Packing:
     forced_penalty: int = 64
     shard_bytes: int = 8 * 2**20
     plan_tokens: int = 4_000_000
+    min_unpadded: int = 128
 
     def padded_length(self, n_ids: int) -> int:
         """A sequence is padded to the capacity, unless its length is a power of two and so batches well as it is."""
         return n_ids if n_ids.bit_count() == 1 else self.capacity
 
+    def unpadded_lengths(self) -> list[int]:
+        """The lengths below the capacity that are worth aiming at."""
+        return [2**power for power in range((self.capacity - 1).bit_length()) if 2**power >= self.min_unpadded]
+
 
 class _Document(NamedTuple):
     doc_id: Any
@@ -69,8 +75,8 @@ def pack_documents(documents: DataFrame, encoder: Encoder, packing: Packing = Pa
     between shards. The result does not depend on how the input is partitioned.
 
     A null or empty text is the end id alone, and a long one runs over as many sequences as it needs. Null ids come
-    first, equal ids are ordered by text, and a repeated row is packed each time. Other columns are ignored, and an
-    empty table gives no rows.
+    first. Equal ids are ordered by text within a shard, and fill as many shards as they need. A repeated row is packed
+    each time, by the one task that streams its shard. Other columns are ignored, and an empty table gives no rows.
     """
     own_encoder = per_worker(documents.sparkSession, replace(encoder))
     schema = to_arrow_schema(StructType.fromDDL(PIECES))
@@ -81,7 +87,7 @@ def pack_documents(documents: DataFrame, encoder: Encoder, packing: Packing = Pa
             starts = np.cumsum([0] + [len(document.ids) for document in plan])
             places = np.concatenate([document.places + start for document, start in zip(plan, starts)])
             penalties = np.concatenate([document.penalties for document in plan])
-            cuts = cheapest_cuts(memoryview(places), memoryview(penalties), packing.capacity)
+            cuts = cheapest_cuts(places, penalties, packing.capacity, packing.unpadded_lengths())
             pieces = _pieces(plan, cuts, shard * _SEQUENCES_PER_SHARD + n_sequences)
             yield pa.record_batch(list(zip(*pieces)), schema=schema)
             n_sequences += len(cuts)
@@ -106,42 +112,75 @@ def assemble_sequences(pieces: DataFrame, packing: Packing = Packing(), pad_id:
     return gathered.select("sequence_id", padded("ids").alias("input_ids"), F.col("length").alias("piece_lengths"))
 
 
-def cheapest_cuts(places: Sequence[int], penalties: Sequence[int], capacity: int) -> list[int]:
+def cheapest_cuts(
+    places: Sequence[int], penalties: Sequence[int], capacity: int, unpadded: Sequence[int] = ()
+) -> list[int]:
     """The rising ``places``, the last included, at which to end sequences so that padding plus penalties is least.
 
     The ids themselves are a constant, so a sequence costs its whole capacity plus the penalty of the cut that ends it.
-    The best earlier cut is then the minimum of a sliding window, which a monotone queue gives in constant time.
+    The best earlier cut is then the minimum of a sliding window, which a monotone queue gives in constant time. A
+    sequence of one of the ``unpadded`` lengths costs only that length, so those few cuts are tried beside it.
     """
-    queue, previous = deque([(0, 0)]), array("q")
-    for place, penalty in zip(places, penalties):
+    cuts = np.concatenate([[0], places])
+    exact_fits = _exact_fits(cuts, unpadded)
+    fit_end, fit_start = next(exact_fits)
+    all_places, queue, costs, previous = memoryview(cuts), deque([(0, 0, 0)]), array("q", [0]), array("q", [0])
+    for cut, place, penalty in zip(count(1), all_places[1:], memoryview(np.asarray(penalties))):
         while queue[0][1] < place - capacity:
             queue.popleft()
-        cost = queue[0][0] + capacity + penalty
-        previous.append(queue[0][1])
+        cost, _, best = queue[0]
+        cost += capacity
+        while fit_end == cut:
+            if (exact := costs[fit_start] + place - all_places[fit_start]) < cost:
+                best, cost = fit_start, exact
+            fit_end, fit_start = next(exact_fits)
+        cost += penalty
         while queue and queue[-1][0] >= cost:
             queue.pop()
-        queue.append((cost, place))
-    cuts = [places[-1]]
-    while earlier := previous[bisect_left(places, cuts[-1])]:
-        cuts.append(earlier)
-    return cuts[::-1]
+        queue.append((cost, place, cut))
+        costs.append(cost)
+        previous.append(best)
+    chosen = [len(places)]
+    while earlier := previous[chosen[-1]]:
+        chosen.append(earlier)
+    return cuts[chosen[::-1]].tolist()
+
+
+def _exact_fits(cuts: np.ndarray, lengths: Sequence[int]) -> Iterator[tuple[int, int]]:
+    """The numbers of each later and earlier cut that lie one of the lengths apart, in order, and then an end mark."""
+    for first in range(0, len(cuts), _CUTS_AT_ONCE):
+        wanted = cuts[first : first + _CUTS_AT_ONCE] - np.array(lengths, np.int64)[:, None]
+        earlier = cuts.searchsorted(wanted)
+        later, length = np.nonzero((cuts[earlier] == wanted).T)
+        yield from zip((first + later).tolist(), earlier[length, later].tolist())
+    yield len(cuts), 0
 
 
 def _in_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
     """One sorted partition per ``shard``. The edges come from a draw that marks documents in proportion to size."""
-    chance = F.pmod(F.xxhash64(row_key()), F.lit(2**52)) / 2**52
-    sizes = stage(texts.select("doc_id", (F.octet_length("text") + 1).alias("size"), chance.alias("chance")), "sizes")
+    sizes = stage(texts.select(row_key().alias("key"), (F.octet_length("text") + 1).alias("size")), "sizes")
     total = sizes.agg(F.sum("size")).first()[0] or 1
-    n_marks = _MARKS_PER_SHARD * min(math.ceil(total / shard_bytes), MAX_SHARDS)
-    marked = sizes.where(F.col("chance") < F.col("size") * (n_marks / total)).select("doc_id").dropna().distinct()
-    marks = np.unique(marked.toArrow()["doc_id"].to_numpy().astype(float))
-    edges = marks[_MARKS_PER_SHARD : -_MARKS_PER_SHARD // 2 : _MARKS_PER_SHARD] if total > shard_bytes else marks[:0]
-    # Null ids lie below the first split, and the last split is above every id.
-    splits = [-math.inf, *edges.tolist(), 2.0**64, math.inf]
-    placed = texts.withColumn("place", F.coalesce(F.col("doc_id").cast("double"), F.lit(-math.inf)))
-    bucketed = Bucketizer(splits=splits, inputCol="place", outputCol="shard").transform(placed)
-    sharded = bucketed.select(F.col("shard").cast("int"), "doc_id", "text").repartitionById(len(edges) + 1, "shard")
-    return sharded.sortWithinPartitions("doc_id", "text")
+    n_marks = _MARKS_PER_SHARD * min(math.ceil(total / shard_bytes), MAX_SHARDS) if total > shard_bytes else 0
+    chance = F.pmod(F.xxhash64("key"), F.lit(2**52)) / 2**52
+    marks = sizes.where(chance < F.col("size") * (n_marks / total)).select("key.*").distinct().toArrow()
+    marks = marks.sort_by([(name, "ascending") for name in marks.column_names], null_placement="at_start")
+    edges = marks.take(np.arange(_MARKS_PER_SHARD, len(marks) - _MARKS_PER_SHARD // 2, _MARKS_PER_SHARD)).to_pylist()
+    sharded = texts.select(_edges_up_to(row_key(), edges).alias("shard"), "doc_id", "text")
+    return sharded.repartitionById(len(edges) + 1, "shard").sortWithinPartitions("doc_id", "text")
+
+
+def _edges_up_to(key: Column, edges: list[dict]) -> Column:
+    """How many of the sorted edges are not above the key, by binary search."""
+    listed = constant(edges, "array<struct<id: bigint, digest: bigint>>")
+    steps = constant([2**power for power in reversed(range(len(edges).bit_length()))], "array<int>")
+
+    def search(own: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(listed, passed + step - 1) <= own, passed + step).otherwise(passed)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    return let(key, search)
 
 
 def _plans(batches: Iterator[pa.RecordBatch], encoder: Encoder, packing: Packing) -> Iterator[tuple[int, list]]:
@@ -160,13 +199,14 @@ def _plans(batches: Iterator[pa.RecordBatch], encoder: Encoder, packing: Packing
 
 def _document(doc_id: Any, ids: np.ndarray, sentence_ends: np.ndarray, packing: Packing) -> _Document:
     """A document with the places at which it may be cut. The end id belongs to the last sentence."""
-    bounds = np.concatenate([[0], sentence_ends[sentence_ends < len(ids)], [len(ids) + 1]])
-    lengths = np.diff(bounds)
-    is_place = np.repeat(lengths > packing.capacity, lengths)
-    is_place[bounds[1:] - 1] = True
-    places = np.flatnonzero(is_place) + 1
+    places = ends = np.append(sentence_ends[sentence_ends < len(ids)], len(ids) + 1)
+    if len(ids) >= packing.capacity:
+        lengths = np.diff(ends, prepend=0)
+        is_place = np.repeat(lengths > packing.capacity, lengths)
+        is_place[ends - 1] = True
+        places = np.flatnonzero(is_place) + 1
     penalties = np.full(len(places), packing.forced_penalty)
-    penalties[places.searchsorted(bounds[1:])] = packing.sentence_penalty
+    penalties[places.searchsorted(ends)] = packing.sentence_penalty
     penalties[-1] = 0
     return _Document(doc_id, np.append(ids, packing.end_id).astype(ID_FORMAT), places, penalties)
 
