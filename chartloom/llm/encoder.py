@@ -2,9 +2,11 @@
 
 import os
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,19 +18,31 @@ from chartloom.runtime import files
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 _SENTENCE_END = r"""[.!?。！？]["')\]”’]*"""
-_TEXT_BYTES_AT_ONCE = 3 * 2**20
+_ACCENTED_LETTERS = "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_LATIN_LETTERS = string.ascii_letters + _ACCENTED_LETTERS
+_LETTER_RUN = f"^[{_LATIN_LETTERS}]+$"
+_TEXT_BYTES_PER_LOOKUP = 12 * 2**20
+_TEXT_BYTES_AT_ONCE = 2**19
 _WORDS_AT_ONCE = 500
 _MARK = "~"
 _ID_LISTS = pa.list_(pa.uint32())
 _CACHE_BYTES = 64 * 2**20
 
+# Kinds of UTF-8 bytes. A Latin letter beyond ASCII is a lead byte and a trail byte.
+_LATIN_LEAD = 0xC3
+_IS_SPACE, _IS_STOP, _IS_ASCII_LETTER, _IS_LATIN_TRAIL = (
+    np.isin(np.arange(256), [character.encode()[-1] for character in characters])
+    for characters in (string.whitespace, ".,!?;:", string.ascii_letters, _ACCENTED_LETTERS)
+)
+
 
 @dataclass
 class Encoder:
     """A tokenizer's JSON ``definition``.
 
-    ``by_word`` promises that it drops white space and never joins words. Each distinct word is then encoded once and
-    kept in a cache of bounded size, which gives the same ids several times as fast.
+    ``by_word`` promises that it drops white space and never joins a word with the next one or with the punctuation
+    after it. Each distinct word is then encoded once and kept in a cache of bounded size, which gives the same ids
+    several times as fast.
     """
 
     definition: str
@@ -46,13 +60,12 @@ class Encoder:
         return cls.load(spark, files.join(folder, DEFAULT_VOCABULARY), by_word=True)
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The ids of each text, and for each of its sentences the number of ids up to the sentence's end."""
+        """The ids of each text, and the number of ids up to each end of a sentence. A line end counts as one."""
         if not self.by_word:
             yield from (self._encode_whole(text.as_py()) for text in texts)
             return
-        parts = pc.binary_length(texts).to_numpy().cumsum() // _TEXT_BYTES_AT_ONCE
-        for start, count in zip(*np.unique(parts, return_index=True, return_counts=True)[1:]):
-            yield from self._encode_words(texts.slice(start, count))
+        for part in _in_parts(texts, _TEXT_BYTES_PER_LOOKUP):
+            yield from self._encode_words(part)
         pa.default_memory_pool().release_unused()
 
     @cached_property
@@ -71,45 +84,117 @@ class Encoder:
     def _encode_whole(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         encoding = self._tokenizer.encode(text, add_special_tokens=False)
         starts = [start for start, _ in encoding.offsets]
-        ends = np.unique(np.searchsorted(starts, [end.end() for end in re.finditer(rf"{_SENTENCE_END}(?!\S)", text)]))
+        breaks = re.finditer(rf"{_SENTENCE_END}(?!\S)|\n", text)
+        ends = np.unique(np.searchsorted(starts, [found.end() for found in breaks]))
         return np.array(encoding.ids, np.uint32), ends[ends > 0]
 
     def _encode_words(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        by_text = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        words = by_text.flatten().dictionary_encode()
-        encoded = self._words.ids_of(words.dictionary).take(words.indices)
-        ends_sentence = pc.match_substring_regex(words.dictionary, f"{_SENTENCE_END}$").take(words.indices)
-        ids, word_ends = encoded.values.to_numpy(), encoded.offsets.to_numpy()
-        text_ends, sentence_ends = word_ends[by_text.offsets.to_numpy()], word_ends[1:][np.asarray(ends_sentence)]
-        sentences = np.split(sentence_ends, sentence_ends.searchsorted(text_ends, "right"))
-        for start, end, own in zip(text_ends, text_ends[1:], sentences[1:]):
-            yield ids[start:end], own - start
+        word_lists, first_words = zip(*map(_split_words, _in_parts(texts, _TEXT_BYTES_AT_ONCE)))
+        words = pa.chunked_array(word_lists).dictionary_encode()
+        distinct = words.chunk(0).dictionary if len(words) else word_lists[0]
+        numbers = pa.chunked_array([chunk.indices for chunk in words.chunks], pa.int32()).to_numpy()
+        word_ids = self._words.ids_of(pc.ascii_ltrim_whitespace(distinct))
+        starts_line = np.asarray(pc.match_substring(distinct, "\n"))
+        ends_sentence = np.asarray(pc.match_substring_regex(distinct, f"{_SENTENCE_END}$"))
+
+        for some, firsts in zip(np.split(numbers, np.cumsum(list(map(len, word_lists)))), first_words):
+            encoded = word_ids.take(some)
+            ids, word_ends = encoded.values.to_numpy(), encoded.offsets.to_numpy()
+            is_end = np.append(starts_line[some], False) | np.append(False, ends_sentence[some])
+            text_ends, sentence_ends = word_ends[firsts], pc.unique(word_ends[is_end]).to_numpy()
+            bounds = zip(text_ends.tolist(), sentence_ends.searchsorted(text_ends, "right").tolist())
+            for (start, first), (end, last) in pairwise(bounds):
+                yield ids[start:end], sentence_ends[first:last] - start
+
+
+def _in_parts(texts: pa.Array, n_bytes: int) -> Iterator[pa.Array]:
+    parts = pc.binary_length(texts).to_numpy().cumsum() // n_bytes
+    return map(texts.slice, *np.unique(parts, return_index=True, return_counts=True)[1:])
+
+
+def _in_groups(words: pa.Array) -> Iterator[list[str]]:
+    listed = words.to_numpy(zero_copy_only=False).tolist()
+    return (listed[start : start + _WORDS_AT_ONCE] for start in range(0, len(listed), _WORDS_AT_ONCE))
+
+
+def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words, each with the white space before it, and the number of words before each text and after the last.
+
+    Punctuation after a Latin letter starts a word of its own.
+    """
+    joined = pa.concat_arrays([texts])
+    text_starts = np.append(0, pc.binary_length(joined).to_numpy().cumsum())
+    data = np.frombuffer(joined.buffers()[2], np.uint8, text_starts[-1])
+    # Only the few bytes that come before the letters in ASCII can start a word.
+    places = np.flatnonzero(data[1:] < ord("A")) + 1
+    own, before, lead = data[places], data[places - 1], data[places - 2]
+    after_letter = _IS_ASCII_LETTER[before] | (_IS_LATIN_TRAIL[before] & (lead == _LATIN_LEAD))
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[places] = (_IS_SPACE[own] & ~_IS_SPACE[before]) | (_IS_STOP[own] & after_letter)
+    is_start[text_starts] = True
+    starts = np.flatnonzero(is_start).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), joined.buffers()[2])
+    return words, starts.searchsorted(text_starts)
+
+
+class _LetterRuns:
+    """Hands runs of Latin letters straight to a tokenizer's model, as the steps before it take most of the time.
+
+    That ``applies`` if those steps keep such a run whole and only respell it letter by letter.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        def prepared(text: str) -> str:
+            text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer is not None else text
+            if tokenizer.pre_tokenizer is None:
+                return text
+            return " ".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+        self._tokenize = tokenizer.model.tokenize
+        self._spellings = [prepared(chr(code)) if chr(code) in _LATIN_LETTERS else " " for code in range(0x100)]
+        spelled = _LATIN_LETTERS.translate(self._spellings)
+        adds_words = any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values())
+        self.applies = spelled == prepared(_LATIN_LETTERS) and " " not in spelled and not adds_words
+
+    def folded(self, words: pa.Array) -> pa.Array:
+        """The words, lower-cased where that changes no id."""
+        if self.applies and string.ascii_uppercase.translate(self._spellings) == string.ascii_lowercase:
+            return pc.if_else(pc.match_substring_regex(words, _LETTER_RUN), pc.ascii_lower(words), words)
+        return words
+
+    def encode(self, words: list[str]) -> pa.Array:
+        """The ids of each run of letters."""
+        spelled = " ".join(words).translate(self._spellings).split(" ")
+        return pa.array([[token.id for token in self._tokenize(word)] for word in spelled], _ID_LISTS)
 
 
 class _WordCache:
     """The ids of the words met most recently, in Arrow arrays."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        self._known = self._encoded(pa.array([], pa.string()))
+        self._tokenizer, self._letter_runs = tokenizer, _LetterRuns(tokenizer)
+        self._known = pa.schema({"word": pa.string(), "ids": _ID_LISTS}).empty_table()
 
     def ids_of(self, words: pa.Array) -> pa.Array:
-        """The ids of each of some distinct words."""
-        places = pc.index_in(self._known["word"], words)
+        """The ids of each word."""
+        numbered = self._letter_runs.folded(words).dictionary_encode()
+        distinct = numbered.dictionary
+        places = pc.index_in(self._known["word"], distinct)
         found = places.drop_null().to_numpy()
-        missing = np.flatnonzero(np.bincount(found, minlength=len(words)) == 0)
-        new = self._encoded(words.take(missing))
-        ids = pa.concat_tables([self._known.filter(places.is_valid()), new])["ids"].combine_chunks()
+        missing = np.flatnonzero(np.bincount(found, minlength=len(distinct)) == 0)
+        is_run = np.asarray(pc.match_substring_regex(distinct.take(missing), _LETTER_RUN)) & self._letter_runs.applies
+        runs, others = missing[is_run], missing[~is_run]
+        new_ids = [pa.array([], _ID_LISTS)]
+        new_ids += map(self._letter_runs.encode, _in_groups(distinct.take(runs)))
+        new_ids += map(self._encode_together, _in_groups(distinct.take(others)))
+        new = pa.table({"word": distinct.take(np.append(runs, others)), "ids": pa.concat_arrays(new_ids)})
+        ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, *new_ids])
+        rows = np.empty(len(distinct), np.int64)
+        rows[np.concatenate([found, runs, others])] = np.arange(len(distinct))
         self._known = pa.concat_tables([self._known, new])
         while self._known.nbytes > _CACHE_BYTES:
             self._known = pa.Table.from_batches(self._known.to_batches()[1:], new.schema)
-        return ids.take(np.argsort(np.concatenate([found, missing])))
-
-    def _encoded(self, words: pa.Array) -> pa.Table:
-        texts = words.to_numpy(zero_copy_only=False).tolist()
-        groups = (texts[start : start + _WORDS_AT_ONCE] for start in range(0, len(texts), _WORDS_AT_ONCE))
-        ids = pa.chunked_array(map(self._encode_together, groups), _ID_LISTS)
-        return pa.table({"word": words, "ids": ids.combine_chunks()})
+        return ids.take(rows[numbered.indices.to_numpy()])
 
     def _encode_together(self, words: list[str]) -> pa.Array:
         """One text with a mark after each word is encoded faster than the words alone, unless one holds the mark."""

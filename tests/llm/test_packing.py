@@ -12,11 +12,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from chartloom.llm import queries
 from chartloom.llm.encoder import Encoder
 from chartloom.llm.packing import Packing, assemble_sequences, cheapest_cuts, pack_documents
+from chartloom.llm.tables import read_table
 from tests.llm.corpus import ODD_ROWS, documents, prose, tuples
 from tests.support import rows_of, table_rows
 
@@ -32,22 +33,25 @@ def ids_of(encoder):
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("unpadded", [(), (4, 8), (1, 2, 4, 8)])
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(1, 10), st.integers(0, 15)), min_size=1, max_size=9))
-def test_no_choice_of_cuts_is_cheaper(units):
+def test_no_choice_of_cuts_is_cheaper(unpadded, units):
     places = list(accumulate(length for length, _ in units))
     penalties = dict(zip(places, (penalty for _, penalty in units)))
 
     def cost(cuts) -> float:
         lengths = np.diff([0, *cuts])
-        return np.inf if lengths.max() > 10 else sum(10 - lengths) + sum(map(penalties.get, cuts))
+        padding = sum(10 - length for length in lengths if length not in unpadded)
+        return np.inf if lengths.max() > 10 else padding + sum(map(penalties.get, cuts))
 
     choices = ([*inner, places[-1]] for n in range(len(places)) for inner in combinations(places[:-1], n))
-    cuts = cheapest_cuts(places, list(penalties.values()), 10)
+    cuts = cheapest_cuts(places, list(penalties.values()), 10, unpadded)
     assert cuts[-1] == places[-1] and cost(cuts) == min(map(cost, choices))
 
 
 AWKWARD_PARTS = [" ", "\n", "\x0b", "\xa0", "\u0301", "~", "'s", "ΑΣ", "<|endoftext|>"]
+AWKWARD_PARTS += [".", ",", "!", "\x1c", "word", "Élan", "àíßÿÞ", "×", "ª"]
 
 
 @settings(max_examples=300, deadline=None)
@@ -57,9 +61,17 @@ def test_encoding_word_by_word_gives_the_tokenizer_s_ids(encoder, ids_of, parts)
     assert [ids.tolist() for ids, _ in encoder.encode(pa.array(texts))] == list(map(ids_of, texts))
 
 
+def test_a_tokenizer_that_does_not_mark_word_ends_is_asked_for_every_word():
+    tokenizer = Tokenizer(models.WordLevel({"?": 0, "~": 1, ".": 2, "One": 3, "one": 4}, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    encoded = Encoder(tokenizer.to_str(), by_word=True).encode(pa.array(["One one. two"]))
+    assert [(ids.tolist(), ends.tolist()) for ids, ends in encoded] == [([3, 4, 2, 0], [3])]
+
+
 def test_a_full_cache_and_small_parts_change_no_id(encoder, ids_of, monkeypatch):
     monkeypatch.setattr("chartloom.llm.encoder._CACHE_BYTES", 5000)
     monkeypatch.setattr("chartloom.llm.encoder._TEXT_BYTES_AT_ONCE", 500)
+    monkeypatch.setattr("chartloom.llm.encoder._TEXT_BYTES_PER_LOOKUP", 2000)
     texts = [prose(n % 7, 10 * n) for n in range(30)]
     assert [ids.tolist() for ids, _ in replace(encoder).encode(pa.array(texts))] == list(map(ids_of, texts))
 
@@ -70,6 +82,12 @@ def test_both_ways_of_encoding_find_the_same_sentence_ends(encoder, by_word):
     assert [ends.tolist() for _, ends in replace(encoder, by_word=by_word).encode(texts)] == [[2], [], [3, 13, 16]]
 
 
+@pytest.mark.parametrize("by_word", [True, False])
+def test_a_line_end_is_a_sentence_end(encoder, by_word):
+    texts = pa.array(["\n", "\nred green\r\n\nblue.\nblack\n", "\nwhite"])
+    assert [ends.tolist() for _, ends in replace(encoder, by_word=by_word).encode(texts)] == [[], [2, 4, 5], []]
+
+
 def fewest_sequences(texts: list[str], ids_of) -> int:
     """Fill each sequence with as many whole sentences as fit, which no other order-preserving packing beats."""
     n_sequences, room = 0, 0
@@ -95,7 +113,15 @@ def test_the_sample_table_is_packed_whole_and_tightly(spark, tables, ids_of):
         done[piece["doc_id"]] += piece["length"]
         filled[piece["sequence_id"]] += piece["length"]
     assert done == {doc_id: len(own) for doc_id, own in ids.items()}
-    assert max(filled.values()) <= 2048 and len(filled) <= fewest_sequences(list(texts.values()), ids_of)
+    padded = sum(map(Packing().padded_length, filled.values()))
+    assert max(filled.values()) <= 2048 and padded <= 2048 * fewest_sequences(list(texts.values()), ids_of)
+    assert filled.total() > 0.99 * padded
+
+
+def test_without_short_sequences_the_fewest_are_used(spark, tables, encoder, ids_of):
+    texts = dict(sorted((row["doc_id"], row["text"]) for row in table_rows(tables, "documents")))
+    pieces = pack_documents(read_table(spark, tables, "documents"), encoder, Packing(min_unpadded=2048))
+    assert pieces.select("sequence_id").distinct().count() <= fewest_sequences(list(texts.values()), ids_of)
 
 
 def test_cuts_fall_on_sentence_ends_unless_a_sentence_is_too_long(spark, encoder):
@@ -115,6 +141,15 @@ def test_shards_keep_the_order_whatever_the_partitioning(spark, encoder):
     assert first is None and others == sorted(others) and len({piece[0] >> 32 for piece in pieces}) > 3
 
 
+@pytest.mark.parametrize("crowded_id", [lambda n: None, lambda n: 7, lambda n: 2**62 + n])
+def test_equal_or_close_ids_are_dealt_over_shards_in_order(spark, encoder, crowded_id):
+    rows = [(crowded_id(n) if n < 400 else n, prose(n, 20)) for n in range(600)]
+    pieces = pack_documents(documents(spark, rows), encoder, Packing(capacity=128, shard_bytes=5000))
+    openings = sorted(tuples(pieces.where("start = 0"), "sequence_id", "offset", "doc_id"))
+    assert [doc_id for *_, doc_id in openings] == sorted((doc_id for doc_id, _ in rows), key=lambda n: n or 0)
+    assert max(Counter(sequence >> 32 for sequence, *_ in openings).values()) < 100
+
+
 def test_odd_rows_come_back_from_the_padded_sequences(spark, encoder, ids_of):
     packing = Packing(capacity=100)
     pieces = pack_documents(documents(spark, ODD_ROWS), encoder, packing)
