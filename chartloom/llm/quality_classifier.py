@@ -21,6 +21,7 @@ from chartloom.runtime.workspace import stage
 
 N_STATISTICS = 13
 _FOLDS = 5
+_ROWS_PER_SUM = 20_000
 # Calibration sees ridge scores, whose targets are 0 and 1, in bins of this width and within this range.
 _SCORE_STEP = 0.001
 _SCORE_RANGE = (-1.0, 2.0)
@@ -140,7 +141,9 @@ def _normal_equations(examples: DataFrame, features: FourierMap) -> np.ndarray:
         for fold, products in by_fold.items():
             yield pa.record_batch({"fold": [fold], "cells": [products[upper]]})
 
-    partial = examples.mapInArrow(partition_sums, "fold bigint, cells array<double>")
+    # The sums of a partition have a fixed size, which only pays for many rows.
+    partitioned = examples.coalesce(examples.count() // _ROWS_PER_SUM + 1)
+    partial = partitioned.mapInArrow(partition_sums, "fold bigint, cells array<double>")
     cells = partial.select("fold", F.posexplode("cells"))
     folds, places, sums = (column.to_numpy() for column in cells.groupBy("fold", "pos").sum("col").toArrow().columns)
     rows, columns = (index[places] for index in upper)
