@@ -1,17 +1,24 @@
 """Each operator applied to a whole table of a corpus folder, with its result digested into flat columns."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.llm import quality_rules, secrets, warc
+from chartloom.llm.alignment import align_tokenizers
 from chartloom.llm.decontamination import flag_contaminated
 from chartloom.llm.encoder import Encoder
 from chartloom.llm.licenses import scan_licenses
 from chartloom.llm.line_dedup import remove_repeated_lines
 from chartloom.llm.packing import pack_documents
 from chartloom.llm.quality_classifier import score_quality
+from chartloom.llm.rows import or_empty
+from chartloom.llm.sharding import Sharding, shuffle_into_shards
 from chartloom.llm.simhash import near_duplicate_groups
+from chartloom.llm.spelling import Spelling, group_spellings, word_occurrences
 from chartloom.llm.tables import read_table
+from chartloom.llm.token_groups import TokenizerPair
 from chartloom.runtime.workspace import output_folder
 
 GOOD_SCORE = 0.7
@@ -100,3 +107,35 @@ def deduplicated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     cut = remove_repeated_lines(read_table(spark, input_dir, "documents").select("doc_id", "text"))
     n_lines = F.aggregate("removed_lines", F.lit(0), lambda total, span: total + span["last"] - span["first"] + 1)
     return cut.select("doc_id", "text", n_lines.cast("bigint").alias("n_removed_lines"))
+
+
+def spelling_variants(spark: SparkSession, input_dir: str, spelling: Spelling = Spelling()) -> DataFrame:
+    """Every frequent word of the documents, with the commoner spelling that it is a variant of."""
+    documents = read_table(spark, input_dir, "documents")
+    return group_spellings(word_occurrences(documents, min_length=spelling.min_length), spelling)
+
+
+def shard_slots(spark: SparkSession, input_dir: str, sharding: Sharding = Sharding()) -> DataFrame:
+    """Every document's place among shards that are balanced by rows, with the size and checksum of what arrived."""
+    shuffled = shuffle_into_shards(read_table(spark, input_dir, "documents"), sharding, stored=True)
+    return shuffled.select(
+        "doc_id",
+        (F.octet_length(or_empty("text")).cast("bigint") + 1).alias("size"),
+        F.crc32(or_empty("text")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def token_alignments(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizers line up on every document, with a digest of its groups. Each group has exactly one link."""
+
+    def digest(groups: bytes) -> str:
+        return hashlib.sha256(groups).hexdigest() if groups else ""
+
+    tokenizers = TokenizerPair.default(spark, tokenizer_dir)
+    aligned = align_tokenizers(read_table(spark, input_dir, "documents"), tokenizers, condense=digest).documents
+    n_links, groups = F.col("n_groups").alias("n_links"), F.col("groups").alias("groups_sha256")
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", n_links, "n_best", "count_sum", groups)
