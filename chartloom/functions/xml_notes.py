@@ -2,8 +2,14 @@
 
 ``xpath`` stops the job at an ill-formed document, so a permissive ``from_xml`` screens each one first. That reads no
 further than the root's end, so the whole content is put inside an outer element, where anything after it is seen too.
+Neither reads a document type, so the few notes that declare anything in one are first written out plainly by expat.
 """
 
+import io
+from xml.parsers import expat
+from xml.sax.saxutils import escape, quoteattr
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,20 +22,39 @@ _DECLARATION = (
     r"""(?:\s+encoding\s*=\s*(?:"[A-Za-z][\w.-]*"|'[A-Za-z][\w.-]*'))?"""
     r"""(?:\s+standalone\s*=\s*(?:"yes"|"no"|'yes'|'no'))?\s*\?>"""
 )
-_DOCUMENT_TYPE = r"<!DOCTYPE\s[^\[<>]*+(?:\[.*?\]\s*)?>"
+_PLAIN_TYPE = r'<!DOCTYPE\s+[A-Za-z_][\w.-]*(?:\s+SYSTEM\s+"[^"]*")?\s*>'
 # What may only stand at the start of a file. Group 1 holds the comments in between.
-_PROLOG = rf"(?s)\A\uFEFF?(?:{_DECLARATION})?((?>\s+|<!--.*?-->|<\?.*?\?>)*+)(?:{_DOCUMENT_TYPE})?"
+_PROLOG = rf"(?s)\A\uFEFF?(?:{_DECLARATION})?((?>\s+|<!--.*?-->|<\?.*?\?>)*+)(?:{_PLAIN_TYPE})?"
 # The screening parser is the more lenient of the two with these, the second kind in names.
 _NONCHARACTER, _SUPPLEMENTARY = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]", r"[\x{10000}-\x{10FFFF}]"
 _NO_ELEMENTS = r"(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>"
 _HAS_ONE_ROOT = "count(/*/*) = 1 and not(/*/text()[normalize-space()])"
 
-# An attribute's value cannot start with this unless it is written as a character reference.
-_NAME_MARK = "\t"
+# With its entities expanded, a note may be this many times as long, and this many characters more.
+_MAX_GROWTH, _MAX_EXTRA = 10, 2**20
+
+
+def has_declarations(content: Column) -> Column:
+    """Whether a note may have a document type that does more than name its root and an external file."""
+    return content.contains("<!DOCTYPE") & content.rlike(f"(?!{_PLAIN_TYPE})<!DOCTYPE")
+
+
+def with_declarations_applied(content: Column) -> Column:
+    """The note with its internal entities expanded and its default attributes filled in.
+
+    Nothing external is ever read. A note that refers to an external entity, grows beyond the bound or is ill-formed
+    becomes empty, which is ill-formed too. Only the notes that ``has_declarations`` picks leave the JVM.
+    """
+
+    @F.arrow_udf("string")
+    def plainly(notes: pa.Array) -> pa.Array:
+        return pa.array([note and _written_plainly(note) for note in notes.to_pylist()], pa.string())
+
+    return F.coalesce(plainly(F.when(has_declarations(content), F.try_validate_utf8(content))), content)
 
 
 def screened(content: Column | str) -> Column:
-    """The content in an outer element if that parses, or else null. A document type is ignored, with its entities."""
+    """The content in an outer element if that parses, or else null. A plain document type is ignored."""
     inner = F.regexp_replace(F.try_validate_utf8(content), _PROLOG, "$1")
 
     def if_sound(wrapped: Column) -> Column:
@@ -50,17 +75,45 @@ def note_text(document: Column | str) -> Column:
 def note_tags(document: Column | str) -> Column:
     """The ``tag`` and ``time`` of each child of the root's second child, in a ``screened`` document.
 
-    ``xpath`` returns values but no names, so each element is first given its own name as a leading attribute.
+    ``xpath`` returns values but no names, so each element is first given its own name as a leading attribute. That is
+    told from others by the document's digest, which the document itself cannot hold.
     """
-    elements = F.regexp_replace(document, _NO_ELEMENTS, " ")
-    named = F.regexp_replace(elements, r"<([^\s/>]+)", f'<$1 _own-name="&#{ord(_NAME_MARK)};$1"')
 
-    def tags(values: Column) -> Column:
-        def tag(value: Column, place: Column) -> Column:
-            following = F.get(values, place + 1)
-            time = F.when(~following.startswith(_NAME_MARK), following)
-            return F.when(value.startswith(_NAME_MARK), F.struct(F.substr(value, F.lit(2)), time))
+    def tags_marked_by(mark: Column) -> Column:
+        def tags(values: Column) -> Column:
+            def tag(value: Column, place: Column) -> Column:
+                following = F.get(values, place + 1)
+                time = F.when(~following.startswith(mark), following)
+                return F.when(value.startswith(mark), F.struct(F.substr(value, F.length(mark) + 1), time))
+
+            return F.array_compact(F.transform(values, tag)).cast("array<struct<tag: string, time: string>>")
+
+        with_own_name = F.replace(F.lit('<$1 _MARK="MARK$1"'), F.lit("MARK"), mark)
+        named = F.regexp_replace(F.regexp_replace(document, _NO_ELEMENTS, " "), F.lit(r"<([^\s/>]+)"), with_own_name)
+        return let(F.xpath(named, F.lit("/*/*/*[2]/*/@*[name() = 'time' or name() = name(/*/@*)]")), tags)
+
+    return let(F.md5(document), tags_marked_by)
+
+
+def _written_plainly(note: str) -> str:
+    plain, parser = io.StringIO(newline=""), expat.ParserCreate()
+
+    def refuse(*_) -> None:
+        raise expat.ExpatError
+
+    def write(markup: str) -> None:
+        plain.write(markup)
+        if plain.tell() > _MAX_GROWTH * len(note) + _MAX_EXTRA:
+            refuse()
 
-        return F.array_compact(F.transform(values, tag)).cast("array<struct<tag: string, time: string>>")
+    def start(name: str, attributes: dict[str, str]) -> None:
+        write(f"<{name}{''.join(f' {key}={quoteattr(value)}' for key, value in attributes.items())}>")
 
-    return let(F.xpath(named, F.lit("/*/*/*[2]/*/@*[name() = '_own-name' or name() = 'time']")), tags)
+    parser.StartElementHandler, parser.EndElementHandler = start, lambda name: write(f"</{name}>")
+    parser.CharacterDataHandler = lambda text: write(escape(text, {"\r": "&#13;"}))
+    parser.SkippedEntityHandler = parser.ExternalEntityRefHandler = refuse
+    try:
+        parser.Parse(note, True)
+    except expat.ExpatError:
+        return ""
+    return plain.getvalue()

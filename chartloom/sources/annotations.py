@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chartloom.functions.arrays import computed_once
 from chartloom.functions.headings import without_suffix
 from chartloom.functions.text import split_lines, words
-from chartloom.functions.xml_notes import note_tags, note_text, screened
+from chartloom.functions.xml_notes import has_declarations, note_tags, note_text, screened, with_declarations_applied
 from chartloom.operators.records import cut_at_headings
 from chartloom.operators.relational import union_all
 from chartloom.runtime import files
@@ -34,7 +34,8 @@ def read_record_files(spark: SparkSession, paths: Paths, suffix: str, set_prefix
 
 def read_notes(spark: SparkSession, paths: Paths) -> DataFrame:
     """Each XML file's exact ``text`` and its ``tags``. Both are null if it is not ``well_formed``."""
-    notes = _with_text(spread(read_record_files(spark, paths, ".xml")))
+    found = read_record_files(spark, paths, ".xml")
+    notes = _with_text(spread(found), _plain_content(found))
     tags = F.when(F.col("well_formed"), note_tags("document"))
     return notes.select(*_RECORD, "well_formed", "text", tags.alias("tags"))
 
@@ -60,8 +61,8 @@ def read_sectioned_records(
     spans = read_record_files(spark, span_paths or paths, ".txt", set_prefix).withColumnRenamed("content", "span_lines")
     if not has_table(spark, paths, "annotated_files") and spans.join(notes, _RECORD, "left_semi").isEmpty():
         raise ValueError("No span file has a note of the same name in the same set; check the folders and set_prefix")
-    records = _with_text(partition_by(spans, *_RECORD).join(partition_by(notes, *_RECORD), _RECORD, "full"))
-    records = records.withColumn("spans", computed_once(_spans(F.col("span_lines"))))
+    records = partition_by(spans, *_RECORD).join(partition_by(notes, *_RECORD), _RECORD, "full")
+    records = _with_text(records, _plain_content(notes)).withColumn("spans", computed_once(_spans(F.col("span_lines"))))
     return cut_at_headings(records, read_synonyms(spark, paths, synonym_file))
 
 
@@ -75,9 +76,15 @@ def _files_below(spark: SparkSession, root: str, suffix: str, set_prefix: str) -
     return found.select(file_name.alias("file_name"), set_name.alias("set_name"), F.col("content").cast("string"))
 
 
-def _with_text(notes: DataFrame) -> DataFrame:
+def _plain_content(notes: DataFrame) -> Column:
+    """The notes' content without declarations. If a search finds none, which is usual, no Python is run."""
+    content = F.col("content")
+    return content if notes.where(has_declarations(content)).isEmpty() else with_declarations_applied(content)
+
+
+def _with_text(notes: DataFrame, content: Column) -> DataFrame:
     """Add the screened ``document``, its ``text``, and ``well_formed``, which is null where there is no note."""
-    parsed = notes.withColumn("document", computed_once(screened("content")))
+    parsed = notes.withColumn("document", computed_once(screened(content)))
     parsed = parsed.withColumn("text", computed_once(note_text("document")))
     return parsed.withColumn("well_formed", F.when(F.isnotnull("content"), F.isnotnull("text")))
 
