@@ -13,7 +13,7 @@ from chartloom.functions.codes import split_labels
 from chartloom.functions.draws import TRAINING_SEED
 from chartloom.metrics.registry import STANDARD_METRICS
 from chartloom.operators.splits import TEST, TRAIN, VAL, holdout_split
-from chartloom.runtime import files
+from chartloom.runtime import files, manifest
 from chartloom.runtime.workspace import stage
 from chartloom.sources.rules import read_settings_file
 from chartloom.sources.task_files import read_label_list, read_task_files
@@ -87,7 +87,7 @@ class TaskConfig:
 
     def fingerprint(self, spark: SparkSession) -> str:
         """A digest of the config and of the files that a model learns from or is chosen on."""
-        file_digest = files.fingerprint(spark, *filter(None, [self.train_file, self.val_file]))
+        file_digest = manifest.fingerprint(spark, [path for path in (self.train_file, self.val_file) if path])
         return hashlib.sha256(f"{self} {file_digest}".encode()).hexdigest()[:16]
 
     def label_list(self, spark: SparkSession) -> list[str]:

@@ -3,12 +3,11 @@
 Only markers, settings and model weights of a fixed size pass through here. Tables go through Spark's readers.
 """
 
-import hashlib
 import io
 import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import Any
 
 import numpy as np
@@ -48,6 +47,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob pattern."""
+    file_system, hadoop_path = _locate(spark, pattern)
+    return bool(file_system.globStatus(hadoop_path))
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern, sorted."""
     file_system, hadoop_path = _locate(spark, pattern)
@@ -60,33 +65,6 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
-def _data_file_statuses(spark: SparkSession, pattern: str) -> Iterator:
-    file_system, hadoop_path = _locate(spark, pattern)
-    pending = list(file_system.globStatus(hadoop_path) or [])
-    while pending:
-        status = pending.pop()
-        if status.isDirectory():
-            children = file_system.listStatus(status.getPath())
-            pending += [child for child in children if not child.getPath().getName().startswith(("_", "."))]
-        else:
-            yield status
-
-
-def data_files(spark: SparkSession, pattern: str) -> dict[str, int]:
-    """The size of each file that a file, folder or glob pattern stands for, without markers and hidden files."""
-    return dict(sorted((file.getPath().toString(), file.getLen()) for file in _data_file_statuses(spark, pattern)))
-
-
-def fingerprint(spark: SparkSession, *patterns: str) -> str:
-    """A digest of the path, size and modification time of each of the patterns' ``data_files``."""
-    facts = [
-        (file.getPath().toString(), file.getLen(), file.getModificationTime())
-        for pattern in patterns
-        for file in _data_file_statuses(spark, pattern)
-    ]
-    return hashlib.sha256(repr(sorted(facts)).encode()).hexdigest()[:16]
-
-
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that is removed when the application ends. A folder that already exists is left alone."""
     file_system, hadoop_path = _locate(spark, path)

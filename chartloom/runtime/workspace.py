@@ -40,16 +40,22 @@ def findable_folder(spark: SparkSession, output_dir: str | None, name: str, fing
     return files.join(output_dir or files.join(application_folder(spark), f"models-{fingerprint}"), name)
 
 
-def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write ``rows`` as a Parquet table, replacing an earlier one, and return a scan of it."""
-    rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+def store(rows: DataFrame, path: str, *partition_by: str, rows_per_group: int | None = None) -> DataFrame:
+    """Write ``rows`` as a Parquet table, replacing an earlier one, and return a scan of it.
+
+    A scan holds thousands of rows at once, but never more than a row group. Very large rows need ``rows_per_group``.
+    """
+    writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
+    if rows_per_group:
+        writer = writer.option("parquet.block.row.count.limit", rows_per_group)
+    writer.parquet(path, mode="overwrite")
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
 
 
-def stage(rows: DataFrame, name: str) -> DataFrame:
+def stage(rows: DataFrame, name: str, rows_per_group: int | None = None) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 
     Unlike a cache, a written table outlives lost executors, and later steps read only the columns that they need.
     """
-    return store(rows, scratch_folder(rows.sparkSession, name))
+    return store(rows, scratch_folder(rows.sparkSession, name), rows_per_group=rows_per_group)

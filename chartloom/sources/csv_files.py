@@ -1,26 +1,27 @@
 """CSV files whose quoted fields span lines, read and written character for character.
 
-One parser reads every file, whatever its size. Where a record starts depends on all the quotes before it, so a task
-streams through a whole file, and a large table should be exported in parts.
+The grammar is that of Python's ``csv`` module, at every file size. A quote only opens a field at its start, and is
+doubled inside. Outside quotes, any mix of CR and LF ends a record, and blank lines are skipped. One large file is read
+by many tasks, which ``splitting`` tells where records start. The fields are then cut out in the JVM.
 """
 
-import csv
 import re
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from typing import ClassVar
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.operators.relational import union_all
-from chartloom.runtime import files
-from chartloom.runtime.execution import run_together
-from chartloom.sources.lines import PART_FILE_ID
+from chartloom.functions.arrays import computed_once, constant
+from chartloom.operators.skew import look_up
+from chartloom.runtime import files, manifest
+from chartloom.runtime.execution import collect_bounded
+from chartloom.sources.splitting import Grammar, refusal, split_records
 
-# How much of a file is read to find its header: first a little, and if that is not enough, the most that is allowed.
-_HEADER_BYTES = (2**16, 2**26)
+MAX_HEADERS = 1000
+_PEEKED_BYTES = 2**16
 
 
 class MissingColumns(ValueError):
@@ -48,70 +49,101 @@ class CsvColumn:
 
 
 @dataclass(frozen=True)
-class _Layout:
-    headers: tuple[str, ...]
-    line_end: str
-    delimiter: str
-    quote: str
-
-    @classmethod
-    def of(cls, spark: SparkSession, path: str, delimiter: str, quote: str) -> "_Layout":
-        for limit in _HEADER_BYTES:
-            start = files.read_bytes(spark, path, limit)
-            lines = re.findall(r"[^\r\n]*(?:\r\n?|\n|\Z)", start.decode("utf-8-sig", errors="ignore"))
-            reader = csv.reader(lines, delimiter=delimiter, quotechar=quote)
-            headers = tuple(header.strip().lower() for header in next(reader))
-            if len(start) < limit or reader.line_num < len(lines) - 1:
-                last_line = lines[reader.line_num - 1]
-                return cls(headers, last_line[len(last_line.rstrip("\r\n")) :] or "\n", delimiter, quote)
-        raise ValueError(f"The header of {path} is longer than {limit:,} bytes")
-
-    def schema(self) -> str:
-        """Strings under the header's own names. A name that is blank or repeated is replaced by its position."""
-        names = [name if name and self.headers.index(name) == i else f"_c{i}" for i, name in enumerate(self.headers)]
-        return ", ".join(f"{_quoted(name)} string" for name in names)
-
-    def options(self) -> dict[str, str]:
-        return {"sep": self.delimiter, "quote": self.quote, "escape": self.quote}
-
-    def has(self, column: CsvColumn) -> bool:
-        return column.header.lower() in self.headers
-
-    def field(self, column: CsvColumn) -> Column:
-        return F.col(_quoted(column.header.lower())) if self.has(column) else F.lit(None)
+class CsvGrammar(Grammar):
+    """The tally counts the records that have started, of which the first is the header."""
+
+    delimiter: str = ","
+    quote: str = '"'
+    cut: str = "\n"
+
+    data_tally: ClassVar[int] = 2
+
+    def __post_init__(self):
+        if len(self.delimiter) != 1 or len(self.quote.encode()) != 1 or len({self.delimiter, self.quote, *"\r\n"}) < 4:
+            raise ValueError("Expected one character as delimiter and another, from ASCII, as quote")
+
+    def summary(self, chunk: bytes, quoted: int) -> tuple[int, int]:
+        # A line that is added at the end starts a record unless a quote is still open.
+        starts, _ = self.record_starts(chunk + b"\n" + self.delimiter.encode(), quoted, 0)
+        n_own = int(starts.searchsorted(len(chunk)))
+        return int(n_own == len(starts)), n_own
+
+    def record_starts(self, chunk: bytes, quoted: int, tally: int) -> tuple[np.ndarray, np.ndarray]:
+        quote, delimiter = re.escape(self.quote), re.escape(self.delimiter)
+        opening = rf"(?:(?<=[\r\n])|(?<={delimiter})){quote}"
+        record = rf"(?:[^{quote}\r\n]++|{opening}(?:[^{quote}]++|{quote}{quote})*+{quote}?|{quote})++"
+        lead = f"\n{self.quote}".encode() * quoted
+        starts = np.fromiter(map(re.Match.start, re.finditer(record.encode(), lead + chunk)), np.int64)[quoted:]
+        return starts - len(lead), tally + 1 + np.arange(len(starts))
+
+    def fields(self, record: Column) -> Column:
+        """Two arrays: what each field holds between quotes, and what it holds after them or without any."""
+        quote, delimiter = (rf"\x{{{ord(character):x}}}" for character in (self.quote, self.delimiter))
+        field = F.lit(rf"(?:{quote}((?:[^{quote}]++|{quote}{quote})*+){quote})?([^{delimiter}]*+){delimiter}")
+        ended = F.concat(F.rtrim(record, F.lit("\r\n")), F.lit(self.delimiter))
+        quoted, bare = (F.regexp_extract_all(ended, field, group) for group in (1, 2))
+        return F.struct(quoted.alias("quoted"), bare.alias("bare"))
+
+    def value(self, quoted: Column, bare: Column) -> Column:
+        """The text of one of the ``fields``."""
+        return F.concat(F.replace(quoted, F.lit(2 * self.quote), F.lit(self.quote)), bare)
+
+
+class CsvFiles:
+    """The files of a path, folder or glob pattern. Each has a header, and may order its columns in its own way."""
+
+    def __init__(self, spark: SparkSession, path: str, delimiter: str = ",", quote: str = '"'):
+        self._grammar = CsvGrammar(delimiter, quote, _usual_line_end(spark, path))
+        records = split_records(manifest.scan(spark, path, "text", lineSep=self._grammar.cut), self._grammar)
+        fields = computed_once(self._grammar.fields(F.col("text"))).alias("fields")
+        headers, self._rows = (part.select("file_path", "tally", fields) for part in records)
+        header = F.zip_with("fields.quoted", "fields.bare", self._grammar.value)
+        self._headers = headers.select("file_path", header.alias("header"))
+        self._layouts = collect_bounded(self._headers.groupBy("header").agg(F.min("file_path")), MAX_HEADERS, "headers")
+        if not self._layouts:
+            raise FileNotFoundError(f"No CSV file at {path}")
+
+    def all_have(self, column: CsvColumn) -> bool:
+        """Whether every file's header names the column."""
+        return None not in self._places(column)
+
+    def read(self, columns: Sequence[CsvColumn]) -> DataFrame:
+        """The declared columns, plus ``file_path`` and ``file_order``, which counts a file's rows from 0.
+
+        An empty field is null. A file that lacks a required column is refused, and a row with more or fewer fields
+        than its header stops the job, with the name of the file.
+        """
+        for number, (_, path) in enumerate(self._layouts):
+            if missing := [c.header for c in columns if c.required and self._places(c)[number] is None]:
+                raise MissingColumns(f"{path} lacks the columns {', '.join(missing)}")
+        headers, rows, layout = [header for header, _ in self._layouts], self._rows, F.lit(0)
+        if len(headers) > 1:
+            number = F.array_position(constant(headers, "array<array<string>>"), F.col("header")).cast("int") - 1
+            rows = look_up(rows, self._headers.select("file_path", number.alias("layout")), "file_path", by="tally")
+            layout = F.col("layout")
+
+        def value(column: CsvColumn) -> Column:
+            place = constant(self._places(column), "array<int>")[layout]
+            text = self._grammar.value(F.get("fields.quoted", place), F.get("fields.bare", place))
+            return column.typed(F.nullif(text, F.lit(""))).alias(column.name)
+
+        order, width = F.col("tally") - CsvGrammar.data_tally, constant(list(map(len, headers)), "array<int>")[layout]
+        n_fields = F.size("fields.bare")
+        ragged = refusal("has ", n_fields, " fields in row ", order + 1, " but ", width, " in its header")
+        regular = rows.where(F.when(n_fields == width, True).otherwise(ragged))
+        return regular.select(*map(value, columns), "file_path", order.alias("file_order"))
+
+    def _places(self, column: CsvColumn) -> list[int | None]:
+        """The column's first place in each distinct header."""
+        named = [[name.strip().lower() == column.header.lower() for name in header] for header, _ in self._layouts]
+        return [is_it.index(True) if any(is_it) else None for is_it in named]
 
 
 def read_csv(
     spark: SparkSession, path: str, columns: Sequence[CsvColumn], delimiter: str = ",", quote: str = '"'
 ) -> DataFrame:
-    """Read the declared columns of a file, folder or glob pattern, plus ``file_path`` and ``file_order``.
-
-    ``file_order`` counts a file's rows upwards from some number. An empty field is null. Spark binds a CSV schema by
-    position, so the header of each file is read first: files may order their columns differently, and one that lacks a
-    required column is refused. Of the part files that Spark wrote together, only one is opened for this.
-    """
-    writes = defaultdict(list)
-    for file in files.data_files(spark, path):
-        write_id = re.search(PART_FILE_ID, file)
-        writes[write_id[0] if write_id else file].append(file)
-    if not writes:
-        raise FileNotFoundError(f"No CSV file at {path}")
-    readings = [partial(_Layout.of, spark, parts[0], delimiter, quote) for parts in writes.values()]
-    groups = defaultdict(list)
-    for parts, layout in zip(writes.values(), run_together(spark, *readings, at_once=32)):
-        missing = [column.header for column in columns if column.required and not layout.has(column)]
-        if missing:
-            raise MissingColumns(f"{parts[0]} lacks the columns {', '.join(missing)}")
-        groups[layout] += map(files.escape_glob, parts)
-
-    def read_group(layout: _Layout, paths: list[str]) -> DataFrame:
-        # Naming the line end keeps the parser from rewriting the ones inside quoted fields.
-        reader = spark.read.options(header=True, multiLine=True, lineSep=layout.line_end, **layout.options())
-        values = [column.typed(layout.field(column)).alias(column.name) for column in columns]
-        file_order = F.monotonically_increasing_id().alias("file_order")
-        return reader.csv(paths, layout.schema()).select(*values, "_metadata.file_path", file_order)
-
-    return union_all([read_group(layout, paths) for layout, paths in groups.items()])
+    """The rows that ``CsvFiles.read`` gives."""
+    return CsvFiles(spark, path, delimiter, quote).read(columns)
 
 
 def csv_writer(rows: DataFrame, quote_all: bool = False, delimiter: str = ",") -> DataFrameWriter:
@@ -121,5 +153,10 @@ def csv_writer(rows: DataFrame, quote_all: bool = False, delimiter: str = ",") -
     return untrimmed.options(header=True, sep=delimiter, escape='"', quoteAll=quote_all)
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def _usual_line_end(spark: SparkSession, path: str) -> str:
+    """Where the files are best cut, by the start of one. Either choice gives the same rows."""
+    first = manifest.first_file(manifest.scan(spark, path, "text"))
+    if first is None:
+        raise FileNotFoundError(f"No CSV file at {path}")
+    start = files.read_bytes(spark, first, _PEEKED_BYTES)
+    return "\r" if start.count(b"\r") > 2 * start.count(b"\n") else "\n"

@@ -1,8 +1,8 @@
 """A hospital's notes, admissions, codes, code titles and patient roster, as typed tables or as CSV exports."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from chartloom.operators.notes import SUMMARY_CATEGORY
 from chartloom.operators.relational import union_sources
 from chartloom.operators.splits import SPLITS, split_admissions
 from chartloom.runtime import files
+from chartloom.runtime.execution import run_together
 from chartloom.sources.csv_files import CsvColumn, read_csv
 from chartloom.sources.tables import SCHEMAS, has_table, input_fingerprint, read_table
 
@@ -40,6 +41,7 @@ class Hospital:
     spark: SparkSession
     folder: str
     exports_only: bool = False
+    _exports: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def notes(self) -> DataFrame:
         """Every note."""
@@ -69,13 +71,14 @@ class Hospital:
 
     def tables(self) -> dict[str, DataFrame]:
         """All five tables by name."""
-        return {
-            "note_events": self.notes(),
-            "admissions": self.admissions(),
-            "admission_codes": self.codes(),
-            "code_titles": self.titles(),
-            "patient_roster": self.roster(),
+        readers = {
+            "note_events": self.notes,
+            "admissions": self.admissions,
+            "admission_codes": self.codes,
+            "code_titles": self.titles,
+            "patient_roster": self.roster,
         }
+        return dict(zip(readers, run_together(self.spark, *readers.values())))
 
     @cached_property
     def fingerprint(self) -> str:
@@ -95,7 +98,8 @@ class Hospital:
         if self._is_stored(table):
             rows = read_table(self.spark, self.folder, table)
             return rows.where(F.col(part_column).isin(*parts)) if parts else rows
-        frames = {part: self._read_export(table, exports[part], part_column) for part in parts or exports}
+        readings = [partial(self._read_export, table, exports[part], part_column) for part in parts or exports]
+        frames = dict(zip(parts or exports, run_together(self.spark, *readings)))
         return union_sources(frames, part_column).select(*StructType.fromDDL(SCHEMAS[table]).names)
 
     def _read_export(self, table: str, export: str, without: str | None = None) -> DataFrame:
@@ -104,4 +108,7 @@ class Hospital:
             for f in StructType.fromDDL(SCHEMAS[table])
             if f.name != without
         ]
-        return read_csv(self.spark, files.join(self.folder, f"{export}*"), columns).drop("file_path", "file_order")
+        # Finding the records takes a pass over the files, so it is done once however often a job asks for a table.
+        if export not in self._exports:
+            self._exports[export] = read_csv(self.spark, files.join(self.folder, f"{export}*"), columns)
+        return self._exports[export].drop("file_path", "file_order")

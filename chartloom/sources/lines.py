@@ -2,7 +2,6 @@
 
 import posixpath
 import re
-from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -24,20 +23,20 @@ class FileNames:
     A name is the path below the files' common folder, without a part file's random id unless only that tells it apart.
     """
 
-    def __init__(self, paths: Collection[str]):
-        local = [re.sub(_SCHEME_AND_HOST, "", path) for path in paths]
-        self._depth = folder_depth(posixpath.commonpath([posixpath.dirname(path) for path in local]))
-        self._is_local = len(set(local)) == len(paths)
-        self._needs_ids = len({re.sub(PART_FILE_ID, "", path) for path in paths}) < len(paths)
-
-    def of_path(self, path: Column) -> Column:
-        """The name for a path as the file system lists it."""
-        name = F.array_join(path_below(path, self._depth), "/") if self._is_local else path
-        return name if self._needs_ids else F.regexp_replace(name, PART_FILE_ID, "")
+    def __init__(self, listed: DataFrame):
+        """The files are the distinct ``file_path`` values of a table."""
+        path = decoded_path("file_path")
+        local = F.regexp_replace(path, _SCHEME_AND_HOST, "")
+        n_distinct = [F.count_distinct(name) for name in (path, local, F.regexp_replace(path, PART_FILE_ID, ""))]
+        first, last, n_paths, n_local, n_without_ids = listed.select(F.min(local), F.max(local), *n_distinct).first()
+        self._depth = folder_depth(posixpath.commonpath([posixpath.dirname(end or "/") for end in (first, last)]))
+        self._is_local, self._needs_ids = n_local == n_paths, n_without_ids < n_paths
 
     def of_scanned(self, uri: Column | str) -> Column:
         """The name for a path as a scan reports it."""
-        return self.of_path(decoded_path(uri))
+        path = decoded_path(uri)
+        name = F.array_join(path_below(path, self._depth), "/") if self._is_local else path
+        return name if self._needs_ids else F.regexp_replace(name, PART_FILE_ID, "")
 
 
 def decoded_path(uri: Column | str) -> Column:

@@ -11,12 +11,19 @@ from pyspark.sql import functions as F
 from chartloom.functions.arrays import computed_once, let
 from chartloom.functions.text import SPACE, has_content, single_line, split_lines, strip
 from chartloom.operators.chunks import RECORD_KEY
-from chartloom.operators.relational import literal_table
 from chartloom.operators.shuffling import shuffled_within_splits
 from chartloom.operators.splits import TRAIN, VAL
-from chartloom.runtime import files
+from chartloom.runtime import files, manifest
 from chartloom.runtime.execution import spread
-from chartloom.sources.lines import BLOCK_KEY, FileNames, blocks_of_file, join_lines, lines_of_block, placed_lines
+from chartloom.sources.lines import (
+    BLOCK_KEY,
+    FileNames,
+    blocks_of_file,
+    decoded_path,
+    join_lines,
+    lines_of_block,
+    placed_lines,
+)
 from chartloom.sources.tables import has_table, read_table
 
 logger = logging.getLogger(__name__)
@@ -33,7 +40,7 @@ _BLANK_LINES = rf"[\r\n](?:(?<=\r)\n)?+[{SPACE}]*[\r\n]"
 class Corpus(ABC):
     """Corpus files, wherever they are kept. ``skipped_files`` lie among them but are not named as corpus files."""
 
-    skipped_files: Sequence[str] = ()
+    skipped_files: DataFrame | None = None
 
     @abstractmethod
     def _paragraphs(self) -> DataFrame:
@@ -105,19 +112,19 @@ class CorpusFolders(Corpus):
     def __init__(self, spark: SparkSession, paths: files.Paths, splits: Sequence[str], without: str | None):
         split = "(" + "|".join([*splits, "dev"] if VAL in splits else splits) + ")"
         self._pattern = rf"([^/]+)/(?:(?:corpus/)?split={split}/[^/]+|(?:[^/]*[_.-])?{split})\.txt[^/]*$"
-        sizes = {file: size for path in files.as_list(paths) for file, size in files.data_files(spark, path).items()}
-        own_output = files.absolute(spark, without) + "/" if without else ()
-        found = {file for file in sizes if not file.startswith(own_output)}
-        chosen = sorted(file for file in found if re.search(self._pattern, file))
-        if not any(sizes[file] for file in chosen) or not all(files.matching(spark, p) for p in files.as_list(paths)):
+        path, listed = decoded_path("file_path"), manifest.list_files(spark, paths).select("file_path")
+        is_input = ~path.startswith(files.absolute(spark, without) + "/") if without else F.lit(True)
+        is_chosen = is_input & path.rlike(self._pattern)
+        self.skipped_files = listed.where(is_input & ~is_chosen).select(path.alias("file"))
+        n_chosen, n_found = listed.select(F.count_if(is_chosen), F.count_if(is_input)).first()
+        if not n_chosen or not all(files.has_match(spark, pattern) for pattern in files.as_list(paths)):
             raise FileNotFoundError(f"No {' or '.join(splits)} corpus files at {', '.join(files.as_list(paths))}")
-        self.skipped_files = sorted(found.difference(chosen))
-        if self.skipped_files:
-            logger.warning("Skipped %d files of no split, such as %s", len(self.skipped_files), self.skipped_files[0])
-        self._names = FileNames(chosen)
-        self._lines = placed_lines(spark.read.text([files.escape_glob(file) for file in chosen]))
-        # No scan returns a file without a byte.
-        self._empty_files = literal_table(spark, [[file] for file in chosen if not sizes[file]], "path string")
+        if n_found > n_chosen:
+            logger.warning("Skipped %d files of no split, such as %s", n_found - n_chosen, *self.skipped_files.first())
+        self._empty_files = manifest.list_empty_files(spark, paths).where(is_chosen)
+        self._names = FileNames(listed.where(is_chosen).union(self._empty_files))
+        scanned = manifest.scan(spark, paths, "text").select("value", "_metadata", "_metadata.file_path")
+        self._lines = placed_lines(scanned.where(is_chosen))
 
     def _paragraphs(self) -> DataFrame:
         lines = self._lines.withColumn("filled", has_content(F.col("line")))
@@ -150,7 +157,7 @@ class CorpusFolders(Corpus):
         records = self.all_records().groupBy("file_name")
         records = records.agg(F.count("*").alias("n_records"), F.count_if("complete").alias("n_complete"))
         counted = lines.join(records, "file_name", "left")
-        empty = self._empty_files.select(self._names.of_path(F.col("path")).alias("file_name"))
+        empty = self._empty_files.select(self._names.of_scanned("file_path").alias("file_name"))
         return counted.unionByName(empty, allowMissingColumns=True).fillna(0)
 
 

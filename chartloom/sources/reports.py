@@ -14,6 +14,5 @@ def write_report(findings: DataFrame, folder: str, name: str) -> None:
     """Write the findings as CSV under ``<folder>/reports/<name>``, and log a warning if there are any."""
     path = files.join(folder, "reports", name)
     csv_writer(findings).save(path)
-    header_line = ",".join(findings.columns) + "\n"
-    if sum(files.data_files(findings.sparkSession, path).values()) > len(header_line):
+    if not findings.sparkSession.read.csv(path, "first string", header=True).isEmpty():
         logger.warning("Found %s; they are listed in %s", name.replace("_", " "), path)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartloom.runtime import files
+from chartloom.runtime import files, manifest
 
 SECTIONS_TYPE = "array<struct<heading: string, content: string>>"
 ANNOTATIONS_TYPE = (
@@ -52,7 +52,7 @@ def input_fingerprint(spark: SparkSession, folder: str) -> str:
     """A digest that tells whether a folder still holds the same tables, rosters, exports and JSON documents."""
     any_table = "{" + ",".join(SCHEMAS) + "}"
     other_files = [files.join(folder, name) for name in ("roster", "*.{csv,tsv,json,ndjson}*")]
-    return files.fingerprint(spark, table_path(folder, any_table), *other_files)
+    return manifest.fingerprint(spark, [table_path(folder, any_table), *other_files])
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

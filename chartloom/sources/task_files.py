@@ -3,17 +3,15 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.operators.relational import literal_table, union_sources
 from chartloom.operators.shuffling import shuffled_within_splits
-from chartloom.operators.skew import look_up
 from chartloom.operators.splits import SPLITS
-from chartloom.runtime import files
+from chartloom.runtime import files, manifest
 from chartloom.runtime.execution import collect_bounded, run_together
-from chartloom.runtime.workspace import stage
-from chartloom.sources.csv_files import CsvColumn, MissingColumns, csv_writer, read_csv
+from chartloom.sources.csv_files import CsvColumn, CsvFiles, csv_writer
 from chartloom.sources.lines import FileNames
 from chartloom.sources.rules import read_settings_file
 
@@ -40,21 +38,21 @@ def read_task_files(
     if not paths:
         return literal_table(spark, [], "id bigint, split string, text string, label string, row_name string")
 
-    def read(*more: CsvColumn) -> DataFrame:
-        columns = [CsvColumn("text", "text"), CsvColumn(label_column, "label"), *more]
-        splits = {split: read_csv(spark, path, columns, delimiter, quote) for split, path in paths.items()}
-        return union_sources(splits, "split").fillna("", ["text", "label"])
+    readings = [partial(CsvFiles, spark, path, delimiter, quote) for path in paths.values()]
+    splits = dict(zip(paths, run_together(spark, *readings)))
+    any_id, written_id = CsvColumn("id", "id", "bigint", required=False), CsvColumn("id", "row_name", required=False)
+    columns = [any_id, CsvColumn("text", "text"), CsvColumn(label_column, "label"), written_id]
+    rows = union_sources({split: found.read(columns) for split, found in splits.items()}, "split")
+    if not all(found.all_have(any_id) for found in splits.values()):
+        rows = rows.withColumn("row_name", _place_in_files(spark, list(paths.values())))
+    return rows.fillna("", ["text", "label"]).select("id", "split", "text", "label", "row_name")
 
-    any_id = CsvColumn("id", "id", "bigint", required=False)
-    try:
-        rows = read(any_id, CsvColumn("id", "row_name"))
-    except MissingColumns:
-        names = FileNames({file for path in paths.values() for file in files.data_files(spark, path)})
-        rows = stage(read(any_id), "task_rows")
-        firsts = rows.groupBy("split", "file_path").agg(F.min("file_order").alias("first"))
-        row_name = F.concat_ws(":", names.of_scanned("file_path"), F.col("file_order") - F.col("first"))
-        rows = look_up(rows, firsts, "split", "file_path", by="file_order").withColumn("row_name", row_name)
-    return rows.select("id", "split", "text", "label", "row_name")
+
+def read_note_files(spark: SparkSession, path: str, delimiter: str = ",", quote: str = '"') -> DataFrame:
+    """The ``text`` column of CSV files that need no labels, with an ``id`` like the ``row_name`` of a task file."""
+    found, written_id = CsvFiles(spark, path, delimiter, quote), CsvColumn("id", "id", required=False)
+    row_id = F.col("id") if found.all_have(written_id) else _place_in_files(spark, path)
+    return found.read([written_id, CsvColumn("text", "text")]).select(row_id.alias("id"), "text")
 
 
 def label_list(vocabulary: DataFrame) -> list[str]:
@@ -84,3 +82,7 @@ def write_roster(rows: DataFrame, folder: str) -> None:
         csv_writer(patients).save(files.join(folder, f"roster_{split}.csv"))
 
     run_together(rows.sparkSession, *[partial(write, split) for split in SPLITS])
+
+
+def _place_in_files(spark: SparkSession, paths: files.Paths) -> Column:
+    return F.concat_ws(":", FileNames(manifest.list_files(spark, paths)).of_scanned("file_path"), "file_order")

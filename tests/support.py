@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chartloom.runtime.workspace import stage
+from chartloom.sources import splitting
 from chartloom.sources.tables import SCHEMAS
 
 
@@ -144,6 +146,18 @@ def spark_settings(spark: SparkSession, settings: Mapping[str, str]):
             spark.conf.set(name, value)
 
 
+def split_files(monkeypatch, split_bytes: str, chunk_bytes: int = splitting.CHUNK_BYTES) -> None:
+    """Have CSV and JSON files read in splits of this size, but not the tables that are made from them."""
+
+    def stage_from_splits(rows: DataFrame, name: str, **options) -> DataFrame:
+        settings = {"spark.sql.files.maxPartitionBytes": split_bytes} if name == "chunks" else {}
+        with spark_settings(rows.sparkSession, settings):
+            return stage(rows, name, **options)
+
+    monkeypatch.setattr(splitting, "stage", stage_from_splits)
+    monkeypatch.setattr(splitting, "CHUNK_BYTES", chunk_bytes)
+
+
 def _shape(kind: pa.DataType):
     if pa.types.is_list(kind):
         return [_shape(kind.value_type)]

@@ -4,15 +4,18 @@ import csv
 import gzip
 import io
 import random
+import re
 from datetime import datetime
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from chartloom.plans import datasets, notes
-from chartloom.sources.csv_files import CsvColumn, read_csv
+from chartloom.sources.csv_files import CsvColumn, CsvFiles, CsvGrammar, read_csv
 from chartloom.sources.hospital import CODE_EXPORTS, TITLE_EXPORTS, Hospital
 from chartloom.sources.sentences import read_sentence_files
-from tests.support import assert_same_rows, plan_text, rows_of, spark_settings, table_rows, write_files
+from tests.support import assert_same_rows, plan_text, rows_of, spark_settings, split_files, table_rows, write_files
 
 COLUMNS = [CsvColumn("ID", "id", "bigint"), CsvColumn("TEXT", "text")]
 
@@ -44,29 +47,98 @@ def exports(odd_tables, tmp_path) -> str:
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("split_bytes", ["300", "128m"])
-def test_any_text_comes_back_character_for_character(spark, tmp_path, line_end, split_bytes):
+def test_any_text_comes_back_character_for_character(spark, tmp_path, monkeypatch, line_end, split_bytes):
     source = random.Random(0)
     pieces = ['"', '""', ",", "\n", "\n\n", "\r", "\r\n", " ", "\t", "\\", "#", "word", "𝛽", "x" * 150]
     rows = [{"text": "".join(source.choices(pieces, k=source.randrange(9))), "id": i} for i in range(400)]
     swapped = [{"id": row["id"], "text": row["text"]} for row in rows]
     folder = write_files(tmp_path, {"a [1].csv": as_csv(rows, line_end), "b.csv": as_csv(swapped, line_end) + line_end})
 
-    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        read = read_csv(spark, folder, COLUMNS).orderBy("file_path", "file_order").select("id", "text").collect()
+    split_files(monkeypatch, split_bytes)
+    read = read_csv(spark, folder, COLUMNS).orderBy("file_path", "file_order").select("id", "text").collect()
     assert [tuple(row) for row in read] == [(row["id"], row["text"] or None) for row in rows] * 2
 
 
 @pytest.mark.parametrize("split_bytes", ["200", "128m"])
 @pytest.mark.parametrize("name, pack", [("notes.csv", bytes), ("notes.csv.gz", gzip.compress)])
-def test_a_bare_quote_loses_no_row_in_a_file_of_any_size(spark, tmp_path, split_bytes, name, pack):
+def test_a_bare_quote_loses_no_row_in_a_file_of_any_size(spark, tmp_path, monkeypatch, split_bytes, name, pack):
     texts = {10: ('wound 5" long', 'wound 5" long'), 20: ('"two\r\nlines"', "two\r\nlines")}
     rows = [(number, *texts.get(number, ("plain", "plain"))) for number in range(100)]
     content = "ID,TEXT\r\n" + "".join(f"{number},{field}\r\n" for number, field, _ in rows)
     (tmp_path / name).write_bytes(pack(content.encode()))
-    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        read = read_csv(spark, str(tmp_path), COLUMNS).select("id", "text")
-        assert [tuple(row) for row in read.collect()] == [(number, text) for number, _, text in rows]
-    assert "Exchange" not in plan_text(read)
+    split_files(monkeypatch, split_bytes)
+    read = read_csv(spark, str(tmp_path), COLUMNS).select("file_order", "id", "text")
+    assert sorted(read.collect()) == [(number, number, text) for number, _, text in rows]
+    assert not re.search(r"\bExchange", plan_text(read))
+
+
+def python_rows(content: str, **dialect) -> list[list[str]]:
+    return [row for row in csv.reader(io.StringIO(content, newline=""), **dialect) if row]
+
+
+def test_records_start_where_python_starts_them_in_any_jumble():
+    source, grammar = random.Random(0), CsvGrammar()
+    for _ in range(5000):
+        content = "\n" + "".join(source.choices('""",,\n\ra ', k=source.randrange(25)))
+        starts, _ = grammar.record_starts(content.encode(), 0, 0)
+        records = [content[start:end] for start, end in pairwise([*starts, None])]
+        assert [python_rows(record) for record in records] == [[row] for row in python_rows(content)]
+        cut = content.rindex("\n")
+        quoted, n_before = grammar.summary(content[:cut].encode(), 0)
+        assert (cut + grammar.record_starts(content[cut:].encode(), quoted, 0)[0]).tolist() == list(starts[n_before:])
+
+
+@pytest.mark.parametrize(
+    "split_bytes, chunk_bytes, delimiter, quote",
+    [("700", 2**20, ",", '"'), ("3000", 40, "¦", "'"), ("128m", 1, "\t", "^")],
+)
+def test_fuzzed_quotes_and_line_ends_give_the_rows_of_python(
+    spark, tmp_path, monkeypatch, split_bytes, chunk_bytes, delimiter, quote
+):
+    # Made-up rows, damaged on purpose with stray quotes.
+    source, dialect = random.Random(1), {"delimiter": delimiter, "quotechar": quote}
+    pieces = [quote, quote, 2 * quote, delimiter, "\n", "\r", "\r\n", "é", " ", "word " * 5]
+    jumbles = ("".join(source.choices(pieces, k=source.randrange(14))) for _ in range(6000))
+    parsed = {line: python_rows(f"{line}\nnext", **dialect) for line in jumbles}
+    lines = [line for line, (first, *others) in parsed.items() if len(first) == 2 and others == [["next"]]]
+    lines.insert(len(lines) // 2, f"{quote}{'no quote for several splits\n' * 200}{quote}{delimiter}")
+    content = "".join(line + source.choice(["\n", "\r", "\r\n", "\n\n"]) for line in [f"A{delimiter}B", *lines])
+    split_files(monkeypatch, split_bytes, chunk_bytes)
+    found = CsvFiles(spark, write_files(tmp_path, {"rows.csv": content}), delimiter, quote)
+    read = found.read([CsvColumn("A", "a"), CsvColumn("B", "b")]).select("file_order", "a", "b")
+    expected = [(order, a or None, b or None) for order, (a, b) in enumerate(python_rows(content, **dialect)[1:])]
+    assert len(expected) > 300 and sorted(read.collect()) == expected
+
+
+@pytest.mark.parametrize("mixes", [[("\r\n", "\n", "\n"), ("\r\n", "\r\n", "\n"), ("\n", "\r\n", "\r\n")], [("\r",) * 3]])
+def test_line_ends_may_change_after_the_header_or_midway(spark, tmp_path, mixes):
+    contents = {
+        f"{number}.csv": f"ID,TEXT{header}" + "".join(f"{row},note{early if row < 50 else late}" for row in range(100))
+        for number, (header, early, late) in enumerate(mixes)
+    }
+    read = read_csv(spark, write_files(tmp_path, contents), COLUMNS).select("id", "text")
+    assert sorted(read.collect()) == sorted([(row, "note") for row in range(100)] * len(mixes))
+
+
+def test_one_file_is_read_by_many_tasks(spark, tmp_path):
+    rows = [{"id": number, "text": f'line "{number}"\n' * 20} for number in range(6000)]
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "200k"}):
+        read = read_csv(spark, write_files(tmp_path, {"notes.csv": as_csv(rows)}), COLUMNS)
+        tasks = dict(read.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(tasks.values()) == 6000 and max(tasks.values()) < 1000
+
+
+@pytest.mark.parametrize(
+    "rows, complaint",
+    [
+        ("1,a\n2\n3,c\n", "has 1 fields in row 2 but 2 in its header"),
+        ("1,a\n2,b,c\n", "has 3 fields in row 2"),
+        ('1,"open\n2,b\n', "ends inside quotes"),
+    ],
+)
+def test_a_damaged_file_is_named_and_not_half_read(spark, tmp_path, rows, complaint):
+    with pytest.raises(Exception, match=f"damaged.csv {complaint}"):
+        read_csv(spark, write_files(tmp_path, {"damaged.csv": f"ID,TEXT\n{rows}"}), COLUMNS).count()
 
 
 def test_a_long_header_with_a_quoted_line_end_is_read_whole(spark, tmp_path):
