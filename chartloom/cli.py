@@ -10,12 +10,25 @@ from types import ModuleType
 import yaml
 from pyspark.sql import DataFrame
 
-from chartloom.plans import datasets, evaluation, examples, labels, notes, pairs, pretraining, records, training
+from chartloom.plans import (
+    datasets,
+    early_stopping,
+    evaluation,
+    examples,
+    labels,
+    notes,
+    pairs,
+    prediction,
+    pretraining,
+    records,
+    training,
+)
 from chartloom.runtime.session import build_session
 from chartloom.streaming import jobs as streams
 from chartloom.streaming import refresh
 
-_MODULES = (notes, labels, datasets, records, pairs, examples, training, pretraining, evaluation, streams, refresh)
+_DATA_MODULES = (notes, labels, datasets, records, pairs, examples)
+_MODULES = (*_DATA_MODULES, training, early_stopping, pretraining, prediction, evaluation, streams, refresh)
 
 
 def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:

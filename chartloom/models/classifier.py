@@ -1,17 +1,28 @@
 """What all fitted classifiers share: one way to save them and one way to score rows."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, fields
+from functools import partial
 from typing import ClassVar
 
 import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizerModel, IDFModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from chartloom.models.terms import TERMS, as_list_array
 from chartloom.runtime import files
+from chartloom.runtime.execution import run_together
 from chartloom.runtime.workspace import store
 
 _DESCRIPTION_FILE, _WEIGHTS_FILE = "model.json", "weights.npz"
+_STAGE_KINDS = {kind.__name__: kind for kind in (CountVectorizerModel, IDFModel, LogisticRegressionModel)}
+
+# For a batch of term arrays: consecutive runs of its rows, each with one matrix of logits per model.
+Scorer = Callable[[pa.ListArray], Iterator[tuple[slice, Iterable[np.ndarray]]]]
 
 
 @dataclass(frozen=True)
@@ -23,25 +34,38 @@ class Classifier(ABC):
 
     multilabel: ClassVar[bool]
 
-    @staticmethod
     @abstractmethod
-    def score_with_each(models: Sequence["Classifier"], rows: DataFrame) -> DataFrame:
-        """Each row once per model of this kind, with ``model_no`` and ``logits`` in place of the input column."""
-
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace the input column by ``logits``."""
-        return self.score_with_each([self], rows).drop("model_no")
+
+    @property
+    def scores_in_row(self) -> bool:
+        """Whether ``score`` needs no shuffle, and so also works on a stream."""
+        return True
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model to a folder, replacing an earlier one. The description comes last and marks it as whole."""
-        arrays = {name: value for name, value in vars(self).items() if isinstance(value, np.ndarray)}
-        tables = {name: value for name, value in vars(self).items() if isinstance(value, DataFrame)}
-        files.write_json(spark, files.join(folder, _DESCRIPTION_FILE), None)
-        files.write_arrays(spark, files.join(folder, _WEIGHTS_FILE), **arrays)
-        for name, table in tables.items():
-            store(table, files.join(folder, name))
-        description = {"kind": type(self).__name__, "labels": list(self.labels), "input_column": self.input_column}
-        files.write_json(spark, files.join(folder, _DESCRIPTION_FILE), {**description, "tables": list(tables)})
+
+        def parts(*kinds: type) -> dict:
+            values = {field.name: getattr(self, field.name) for field in fields(self)}
+            return {name: value for name, value in values.items() if isinstance(value, kinds)}
+
+        tables, stages, path = parts(DataFrame), parts(*_STAGE_KINDS.values()), partial(files.join, folder)
+        files.write_json(spark, path(_DESCRIPTION_FILE), None)
+        run_together(
+            spark,
+            partial(files.write_arrays, spark, path(_WEIGHTS_FILE), **parts(np.ndarray)),
+            *[partial(store, table, path(name)) for name, table in tables.items()],
+            *[partial(stage.write().overwrite().save, path(name)) for name, stage in stages.items()],
+        )
+        description = {
+            "kind": type(self).__name__,
+            "labels": list(self.labels),
+            **parts(str, bool),
+            "tables": list(tables),
+            "stages": {name: type(stage).__name__ for name, stage in stages.items()},
+        }
+        files.write_json(spark, path(_DESCRIPTION_FILE), description)
 
 
 def is_saved(spark: SparkSession, folder: str) -> bool:
@@ -51,11 +75,28 @@ def is_saved(spark: SparkSession, folder: str) -> bool:
 
 def read_saved(spark: SparkSession, folder: str, *kinds: type[Classifier]) -> Classifier:
     """Read a saved model, which must be of one of the given kinds."""
-    description = files.read_json(spark, files.join(folder, _DESCRIPTION_FILE))
+    path = partial(files.join, folder)
+    description = files.read_json(spark, path(_DESCRIPTION_FILE))
     if description is None:
         raise FileNotFoundError(f"No saved model in {folder}")
     by_name, kind = {kind.__name__: kind for kind in kinds}, description.pop("kind")
     if kind not in by_name:
         raise ValueError(f"{folder} holds a {kind}, not a {' or '.join(by_name)}")
-    tables = {name: spark.read.parquet(files.join(folder, name)) for name in description.pop("tables", [])}
-    return by_name[kind](**description, **tables, **files.read_arrays(spark, files.join(folder, _WEIGHTS_FILE)))
+    readers = dict.fromkeys(description.pop("tables"), spark.read.parquet)
+    readers |= {name: _STAGE_KINDS[stage].load for name, stage in description.pop("stages", {}).items()}
+    parts = dict(zip(readers, run_together(spark, *[partial(read, path(name)) for name, read in readers.items()])))
+    return by_name[kind](**description, **parts, **files.read_arrays(spark, path(_WEIGHTS_FILE)))
+
+
+def with_logits(rows: DataFrame, scorer: Scorer) -> DataFrame:
+    """Each row once per model of the scorer, with ``model_no`` and ``logits`` in place of its terms."""
+
+    def add_logits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run, matrices in scorer(batch[TERMS]):
+                for number, logits in enumerate(matrices):
+                    numbered = batch[run].append_column("model_no", np.full(len(logits), number, np.int32))
+                    yield numbered.drop_columns(TERMS).append_column("logits", as_list_array(logits))
+
+    schema = StructType([*rows.drop(TERMS).schema, *StructType.fromDDL("model_no int, logits array<double>")])
+    return rows.mapInArrow(add_logits, schema)

@@ -5,8 +5,9 @@ than mismatched ones do: the leading eigenvectors of the difference between the
 Subspace iteration finds them in a few distributed passes without ever forming that word-by-word matrix.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.models.terms import TermMatrix, as_list_array
+from chartloom.models.classifier import Classifier, with_logits
+from chartloom.models.terms import TERMS, TermMatrix, as_list_array
 from chartloom.operators.examples import MATCH
 from chartloom.runtime import files
 
@@ -24,6 +26,10 @@ N_SLOTS = 2**15
 # Words are scaled by their rarity, but none by more than a word in this share of the chunks would be.
 _RARITY_FLOOR = 0.005
 
+# A classifier sees vectors in whole multiples of this, so that their gradients add up to the same in any order.
+_VECTOR_UNIT = 2.0**-6
+_LOGITS_AT_ONCE = 2**18
+
 
 @dataclass(frozen=True)
 class Embedding:
@@ -53,6 +59,14 @@ class Embedding:
 
         return embed(terms)
 
+    def moments(self, rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """The mean and the variance, at least 1, of each dimension over the rows' terms, as a classifier sees them."""
+        summary = Summarizer.metrics("mean", "variance").summary(array_to_vector(F.col("vector")))
+        found = rows.select(self.embed(TERMS).alias("vector")).groupBy(F.lit(True)).agg(summary).first()
+        mean, variance = map(np.array, found[1]) if found else np.zeros((2, self.vectors.shape[1]))
+        # Rounded, since the last digits depend on the order of the tasks.
+        return np.rint(mean / _VECTOR_UNIT), np.rint(variance / _VECTOR_UNIT**2).clip(1)
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the vectors to an ``.npz`` file."""
         files.write_arrays(spark, path, vectors=self.vectors)
@@ -63,6 +77,58 @@ class Embedding:
         return cls(**files.read_arrays(spark, path))
 
 
+class _VectorUses(NamedTuple):
+    """The vectors of some texts, as whole numbers, with the operations of ``CellUses``."""
+
+    vectors: np.ndarray
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return self.vectors @ weights.reshape(self.vectors.shape[1], -1)
+
+    def add_gradient(self, errors: np.ndarray, sums: np.ndarray) -> None:
+        sums += (self.vectors.T.astype(np.int64) @ errors).ravel()
+
+
+class VectorCells:
+    """Like ``TermCells``, with a cell for each dimension of a text's vector and each label."""
+
+    def __init__(self, word_vectors: np.ndarray, n_labels: int):
+        self._word_vectors, self._rows_at_once = word_vectors, 1 + _LOGITS_AT_ONCE // max(1, n_labels)
+        self.label_indices = np.tile(np.arange(n_labels), word_vectors.shape[1])
+
+    def in_runs(self, term_arrays: pa.ListArray) -> Iterator[tuple[slice, _VectorUses]]:
+        """Consecutive runs of a batch's texts, each of bounded size, with their vectors."""
+        vectors = np.rint(TermMatrix(term_arrays, N_SLOTS).times(self._word_vectors).astype(float) / _VECTOR_UNIT)
+        for start in range(0, len(vectors), self._rows_at_once):
+            run = slice(start, start + self._rows_at_once)
+            yield run, _VectorUses(vectors[run])
+
+    def classifier(
+        self, spark: SparkSession, labels: Sequence[str], multilabel: bool, weights: np.ndarray, bias: np.ndarray
+    ) -> "VectorClassifier":
+        """The model that has these weights in the cells."""
+        parts = {"word_vectors": self._word_vectors, "weights": weights, "bias": bias, "multilabel": multilabel}
+        return VectorClassifier(labels, TERMS, **parts)
+
+
+@dataclass(frozen=True, kw_only=True)
+class VectorClassifier(Classifier):
+    """A model of either kind on the vector of a text. It is saved with its ``word_vectors``, and so reads terms."""
+
+    word_vectors: np.ndarray
+    weights: np.ndarray
+    bias: np.ndarray
+    multilabel: bool
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        cells, weights, bias = VectorCells(self.word_vectors, len(self.bias)), self.weights, self.bias
+
+        def scorer(term_arrays: pa.ListArray) -> Iterator:
+            return ((run, [uses.times(weights) + bias]) for run, uses in cells.in_runs(term_arrays))
+
+        return with_logits(rows, scorer).drop("model_no")
+
+
 def _rarity(examples: DataFrame) -> np.ndarray:
     """One over the square root of each slot's smoothed share of the chunks, or 0 if it never occurs."""
     slots = examples.select(F.explode(F.concat("text_a", "text_b")).alias("term")).groupBy(F.pmod("term", N_SLOTS))

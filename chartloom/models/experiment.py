@@ -7,24 +7,28 @@ train rows alone.
 import json
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import cycle, islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartloom.functions.logits import softmax, top_class
+from chartloom.functions.arrays import constant
+from chartloom.functions.logits import top_class
 from chartloom.metrics.predictions import MultiLabel, Predictions, SingleLabel
 from chartloom.metrics.registry import STANDARD_METRICS, MetricRegistry
 from chartloom.metrics.selection import Objective
 from chartloom.models.classifier import Classifier, read_saved
 from chartloom.models.config import TaskConfig
-from chartloom.models.linear import LinearClassifier, LinearSettings, LinearTrainer
-from chartloom.models.multilabel import MultiLabelClassifier, NaiveBayesSettings, NaiveBayesTrainer
-from chartloom.models.terms import with_terms
-from chartloom.operators.relational import literal_table
+from chartloom.models.descent import Descent
+from chartloom.models.embedding import Embedding, VectorClassifier
+from chartloom.models.linear import LinearClassifier, LinearSettings, fit_linear
+from chartloom.models.multilabel import NaiveBayesSettings, NaiveBayesTrainer
+from chartloom.models.term_weights import MultiLabelClassifier, TermClassifier
+from chartloom.models.terms import TERMS, with_terms
+from chartloom.operators.relational import literal_table, union_sources
 from chartloom.operators.splits import TEST, TRAIN, VAL
 from chartloom.runtime import files
 from chartloom.runtime.execution import run_together
@@ -33,6 +37,9 @@ from chartloom.sources.results import write_probabilities, write_results
 
 Settings = LinearSettings | NaiveBayesSettings
 
+# A model ranks rows as it will in the end long before the last digits of its loss have settled.
+RANKING_TOLERANCE = 1e-3
+
 
 @dataclass(frozen=True)
 class TrainingData:
@@ -61,22 +68,42 @@ class TrainingData:
 
 def load_classifier(spark: SparkSession, folder: str) -> Classifier:
     """Read a saved model of any kind."""
-    return read_saved(spark, folder, LinearClassifier, MultiLabelClassifier)
+    return read_saved(spark, folder, LinearClassifier, TermClassifier, MultiLabelClassifier, VectorClassifier)
 
 
 def fit_and_save(dataset: DataFrame, labels: Sequence[str], settings: Settings, model_dir: str) -> Classifier:
     """Fit the kind of model that the settings are for, save it, and return it as it reads back."""
-    (model,) = _fit_each(dataset, labels, [settings])
+    train = dataset.where(F.col("split") == TRAIN)
+    if isinstance(settings, NaiveBayesSettings):
+        model = NaiveBayesTrainer(train, labels).fit(settings)
+    else:
+        model = fit_linear(train, labels, settings)
     model.save(dataset.sparkSession, model_dir)
     return load_classifier(dataset.sparkSession, model_dir)
 
 
-def with_class_probabilities(model: Classifier, rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by the ``probs`` of a single-label model and its ``prediction``, the most likely class."""
-    scored = model.score(with_terms(rows)).withColumn("probs", softmax(F.col("logits"))).drop("logits")
+def fit_on_vectors(data: TrainingData, embedding: Embedding, balance_classes: bool, model_dir: str) -> Classifier:
+    """The same for a task of either kind on pretrained word vectors."""
+    spark, settings = data.stored.sparkSession, LinearSettings(balance_classes, None, 0.0, RANKING_TOLERANCE)
+    descent = Descent(data.rows.where(F.col("split") == TRAIN), data.labels, data.multilabel, [settings], embedding)
+    descent.classifier(descent.converge().parameters[0]).save(spark, model_dir)
+    return load_classifier(spark, model_dir)
+
+
+def with_predictions(model: Classifier, rows: DataFrame) -> DataFrame:
+    """Replace ``text`` by ``probs`` and the ``predicted`` labels or, for classes, the likeliest as ``prediction``."""
+    scored = model.score(with_terms(rows))
+    scored = scored.withColumn("probs", as_predictions(model, scored).probabilities()).drop("logits")
+    if model.multilabel:
+        return scored.withColumn("predicted", likely_labels(model.labels))
     return scored.withColumn("prediction", top_class(F.col("probs")))
 
 
+def likely_labels(labels: Sequence[str]) -> Column:
+    """The labels whose ``probs`` are above 0.5, joined by commas."""
+    return F.array_join(F.filter(constant(list(labels), "array<string>"), lambda _, i: F.col("probs")[i] > 0.5), ",")
+
+
 def as_predictions(model: Classifier, scored: DataFrame, by: Sequence[str] = ("split",)) -> Predictions:
     """Rows that the model has scored, ready to be evaluated."""
     return (MultiLabel if model.multilabel else SingleLabel)(scored, model.labels, by)
@@ -116,13 +143,14 @@ def evaluate(
 
 @dataclass(frozen=True)
 class SearchSpace:
-    """The bounds from which the settings of either kind of model are drawn."""
+    """The bounds from which the settings of either kind of model are drawn. ``max_weights`` is for all trials."""
 
     balance_classes: tuple[bool, ...] = (True, False)
     regularization: tuple[float, float] = (0.0005, 0.2)
     l1_share: tuple[float, float] = (0.0, 1.0)
     min_evidence: tuple[float, float] = (5.0, 30.0)
     smoothing: tuple[float, float] = (1.0, 100.0)
+    max_weights: int = 4 * LinearSettings.max_weights
 
     def draw(self, n_trials: int, seed: int, multilabel: bool = False) -> list[Settings]:
         """Random settings. The choices of ``balance_classes`` take turns, so that each is tried."""
@@ -135,7 +163,8 @@ class SearchSpace:
             if multilabel:
                 evidence = source.uniform(*self.min_evidence)
                 return NaiveBayesSettings(balance, min_evidence=evidence, smoothing=log_uniform(self.smoothing))
-            return LinearSettings(balance, log_uniform(self.regularization), source.uniform(*self.l1_share))
+            penalty = log_uniform(self.regularization), source.uniform(*self.l1_share)
+            return LinearSettings(balance, *penalty, RANKING_TOLERANCE, max_weights=self.max_weights)
 
         return [settings(balance) for balance in islice(cycle(self.balance_classes), n_trials)]
 
@@ -147,16 +176,17 @@ def search(
     folder: str,
     objective: Objective = Objective(),
 ) -> DataFrame:
-    """Fit a model per trial, side by side, and rank them by the objective on the val rows.
+    """Fit a model per trial, all from the same scans of the train rows, and rank them by the objective on val.
 
     Writes ``trials``, ``best_settings.json`` and the best ``model`` below ``folder``, and returns the trials with their
     exact AUC. Any other objective than the highest AUC is added as ``val_score``.
     """
-    spark, val = dataset.sparkSession, dataset.where(F.col("split") == VAL)
-    models = _fit_each(dataset, labels, trials)
-    aucs, scores = validate(models, val, objective)
+    spark, multilabel = dataset.sparkSession, isinstance(trials[0], NaiveBayesSettings)
+    train, val = (dataset.where(F.col("split") == split).select("truth", TERMS) for split in (TRAIN, VAL))
+    scored, model_of = (_counted_trials if multilabel else _descended_trials)(train, val, labels, trials)
+    aucs, scores = validate(scored, len(trials), labels, multilabel, objective)
     best = max(range(len(trials)), key=lambda i: -math.inf if scores[i] is None else objective.sign * scores[i])
-    models[best].save(spark, files.join(folder, "model"))
+    model_of(best).save(spark, files.join(folder, "model"))
     files.write_json(spark, files.join(folder, "best_settings.json"), asdict(trials[best]))
 
     n_rows = val.count()
@@ -169,21 +199,38 @@ def search(
     return write_results(literal_table(spark, rows, schema), files.join(folder, "trials"))
 
 
-def validate(models: Sequence[Classifier], val: DataFrame, objective: Objective) -> tuple[list, list]:
-    """Each model's AUC and its value of the objective on some rows, or None where one is undefined."""
-    scored = stage(models[0].score_with_each(models, val.select("truth", "terms")), "validation")
-    predictions = as_predictions(models[0], scored, ["model_no"])
-    values = {chosen: dict(chosen.values(predictions).collect()) for chosen in {Objective(), objective}}
-    aucs, scores = (list(map(values[chosen].get, range(len(models)))) for chosen in (Objective(), objective))
-    return aucs, scores
+def validate(
+    scored: DataFrame, n_models: int, labels: Sequence[str], multilabel: bool, objective: Objective
+) -> tuple[list, list]:
+    """The AUC and the value of the objective for each ``model_no`` of scored rows, or None where one is undefined."""
+    predictions = (MultiLabel if multilabel else SingleLabel)(stage(scored, "validation"), labels, ["model_no"])
 
+    def values(chosen: Objective) -> list:
+        return list(map(dict(chosen.values(predictions).collect()).get, range(n_models)))
 
-def _fit_each(dataset: DataFrame, labels: Sequence[str], trials: Sequence[Settings]) -> list[Classifier]:
-    def fit_with(trainer: LinearTrainer | NaiveBayesTrainer) -> list[Classifier]:
-        return run_together(dataset.sparkSession, *[partial(trainer.fit, settings) for settings in trials])
+    measures = [partial(values, chosen) for chosen in dict.fromkeys([Objective(), objective])]
+    measured = run_together(scored.sparkSession, *measures)
+    return measured[0], measured[-1]
 
-    train = dataset.where(F.col("split") == TRAIN)
-    if isinstance(trials[0], NaiveBayesSettings):
-        return fit_with(NaiveBayesTrainer(train, labels))
-    with LinearTrainer(train, labels) as linear_trainer:
-        return fit_with(linear_trainer)
+
+def _counted_trials(
+    train: DataFrame, val: DataFrame, labels: Sequence[str], trials: Sequence[NaiveBayesSettings]
+) -> tuple[DataFrame, Callable[[int], Classifier]]:
+    """The val rows as each trial scores them, and a way to get a trial's model. All are fitted from one count."""
+    trainer = NaiveBayesTrainer(train, labels)
+
+    def run(settings: NaiveBayesSettings) -> tuple[Classifier, DataFrame]:
+        model = trainer.fit(settings)
+        return model, model.score(val)
+
+    models, scored = zip(*run_together(train.sparkSession, *[partial(run, settings) for settings in trials]))
+    return union_sources(dict(enumerate(scored)), "model_no"), models.__getitem__
+
+
+def _descended_trials(
+    train: DataFrame, val: DataFrame, labels: Sequence[str], trials: Sequence[LinearSettings]
+) -> tuple[DataFrame, Callable[[int], Classifier]]:
+    """The same where each pass gives the gradients of all trials that have not yet converged."""
+    descent = Descent(train, labels, False, trials)
+    parameters = descent.converge().parameters
+    return descent.score(parameters, val), lambda number: descent.classifier(parameters[number])

@@ -1,38 +1,43 @@
-"""Logistic regression for classes that exclude each other, fitted by MLlib."""
+"""Logistic regression on TF-IDF features for classes that exclude each other, fitted and applied by MLlib.
+
+Every term of the training vocabulary has a feature of its own, so the feature space is as large as the data needs.
+"""
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import IDF, CountVectorizer, CountVectorizerModel, IDFModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from chartloom.functions.arrays import constant
 from chartloom.models.classifier import Classifier
-from chartloom.models.terms import TERMS, TermMatrix, as_list_array, feature_hashes
+from chartloom.models.terms import TERMS
 from chartloom.operators.labels import balancing_weight
 
 logger = logging.getLogger(__name__)
 
-N_HASHED_FEATURES = 2**16
-_LOGITS_AT_ONCE = 2**20
-
 # The logit of a class that training never saw.
 _UNSEEN_LOGIT = -50.0
 
+# The columns that MLlib's stages pass along.
+_NAMES, _COUNTS, _FEATURES, _MARGINS = (f"mllib_{name}" for name in ("terms", "counts", "features", "margins"))
+
 
 @dataclass(frozen=True)
 class LinearSettings:
-    """How to fit. Without a ``regularization``, the penalty shrinks with the square root of the number of rows.
+    """How to fit. The elastic-net ``regularization`` applies to features scaled by their inverse document frequency.
 
-    A fit ends when it has converged to within ``tolerance``. ``max_iterations`` is a safety limit, and is reported.
+    The vocabulary is the terms of at least ``min_documents`` train rows and at most ``max_share`` of them. Weights pass
+    through the submitting machine, so ``max_weights`` bounds them; beyond it the most frequent terms are kept. A fit
+    ends when it has converged to within ``tolerance``, and ``max_iterations`` is a safety limit. Reaching either bound
+    is reported.
     """
 
     balance_classes: bool = True
@@ -40,95 +45,109 @@ class LinearSettings:
     l1_share: float = 0.5
     tolerance: float = 1e-6
     max_iterations: int = 2000
+    min_documents: int = 2
+    max_share: float = 0.95
+    max_weights: int = 2**23
+
+    def penalty(self, n_rows: int, multilabel: bool = False) -> float:
+        """The ``regularization``, or else one that shrinks with the rows: faster for labels, of which most are rare."""
+        if self.regularization is not None:
+            return self.regularization
+        return 4 / n_rows if multilabel else 2 / math.sqrt(n_rows)
 
 
 @dataclass(frozen=True)
 class LinearClassifier(Classifier):
-    """A weight per feature and label, and a bias per label. The features are hashed terms, or a dense vector."""
-
-    weights: np.ndarray
-    bias: np.ndarray
-
-    multilabel: ClassVar[bool] = False
+    """MLlib's stages, and the places among the labels of the ``classes`` that they know. Scoring stays in the JVM.
 
-    @staticmethod
-    def score_with_each(models: Sequence["LinearClassifier"], rows: DataFrame) -> DataFrame:
-        """All models share one pass, which needs no shuffle and also works on a stream."""
-        column = models[0].input_column
-        rows_at_once = max(1, _LOGITS_AT_ONCE // max(1, len(models[0].labels)))
-
-        def add_logits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in (b.slice(start, rows_at_once) for b in batches for start in range(0, len(b), rows_at_once)):
-                for number, model in enumerate(models):
-                    numbered = part.drop_columns(column).append_column("model_no", np.full(len(part), number, np.int32))
-                    yield numbered.append_column("logits", as_list_array(model.logits(part[column])))
-
-        schema = StructType([*rows.drop(column).schema, *StructType.fromDDL("model_no int, logits array<double>")])
-        return rows.mapInArrow(add_logits, schema)
-
-    def logits(self, inputs: pa.ListArray) -> np.ndarray:
-        """A row of logits for each input."""
-        if self.input_column == TERMS:
-            return TermMatrix(feature_hashes(inputs), len(self.weights)).times(self.weights) + self.bias
-        vectors = inputs.flatten().to_numpy().reshape(len(inputs), len(self.weights))
-        return np.einsum("rf,fl->rl", vectors, self.weights) + self.bias
+    Dense input needs no ``vocabulary`` and ``frequencies``, and fewer than two classes need no ``regression``.
+    """
 
+    classes: np.ndarray
+    vocabulary: CountVectorizerModel | None = None
+    frequencies: IDFModel | None = None
+    regression: LogisticRegressionModel | None = None
 
-class LinearTrainer:
-    """Fits any number of models to the same rows, whose ``truth`` is a label. Other rows are ignored.
+    multilabel: ClassVar[bool] = False
 
-    MLlib reads the feature vectors twice per fit, so they are cached for the length of a ``with`` block.
+    def score(self, rows: DataFrame) -> DataFrame:
+        scored, margins = rows, F.array_repeat(F.lit(0.0), len(self.classes))
+        if self.regression is not None:
+            scored = self.regression.transform(self._featured(rows))
+            margins = vector_to_array(F.col(_MARGINS))
+        known = {place: number for number, place in enumerate(self.classes.tolist())}
+        numbers = constant([known.get(place) for place in range(len(self.labels))], "array<int>")
+        # Of two classes, MLlib gives one the margin and the other its negative.
+        scale = 0.5 if len(known) == 2 else 1.0
+        logits = F.transform(numbers, lambda number: F.coalesce(scale * F.get(_MARGINS, number), F.lit(_UNSEEN_LOGIT)))
+        scored = scored.withColumn(_MARGINS, margins).withColumn("logits", logits)
+        return scored.drop(self.input_column, _NAMES, _COUNTS, _FEATURES, _MARGINS)
+
+    def _featured(self, rows: DataFrame) -> DataFrame:
+        if self.vocabulary is None:
+            return rows.withColumn(_FEATURES, array_to_vector(F.col(self.input_column)))
+        return self.frequencies.transform(self.vocabulary.transform(_with_term_names(rows)))
+
+
+def fit_linear(
+    train: DataFrame, labels: Sequence[str], settings: LinearSettings = LinearSettings(), input_column: str = TERMS
+) -> LinearClassifier:
+    """Fit a model to the terms, or a dense array, of the rows whose ``truth`` is a label.
+
+    With fewer than two classes in the rows, or no term in the vocabulary, it is a constant.
     """
-
-    def __init__(
-        self, train: DataFrame, labels: Sequence[str], input_column: str = TERMS, n_features: int = N_HASHED_FEATURES
-    ):
-        known = train.where(F.col("truth").isin(*labels))
-        counts = dict(known.groupBy("truth").count().collect())
-        self._labels, self._input_column, self._n_features = list(labels), input_column, n_features
-        self._counts = {label: counts[label] for label in labels if label in counts}
-        if input_column == TERMS:
-            featured = HashingTF(inputCol=TERMS, outputCol="features", numFeatures=n_features).transform(known)
-        else:
-            featured = known.withColumn("features", array_to_vector(F.col(input_column)))
-        self._rows = featured.select("truth", "features")
-
-    def __enter__(self) -> "LinearTrainer":
-        self._rows.persist()
-        return self
-
-    def __exit__(self, *error) -> None:
-        self._rows.unpersist()
-
-    def fit(self, settings: LinearSettings = LinearSettings()) -> LinearClassifier:
-        """Fit one model. With fewer than two classes in the rows, it is a constant."""
-        seen = [self._labels.index(label) for label in self._counts]
-        weights, bias = np.zeros((self._n_features, len(self._labels))), np.full(len(self._labels), _UNSEEN_LOGIT)
-        bias[seen] = 0.0
-        if len(seen) > 1:
-            model = self._fit_seen_classes(settings)
-            # Of two classes, MLlib gives weights to the second only.
-            fitted = seen[1:] if len(seen) == 2 else seen
-            weights[:, fitted], bias[fitted] = model.coefficientMatrix.toArray().T, model.interceptVector.toArray()
-        # Single-precision weights add up exactly in doubles, so texts with the same telling words tie exactly.
-        return LinearClassifier(self._labels, self._input_column, weights.astype(np.float32).astype(float), bias)
-
-    def _fit_seen_classes(self, settings: LinearSettings) -> LogisticRegressionModel:
-        total = sum(self._counts.values())
-        weights = [
-            balancing_weight(count, total, len(self._labels)) if settings.balance_classes else 1.0
-            for count in self._counts.values()
-        ]
-        index = F.array_position(F.lit(list(self._counts)), F.col("truth")) - 1
-        estimator = LogisticRegression(
-            weightCol="weight",
-            regParam=2 / math.sqrt(total) if settings.regularization is None else settings.regularization,
-            elasticNetParam=settings.l1_share,
-            tol=settings.tolerance,
-            maxIter=settings.max_iterations,
-        )
-        weighted = self._rows.select("features", index.alias("label"), F.lit(weights)[index].alias("weight"))
-        model = estimator.fit(weighted)
-        if model.summary.totalIterations >= settings.max_iterations:
-            logger.warning("A fit was stopped after %d iterations, before it had converged", settings.max_iterations)
-        return model
+    rows = train.where(F.col("truth").isin(*labels)).select("truth", input_column)
+    counts = dict(rows.groupBy("truth").count().collect())
+    counts = {label: counts[label] for label in labels if label in counts}
+    model = list(labels), input_column, np.array([labels.index(label) for label in counts], int)
+    if len(counts) < 2:
+        return LinearClassifier(*model)
+    if input_column != TERMS:
+        featured = LinearClassifier(*model)._featured(rows)
+        return LinearClassifier(*model, regression=_fit_regression(featured, counts, len(labels), settings))
+
+    max_terms = max(1, settings.max_weights // (1 if len(counts) == 2 else len(counts)))
+    counter = CountVectorizer(inputCol=_NAMES, outputCol=_COUNTS, minDF=settings.min_documents, vocabSize=max_terms)
+    max_documents = max(settings.min_documents, settings.max_share * sum(counts.values()))
+    vocabulary = counter.setMaxDF(max_documents).fit(_with_term_names(rows))
+    # The vectors are read three more times.
+    counted = vocabulary.transform(_with_term_names(rows)).select("truth", _COUNTS).persist()
+    try:
+        frequencies = IDF(inputCol=_COUNTS, outputCol=_FEATURES).fit(counted)
+        if (n_terms := len(frequencies.idf)) == 0:
+            return LinearClassifier(*model)
+        if n_terms == max_terms:
+            logger.warning("The vocabulary is cut to its %d most frequent terms; raise max_weights", n_terms)
+        regression = _fit_regression(frequencies.transform(counted), counts, len(labels), settings)
+        return LinearClassifier(*model, vocabulary, frequencies, regression)
+    finally:
+        counted.unpersist()
+
+
+def _with_term_names(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_NAMES, F.col(TERMS).cast("array<string>"))
+
+
+def _fit_regression(
+    featured: DataFrame, counts: dict[str, int], n_labels: int, settings: LinearSettings
+) -> LogisticRegressionModel:
+    total = sum(counts.values())
+    weights = [balancing_weight(n, total, n_labels) if settings.balance_classes else 1.0 for n in counts.values()]
+    index = F.array_position(F.lit(list(counts)), F.col("truth")) - 1
+    estimator = LogisticRegression(
+        featuresCol=_FEATURES,
+        weightCol="weight",
+        rawPredictionCol=_MARGINS,
+        probabilityCol="",
+        predictionCol="",
+        regParam=settings.penalty(total),
+        elasticNetParam=settings.l1_share,
+        # Scaling to unit variance would undo the inverse document frequencies.
+        standardization=_COUNTS not in featured.columns,
+        tol=settings.tolerance,
+        maxIter=settings.max_iterations,
+    )
+    model = estimator.fit(featured.select(_FEATURES, index.alias("label"), F.lit(weights)[index].alias("weight")))
+    if model.summary.totalIterations >= settings.max_iterations:
+        logger.warning("A fit was stopped after %d iterations, before it had converged", settings.max_iterations)
+    return model

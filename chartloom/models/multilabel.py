@@ -6,29 +6,23 @@ clearly tied to it and no others, which makes the model much more accurate than
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import ClassVar
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartloom.functions.arrays import constant, indices
+from chartloom.functions.arrays import constant
 from chartloom.functions.codes import split_labels
-from chartloom.models.classifier import Classifier
-from chartloom.models.terms import TERMS, as_list_array
+from chartloom.models.term_weights import MultiLabelClassifier, label_table
+from chartloom.models.terms import TERMS
 from chartloom.operators.labels import balancing_weight
-from chartloom.operators.relational import literal_table, union_all
-from chartloom.operators.skew import look_up
 from chartloom.runtime.workspace import stage
-from chartloom.sources.task_files import MAX_LABELS
 
-# Weights are whole multiples of this, so that they add up to the same in any order and equal texts tie exactly.
-_UNIT = 2.0**-24
+_UNIT = MultiLabelClassifier.WEIGHT_UNIT
 
-# Every row is also counted under these, so that one aggregate gives the totals as well. No real key has either value.
+# Every row is also counted under these, so that one aggregate gives the totals as well.
 _ANY_LABEL = -1
-_ANY_TERM = 2**32
+_ANY_TERM = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -40,46 +34,6 @@ class NaiveBayesSettings:
     smoothing: float = 20.0
 
 
-@dataclass(frozen=True)
-class MultiLabelClassifier(Classifier):
-    """A ``bias`` per label, and a stored table of any size with the ``weight`` of a ``term`` for a ``label_idx``."""
-
-    bias: np.ndarray
-    weights: DataFrame
-
-    multilabel: ClassVar[bool] = True
-
-    def restricted_to(self, labels: Sequence[str]) -> "MultiLabelClassifier":
-        """The same model for other labels. One that it does not know gets its lowest bias and no terms."""
-        places = {label: i for i, label in enumerate(self.labels)}
-        bias = np.array([self.bias[places[label]] if label in places else self.bias.min(initial=0) for label in labels])
-        moves = [(places[label], place) for place, label in enumerate(labels) if label in places]
-        moved = self.weights.join(_label_table(self.weights, moves, "label_idx int, place int"), "label_idx")
-        return MultiLabelClassifier(labels, TERMS, bias, moved.withColumn("label_idx", F.col("place")).drop("place"))
-
-    @staticmethod
-    def score_with_each(models: Sequence["MultiLabelClassifier"], rows: DataFrame) -> DataFrame:
-        """The rows' terms are joined to the weights, with the commonest terms dealt over several tasks."""
-        numbered = stage(rows.withColumn("row_no", F.monotonically_increasing_id()), "unscored")
-        weights = union_all([model.weights.withColumn("model_no", F.lit(n)) for n, model in enumerate(models)])
-        uses = numbered.select("row_no", F.explode(F.col(TERMS).cast("array<bigint>")).alias("term"))
-        sums = look_up(uses, weights, "term", by="row_no", how="inner").groupBy("row_no", "model_no", "label_idx")
-        sums = sums.agg(F.sum("weight").alias("sum")).groupBy("row_no", "model_no")
-        sums = sums.agg(F.collect_list(F.struct("label_idx", "sum")).alias("sums"))
-        biases = np.array([model.bias for model in models], float)
-
-        @F.arrow_udf("array<double>")
-        def logits(model_nos: pa.Array, label_sums: pa.Array) -> pa.Array:
-            dense = biases[model_nos.to_numpy()]
-            label_indices, values = (field.to_numpy() for field in label_sums.flatten().flatten())
-            dense[label_sums.value_parent_indices().to_numpy(), label_indices] += values
-            return as_list_array(dense)
-
-        per_model = numbered.drop(TERMS).withColumn("model_no", F.explode(indices(F.lit(len(models)))))
-        scored = per_model.join(sums, ["row_no", "model_no"], "left")
-        return scored.select(*rows.drop(TERMS).columns, "model_no", logits("model_no", "sums").alias("logits"))
-
-
 class NaiveBayesTrainer:
     """Counts rows with ``terms`` and a comma-joined ``truth`` once, and fits any number of models to the counts."""
 
@@ -101,17 +55,22 @@ class NaiveBayesTrainer:
         if settings.balance_classes:
             odds = odds * balancing_weight(positives, positives.sum(), n_labels)
         bias = np.log(odds) + np.bincount(label_indices, if_absent, n_labels)
-        return MultiLabelClassifier(self._labels, TERMS, bias, chosen.drop("if_absent"))
+        return MultiLabelClassifier(self._labels, TERMS, bias, chosen.select("term", "label_idx", "weight"))
+
+    def telling_terms(self, settings: NaiveBayesSettings = NaiveBayesSettings()) -> DataFrame:
+        """Each ``term`` and ``label_idx`` that a model would have a weight for, and the rows ``with_term``."""
+        chosen = _choose_terms(self._counts, self._n_rows, self._positives.tolist(), settings)
+        return chosen.select("term", "with_term", "label_idx")
 
 
 def _count_terms_by_label(train: DataFrame, labels: Sequence[str]) -> DataFrame:
     """The number of rows for each ``label_idx`` and ``term``. Tasks combine their counts before the one shuffle."""
     # No item of a comma-joined truth can be a comma, so that is the name of the label which every row has.
     entries = [(_ANY_LABEL, ","), *enumerate(labels)]
-    vocabulary = _label_table(train, entries, "label_idx int, label string")
+    vocabulary = label_table(train, entries, "label_idx int, label string")
     row_labels = F.array_union(split_labels(F.col("truth")), F.lit([","]))
     labelled = train.select(F.explode(row_labels).alias("label"), TERMS).join(vocabulary, "label")
-    row_terms = F.concat(F.col(TERMS).cast("array<bigint>"), F.lit([_ANY_TERM]))
+    row_terms = F.array_append(TERMS, _ANY_TERM)
     return labelled.select("label_idx", F.explode(row_terms).alias("term")).groupBy("label_idx", "term").count()
 
 
@@ -132,16 +91,8 @@ def _choose_terms(counts: DataFrame, n_rows: int, positives: list[int], settings
     rate_if_false = (with_term - both + imagined) / (n - with_label + settings.smoothing)
     if_absent = F.log1p(-rate_if_true) - F.log1p(-rate_if_false)
     log_odds = {"weight": F.log(rate_if_true / rate_if_false) - if_absent, "if_absent": if_absent}
-    return tied.where(F.col("evidence") >= settings.min_evidence).select(
-        "term", "label_idx", *[(F.rint(value / _UNIT) * _UNIT).alias(name) for name, value in log_odds.items()]
-    )
-
-
-def _label_table(beside: DataFrame, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A row per label, to be broadcast."""
-    if len(rows) > MAX_LABELS:
-        raise ValueError(f"Expected fewer than {MAX_LABELS:,} labels")
-    return F.broadcast(literal_table(beside.sparkSession, rows, schema))
+    in_units = [(F.rint(value / _UNIT) * _UNIT).alias(name) for name, value in log_odds.items()]
+    return tied.where(F.col("evidence") >= settings.min_evidence).select("term", "with_term", "label_idx", *in_units)
 
 
 def _times_log(count: Column) -> Column:

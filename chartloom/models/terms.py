@@ -5,16 +5,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TERMS = "terms"
+from chartloom.functions.arrays import indices
 
-# Stands for "some word" among the terms of a pair.
-_ANY_SHARED_WORD = 0
+TERMS = "terms"
 
 
 def terms(text: Column | str) -> Column:
-    """The 32-bit hashes of a text's distinct lower-case words. Hashing needs no vocabulary, so nothing is fitted."""
+    """The 64-bit hashes of a text's distinct lower-case words."""
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.array_distinct(F.transform(words, lambda word: F.hash(word)))
+    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
 
 
 def with_terms(rows: DataFrame) -> DataFrame:
@@ -22,27 +21,10 @@ def with_terms(rows: DataFrame) -> DataFrame:
     return rows.withColumn(TERMS, terms("text")).drop("text")
 
 
-def feature_hashes(term_arrays: pa.ListArray) -> pa.ListArray:
-    """Numbers that, modulo the number of features, are the indices that MLlib's ``HashingTF`` gives these terms.
-
-    They are the 32-bit MurmurHash3 of each term with seed 42, worked out for a whole batch at once.
-    """
-
-    def rotated(values: np.ndarray, bits: int) -> np.ndarray:
-        return values << bits | values >> 32 - bits
-
-    word = np.uint32
-    mixed = rotated(term_arrays.values.to_numpy().view(word) * word(0xCC9E2D51), 15) * word(0x1B873593)
-    hashes = (rotated(mixed ^ 42, 13) * 5 + word(0xE6546B64)) ^ 4
-    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
-        hashes = (hashes ^ hashes >> shift) * word(factor)
-    return pa.ListArray.from_arrays(term_arrays.offsets, hashes.view(np.int32))
-
-
 def shared_terms(first: Column | str, second: Column | str) -> Column:
-    """The terms that two texts share, and a marker for each of them, so that a word unseen in training still counts."""
+    """The terms that two texts share, and the number of each from 0, so that a word unseen in training still counts."""
     shared = F.array_intersect(first, second)
-    return F.concat(shared, F.array_repeat(F.lit(_ANY_SHARED_WORD), F.size(shared)))
+    return F.concat(shared, indices(F.size(shared)).cast("array<bigint>"))
 
 
 class TermMatrix:

@@ -20,9 +20,10 @@ from chartloom.functions.draws import TRAINING_SEED
 from chartloom.functions.logits import softmax, top_class
 from chartloom.metrics.predictions import LABEL_SUBSETS, MultiLabel
 from chartloom.metrics.registry import MetricRegistry
-from chartloom.metrics.selection import EarlyStopping, Objective
+from chartloom.metrics.selection import Objective
 from chartloom.models.classifier import is_saved, read_saved
 from chartloom.models.config import TaskConfig
+from chartloom.models.embedding import Embedding
 from chartloom.models.experiment import (
     SearchSpace,
     Settings,
@@ -30,17 +31,18 @@ from chartloom.models.experiment import (
     as_predictions,
     evaluate,
     fit_and_save,
+    fit_on_vectors,
+    likely_labels,
     load_classifier,
     search,
-    with_class_probabilities,
+    with_predictions,
 )
 from chartloom.models.linear import LinearSettings
-from chartloom.models.multilabel import MultiLabelClassifier, NaiveBayesSettings
+from chartloom.models.multilabel import NaiveBayesSettings
 from chartloom.models.network import onnx_loader, read_network, score_encoded
-from chartloom.models.stepwise import StepwiseTrainer
+from chartloom.models.term_weights import MultiLabelClassifier
 from chartloom.models.terms import with_terms
 from chartloom.operators.encoding import Encoding
-from chartloom.operators.relational import literal_table
 from chartloom.operators.splits import SPLITS, TEST, TRAIN, VAL
 from chartloom.plans.examples import load_tokenizer, mortality_input_ids
 from chartloom.plans.notes import admission_notes
@@ -63,13 +65,19 @@ def train_classifier(
     balance_classes: bool = True,
     registry: MetricRegistry | None = None,
     model_dir: str | None = None,
+    word_vectors: str | None = None,
 ) -> DataFrame:
-    """Train and evaluate a classifier for any configured task. With ``model_dir``, only evaluate that model."""
+    """Train and evaluate a classifier for any configured task. With ``model_dir``, only evaluate that model.
+
+    With ``word_vectors``, the file that ``pretrain_then_classify`` saved, it learns from those instead of the words.
+    """
     config = TaskConfig.resolve(spark, config)
     (registry or MetricRegistry()).require([config.metric])
     folder, data = output_folder(spark, output_dir, config.name), TrainingData.of_config(spark, config)
     if model_dir:
         model = load_classifier(spark, model_dir)
+    elif word_vectors:
+        model = fit_on_vectors(data, Embedding.load(spark, word_vectors), balance_classes, files.join(folder, "model"))
     else:
         settings = (NaiveBayesSettings if config.multilabel else LinearSettings)(balance_classes)
         model = fit_and_save(data.rows, data.labels, settings, files.join(folder, "model"))
@@ -85,7 +93,7 @@ def train_mortality_classifier(
     settings: LinearSettings = LinearSettings(),
 ) -> DataFrame:
     """Predict death in hospital from the admission note."""
-    data = _training_data(spark, MORTALITY, input_dir, config)
+    data = training_data(spark, MORTALITY, input_dir, config)
     scored = _train(data, settings, output_folder(spark, output_dir, "mortality_classifier"))
     flag, prob = F.col("truth").cast("int").alias(MORTALITY.label_column), F.col("probs")[data.labels.index("1")]
     return scored.select("id", "split", flag, prob.alias("prob"), (prob > 0.5).cast("int").alias("prediction"))
@@ -100,7 +108,7 @@ def train_stay_classifier(
     settings: LinearSettings = LinearSettings(),
 ) -> DataFrame:
     """Predict the class of a survivor's length of stay from the admission note."""
-    data = _training_data(spark, LENGTH_OF_STAY, input_dir, config)
+    data = training_data(spark, LENGTH_OF_STAY, input_dir, config)
     scored = _train(data, settings, _model_folder(spark, LENGTH_OF_STAY, output_dir, data.fingerprint))
     label = F.col("truth").cast("int").alias(LENGTH_OF_STAY.label_column)
     prediction = F.lit(data.labels)[top_class(F.col("probs"))].cast("int")
@@ -116,7 +124,7 @@ def train_diagnosis_classifier(
     settings: NaiveBayesSettings = NaiveBayesSettings(),
 ) -> DataFrame:
     """Predict the three-digit diagnosis groups from the admission note."""
-    data = _training_data(spark, DIAGNOSES, input_dir, config)
+    data = training_data(spark, DIAGNOSES, input_dir, config)
     return _train_on_short_codes(data, settings, _model_folder(spark, DIAGNOSES, output_dir, data.fingerprint))
 
 
@@ -129,8 +137,8 @@ def train_procedure_classifier(
     settings: NaiveBayesSettings = NaiveBayesSettings(),
 ) -> DataFrame:
     """Predict the three-digit procedure groups from the admission note."""
-    data = _training_data(spark, PROCEDURES, input_dir, config)
-    return _train_on_short_codes(data, settings, output_folder(spark, output_dir, "procedure_classifier"))
+    data = training_data(spark, PROCEDURES, input_dir, config)
+    return _train_on_short_codes(data, settings, _model_folder(spark, PROCEDURES, output_dir, data.fingerprint))
 
 
 def train_hierarchy_classifier(
@@ -144,7 +152,7 @@ def train_hierarchy_classifier(
     """Learn and save all enriched diagnosis labels, and evaluate the three-digit groups among them."""
     folder = output_folder(spark, output_dir, "diagnosis_hierarchy_classifier")
     task = HierarchyTask.of(DIAGNOSIS, *read_lists(spark, rules or input_dir, "stop_words"))
-    data = _training_data(spark, task, input_dir)
+    data = training_data(spark, task, input_dir)
     groups = [label for label in data.labels if LABEL_SUBSETS["three_digit"](label)]
     model = fit_and_save(data.rows, data.labels, settings, files.join(folder, "model")).restricted_to(groups)
     true_groups = F.array_intersect(split_labels(F.col("truth")), constant(groups, "array<string>"))
@@ -167,7 +175,7 @@ def risk_factor_transfer(
     folder, codes = output_folder(spark, output_dir, "risk_factor_transfer"), sorted(RISK_FACTOR_CODES.values())
 
     def diagnosis_model() -> MultiLabelClassifier:
-        saved = model_dir or ensure_diagnosis_model(spark, input_dir)
+        saved = model_dir or ensure_diagnosis_model(spark, input_dir, output_dir)
         return read_saved(spark, saved, MultiLabelClassifier).restricted_to(codes)
 
     model, records = run_together(
@@ -193,42 +201,11 @@ def tune_classifier(
     seed: int = TRAINING_SEED,
 ) -> DataFrame:
     """Search settings for the mortality classifier, or for any configured task, by an objective on the val rows."""
-    data = _training_data(spark, MORTALITY, input_dir, config, (TRAIN, VAL))
+    data = training_data(spark, MORTALITY, input_dir, config, (TRAIN, VAL))
     trials = space.draw(n_trials, seed, data.multilabel)
     return search(data.rows, data.labels, trials, output_folder(spark, output_dir, f"{data.name}_search"), objective)
 
 
-def train_with_early_stopping(
-    spark: SparkSession,
-    input_dir: str | None = None,
-    output_dir: str | None = None,
-    *,
-    config: TaskConfig | str | None = None,
-    stopping: EarlyStopping = EarlyStopping(),
-    max_epochs: int = 200,
-    objective: Objective = Objective(),
-) -> DataFrame:
-    """Train the mortality classifier pass by pass until its val AUC stalls, and return a row per pass.
-
-    The best model is then restored to write the val probabilities. A run that was interrupted resumes from its last
-    pass when it is given the same output folder and input. Another ``objective`` is shown as ``val_score``.
-    """
-    data = _training_data(spark, MORTALITY, input_dir, config, (TRAIN, VAL))
-    if data.multilabel or len(data.labels) != 2:
-        raise ValueError("Training pass by pass needs a task with exactly two classes")
-    folder = output_folder(spark, output_dir, f"{data.name}_stepwise")
-    train, val = (data.rows.where(F.col("split") == split) for split in (TRAIN, VAL))
-    trainer = StepwiseTrainer(train, val, data.labels, folder, data.fingerprint)
-    history = trainer.train(stopping, max_epochs, objective)
-    kept = max((epoch.epoch for epoch in history if epoch.improved), default=None)
-    if kept:
-        scored, death = trainer.best_model().score(val), F.array(softmax(F.col("logits"))[1])
-        write_probabilities(scored, files.join(folder, "probabilities"), "id", death, ["split"])
-    schema = "epoch int, train_loss double, val_auc double, improved boolean, is_kept boolean"
-    schema += "" if objective == Objective() else ", val_score double"
-    return literal_table(spark, [(*epoch[:-1], epoch.epoch == kept, epoch.val_score) for epoch in history], schema)
-
-
 def ensure_stay_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> str:
     """The folder of the model that ``train_stay_classifier`` saves. If there is none yet, it is trained first."""
     return _ensure_model(spark, LENGTH_OF_STAY, LinearSettings(), input_dir, output_dir)
@@ -239,6 +216,11 @@ def ensure_diagnosis_model(spark: SparkSession, input_dir: str, output_dir: str
     return _ensure_model(spark, DIAGNOSES, NaiveBayesSettings(), input_dir, output_dir)
 
 
+def ensure_procedure_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> str:
+    """The same for the model that ``train_procedure_classifier`` saves."""
+    return _ensure_model(spark, PROCEDURES, NaiveBayesSettings(), input_dir, output_dir)
+
+
 def evaluate_classifier(
     spark: SparkSession, config: TaskConfig | str, output_dir: str | None = None, *, model_dir: str
 ) -> DataFrame:
@@ -260,11 +242,12 @@ def score_with_saved_model(
 ) -> DataFrame:
     """Score every admission note, labelled or not, with a saved model, and write the probabilities.
 
-    Without a ``model_dir``, the model is that of ``ensure_stay_model``.
+    Without a ``model_dir``, the model is that of ``ensure_stay_model``. A multi-label model gives each label its own
+    probability, and the ``predicted`` labels in place of a ``prediction``.
     """
     model = load_classifier(spark, model_dir or ensure_stay_model(spark, input_dir, output_dir))
     notes = admission_notes(spark, input_dir).select("hadm_id", "text")
-    scored = stage(with_class_probabilities(model, notes), "scored")
+    scored = stage(with_predictions(model, notes), "scored")
     write_probabilities(scored, output_folder(spark, output_dir, "stay_probabilities"), "hadm_id", F.col("probs"))
     return scored
 
@@ -295,13 +278,14 @@ def score_with_supplied_network(
     return scored.withColumn("prediction", top_class(F.col("probs")))
 
 
-def _training_data(
+def training_data(
     spark: SparkSession,
     task: OutcomeTask,
     input_dir: str | None,
     config: TaskConfig | str | None = None,
     splits: Sequence[str] = SPLITS,
 ) -> TrainingData:
+    """The stored model input of a task, from the hospital's tables or from the files of a config."""
     if (input_dir is None) == (config is None):
         raise ValueError("Give either an input folder or a task config")
     if config is not None:
@@ -326,9 +310,8 @@ def _train(data: TrainingData, settings: Settings, folder: str) -> DataFrame:
 
 
 def _train_on_short_codes(data: TrainingData, settings: NaiveBayesSettings, folder: str) -> DataFrame:
-    likely = F.filter(constant(data.labels, "array<string>"), lambda _, i: F.col("probs")[i] > 0.5)
     return _train(data, settings, folder).select(
-        "id", "split", F.col("truth").alias("short_codes"), "probs", F.array_join(likely, ",").alias("predicted")
+        "id", "split", F.col("truth").alias("short_codes"), "probs", likely_labels(data.labels).alias("predicted")
     )
 
 
@@ -339,6 +322,6 @@ def _model_folder(spark: SparkSession, task: OutcomeTask, output_dir: str | None
 def _ensure_model(spark: SparkSession, task: OutcomeTask, settings: Settings, input_dir: str, output_dir: str | None):
     model_dir = files.join(_model_folder(spark, task, output_dir, Hospital(spark, input_dir).fingerprint), "model")
     if not is_saved(spark, model_dir):
-        data = _training_data(spark, task, input_dir, splits=[TRAIN])
+        data = training_data(spark, task, input_dir, splits=[TRAIN])
         fit_and_save(data.rows, data.labels, settings, model_dir)
     return model_dir

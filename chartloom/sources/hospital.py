@@ -43,6 +43,11 @@ class Hospital:
     exports_only: bool = False
     _exports: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
+    def has_notes(self) -> bool:
+        """Whether the folder holds the notes, as a table or as an export."""
+        exported = files.has_match(self.spark, files.join(self.folder, f"{NOTES_EXPORT}*"))
+        return exported or self._is_stored("note_events")
+
     def notes(self) -> DataFrame:
         """Every note."""
         return self._read("note_events", NOTES_EXPORT)

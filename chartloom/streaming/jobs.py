@@ -6,6 +6,7 @@ caught up. Run again, it resumes where it left off. No row is ever too late, so
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +15,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from chartloom.functions.codes import CODE_SYSTEMS
 from chartloom.functions.text import strip
 from chartloom.metrics.logged import OutputLog
-from chartloom.models.experiment import load_classifier, with_class_probabilities
+from chartloom.models.experiment import load_classifier, with_predictions
 from chartloom.operators import labels
 from chartloom.operators.chunks import MAX_CHUNK_SIZE, ChunkSizes, chunk_rows
 from chartloom.operators.notes import REPORT_DESCRIPTION, cut_to_admission, discharge_summaries
 from chartloom.operators.relational import union_sources
 from chartloom.runtime import files
-from chartloom.runtime.workspace import output_folder
+from chartloom.runtime.workspace import output_folder, store
 from chartloom.sources.hospital import Hospital
 from chartloom.sources.pair_corpus import CorpusTable, complete_records, incomplete_records
 from chartloom.sources.tables import SCHEMAS
@@ -38,7 +39,11 @@ class Arrivals:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The stream of a table's rows, with its declared schema."""
-        reader = spark.readStream.schema(SCHEMAS[table])
+        return self.read_columns(spark, SCHEMAS[table])
+
+    def read_columns(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The stream of any declared columns."""
+        reader = spark.readStream.schema(schema)
         return reader.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True).parquet(self.folder)
 
     def run(self, folder: str, writer: DataStreamWriter) -> None:
@@ -60,6 +65,17 @@ class Arrivals:
         self.run(folder, rows.writeStream.format("parquet").option("path", path))
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
+    def append_batches(self, folder: str, rows: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The same for what only a batch job can make of the rows. A replayed batch replaces its own folder."""
+        spark, path = rows.sparkSession, files.join(folder, "table")
+
+        def write(arrived: DataFrame, batch: int) -> None:
+            store(transform(arrived), files.join(path, f"batch={batch}"))
+
+        files.touch(spark, files.join(path, "_STARTED"))
+        self.for_each_batch(folder, rows, write)
+        return spark.read.schema(transform(spark.createDataFrame([], rows.schema)).schema).parquet(path).drop("batch")
+
 
 def keep_summaries_current(
     spark: SparkSession, arrivals: Arrivals, output_dir: str | None = None, *, admissions_dir: str
@@ -137,8 +153,28 @@ def append_corpus_chunks(
 def append_note_scores(
     spark: SparkSession, arrivals: Arrivals, output_dir: str | None = None, *, model_dir: str
 ) -> DataFrame:
-    """Score each arriving discharge report on its own with a saved model, from its admission sections."""
+    """Score each arriving discharge report on its own with any saved model, from its admission sections."""
     reports = discharge_summaries(arrivals.read(spark, "note_events")).where(F.col("description") == REPORT_DESCRIPTION)
     texts = cut_to_admission(reports.select("row_id", "hadm_id", strip("text").alias("text")))
-    scores = with_class_probabilities(load_classifier(spark, model_dir), texts)
-    return arrivals.append(output_folder(spark, output_dir, "note_scores"), scores)
+    return _append_predictions(arrivals, output_folder(spark, output_dir, "note_scores"), texts, model_dir)
+
+
+def append_predictions(
+    spark: SparkSession,
+    arrivals: Arrivals,
+    output_dir: str | None = None,
+    *,
+    model_dir: str,
+    name: str = "predictions",
+    key: str = "hadm_id bigint",
+) -> DataFrame:
+    """Give each arriving ``text``, with its ``key`` columns, the predictions that ``predict_labels`` would give it."""
+    texts = arrivals.read_columns(spark, f"{key}, text string")
+    return _append_predictions(arrivals, output_folder(spark, output_dir, name), texts, model_dir)
+
+
+def _append_predictions(arrivals: Arrivals, folder: str, texts: DataFrame, model_dir: str) -> DataFrame:
+    model = load_classifier(texts.sparkSession, model_dir)
+    if model.scores_in_row:
+        return arrivals.append(folder, with_predictions(model, texts))
+    return arrivals.append_batches(folder, texts, partial(with_predictions, model))

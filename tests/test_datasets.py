@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from chartloom.models.config import TaskConfig
-from chartloom.plans import datasets, notes, pairs, training
+from chartloom.plans import datasets, early_stopping, notes, pairs
 from chartloom.sources.hospital import Hospital
 from tests.support import assert_same_rows, csv_rows, part_texts, rows_of, spark_settings, write_files
 
@@ -106,6 +106,6 @@ def test_restartable_jobs_start_anew_after_the_roster_is_drawn_again(spark, tabl
         assert all(row.split == splits[row.subject_id] for row in mortality)
         corpus = pairs.build_pretraining_corpus(spark, str(folder), output).where("source = 'hospital'")
         assert {splits[patients[int(row.doc_key)]] for row in corpus.collect()} == {"train"}
-        return training.train_with_early_stopping(spark, str(folder), output, max_epochs=1).first().train_loss
+        return early_stopping.train_with_early_stopping(spark, str(folder), output, max_epochs=1).first().train_loss
 
     assert run(seed=1) != run(seed=2)

@@ -2,24 +2,25 @@
 
 import json
 import random
+import re
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from chartloom.metrics.selection import EarlyStopping, Objective
 from chartloom.models.config import TaskConfig
-from chartloom.models.experiment import fit_and_save, with_class_probabilities
+from chartloom.models.descent import Descent
+from chartloom.models.experiment import fit_and_save, load_classifier, with_predictions
 from chartloom.models.linear import LinearSettings
 from chartloom.models.multilabel import NaiveBayesSettings
 from chartloom.models.network import score_encoded
-from chartloom.models.stepwise import StepwiseTrainer
-from chartloom.models.terms import feature_hashes, with_terms
+from chartloom.models.terms import with_terms
 from chartloom.operators.encoding import Encoding
-from chartloom.plans import pretraining, records, training
+from chartloom.plans import early_stopping, pretraining, records, training
 from chartloom.plans.examples_sql import ENCODED_ADMISSION_NOTES
-from tests.support import data_dir, json_rows, part_texts, run_sql, table_rows, write_files
+from chartloom.runtime.workspace import stage
+from tests.support import data_dir, json_rows, part_texts, plan_text, run_sql, table_rows, write_files
 
 CLUES = {"flu": "Fever", "cut": "wound", "cold": "sneezes"}
 
@@ -43,7 +44,7 @@ def texts(spark, *values: str | None):
 def test_a_linear_model_learns_clues_and_keeps_a_place_for_an_unseen_class(spark, tmp_path):
     rows = dataset(spark, ["flu", "cut", "cold", "unlisted"] * 60)
     model = fit_and_save(rows, ["flu", "unseen", "cut", "cold"], LinearSettings(), str(tmp_path))
-    scored = with_class_probabilities(model, texts(spark, "FEVER!", "a wound", "sneezes", "", None)).collect()
+    scored = with_predictions(model, texts(spark, "FEVER!", "a wound", "sneezes", "", None)).collect()
     assert [row.prediction for row in scored[:3]] == [0, 2, 3]
     assert all(sum(row.probs) == pytest.approx(1) and row.probs[1] < 1e-9 for row in scored)
 
@@ -51,21 +52,21 @@ def test_a_linear_model_learns_clues_and_keeps_a_place_for_an_unseen_class(spark
 @pytest.mark.parametrize("truths, probs", [([], [0.5, 0.5]), (["cut"] * 3, [0, 1])])
 def test_too_few_classes_give_a_constant_model(spark, tmp_path, truths, probs):
     model = fit_and_save(dataset(spark, truths), ["flu", "cut"], LinearSettings(), str(tmp_path))
-    assert with_class_probabilities(model, texts(spark, "fever")).first().probs == pytest.approx(probs)
+    assert with_predictions(model, texts(spark, "fever")).first().probs == pytest.approx(probs)
 
 
 @pytest.mark.parametrize("balance, rare_share", [(True, 0.5), (False, 0.1)])
 def test_balancing_removes_the_prior_of_the_classes(spark, tmp_path, balance, rare_share):
     rows = dataset(spark, ["common"] * 360 + ["rare"] * 40)
     model = fit_and_save(rows, ["common", "rare"], LinearSettings(balance, regularization=10), str(tmp_path))
-    assert with_class_probabilities(model, texts(spark, "")).first().probs[1] == pytest.approx(rare_share, abs=0.02)
+    assert with_predictions(model, texts(spark, "")).first().probs[1] == pytest.approx(rare_share, abs=0.02)
 
 
 def test_equal_texts_get_equal_scores_wherever_they_are_in_a_batch(spark, tmp_path):
     settings = LinearSettings(regularization=0.01, l1_share=0)
     model = fit_and_save(dataset(spark, ["flu", "cut"] * 50), ["flu", "cut"], settings, str(tmp_path))
     text = " ".join(f"word{number}" for number in range(37))
-    assert with_class_probabilities(model, texts(spark, *[text] * 3000)).distinct().count() == 1
+    assert with_predictions(model, texts(spark, *[text] * 3000)).distinct().count() == 1
 
 
 def test_a_multilabel_model_ties_each_label_to_its_own_clue(spark, tmp_path):
@@ -81,38 +82,6 @@ def test_a_multilabel_model_ties_each_label_to_its_own_clue(spark, tmp_path):
     assert (restricted[:, 0] == logits[:, 3]).all() and (restricted[:, 1] < 0).all()
 
 
-def test_interrupted_training_resumes_to_the_same_history(spark, tmp_path, monkeypatch):
-    rows = dataset(spark, ["flu", "other", "other"] * 30)
-    stopping, one_pass, passes = EarlyStopping(patience=2), StepwiseTrainer._gradient_and_loss, []
-
-    def trainer(folder: str, n_partitions: int) -> StepwiseTrainer:
-        return StepwiseTrainer(rows.repartition(n_partitions), rows, ["other", "flu"], str(tmp_path / folder), "run")
-
-    def counted_pass(self, weights):
-        passes.append(weights)
-        if len(passes) == 5:
-            raise OSError("stopped")
-        return one_pass(self, weights)
-
-    uninterrupted = trainer("whole", 1)
-    history = uninterrupted.train(stopping, 20)
-    assert [epoch.improved for epoch in history[-4:]] == [True, False, False, False]
-
-    monkeypatch.setattr(StepwiseTrainer, "_gradient_and_loss", counted_pass)
-    with pytest.raises(OSError):
-        trainer("resumed", 2).train(stopping, 20)
-    resumed = trainer("resumed", 3)
-    assert resumed.train(stopping, 20) == history
-    assert len(passes) == len(history) + 2
-    assert np.array_equal(resumed.best_model().weights, uninterrupted.best_model().weights)
-
-
-def test_training_ends_at_the_epoch_limit_and_never_improves_without_an_auc(spark, tmp_path):
-    train, val = dataset(spark, ["flu", "cut"]), dataset(spark, ["flu"])
-    trainer = StepwiseTrainer(train, val, ["cut", "flu"], str(tmp_path), "run")
-    assert [(epoch.val_auc, epoch.improved) for epoch in trainer.train(EarlyStopping(), 2)] == [(None, False)] * 2
-
-
 @pytest.fixture
 def config_file(tmp_path) -> str:
     source = random.Random(0)
@@ -157,11 +126,11 @@ def test_a_configured_multilabel_task_can_be_tuned(spark, config_file, tmp_path)
 def test_a_finished_run_with_early_stopping_is_not_trained_again(spark, config_file, tmp_path, monkeypatch):
     def epochs() -> list:
         options = {"config": config_file, "stopping": EarlyStopping(patience=1)}
-        return training.train_with_early_stopping(spark, output_dir=str(tmp_path), **options).collect()
+        return early_stopping.train_with_early_stopping(spark, output_dir=str(tmp_path), **options).collect()
 
     first = epochs()
     assert [(row.val_auc, row.is_kept) for row in first] == [(1, True), (1, False), (1, False)]
-    monkeypatch.delattr(StepwiseTrainer, "_gradient_and_loss")
+    monkeypatch.delattr(Descent, "_gradient_and_losses")
     assert epochs() == first
 
 
@@ -189,10 +158,27 @@ def test_the_supplied_network_sees_the_encoded_notes(spark):
     assert probs == pytest.approx(weights / weights.sum(axis=1, keepdims=True), abs=1e-5)
 
 
-def test_terms_are_hashed_as_spark_hashes_them(spark):
-    terms = [0, 1, -1, 2**31 - 1, -(2**31), 123456789]
-    expected = spark.range(1).select(F.transform(F.lit(terms), lambda term: F.hash(term))).first()[0]
-    assert feature_hashes(pa.array([[7], terms, []], pa.list_(pa.int32()))[1:]).to_pylist() == [expected, []]
+def test_clues_keep_their_own_weights_among_a_million_distinct_words(spark, tmp_path):
+    # Every word but the 40 clues stands in two rows, one of each class.
+    noise_words = "array_join(transform(sequence(0, 499), n -> concat('w', id div 2, 'x', n)), ' ')"
+    columns = "'train' AS split", "string(id % 2) AS truth", f"concat({noise_words}, ' clue', id % 40) AS text"
+    rows = stage(with_terms(spark.range(0, 4000, 1, 4).selectExpr(*columns)), "wide")
+    model = fit_and_save(rows, ["0", "1"], LinearSettings(tolerance=1e-3), str(tmp_path))
+    assert model.regression.numFeatures == 1_000_040 and model.regression.coefficients.numNonzeros() == 40
+    scored = with_predictions(model, spark.range(40).selectExpr("id", "concat('new w7x7 clue', id) AS text"))
+    assert all(row.prediction == row.id % 2 for row in scored.collect())
+    assert not re.search("Python|Arrow|Exchange", plan_text(scored))
+
+
+def test_document_frequencies_come_from_the_train_rows_and_a_cut_vocabulary_is_reported(spark, tmp_path, caplog):
+    rows = [("train", "ab"[n % 2], f"all once{n} {'half' * (n < 6)} {'few' * (n < 2)}") for n in range(12)]
+    rows += [("val", "a", "few")] * 5
+    rows = with_terms(spark.createDataFrame(rows, "split string, truth string, text string"))
+    model = fit_and_save(rows, ["a", "b"], LinearSettings(), str(tmp_path))
+    assert model.frequencies.docFreq == [6, 2] and "vocabulary" not in caplog.text
+    assert fit_and_save(rows, ["a", "b"], LinearSettings(max_weights=1), str(tmp_path)).frequencies.docFreq == [6]
+    assert "cut to its 1 most frequent terms" in caplog.text
+    assert fit_and_save(rows, ["a", "b"], LinearSettings(min_documents=7), str(tmp_path)).regression is None
 
 
 def test_a_fit_converges_or_says_that_it_did_not(spark, tmp_path, caplog):
@@ -209,9 +195,12 @@ def test_a_label_keeps_any_number_of_telling_terms(spark, tmp_path, monkeypatch)
     rows = with_terms(spark.createDataFrame(rows, "id int, split string, truth string, text string"))
     model = fit_and_save(rows, ["flu"], NaiveBayesSettings(), str(tmp_path))
     assert model.weights.count() == 250
-    by_broadcast = sorted(model.score(rows).collect())
+    in_row = sorted(model.score(rows).collect())
+    monkeypatch.setattr("chartloom.models.term_weights.MAX_WEIGHTS_IN_TASK", 249)
+    model = load_classifier(spark, str(tmp_path))
+    assert not model.scores_in_row and sorted(model.score(rows).collect()) == in_row
     monkeypatch.setattr("chartloom.operators.skew.MAX_BROADCAST_ROWS", 0)
-    assert sorted(model.score(rows).collect()) == by_broadcast
+    assert sorted(model.score(rows).collect()) == in_row
 
 
 @pytest.mark.parametrize(
@@ -233,7 +222,8 @@ def test_tuning_and_early_stopping_can_choose_by_the_lowest_loss(spark, config_f
     objective = Objective("loss", "min")
     trials = training.tune_classifier(spark, config=config_file, n_trials=3, objective=objective).collect()
     assert [trial.val_score for trial in trials if trial.is_best] == [min(trial.val_score for trial in trials)]
-    epochs = training.train_with_early_stopping(spark, config=config_file, max_epochs=4, objective=objective).collect()
+    options = {"config": config_file, "max_epochs": 4, "objective": objective}
+    epochs = early_stopping.train_with_early_stopping(spark, **options).collect()
     (kept,) = [epoch for epoch in epochs if epoch.is_kept]
     assert kept.epoch > 1 and kept.val_score == pytest.approx(min(epoch.val_score for epoch in epochs), abs=1e-4)
 

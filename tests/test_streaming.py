@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from chartloom.metrics.logged import OutputLog
-from chartloom.models.experiment import load_classifier, with_class_probabilities
+from chartloom.models.experiment import load_classifier, with_predictions
 from chartloom.plans import training
 from chartloom.plans.datasets_sql import LENGTH_OF_STAY_DATASET
 from chartloom.plans.examples_sql import FIXED_CHUNKS
@@ -141,7 +141,7 @@ def test_arriving_reports_get_the_scores_of_the_saved_model(spark, odd_tables, t
     scores = jobs.append_note_scores(spark, feed.deliver(2), str(tmp_path), model_dir=model_dir).collect()
     assert sorted(row.row_id for row in scores) == [1, 4, 5, 6, 7, 8, 10, 11, 12, 14, 16, 17, 18, 19, 23, 24]
 
-    in_batch = with_class_probabilities(load_classifier(spark, model_dir), admission_notes(spark, odd_tables))
+    in_batch = with_predictions(load_classifier(spark, model_dir), admission_notes(spark, odd_tables))
     probs = {row.row_id: row.probs for row in scores}
     assert probs[7] == probs[8] == in_batch.where("hadm_id = 6").first().probs
 
