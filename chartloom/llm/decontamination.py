@@ -2,12 +2,13 @@
 
 A seed is a run of as many words as the shortest tile. One pass over the corpus keeps only the seeds that the benchmark
 may hold, so no text is shuffled for the search. Documents and items are then joined on their shared seeds. Every tile
-lies within those, so a pair is tiled from them alone, however long the document is.
+lies within those, so a pair is tiled from them alone, however long the document is. Each side has one row per distinct
+seed, and places at even steps are kept as ranges, so a table of a million zeros is a single short row.
 """
 
 import string
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,8 +26,8 @@ from chartloom.operators.skew import look_up, salted_join
 from chartloom.runtime.workspace import stage
 
 _TILES = "array<struct<item_start: int, doc_start: int, length: int>>"
-_ITEM_SEEDS = "array<struct<seed: bigint, start: int, words: array<bigint>, n_words: int>>"
-_DOCUMENT_SEEDS = "array<struct<seed: bigint, places: array<int>>>"
+_ITEM_SEEDS = "array<struct<seed: bigint, starts: array<int>, words: array<bigint>, n_words: int>>"
+_DOCUMENT_SEEDS = "array<struct<seed: bigint, places: array<struct<start: int, stop: int, step: int>>>>"
 _TEXTS_AT_ONCE = 500
 _MAX_FILTER_BITS = 28
 _SPARE_FILTER_BITS = 12
@@ -82,7 +83,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, tiling: Tiling) -> DataFr
     pairs = stage(_candidates(doc_seeds, item_seeds, tiling), "tiling-pairs")
     shared = salted_join(pairs, item_seeds, "item", by="key").join(doc_seeds, ["key", "seed"])
     gathered = shared.groupBy("key", "item", "n_words", "needed")
-    gathered = gathered.agg(F.collect_list(F.struct("words", "start", "places")).alias("seeds"))
+    gathered = gathered.agg(F.collect_list(F.struct("words", "starts", "places")).alias("seeds"))
     tile_lists = to_arrow_type(DataType.fromDDL(_TILES))
 
     @F.arrow_udf(_TILES)
@@ -98,15 +99,18 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, tiling: Tiling) -> DataFr
 def _tile(seeds: Sequence[dict]) -> list[Tile]:
     """Tile the parts of an item and a document that their shared seeds cover."""
 
-    def excerpt(runs: Iterable[tuple[int, list[int]]], gap: int) -> tuple[np.ndarray, np.ndarray]:
-        covered = {place: word for start, words in runs for place, word in enumerate(words, start)}
-        places, words = np.array(sorted(covered.items())).T
+    def excerpt(starts: list[np.ndarray], gap: int) -> tuple[np.ndarray, np.ndarray]:
+        covered = np.concatenate(starts).astype(np.int32)[:, None] + np.arange(words.shape[1], dtype=np.int32)
+        places, uses = np.unique(covered, return_index=True)
+        seed_numbers = np.cumsum(list(map(len, starts))).searchsorted(uses // words.shape[1], "right")
         gaps = np.flatnonzero(np.diff(places) > 1) + 1
-        return np.insert(words, gaps, gap), np.insert(places, gaps, -1)
+        return np.insert(words[seed_numbers, uses % words.shape[1]], gaps, gap), np.insert(places, gaps, -1)
 
-    item, in_item = excerpt(((seed["start"], seed["words"]) for seed in seeds), gap=0)
-    document, in_document = excerpt(((place, seed["words"]) for seed in seeds for place in seed["places"]), gap=1)
-    found = greedy_tiles(item, document, min_match=len(seeds[0]["words"]))
+    words = np.array([seed["words"] for seed in seeds])
+    ranges = [[np.arange(**own) for own in seed["places"]] for seed in seeds]
+    item, in_item = excerpt([seed["starts"] for seed in seeds], gap=0)
+    document, in_document = excerpt(list(map(np.concatenate, ranges)), gap=1)
+    found = greedy_tiles(item, document, min_match=words.shape[1])
     return sorted(Tile(in_item[i], in_document[d], length) for i, d, length in found)
 
 
@@ -120,12 +124,14 @@ def _word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _item_seeds(benchmark: DataFrame, tiling: Tiling) -> DataFrame:
-    """Each ``seed`` of each ``item`` with its ``start`` and ``words``, and the covered words ``needed`` for a leak."""
+    """Each ``seed`` of each ``item`` with its ``starts`` and ``words``, and the covered words ``needed`` for a leak."""
     seed_lists = to_arrow_type(DataType.fromDDL(_ITEM_SEEDS))
 
     def seeds_of(words: np.ndarray) -> list[tuple]:
-        seeds = enumerate(window_hashes(words, tiling.min_match))
-        return [(seed, start, words[start : start + tiling.min_match], len(words)) for start, seed in seeds]
+        starts = defaultdict(list)
+        for start, seed in enumerate(window_hashes(words, tiling.min_match).tolist()):
+            starts[seed].append(start)
+        return [(seed, own, words[own[0] : own[0] + tiling.min_match], len(words)) for seed, own in starts.items()]
 
     @F.arrow_udf(_ITEM_SEEDS)
     def item_seeds(texts: pa.Array) -> pa.Array:
@@ -157,8 +163,8 @@ def _document_seeds(documents: DataFrame, seed_filter: np.ndarray, tiling: Tilin
         seeds = window_hashes(words, tiling.min_match)
         slots = (seeds.view(np.uint64) >> unused_bits).view(np.int64)
         hits, places = np.flatnonzero(bitmap.value[slots >> 6] >> (slots & 63) & 1), defaultdict(list)
-        for place, seed in zip(hits.tolist(), seeds[hits].tolist()):
-            places[seed].append(place)
+        for place, seed in zip(memoryview(hits), memoryview(seeds[hits])):
+            _add_place(places[seed], place)
         return list(places.items())
 
     @F.arrow_udf(_DOCUMENT_SEEDS)
@@ -169,6 +175,15 @@ def _document_seeds(documents: DataFrame, seed_filter: np.ndarray, tiling: Tilin
     return found.where(F.isnotnull("seed")).dropDuplicates(["key", "seed"])
 
 
+def _add_place(ranges: list[tuple[int, int, int]], place: int) -> None:
+    """Lengthen the last of some ranges to take in a later place, if its steps lead there, or else begin a new one."""
+    start, stop, step = ranges[-1] if ranges else (None, 0, 0)
+    if start == stop - 1 or place == stop - 1 + step:
+        ranges[-1] = start, place + 1, place + 1 - stop
+    else:
+        ranges.append((place, place + 1, 1))
+
+
 def _valid_text() -> Column:
     return F.make_valid_utf8(or_empty("text")).alias("text")
 
@@ -180,6 +195,7 @@ def _candidates(doc_seeds: DataFrame, item_seeds: DataFrame, tiling: Tiling) ->
     So a stock phrase that many items and documents share makes no pairs, and yet no leak is missed.
     """
     ranked = salted_join(item_seeds, doc_seeds.groupBy("seed").count(), "seed", by="item")
+    ranked = ranked.select("item", "seed", "count", "needed", F.explode("starts").alias("start"))
     covered = ranked.withColumn("word", F.explode(F.sequence("start", F.col("start") + tiling.min_match - 1)))
     widespread_first = F.desc("count"), F.col("seed")
     is_new = F.row_number().over(Window.partitionBy("item", "word").orderBy(*widespread_first)) == 1

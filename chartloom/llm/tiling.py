@@ -1,7 +1,6 @@
 """Greedy string tiling by running Karp-Rabin matching (Wise, 1993), on arrays of 64-bit word hashes."""
 
-import heapq
-from collections import defaultdict
+from bisect import bisect_left
 from typing import NamedTuple
 
 import numpy as np
@@ -28,47 +27,52 @@ def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
 
 
 def greedy_tiles(item: np.ndarray, document: np.ndarray, min_match: int) -> list[Tile]:
-    """Mark the longest shared run of unmarked words, the earliest on ties, until none has ``min_match`` words."""
-    free_item, free_document = np.ones(len(item), bool), np.ones(len(document), bool)
-    tiles: list[Tile] = []
-    search_length = 2 * max(min(len(item), len(document)), min_match)
-    while search_length > min_match and free_item.sum() >= min_match:
-        search_length = max(search_length // 2, min_match)
-        matches = _maximal_matches(item, document, free_item, free_document, search_length)
-        queue = sorted((-match.length, match) for match in matches)
-        while queue:
-            i, d, length = match = heapq.heappop(queue)[1]
-            is_free = free_item[i : i + length] & free_document[d : d + length]
-            if is_free.all():
-                free_item[i : i + length] = free_document[d : d + length] = False
-                tiles.append(match)
-                continue
-            for start, end in np.flatnonzero(np.diff(is_free, prepend=False, append=False)).reshape(-1, 2).tolist():
-                if end - start >= search_length:
-                    heapq.heappush(queue, (start - end, Tile(i + start, d + start, end - start)))
+    """Mark the longest shared run of unmarked words, the earliest on ties, until none has ``min_match`` words.
+
+    That length is found by bisection, each step a scan of both texts' window hashes. Matches are never listed in pairs,
+    so a text that repeats itself costs no more than another.
+    """
+    texts, tiles = (_Marked(item), _Marked(document)), []
+
+    def shares_none(length: int) -> bool:
+        own, other = (text.free_windows(length)[1] for text in texts)
+        own.sort()
+        return not (len(own) and (own.take(own.searchsorted(other), mode="clip") == other).any())
+
+    lengths = range(min_match, min(len(item), len(document)) + 1)
+    while lengths and not shares_none(min_match):
+        longest = lengths[bisect_left(lengths, True, key=shares_none) - 1] if shares_none(lengths[-1]) else lengths[-1]
+        tiles += _mark_matches(*texts, longest)
+        lengths = range(min_match, longest)
     return tiles
 
 
-def _maximal_matches(
-    item: np.ndarray, document: np.ndarray, free_item: np.ndarray, free_document: np.ndarray, length: int
-) -> list[Tile]:
-    """The shared unmarked runs of ``length`` words or more that cannot be extended at either end."""
+class _Marked:
+    """A text's words, and which of them no tile covers yet."""
+
+    def __init__(self, words: np.ndarray):
+        self.words, self.is_free = words, np.ones(len(words), bool)
 
-    def free_windows(words: np.ndarray, is_free: np.ndarray) -> zip:
-        n_free = np.concatenate([[0], is_free.cumsum()])
+    def free_windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and hashes of the windows that hold no marked word."""
+        n_free = np.concatenate([[0], self.is_free.cumsum()])
         starts = np.flatnonzero(n_free[length:] - n_free[:-length] == length)
-        return zip(starts.tolist(), window_hashes(words, length)[starts].tolist())
-
-    item_starts = defaultdict(list)
-    for i, window in free_windows(item, free_item):
-        item_starts[window].append(i)
-    matches = []
-    for d, window in free_windows(document, free_document):
-        for i in item_starts.get(window, ()):
-            if i and d and free_item[i - 1] and free_document[d - 1] and item[i - 1] == document[d - 1]:
-                continue
-            room = min(len(item) - i, len(document) - d)
-            own, other = slice(i, i + room), slice(d, d + room)
-            agrees = (item[own] == document[other]) & free_item[own] & free_document[other]
-            matches.append(Tile(i, d, room if agrees.all() else int(agrees.argmin())))
-    return [match for match in matches if match.length >= length]
+        return starts, window_hashes(self.words, length)[starts]
+
+
+def _mark_matches(item: _Marked, document: _Marked, length: int) -> list[Tile]:
+    """Give each free window of the item in turn the first equal one of the document that is still free."""
+    (starts, hashes), (places, candidates) = item.free_windows(length), document.free_windows(length)
+    order = np.argsort(candidates, kind="stable")
+    firsts, ends = (candidates[order].searchsorted(hashes, side).tolist() for side in ("left", "right"))
+    untried, tiles = {}, []
+    for i, first, end in zip(starts.tolist(), firsts, ends):
+        if first == end or not item.is_free[own := slice(i, i + length)].all():
+            continue
+        for rank in untried.setdefault(first, iter(range(first, end))):
+            other = slice(d := int(places[order[rank]]), d + length)
+            if document.is_free[other].all() and np.array_equal(item.words[own], document.words[other]):
+                item.is_free[own] = document.is_free[other] = False
+                tiles.append(Tile(i, d, length))
+                break
+    return tiles
