@@ -2,9 +2,10 @@
 
 A name or a word can be copied from the code around it or from a dictionary of identifiers, so Zstandard needs few
 extra bytes for it. A key or password is random and needs about as many as it has characters. Such strings are reported
-where they follow a sensitive word.
+where they follow a sensitive word, on its line or as a value that starts on the next and may run on over many.
 """
 
+import math
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -30,6 +31,8 @@ NOVEL = "novel"
 
 # Words after which a random string is likely to be a secret.
 SENSITIVE_WORDS = ("auth", "bearer", "credential", "key", "passphrase", "passw", "private", "pwd", "secret", "token")
+# With these after it, a sensitive word is still a name of its own, such as "password".
+_NAME_ENDINGS = (b"", b"s", b"d", b"ord")
 
 # Common parts of identifiers in code and configuration files.
 COMMON_IDENTIFIERS = """
@@ -45,14 +48,24 @@ username validate validator value variable version your
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_~-]+(?:[.!@#$%^&*][A-Za-z0-9+/_~-]+)*")
 # Running text never has a digit beside a letter, or a capital after a small letter.
 _NOT_PROSE = re.compile(r"[0-9][A-Za-z]|[A-Za-z][0-9]|[a-z][A-Z]")
+# What stands between a name and its value.
+_SEPARATOR = re.compile(r"""[\s"'`:=|>(\[{\\-]*+""")
+# The end of a line whose value is still to come, with any header lines of a key block, up to that value.
+_LINE_LEFT_OPEN = re.compile(r"""[ \t\r]*+\n(?:[A-Z][A-Za-z-]++: .*+\n)*+\s*+["']?""")
+# The break between two lines of one value, also as it is escaped in JSON.
+_LINE_BREAK = re.compile(r"""\\n|["']?\r?\n[ \t]*+["']?""")
+# How much a random small letter tells, next to a random character of Base64.
+_SMALL_LETTER_SHARE = math.log(26, 64)
 
 
 @dataclass(frozen=True)
 class Novelty:
     """What makes a string a secret when no pattern knows it.
 
-    It has ``min_length`` characters, starts within ``reach`` characters after a sensitive word of its line, and adds
-    ``min_bytes_per_char`` to the compressed size of the ``context`` characters on either side.
+    It has ``min_length`` characters and adds ``min_bytes_per_char`` to the compressed size of the ``context``
+    characters on either side. It starts within ``reach`` characters after a sensitive word of its line, or opens the
+    line after a name without a value or after another secret. One that could be a word must be the value itself, and
+    needs to add less, as it has fewer letters to choose from.
     """
 
     min_length: int = 16
@@ -80,11 +93,7 @@ class SecretScanner:
         is_known = bytearray(len(text))
         for _, start, end in spans:
             is_known[start:end] = b"\1" * (end - start)
-        for start, end in self._candidates(text):
-            if all(is_known[start:end]):
-                continue
-            if self.bytes_per_char(text, start, end) >= self.novelty.min_bytes_per_char:
-                spans.append((NOVEL, start, end))
+        spans += [(NOVEL, start, end) for start, end in self._novel_spans(text) if not all(is_known[start:end])]
         return sorted(spans, key=lambda span: span[1])
 
     def bytes_per_char(self, text: str, start: int, end: int) -> float:
@@ -103,18 +112,44 @@ class SecretScanner:
         dictionary.precompute_compress(level=19)
         return zstandard.ZstdCompressor(level=19, dict_data=dictionary, write_content_size=False, write_dict_id=False)
 
-    def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
+    def _novel_spans(self, text: str) -> Iterator[tuple[int, int]]:
         # One byte per character, so that places agree with those in the text.
         lowered = text.encode("ascii", "replace").lower()
-        cues = sorted(cue.end() for word in SENSITIVE_WORDS for cue in re.finditer(word.encode() + rb"\w*", lowered))
+        cues = [cue for word in SENSITIVE_WORDS for cue in re.finditer(word.encode() + rb"(\w*)", lowered)]
+        value_starts = {_SEPARATOR.match(text, cue.end()).end() for cue in cues if cue[1] in _NAME_ENDINGS}
         place = 0
-        for cue in cues:
-            limit = cue + len(text[cue : cue + self.novelty.reach].partition("\n")[0])
-            place = max(place, cue)
+        for cue in sorted(cues, key=re.Match.end):
+            place, limit = max(place, cue.end()), self._end_of_reach(text, cue.end())
             while place < limit and (match := _CANDIDATE.search(text, place)) and match.start() < limit:
                 place = match.end()
-                if len(match[0]) >= self.novelty.min_length and _NOT_PROSE.search(match[0]):
-                    yield match.span()
+                if self._is_novel(match, is_value=match.start() in value_starts):
+                    lines = list(self._lines_of_value(match))
+                    place = lines[-1][1]
+                    yield from lines
+
+    def _end_of_reach(self, text: str, cue: int) -> int:
+        near = text[cue : cue + self.novelty.reach].partition("\n")[0].rstrip()
+        goes_on = _SEPARATOR.fullmatch(near[-1:]) and _LINE_LEFT_OPEN.match(text, cue + len(near))
+        return goes_on.end() + 1 if goes_on else cue + len(near)
+
+    def _is_novel(self, match: re.Match, is_value: bool = False) -> bool:
+        could_be_word = not _NOT_PROSE.search(match[0])
+        if len(match[0]) < self.novelty.min_length or (could_be_word and not (is_value and match[0].isalpha())):
+            return False
+        least = self.novelty.min_bytes_per_char * (_SMALL_LETTER_SHARE if could_be_word else 1)
+        return self.bytes_per_char(match.string, *match.span()) >= least
+
+    def _lines_of_value(self, line: re.Match) -> Iterator[tuple[int, int]]:
+        """The span of a secret, and of each further line that it runs over. The last line of a block may be short."""
+        text, n_lines = line.string, 0
+        while True:
+            yield line.span()
+            n_lines, line_break = n_lines + 1, _LINE_BREAK.match(text, line.end())
+            if not (line := line_break and _CANDIDATE.match(text, line_break.end())) or line[0].startswith("--"):
+                return
+            is_last = n_lines > 1 and text.startswith(("=", "\n-", "\r\n-", "\\n-"), line.end())
+            if not (self._is_novel(line) or (is_last and len(line[0]) < self.novelty.min_length)):
+                return
 
 
 def scan_secrets(

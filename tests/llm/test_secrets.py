@@ -1,11 +1,13 @@
 """Secret scans against the plain patterns, and compression novelty on keys and names. All keys here are made up."""
 
+import base64
 import hashlib
 import random
 import re
 import string
 
 import pytest
+import zstandard
 
 from chartloom.llm import queries
 from chartloom.llm.secrets import SecretScanner, frequent_identifiers, identifier_dictionary, scan_secrets
@@ -66,6 +68,37 @@ def test_names_words_and_strings_out_of_context_are_left_alone(text):
     assert found_in(text) == []
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\\n"])
+@pytest.mark.parametrize("n_bytes", [915, 916, 950])
+def test_every_line_of_a_key_block_is_reported(line_end, n_bytes):
+    lines = re.findall(".{1,64}", base64.b64encode(random.Random(0).randbytes(n_bytes)).decode())
+    block = line_end.join(["-----BEGIN RSA PRIVATE KEY-----", *lines, "-----END RSA PRIVATE KEY-----"])
+    found = found_in(f"{prose(1)}\n{block}\n{prose(2)}")
+    assert len(found) == 20 and all(span.endswith(line.rstrip("=")) for span, line in zip(found, lines))
+
+
+@pytest.mark.parametrize("form", ["Authorization: Bearer {}", "client_secret:\n  {}", 'passphrase = (\r\n\t"{}")'])
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_letters, string.ascii_lowercase + "234567"])
+def test_most_secrets_of_any_alphabet_are_found_also_on_the_next_line(form, letters):
+    keys = ["".join(random.Random(seed).choices(letters, k=20 + seed % 30)) for seed in range(100)]
+    found = [found_in(f"{prose(seed, seed)}\n{form.format(key)}\n{prose(-seed)}") for seed, key in enumerate(keys)]
+    assert all(spans in ([], [key]) for spans, key in zip(found, keys)) and sum(map(len, found)) >= 90
+
+
+def test_novelty_is_the_growth_of_the_compressed_surroundings():
+    primer = zstandard.ZstdCompressionDict(SCANNER.dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    draws, compress = random.Random(0), zstandard.ZstdCompressor(level=19, dict_data=primer).compress
+    parts, outcomes = ["Manager", "Session", "Provider", "aA1aA1aA1", *(made_up_key(n, 9) for n in range(40))], set()
+    for seed in range(200):
+        value = "x9" + "".join(draws.choices(parts, [10] * 4 + [1] * 40, k=3))
+        before, after = f"{prose(seed, 20)} bearer ", f" {prose(-seed, 20)}"
+        around = f"{' ' * 64}{after}\n{before}".encode()
+        is_novel = len(compress(around + value.encode())) - len(compress(around)) >= 0.7 * len(value)
+        assert found_in(before + value + after) == [value] * is_novel
+        outcomes.add(is_novel)
+    assert outcomes == {True, False}
+
+
 def test_a_key_is_not_excused_by_its_own_copy_or_reported_twice():
     key = made_up_key(2)
     assert found_in(f"bearer {key}\nbearer {key}") == [key, key]
