@@ -27,8 +27,10 @@ from chartloom.runtime.workspace import stage
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 ID_FORMAT = "<u4"
-MAX_SHARDS = 50_000
-_MARKS_PER_SHARD = 16
+MAX_RANGES = 50_000
+_MARKS_PER_RANGE = 16
+_EDGES = "array<struct<id: bigint, digest: bigint, copy: bigint>>"
+_COPY_NUMBERS = 2**32
 _CUTS_AT_ONCE = 2**14
 _SEQUENCES_PER_SHARD = 2**32
 
@@ -72,11 +74,11 @@ def pack_documents(documents: DataFrame, encoder: Encoder, packing: Packing = Pa
 
     A document is its ids followed by the end id, ``doc_tokens`` in all. A piece holds ``length`` of them from ``start``
     on, as little-endian 32-bit ``ids``, at ``offset`` in its sequence. Sequence ids rise with ``doc_id`` but leave gaps
-    between shards. The result does not depend on how the input is partitioned.
+    between shards. The result does not depend on how the input is partitioned, unless one row's copies fill a shard.
 
     A null or empty text is the end id alone, and a long one runs over as many sequences as it needs. Null ids come
     first. Equal ids are ordered by text within a shard, and fill as many shards as they need. A repeated row is packed
-    each time, by the one task that streams its shard. Other columns are ignored, and an empty table gives no rows.
+    each time, and its copies too are dealt over shards. Other columns are ignored, and an empty table gives no rows.
     """
     own_encoder = per_worker(documents.sparkSession, replace(encoder))
     schema = to_arrow_schema(StructType.fromDDL(PIECES))
@@ -157,30 +159,63 @@ def _exact_fits(cuts: np.ndarray, lengths: Sequence[int]) -> Iterator[tuple[int,
 
 
 def _in_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
-    """One sorted partition per ``shard``. The edges come from a draw that marks documents in proportion to size."""
+    """One sorted partition per ``shard``, found in two levels so that only a bounded list of edges is ever collected.
+
+    The keys are cut into ranges of about equal size, and each range evenly into as many shards as that size needs.
+    """
     sizes = stage(texts.select(row_key().alias("key"), (F.octet_length("text") + 1).alias("size")), "sizes")
-    total = sizes.agg(F.sum("size")).first()[0] or 1
-    n_marks = _MARKS_PER_SHARD * min(math.ceil(total / shard_bytes), MAX_SHARDS) if total > shard_bytes else 0
-    chance = F.pmod(F.xxhash64("key"), F.lit(2**52)) / 2**52
+    total, *ends = sizes.agg(F.coalesce(F.sum("size"), F.lit(1)), F.min("key"), F.max("key")).first()
+    shards_per_range = math.ceil(total / shard_bytes / MAX_RANGES)
+    edges = _range_edges(sizes, total, shard_bytes * shards_per_range)
+    first, last = ({**(end.asDict() if end else {}), "copy": copy} for end, copy in zip(ends, (0, _COPY_NUMBERS)))
+    bounds = constant([first, *edges, last], _EDGES)
+
+    def shard(key: Column) -> Column:
+        def within(number: Column) -> Column:
+            part = F.floor(_share_of_the_way(key, bounds[number], bounds[number + 1]) * shards_per_range)
+            return (number * shards_per_range + F.least(part, F.lit(shards_per_range - 1))).cast("int")
+
+        return let(_edges_up_to(key, edges), within)
+
+    # Copies are told apart by their partition alone, which stays the same when a task is repeated.
+    copy = F.spark_partition_id().cast("bigint") * round(_COPY_NUMBERS * (5**0.5 - 1) / 2) % _COPY_NUMBERS
+    sharded = texts.select(let(row_key().withField("copy", copy), shard).alias("shard"), "doc_id", "text")
+    return sharded.repartitionById((len(edges) + 1) * shards_per_range, "shard").sortWithinPartitions("doc_id", "text")
+
+
+def _range_edges(sizes: DataFrame, total: int, range_bytes: int) -> list[dict]:
+    """Sorted edges from a draw that marks documents in proportion to size, and among the copies that fill a range."""
+    if total <= range_bytes:
+        return []
+    chance, n_marks = F.pmod(F.xxhash64("key"), F.lit(2**52)) / 2**52, _MARKS_PER_RANGE * math.ceil(total / range_bytes)
     marks = sizes.where(chance < F.col("size") * (n_marks / total)).select("key.*").distinct().toArrow()
     marks = marks.sort_by([(name, "ascending") for name in marks.column_names], null_placement="at_start")
-    edges = marks.take(np.arange(_MARKS_PER_SHARD, len(marks) - _MARKS_PER_SHARD // 2, _MARKS_PER_SHARD)).to_pylist()
-    sharded = texts.select(_edges_up_to(row_key(), edges).alias("shard"), "doc_id", "text")
-    return sharded.repartitionById(len(edges) + 1, "shard").sortWithinPartitions("doc_id", "text")
+    drawn = marks.take(np.arange(_MARKS_PER_RANGE, len(marks) - _MARKS_PER_RANGE // 2, _MARKS_PER_RANGE)).to_pylist()
+    edges = [{**key, "copy": 0} for key in drawn]
+    copied = sizes.groupBy("key").agg(F.ceil(F.sum("size") / range_bytes).alias("n_ranges")).where("n_ranges > 1")
+    for key, n_ranges in copied.collect():
+        edges += [{**key.asDict(), "copy": _COPY_NUMBERS * part // n_ranges} for part in range(n_ranges + 1)]
+    return sorted(edges, key=lambda edge: (edge["id"] is not None, edge["id"] or 0, edge["digest"], edge["copy"]))
 
 
 def _edges_up_to(key: Column, edges: list[dict]) -> Column:
     """How many of the sorted edges are not above the key, by binary search."""
-    listed = constant(edges, "array<struct<id: bigint, digest: bigint>>")
+    listed = constant(edges, _EDGES)
     steps = constant([2**power for power in reversed(range(len(edges).bit_length()))], "array<int>")
 
-    def search(own: Column) -> Column:
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(listed, passed + step - 1) <= own, passed + step).otherwise(passed)
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(listed, passed + step - 1) <= key, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
-        return F.aggregate(steps, F.lit(0), advance)
 
-    return let(key, search)
+def _share_of_the_way(key: Column, low: Column, high: Column) -> Column:
+    """How far a key lies between two edges, from 0 to 1, by the first field in which those differ."""
+    share = F.lit(0.0)
+    for name in ("copy", "digest", "id"):
+        gone, span = ((end[name].cast("decimal(20)") - low[name]).cast("double") for end in (key, high))
+        share = F.when(low[name].eqNullSafe(high[name]), share).otherwise(F.zeroifnull(F.try_divide(gone, span)))
+    return share
 
 
 def _plans(batches: Iterator[pa.RecordBatch], encoder: Encoder, packing: Packing) -> Iterator[tuple[int, list]]:

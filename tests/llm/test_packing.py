@@ -150,6 +150,24 @@ def test_equal_or_close_ids_are_dealt_over_shards_in_order(spark, encoder, crowd
     assert max(Counter(sequence >> 32 for sequence, *_ in openings).values()) < 100
 
 
+@pytest.mark.parametrize("doc_id", [lambda n: 2**62 + 3 * n, lambda n: 7])
+def test_shards_keep_their_size_beyond_the_bound_on_ranges(spark, encoder, monkeypatch, doc_id):
+    monkeypatch.setattr("chartloom.llm.packing.MAX_RANGES", 2)
+    rows = [(doc_id(n), prose(n, 20)) for n in range(600)]
+    pieces = pack_documents(documents(spark, rows), encoder, Packing(capacity=128, shard_bytes=5000))
+    openings = sorted(tuples(pieces.where("start = 0"), "sequence_id", "offset", "doc_id"))
+    assert [opened for *_, opened in openings] == [own for own, _ in rows]
+    assert max(Counter(sequence >> 32 for sequence, *_ in openings).values()) < 100
+
+
+def test_the_copies_of_a_much_repeated_row_are_dealt_over_shards(spark, encoder):
+    table = spark.range(0, 900, 1, 12).selectExpr("if(id % 3 = 0, id, 452) AS doc_id", f"'{prose(1, 20)}' AS text")
+    pieces = pack_documents(table, encoder, Packing(capacity=128, shard_bytes=8000))
+    openings = sorted(tuples(pieces.where("start = 0"), "sequence_id", "offset", "doc_id"))
+    assert [doc_id for *_, doc_id in openings] == sorted([*range(0, 900, 3), *[452] * 600])
+    assert max(Counter(sequence >> 32 for sequence, *_ in openings).values()) <= 150
+
+
 def test_odd_rows_come_back_from_the_padded_sequences(spark, encoder, ids_of):
     packing = Packing(capacity=100)
     pieces = pack_documents(documents(spark, ODD_ROWS), encoder, packing)
