@@ -30,6 +30,11 @@ _INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby s samp small span"
     " strike strong sub sup time tt u var".split()
 )
+_BLOCK = set(
+    "address article aside blockquote button caption center dd details dialog div dl dt fieldset figcaption figure"
+    " footer form h1 h2 h3 h4 h5 h6 header hgroup label legend li main menu nav ol p pre search section summary table"
+    " tbody td tfoot th thead tr ul".split()
+)
 _HEADINGS = {f"h{level}" for level in range(1, 7)}
 _CONTROLS = {"button", "input", "select", "textarea"}
 # The open elements that a start tag closes, beside a paragraph.
@@ -39,10 +44,10 @@ _CLOSES["tr"] = {"td", "th", "tr"}
 # The parts of a page, each with the words by which tags, classes, ids and roles name it. The first that fits counts.
 PART_NAMES = {
     "advert": "ad ads adsbygoogle advert advertisement advertising adverts banner promo promoted sponsor sponsored",
-    "comment": "comment commentlist comments discussion disqus feedback replies reply respond responses",
-    "notice": "alert alertdialog consent cookie cookies dialog disclaimer gdpr modal notice overlay paywall popup",
+    "comment": "comment commentlist comments disqus replies reply respond",
+    "notice": "alert alertdialog consent cookie cookies dialog disclaimer gdpr modal notice overlay popup",
     "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination toc toolbar topbar",
-    "related": "more popular recommended related share sharing social tags teaser trending",
+    "related": "popular recommended related share sharing social tags teaser trending",
     "form": "button form login newsletter search signup subscribe",
     "sidebar": "aside complementary rail side sidebar widget",
     "footer": "bottom colophon contentinfo copyright foot footer legal",
@@ -67,7 +72,8 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Node:
     """An element or a run of text, which comes after its parent.
 
-    ``part`` is what its markup calls it, if anything, and an element is ``closed`` if it has an end tag of its own.
+    ``part`` is what its markup calls it, if anything, and ``names`` are the words of its id and classes, known or not.
+    An element is ``closed`` if it has an end tag of its own.
     """
 
     parent: int
@@ -77,6 +83,7 @@ class Node:
     link_chars: int = 0
     controls: int = 0
     closed: bool = False
+    names: tuple[str, ...] = ()
 
 
 def parse_page(html: str) -> list[Node]:
@@ -101,6 +108,7 @@ class _Open(NamedTuple):
     part: str = ""
     in_link: bool = False
     hidden: bool = False
+    inline: bool = False
 
 
 class _TreeBuilder:
@@ -113,31 +121,37 @@ class _TreeBuilder:
             self.add_text(" ")
         if tag in _VOID or tag in ("html", "head", "body"):
             return
-        while self.stack[-1].hidden and _ends(tag, self.stack[-1].tag):
+        inline = tag in _INLINE or (tag not in _BLOCK and self.is_within_text())
+        while not inline and self.stack[-1].hidden and _ends(tag, self.stack[-1].tag):
             self.close_through(self.stack[-1].tag)
         # The classes within a listing, such as comment, only colour its syntax.
-        is_syntax = tag in _INLINE and (self.n_open["pre"] or self.n_open["code"])
-        part, top = "" if is_syntax else _part(tag, *map(named.get, _NAMING_ATTRIBUTES)), self.stack[-1]
+        is_syntax, top = inline and (self.n_open["pre"] or self.n_open["code"]), self.stack[-1]
+        part, names = ("", ()) if is_syntax else _naming(tag, *map(named.get, _NAMING_ATTRIBUTES))
         if top.hidden or tag in _UNRENDERED or "hidden" in named or _HIDING_STYLE.search(named.get("style") or ""):
-            opened = _Open(tag, top.block, hidden=True)
-        elif tag in _INLINE and part != "advert":
-            opened = _Open(tag, top.block, part or top.part, top.in_link or "href" in named)
+            opened = _Open(tag, top.block, hidden=True, inline=inline)
+        elif inline and part not in ("advert", "notice"):
+            opened = _Open(tag, top.block, part or top.part, top.in_link or "href" in named, inline=True)
         else:
             self.end_run()
-            while _ends(tag, block_tag := self.nodes[self.stack[-1].block].tag):
+            while not inline and _ends(tag, block_tag := self.nodes[self.stack[-1].block].tag):
                 self.close_through(block_tag)
-            self.nodes.append(Node(self.stack[-1].block, tag, part))
-            opened = _Open(tag, len(self.nodes) - 1, in_link=self.stack[-1].in_link)
+            self.nodes.append(Node(self.stack[-1].block, tag, part, names=names))
+            opened = _Open(tag, len(self.nodes) - 1, in_link=self.stack[-1].in_link, inline=inline)
         self.stack.append(opened)
         self.n_open[tag] += 1
 
     def close(self, tag: str) -> None:
-        if not (tag in _INLINE or tag in _VOID or self.stack[-1].hidden):
+        if tag in _BLOCK and not self.stack[-1].hidden:
             self.end_run()
-        if self.n_open[tag] and (tag not in _INLINE or self.stack[-1].tag in _INLINE):
+        if self.n_open[tag] and (tag not in _INLINE or self.stack[-1].inline):
             element = self.nodes[self.close_through(tag).block]
             element.closed |= element.tag == tag
 
+    def is_within_text(self) -> bool:
+        """Whether an unknown element would interrupt running text here. Elsewhere it is taken for a block."""
+        holder = self.nodes[self.stack[-1].block].tag
+        return holder == "p" or holder in _HEADINGS or any(data.strip() for data, _ in self.run[-2:])
+
     def add_text(self, data: str) -> None:
         if data and not self.stack[-1].hidden:
             self.run.append((unescape(_LONG_NUMBER.sub(r"&#\1", data)), self.stack[-1]))
@@ -163,19 +177,31 @@ class _TreeBuilder:
 
 def _ends(tag: str, open_tag: str) -> bool:
     """Whether a start tag stands for the end tag of an open element."""
-    return open_tag in _CLOSES.get(tag, ()) or (open_tag == "p" and tag not in _INLINE)
+    return open_tag in _CLOSES.get(tag, ()) or open_tag == "p"
 
 
 @lru_cache(maxsize=1024)
-def _part(tag: str, anchor: str | None, *names: str | None) -> str:
-    """The part that an element's tag, id and other names stand for. The header of an article is its ``title``."""
+def _naming(tag: str, anchor: str | None, *lists: str | None) -> tuple[str, tuple[str, ...]]:
+    """The part that an element's tag, id and other names stand for, and their words.
+
+    The header of an article is its ``title``. Where one name says article and another something else, as in ``post
+    comments-open``, the part is the article, and the other leads the words for the model to weigh.
+    """
     from_anchor = _name_words(anchor)
     # The id of a heading or a section tends to be made from the heading's words, as in related-work.
     if tag in _HEADINGS:
         from_anchor = []
     elif tag == "section":
         from_anchor = [word for word in from_anchor if word not in _QUALIFIERS.split() and word.isalpha()][-1:]
-    words = [*from_anchor, *(word for name in (tag, *names) for word in _name_words(name))]
+    names = [from_anchor, *(_name_words(name) for listed in lists for name in (listed or "").split())]
+    words = tuple(dict.fromkeys(word for name in names for word in name if word.isalpha()))
+    part = _part(tag, [*_name_words(tag), *words])
+    if part != "article" and any(_part(tag, name) == "article" for name in names):
+        return "article", (f"or {part}", *words)
+    return part, words
+
+
+def _part(tag: str, words: list[str]) -> str:
     parts = [part for _, part in sorted(_PART_OF_WORD[known[1]] for known in map(_PART_WORD.fullmatch, words) if known)]
     if "article" in parts and parts[0] == "header":
         return "title"

@@ -1,4 +1,8 @@
-"""What the content model sees of each node: its markup, its text, and its place relative to the page's landmarks."""
+"""What the content model sees of each node: its markup, its text, and its place relative to the page's landmarks.
+
+Most features depend on the zone that well-known names put a node in. The words of the names around it, and its text
+alone, have weights of their own, so the model can learn new names and outvote misleading ones.
+"""
 
 import re
 from collections.abc import Sequence
@@ -9,7 +13,8 @@ import numpy as np
 from chartloom.llm.dom import TEXT, Node
 
 N_WEIGHTS = 2**18
-FEATURES_PER_NODE = 13
+_NAMES_PER_NODE = 4
+FEATURES_PER_NODE = 17 + _NAMES_PER_NODE
 
 _CONTENT_ZONES = ("article", "main")
 _OPEN_ZONES = ("", "title", *_CONTENT_ZONES)
@@ -32,7 +37,7 @@ def node_features(nodes: Sequence[Node]) -> np.ndarray:
     from_core = _paths(nodes, chars, _core(nodes, chars, zones))
 
     features = []
-    for place, (node, zone) in enumerate(zip(nodes, zones)):
+    for place, (node, zone, names) in enumerate(zip(nodes, zones, _nearest_names(nodes))):
         area = f"{zone if zone in _OPEN_ZONES else 'furniture'} {marked}"
         tag = f"{TEXT} {nodes[node.parent].tag}" if node.text else node.tag
         size, share = min(chars[place].bit_length(), 11), 4 * chars[place] // (chars[0] + 1)
@@ -52,6 +57,11 @@ def node_features(nodes: Sequence[Node]) -> np.ndarray:
             f"below {area} {up} {down} {side} {tag}",
             f"core {area} {core_up} {core_side}",
             f"both {area} {up} {side} {core_up} {core_down} {core_side}",
+            f"text {tag} {size} {linked}",
+            f"text cue {cues[place] > 0} {controls[place] > 0} {links[place] > 0} {size // 3}",
+            f"name by core {names[0]} {core_up} {core_side}",
+            f"name by headline {names[0]} {area} {min(up or 0, 2)}",
+            *[f"name {word}" if word else f"unnamed {zone}" for word in names],
         ]
     return np.array([crc32(name.encode()) % N_WEIGHTS for name in features], np.int32).reshape(-1, FEATURES_PER_NODE)
 
@@ -67,6 +77,16 @@ def _subtree_sums(nodes: Sequence[Node], values: list[int]) -> list[int]:
     return values
 
 
+def _nearest_names(nodes: Sequence[Node]) -> list[tuple[str, ...]]:
+    """The first few words of each node's names, and then of its ancestors' up to an article, padded with blanks."""
+    blanks = ("",) * _NAMES_PER_NODE
+    names = [blanks]
+    for node in nodes[1:]:
+        outer = blanks if node.part in _CONTENT_ZONES and node.names else names[node.parent]
+        names.append((node.names + outer)[:_NAMES_PER_NODE])
+    return names
+
+
 def _zones(nodes: Sequence[Node], chars: Sequence[int]) -> list[str]:
     """The named part that each node lies in.
 

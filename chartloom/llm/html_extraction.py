@@ -53,8 +53,9 @@ def extract_main_text(pages: DataFrame, model: TreeModel, min_probability: float
     """Replace each page's ``html`` by ``text``: its blocks that are likelier content than not, joined by spaces.
 
     Character references are decoded and white space is collapsed. Pages of any length and depth are read whole, and
-    broken markup is mended. A page that is null, empty or without content gives an empty text. Every row comes back
-    with its other columns, except that one called ``text`` is replaced. An empty table gives no rows.
+    broken markup is mended. A page that is null, empty or without content gives an empty text. Every row comes back,
+    also a repeated one or one with a null id, with its other columns, except that one called ``text`` is replaced. An
+    empty table gives no rows.
     """
 
     def main_texts(parsed: Sequence[list[Node]]) -> Iterator[str]:

@@ -1,6 +1,7 @@
 """Each operator applied to a whole table of a corpus folder, with its result digested into flat columns."""
 
 import hashlib
+import itertools
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from chartloom.llm import quality_rules, secrets, warc
 from chartloom.llm.alignment import align_tokenizers
 from chartloom.llm.decontamination import flag_contaminated
 from chartloom.llm.encoder import Encoder
+from chartloom.llm.html_extraction import extract_main_text, fit_content_model
 from chartloom.llm.licenses import scan_licenses
 from chartloom.llm.line_dedup import remove_repeated_lines
 from chartloom.llm.packing import pack_documents
@@ -19,6 +21,8 @@ from chartloom.llm.simhash import near_duplicate_groups
 from chartloom.llm.spelling import Spelling, group_spellings, word_occurrences
 from chartloom.llm.tables import read_table
 from chartloom.llm.token_groups import TokenizerPair
+from chartloom.llm.tree_model import TreeModel
+from chartloom.runtime import files
 from chartloom.runtime.workspace import output_folder
 
 GOOD_SCORE = 0.7
@@ -59,6 +63,24 @@ def license_labels(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def extract_pages(
+    spark: SparkSession, input_dir: str, *, model_file: str, labelled_path: str | None = None
+) -> DataFrame:
+    """Every page's main text, by the model in ``model_file``.
+
+    Given a Parquet table of ``html`` and ``main_text`` at ``labelled_path``, that model is first trained and saved.
+    """
+    if labelled_path:
+        fit_content_model(spark.read.parquet(labelled_path)).save(spark, model_file)
+    return main_texts(read_table(spark, input_dir, "pages"), TreeModel.load(spark, model_file))
+
+
+def main_texts(pages: DataFrame, model: TreeModel) -> DataFrame:
+    """The main text of every page, with its length in code points."""
+    texts = extract_main_text(pages, model)
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def simhash_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document's fingerprint in hex, and the smallest id of its group of near duplicates."""
     groups = near_duplicate_groups(read_table(spark, input_dir, "documents"))
@@ -75,8 +97,14 @@ def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write all pages as web archives, and report on each capture as it is read back from them."""
-    folder = output_folder(spark, output_dir, "archives")
+    """Write all pages as web archives, and report on each capture as it is read back from them.
+
+    Archives are never overwritten. Each run has a folder of its own, ``archives/run-<number>``, so a stopped job can
+    simply be run again.
+    """
+    parent = output_folder(spark, output_dir, "archives")
+    runs = (files.join(parent, f"run-{number}") for number in itertools.count(1))
+    folder = next(run for run in runs if not files.exists(spark, run))
     warc.write_archives(read_table(spark, input_dir, "pages"), folder)
     return warc.assemble_captures(warc.read_records(spark, folder, keep_payloads=False)).select(
         F.col("metadata")["page-id"].cast("bigint").alias("page_id"),

@@ -9,6 +9,9 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import SparkSession
+
+from chartloom.runtime import files
 
 _TREES_PER_STEP = 50
 _STEP_SIZE = 0.15
@@ -57,6 +60,15 @@ class TreeModel:
             edges += np.column_stack([(parent_states - with_state_one).sum(axis=1), with_state_one.sum(axis=1)])
         return marginals, edges
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to an ``.npz`` file."""
+        files.write_arrays(spark, path, weights=self.weights, potentials=self.potentials)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TreeModel":
+        """Read what ``save`` wrote."""
+        return cls(**files.read_arrays(spark, path))
+
     @classmethod
     def fit(cls, trees: Sequence[Tree], n_weights: int, passes: int) -> "TreeModel":
         """Maximise the likelihood of the trees' states by Adagrad. A gradient is observed less expected counts."""

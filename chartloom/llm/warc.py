@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from chartloom.llm import warc_format
 from chartloom.llm.rows import or_empty
+from chartloom.operators.relational import union_all
 from chartloom.operators.skew import hot_keys, look_up, salted_join
 from chartloom.runtime import files
 from chartloom.runtime.workspace import stage
@@ -70,8 +71,8 @@ def read_records(spark: SparkSession, paths: files.Paths, keep_payloads: bool =
     """One row per record of the ``.warc.gz`` and ``.warc`` files below ``paths``, as ``warc_format.RECORDS``.
 
     ``fields`` are the HTTP headers or the named fields of the block. ``payload_bytes`` and ``payload_digest`` (SHA-1)
-    are measured on the payload as it is stored, also if it is not kept. Compressed files of any size are streamed,
-    while an uncompressed one is held whole. A damaged file stops the job with its name.
+    are measured on the payload as it is stored, also if it is not kept. Files of any size are streamed, each by one
+    task. A damaged file stops the job with its name.
     """
     schema = to_arrow_schema(StructType.fromDDL(warc_format.RECORDS))
 
@@ -88,14 +89,17 @@ def read_records(spark: SparkSession, paths: files.Paths, keep_payloads: bool =
                     records, size = [], 0
         yield pa.RecordBatch.from_pylist(records, schema)
 
-    def scan(suffix: str, file_format: str, content: str, **options: str) -> DataFrame:
-        reader = spark.read.options(pathGlobFilter=f"*{suffix}", recursiveFileLookup=True, **options)
-        parts = reader.load(files.as_list(paths), file_format)
-        return parts.select("_metadata.file_path", F.col(content).cast("binary"))
-
-    # One task reads a gzip file from start to end, so it can arrive in parts that are cut wherever a record may start.
-    compressed = scan(".warc.gz", "text", "value", lineSep=warc_format.VERSION_PREFIX.decode())
-    return compressed.union(scan(".warc", "binaryFile", "content")).mapInArrow(parse, warc_format.RECORDS)
+    def scan(suffix: str) -> DataFrame:
+        """The files in parts that are cut wherever a record may start."""
+        options = {"pathGlobFilter": f"*{suffix}", "lineSep": warc_format.VERSION_PREFIX.decode()}
+        parts = spark.read.text(files.as_list(paths), recursiveFileLookup=True, **options)
+        return parts.select("_metadata.file_path", F.col("value").cast("binary"), "_metadata.file_block_start")
+
+    # One task reads a gzip file from start to end. The splits of a plain file have to be put back in order.
+    numbered = scan(".warc").withColumn("place", F.monotonically_increasing_id()).repartition("file_path")
+    plain = numbered.sortWithinPartitions("file_path", "file_block_start", "place")
+    in_order = (parts.select("file_path", "value") for parts in (scan(".warc.gz"), plain))
+    return union_all([parts.mapInArrow(parse, warc_format.RECORDS) for parts in in_order])
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from chartloom.llm import queries
 from chartloom.llm.dom import parse_page
 from chartloom.llm.dom_features import node_features
 from chartloom.llm.html_extraction import extract_main_text, fit_content_model
@@ -66,6 +67,8 @@ def test_marginals_are_those_of_enumerating_all_states():
     "html, blocks",
     [
         ("<p>un<b>bro</b>ken&nbsp;&amp;amp; &#x1F600;\n\t x<br>y", ["unbroken &amp; 😀 x y"]),
+        ("<p>On <relative-time>Monday</relative-time>, <x-y>a</x-y>b<li>c<x-y>d</x-y>", ["On Monday, ab", "cd"]),
+        ("<app-top>one</app-top><app-body><b>two</b></app-body>", ["one", "two"]),
         ("<p><b>open<p>next", ["open", "next"]),
         ("<p hidden>no<p>next<ul><li hidden>no<li>item</ul><div hidden><p>no<p>no</div>", ["next", "item"]),
         ("<SCRIPT src=a/>no</ScRiPt ><svg/><script src='b'/>&#0065;<a href=/x/>&#x42;</a>", ["AB"]),
@@ -101,6 +104,8 @@ def test_parts_are_named_by_tags_classes_and_roles_but_not_by_styles_or_anchors(
         ('<div class="adbox">', "advert"),
         ('<div class="address download">', ""),
         ('<article class="post category-social tag-cookies author-ann">', "article"),
+        ('<article class="post comments-open">', "article"),
+        ('<article class="comment">', "comment"),
         ('<div class="post-header">', "title"),
         ('<section id="search-options">', ""),
         ('<section id="comment-section">', "comment"),
@@ -130,6 +135,22 @@ def test_held_out_pages_are_extracted_exactly(spark, model):
     assert tuples(extracted, "page_id", "text") == in_order(enumerate(text for _, text in pages))
 
 
+def test_names_are_learned_from_the_labelled_pages_and_the_model_is_saved(spark, tmp_path):
+    def page(seed: int) -> tuple[str, str]:
+        # Made-up names: one is unknown and marks clutter, and one says advert but marks text.
+        blocks = [(name, prose(3 * seed + n, 30)) for n, name in enumerate(["zorb", "promo", "plain"])]
+        random.Random(seed).shuffle(blocks)
+        html = "".join(f'<p class="{name}">{text}</p>' for name, text in blocks)
+        return f"<article>{html}</article>", " ".join(text for name, text in blocks if name != "zorb")
+
+    labelled_path, model_file = str(tmp_path / "labelled"), str(tmp_path / "model.npz")
+    documents(spark, map(page, range(200)), LABELLED).write.parquet(labelled_path)
+    documents(spark, [(n, page(n)[0]) for n in range(200, 220)], PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    for training in ({"labelled_path": labelled_path}, {}):
+        extracted = queries.extract_pages(spark, str(tmp_path), model_file=model_file, **training)
+        assert tuples(extracted, "page_id", "text") == [(n, page(n)[1]) for n in range(200, 220)]
+
+
 def test_odd_rows(spark, model):
     long_page = f"<article><h1>title</h1>{f'<p>{prose(1)}' * 11_000}"
     deep_page = f"<article><h1>title</h1><p>{prose(2)}</p></article><footer>{'<div>' * 3000}deep"

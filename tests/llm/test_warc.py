@@ -10,7 +10,7 @@ from chartloom.llm import queries, queries_sql, warc_format
 from chartloom.llm.warc import assemble_captures, read_records, write_archives
 from chartloom.operators import skew
 from tests.llm.corpus import documents, in_order, prose
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, spark_settings, table_rows, write_files
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -25,6 +25,25 @@ def test_the_sample_table_agrees_with_sql(spark, tables):
     assert_matches_sql(queries.archived_pages(spark, tables), tables, queries_sql.ARCHIVED_PAGES)
 
 
+def test_a_rerun_after_a_stop_gives_what_plain_python_gives(spark, tables, tmp_path):
+    # What a stopped run might leave behind, made up for the test.
+    write_files(tmp_path, {"archives/run-1/part-0.warc.gz": "cut off"})
+    payloads = {row["page_id"]: (row["html"] or "").encode() for row in table_rows(tables, "pages")}
+    holders, expected = {data: page for page, data in sorted(payloads.items()) if len(data) >= 1000}, []
+    for page, data in payloads.items():
+        kind = ("response", None) if holders.get(data, page) == page else ("revisit", holders[data])
+        expected.append((page, len(data), hashlib.sha1(data).hexdigest(), *kind))
+    assert in_order(queries.archived_pages(spark, tables, str(tmp_path)).collect()) == in_order(expected)
+
+
+def test_a_plain_archive_is_streamed_from_its_splits(spark, tmp_path):
+    payloads = [f"{prose(n, 20)}\r\n\r\nWARC/1.0\r\n" * (n % 4) for n in range(60)]
+    archive = b"".join(record("response", str(n), f"HTTP/1.1 200 OK\r\n\r\n{text}") for n, text in enumerate(payloads))
+    (tmp_path / "plain.warc").write_bytes(archive)
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "333"}):
+        assert [row.payload.decode() for row in read_records(spark, str(tmp_path)).collect()] == payloads
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 100])
 def test_odd_pages_and_a_much_copied_one_come_back_byte_for_byte(spark, tmp_path, monkeypatch, broadcast_rows):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
