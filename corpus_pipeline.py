@@ -12,41 +12,51 @@ from chartloom.llm.decontamination import drop_contaminated
 from chartloom.llm.encoder import Encoder
 from chartloom.llm.line_dedup import remove_repeated_lines
 from chartloom.llm.packing import pack_documents
-from chartloom.llm.quality_rules import keep_good_documents
+from chartloom.llm.quality_rules import MIN_WORDS, keep_good_documents
 from chartloom.llm.simhash import drop_near_duplicates
 from chartloom.llm.tables import read_table
 from chartloom.runtime.workspace import output_folder, store
 
+# A text that loses this share of its characters was a near copy of earlier ones.
+COPIED_SHARE = 0.8
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that any quality rule rejects."""
+    """Drop the documents that any quality rule rejects, null and empty ones too. Each row is judged on its own."""
     return keep_good_documents(docs)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated passages out, bring ``n_chars`` up to date, and drop the documents of which nothing is left."""
-    cut = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")))
+    """Cut repeated passages out, bring ``n_chars`` up to date, and drop the documents of which only a scrap is left.
+
+    The scrap of a near copy no longer resembles its original, so the next stage would keep it. It goes if it has lost
+    ``COPIED_SHARE`` of its text or is too short for the quality rules. A document that loses no line always stays, also
+    a null or empty one, and repeated rows count as one document.
+    """
+    rest, n_chars = F.struct("*").dropFields("text").alias("rest"), F.length("text")
+    cut = remove_repeated_lines(docs.select("doc_id", "text", rest, n_chars.alias("uncut_chars")))
     is_whole = F.size("removed_lines") == 0
     columns = {name: F.col("text") if name == "text" else F.col("rest")[name] for name in docs.columns}
     if "n_chars" in columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        length = n_chars.cast(docs.schema["n_chars"].dataType)
         columns["n_chars"] = F.when(is_whole, columns["n_chars"]).otherwise(length)
-    kept = cut.where(is_whole | F.col("text").rlike(r"\S"))
+    is_long_enough = F.col("text").rlike(rf"\A(?:\s*+\S++){{{MIN_WORDS}}}")
+    kept = cut.where(is_whole | (is_long_enough & (n_chars > (1 - COPIED_SHARE) * F.col("uncut_chars"))))
     return kept.select([value.alias(name) for name, value in columns.items()])
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the row with the smallest id, null first, of each group of near duplicates. Blank texts are one group."""
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents into which an item of the folder's benchmark has leaked."""
+    """Drop the documents into which an item of the folder's benchmark has leaked. Null and empty ones stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and lay their pieces out in training sequences."""
+    """Tokenize the documents and lay their pieces out in training sequences. A null text is the end id alone."""
     return pack_documents(docs, Encoder.default(spark)).withColumn("ids_crc32", F.crc32("ids"))
 
 
