@@ -110,7 +110,9 @@ def test_fuzzed_quotes_and_line_ends_give_the_rows_of_python(
     assert len(expected) > 300 and sorted(read.collect()) == expected
 
 
-@pytest.mark.parametrize("mixes", [[("\r\n", "\n", "\n"), ("\r\n", "\r\n", "\n"), ("\n", "\r\n", "\r\n")], [("\r",) * 3]])
+@pytest.mark.parametrize(
+    "mixes", [[("\r\n", "\n", "\n"), ("\r\n", "\r\n", "\n"), ("\n", "\r\n", "\r\n")], [("\r",) * 3]]
+)
 def test_line_ends_may_change_after_the_header_or_midway(spark, tmp_path, mixes):
     contents = {
         f"{number}.csv": f"ID,TEXT{header}" + "".join(f"{row},note{early if row < 50 else late}" for row in range(100))
