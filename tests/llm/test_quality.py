@@ -111,6 +111,32 @@ def test_summed_normal_equations_give_the_direct_ridge_solution(spark, monkeypat
     assert model.weights == pytest.approx(direct)
 
 
+def test_calibrated_scores_are_those_of_plain_cross_validation(spark):
+    table = documents(spark, [(n, prose(n, 5 + 3 * n)) for n in range(50)])
+    statistics, settings = quality_classifier.document_statistics(table), KernelSettings(n_features=16)
+    truth = np.array([(n > 20) != (n % 6 == 0) for n in range(50)], int)
+    labels = documents(spark, enumerate(truth.tolist()), LABELS)
+    model = quality_classifier.fit_quality_model(statistics, labels, settings)
+
+    fold = F.pmod(F.xxhash64("statistics"), F.lit(quality_classifier._FOLDS))
+    _, rows, folds = map(np.array, zip(*sorted(statistics.withColumn("fold", fold).collect())))
+    features = model.features(rows)
+
+    def ridge(used: np.ndarray) -> np.ndarray:
+        own = features[used]
+        return features @ np.linalg.solve(own.T @ own + settings.ridge * np.eye(16), own.T @ truth[used])
+
+    unseen = np.array([ridge(folds != folds[n])[n] for n in range(50)])
+    bins = np.floor(unseen / 0.001)
+    # The isotonic fit of a bin is the highest, over all lower ends, of the lowest mean of a stretch around it.
+    means = np.array([[truth[(bins >= low) & (bins <= max(low, high))].mean() for high in bins] for low in bins])
+    fitted = np.array([means[bins <= own][:, bins >= own].min(axis=1).max() for own in bins])
+    assert np.unique(model.probabilities.round(9)) == pytest.approx(np.unique(fitted.round(9)))
+    assert model.probabilities == pytest.approx(np.interp(model.knots, np.sort(unseen), np.sort(fitted)))
+    scores = [score for _, score in sorted(model.score(statistics).collect())]
+    assert scores == pytest.approx(np.interp(ridge(folds >= 0), model.knots, model.probabilities), abs=1e-6)
+
+
 def test_an_id_that_both_tables_repeat_weighs_as_all_its_pairs_without_making_them(spark):
     texts, copies, settings = [prose(1), prose(2).upper()], 30_000, KernelSettings(n_features=16)
     distinct = quality_classifier.document_statistics(documents(spark, enumerate(texts)))
