@@ -12,12 +12,13 @@ from chartloom.operators.relational import latest_per_key
 from chartloom.operators.skew import MAX_BROADCAST_ROWS
 from chartloom.runtime import files
 
-_COMMITTED = "_COMMITTED"
+_VERSIONS_FILE = "versions.json"
 _MAX_RANGES = 32
+_MAX_BUCKETS = 4096
 
 
 class KeyedTable:
-    """Each version is a folder of the rows that changed, and counts only once its marker exists.
+    """Each version is a folder of the rows that changed, and counts only once a small pointer file names it.
 
     A commit therefore costs as much as the change, however large the table is. A reader sees all of it or none of it,
     and committing the same version again does nothing, which makes a replayed batch harmless. Every
@@ -34,7 +35,7 @@ class KeyedTable:
 
     def last_version(self) -> int:
         """The newest committed version, or -1."""
-        return max(self._committed("changes"), default=-1)
+        return max((last for _, last in self._versions()["changes"]), default=-1)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of a version, by default the newest."""
@@ -44,14 +45,17 @@ class KeyedTable:
     def look_up(self, version: int, wanted: DataFrame) -> DataFrame:
         """The rows whose index value is in the one column of ``wanted``.
 
-        A few values become ranges, which are pushed into the scan so that it skips the files and pages outside them.
+        The values, however many, become a few ranges that are pushed into the scan, so that it skips the files and
+        pages outside them.
         """
         paths, wanted = self._paths_as_of(version), wanted.toDF(self._index).dropna().distinct()
         stored = self._scan(paths)
         values = np.sort(wanted.limit(MAX_BROADCAST_ROWS + 1).toArrow()[0].to_numpy()) if paths else np.zeros(0, int)
         if len(values) <= MAX_BROADCAST_ROWS:
-            stored = stored.where(_covering_ranges(self._index, values))
+            stored = stored.where(_covering_ranges(self._index, values, values))
             wanted = F.broadcast(self._spark.tvf.explode(constant(values.tolist(), "array<bigint>")).toDF(self._index))
+        else:
+            stored = stored.where(_covering_ranges(self._index, *_filled_buckets(wanted)))
         return self._current_rows(stored.join(wanted, self._index, "left_semi"), len(paths))
 
     def net_changes(self, after: int) -> DataFrame:
@@ -64,7 +68,7 @@ class KeyedTable:
         if version <= self.last_version():
             return
         self._write("changes", version, rows)
-        if version - max(self._committed("snapshot"), default=-1) >= self._snapshot_interval:
+        if version - self._last_snapshot(version) >= self._snapshot_interval:
             self._write("snapshot", version, self.read(version))
 
     def replace(self, version: int, keys: DataFrame, rows: DataFrame) -> None:
@@ -76,7 +80,10 @@ class KeyedTable:
         deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
         stamped = rows.select(*self._columns, deleted.alias("deleted"), F.lit(version).cast("bigint").alias("version"))
         stamped.orderBy(self._index).write.parquet(self._path(kind, version), mode="overwrite")
-        files.touch(self._spark, files.join(self._path(kind, version), _COMMITTED))
+        versions = self._versions()
+        runs = versions[kind]
+        runs.append([runs.pop()[0] if runs and runs[-1][1] == version - 1 else version, version])
+        files.write_json(self._spark, files.join(self._folder, _VERSIONS_FILE), versions)
 
     def _scan(self, paths: list[str]) -> DataFrame:
         return self._spark.read.schema(self._stored_schema).parquet(*paths)
@@ -86,22 +93,34 @@ class KeyedTable:
         return latest.where(~F.col("deleted")).select(*self._columns)
 
     def _paths_as_of(self, version: int) -> list[str]:
-        snapshot = max((number for number in self._committed("snapshot") if number <= version), default=-1)
+        snapshot = self._last_snapshot(version)
         return ([self._path("snapshot", snapshot)] if snapshot >= 0 else []) + self._change_paths(snapshot, version)
 
     def _change_paths(self, after: int, through: int) -> list[str]:
-        return [self._path("changes", number) for number in self._committed("changes") if after < number <= through]
+        runs = (range(max(first, after + 1), min(last, through) + 1) for first, last in self._versions()["changes"])
+        return [self._path("changes", number) for run in runs for number in run]
 
-    def _committed(self, kind: str) -> list[int]:
-        markers = files.matching(self._spark, files.join(self._folder, f"{kind}-*", _COMMITTED))
-        return [int(marker.split("/")[-2].removeprefix(f"{kind}-")) for marker in markers]
+    def _last_snapshot(self, through: int) -> int:
+        return max((min(last, through) for first, last in self._versions()["snapshot"] if first <= through), default=-1)
+
+    def _versions(self) -> dict[str, list[list[int]]]:
+        """For changes and for snapshots, the first and last number of each unbroken run of committed versions."""
+        return files.read_json(self._spark, files.join(self._folder, _VERSIONS_FILE)) or {"changes": [], "snapshot": []}
 
     def _path(self, kind: str, version: int) -> str:
         return files.join(self._folder, f"{kind}-{version:010d}")
 
 
-def _covering_ranges(column: str, values: np.ndarray) -> str:
-    """A condition that holds for all the sorted values, and leaves out the widest gaps between them."""
-    cuts = np.sort(np.argsort(-np.diff(values.astype(float)))[: _MAX_RANGES - 1]) + 1
-    ranges = [f"`{column}` >= {run[0]} AND `{column}` <= {run[-1]}" for run in np.split(values, cuts) if len(run)]
-    return " OR ".join(ranges) or "false"
+def _filled_buckets(values: DataFrame) -> np.ndarray:
+    """The lowest and the highest of a column's values in each of a bounded number of even buckets, in order."""
+    value = values[0]
+    lowest, highest = values.select(F.min(value), F.max(value)).first()
+    bucket = F.shiftright(value, ((highest - lowest) // _MAX_BUCKETS).bit_length())
+    return np.array(sorted(values.groupBy(bucket).agg(F.min(value), F.max(value)).collect())).T[1:]
+
+
+def _covering_ranges(column: str, lows: np.ndarray, highs: np.ndarray) -> str:
+    """A condition that holds for all the sorted ranges, and leaves out the widest gaps between them."""
+    cuts = np.sort(np.argsort(highs[:-1].astype(float) - lows[1:])[: _MAX_RANGES - 1]) + 1
+    runs = zip(np.split(lows, cuts), np.split(highs, cuts)) if len(lows) else []
+    return " OR ".join(f"`{column}` >= {low[0]} AND `{column}` <= {high[-1]}" for low, high in runs) or "false"

@@ -49,15 +49,15 @@ def stop_before_commit(monkeypatch):
     """Run a job that stops after it has written its result table's next change, but before it has committed it."""
 
     def run(job, commit_first: bool = False) -> None:
-        def touch(spark, path: str) -> None:
+        def write_pointer(spark, path: str, versions) -> None:
             if commit_first or "/table/" not in path:
-                real_touch(spark, path)
+                write_json(spark, path, versions)
             if "/table/" in path:
                 raise OSError("stopped")
 
-        real_touch = files.touch
+        write_json = files.write_json
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-            patch.setattr(files, "touch", touch)
+            patch.setattr(files, "write_json", write_pointer)
             job()
 
     return run
@@ -93,6 +93,20 @@ def test_a_small_batch_reads_a_small_share_of_a_keyed_table(spark, tmp_path, mon
 
     monkeypatch.setattr(keyed_table, "MAX_BROADCAST_ROWS", 10)
     assert table.look_up(0, spark.range(0, 50_000, 100)).count() == 400
+    with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.look_up(0, spark.range(-500, 500).union(spark.range(39_500, 39_900)))
+        assert len(found.collect()) == 900
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 3000
+
+
+def test_a_keyed_table_finds_its_versions_without_listing_them(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(files, "matching")
+    table = KeyedTable(spark, str(tmp_path), "k bigint", ["k"], snapshot_interval=8)
+    for version in (0, 1, 5, 9, 10):
+        table.commit(version, spark.range(version, version + 1).toDF("k"))
+    assert sorted(row.k for row in table.read(7).collect()) == [0, 1, 5] and table.read().count() == 5
+    assert table.last_version() == 10 and sorted(row.k for row in table.net_changes(1).collect()) == [5, 9, 10]
 
 
 def test_summaries_survive_a_stop_and_a_repeated_delivery(spark, any_tables, tmp_path, stop_at_commit):
