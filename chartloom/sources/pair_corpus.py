@@ -1,7 +1,6 @@
 """Pair corpora: text files whose records are an admission side, a ``[SEP]`` line, a discharge side and a blank line."""
 
 import logging
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
