@@ -5,7 +5,6 @@ doubled inside. Outside quotes, any mix of CR and LF ends a record, and blank li
 by many tasks, which ``splitting`` tells where records start. The fields are then cut out in the JVM.
 """
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
@@ -63,31 +62,41 @@ class CsvGrammar(Grammar):
             raise ValueError("Expected one character as delimiter and another, from ASCII, as quote")
 
     def summary(self, chunk: bytes, quoted: int) -> tuple[int, int]:
-        # A line that is added at the end starts a record unless a quote is still open.
-        starts, _ = self.record_starts(chunk + b"\n" + self.delimiter.encode(), quoted, 0)
-        n_own = int(starts.searchsorted(len(chunk)))
-        return int(n_own == len(starts)), n_own
+        starts, quoted = self._scan(chunk, quoted)
+        return quoted, len(starts)
 
     def record_starts(self, chunk: bytes, quoted: int, tally: int) -> tuple[np.ndarray, np.ndarray]:
-        quote, delimiter = re.escape(self.quote), re.escape(self.delimiter)
-        opening = rf"(?:(?<=[\r\n])|(?<={delimiter})){quote}"
-        record = rf"(?:[^{quote}\r\n]++|{opening}(?:[^{quote}]++|{quote}{quote})*+{quote}?|{quote})++"
-        lead = f"\n{self.quote}".encode() * quoted
-        starts = np.fromiter(map(re.Match.start, re.finditer(record.encode(), lead + chunk)), np.int64)[quoted:]
-        return starts - len(lead), tally + 1 + np.arange(len(starts))
+        starts, _ = self._scan(chunk, quoted)
+        return starts, tally + 1 + np.arange(len(starts))
 
     def fields(self, record: Column) -> Column:
         """Two arrays: what each field holds between quotes, and what it holds after them or without any."""
         quote, delimiter = (rf"\x{{{ord(character):x}}}" for character in (self.quote, self.delimiter))
-        field = F.lit(rf"(?:{quote}((?:[^{quote}]++|{quote}{quote})*+){quote})?([^{delimiter}]*+){delimiter}")
-        ended = F.concat(F.rtrim(record, F.lit("\r\n")), F.lit(self.delimiter))
-        quoted, bare = (F.regexp_extract_all(ended, field, group) for group in (1, 2))
+        field = F.lit(rf"{delimiter}(?:{quote}((?:[^{quote}]+|{quote}{quote})*+){quote})?([^{delimiter}\r\n]*)")
+        quoted, bare = (F.regexp_extract_all(F.concat(F.lit(self.delimiter), record), field, group) for group in (1, 2))
         return F.struct(quoted.alias("quoted"), bare.alias("bare"))
 
     def value(self, quoted: Column, bare: Column) -> Column:
         """The text of one of the ``fields``."""
         return F.concat(F.replace(quoted, F.lit(2 * self.quote), F.lit(self.quote)), bare)
 
+    def _scan(self, chunk: bytes, quoted: int) -> tuple[np.ndarray, int]:
+        """The starts of the lines that lie outside quotes, and the last quote state.
+
+        An even run of quotes changes nothing. An odd one closes an open field, and otherwise opens one if it stands at
+        a field's start. So it flips the state after a delimiter or line end, and clears it anywhere else.
+        """
+        data = np.frombuffer(chunk, np.uint8)
+        is_line_end, quotes = (data == ord("\n")) | (data == ord("\r")), np.flatnonzero(data == ord(self.quote))
+        firsts = np.flatnonzero(np.diff(quotes, prepend=-2) > 1)
+        runs = quotes[firsts[np.diff(firsts, append=len(quotes)) % 2 == 1]]
+        behind = enumerate(reversed(self.delimiter.encode()), 1)
+        flips = is_line_end[runs - 1] | np.all([data.take(runs - n, mode="clip") == byte for n, byte in behind], axis=0)
+        n_flips = quoted + np.cumsum(flips)
+        states = np.append(quoted, (n_flips - np.maximum.accumulate(np.where(flips, 0, n_flips))) % 2)
+        lines = np.flatnonzero(is_line_end[:-1] > is_line_end[1:]) + 1
+        return lines[states[runs.searchsorted(lines)] == 0], int(states[-1])
+
 
 class CsvFiles:
     """The files of a path, folder or glob pattern. Each has a header, and may order its columns in its own way."""
