@@ -82,8 +82,10 @@ def read_saved(spark: SparkSession, folder: str, *kinds: type[Classifier]) -> Cl
     by_name, kind = {kind.__name__: kind for kind in kinds}, description.pop("kind")
     if kind not in by_name:
         raise ValueError(f"{folder} holds a {kind}, not a {' or '.join(by_name)}")
+    if "stages" not in description:
+        raise ValueError(f"The model in {folder} has an older format, whose terms no longer match; train it again")
     readers = dict.fromkeys(description.pop("tables"), spark.read.parquet)
-    readers |= {name: _STAGE_KINDS[stage].load for name, stage in description.pop("stages", {}).items()}
+    readers |= {name: _STAGE_KINDS[stage].load for name, stage in description.pop("stages").items()}
     parts = dict(zip(readers, run_together(spark, *[partial(read, path(name)) for name, read in readers.items()])))
     return by_name[kind](**description, **parts, **files.read_arrays(spark, path(_WEIGHTS_FILE)))
 

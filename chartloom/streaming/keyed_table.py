@@ -105,7 +105,10 @@ class KeyedTable:
 
     def _versions(self) -> dict[str, list[list[int]]]:
         """For changes and for snapshots, the first and last number of each unbroken run of committed versions."""
-        return files.read_json(self._spark, files.join(self._folder, _VERSIONS_FILE)) or {"changes": [], "snapshot": []}
+        versions = files.read_json(self._spark, files.join(self._folder, _VERSIONS_FILE))
+        if versions is None and files.has_match(self._spark, files.join(self._folder, "changes-*", "_COMMITTED")):
+            raise ValueError(f"The table in {self._folder} has an older format, without a pointer; build it anew")
+        return versions or {"changes": [], "snapshot": []}
 
     def _path(self, kind: str, version: int) -> str:
         return files.join(self._folder, f"{kind}-{version:010d}")

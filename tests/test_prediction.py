@@ -73,3 +73,9 @@ def test_every_admission_note_of_odd_tables_gets_both_kinds_of_codes(spark, odd_
     admissions = [row.hadm_id for row in admission_notes(spark, odd_tables).collect()]
     assert sorted(row[:2] for row in predicted) == sorted(product(admissions, ["diagnosis", "procedure"]))
     assert all(0 <= prob <= 1 for row in predicted for prob in row.probs)
+
+
+def test_a_model_of_the_older_format_is_refused(spark, tmp_path):
+    write_files(tmp_path, {"model.json": '{"kind": "MultiLabelClassifier", "labels": [], "tables": ["weights"]}'})
+    with pytest.raises(ValueError, match="older format"):
+        load_classifier(spark, str(tmp_path))

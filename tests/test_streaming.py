@@ -109,6 +109,12 @@ def test_a_keyed_table_finds_its_versions_without_listing_them(spark, tmp_path,
     assert table.last_version() == 10 and sorted(row.k for row in table.net_changes(1).collect()) == [5, 9, 10]
 
 
+def test_a_table_of_the_older_format_is_not_taken_for_empty(spark, tmp_path):
+    files.touch(spark, str(tmp_path / "changes-0000000000" / "_COMMITTED"))
+    with pytest.raises(ValueError, match="older format"):
+        KeyedTable(spark, str(tmp_path), "k bigint", ["k"]).read()
+
+
 def test_summaries_survive_a_stop_and_a_repeated_delivery(spark, any_tables, tmp_path, stop_at_commit):
     feed = Feed(any_tables, "note_events", tmp_path / "in")
 
