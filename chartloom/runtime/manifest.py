@@ -28,7 +28,7 @@ def list_files(spark: SparkSession, paths: files.Paths) -> DataFrame:
     """The ``file_path``, as scans report it, the ``length`` and ``modificationTime`` of each file that has a byte."""
     found = scan(spark, paths, "binaryFile")
     listed = found.select("_metadata.file_path", "length", "modificationTime")
-    return listed.coalesce(math.ceil((len(_input_files(found)) or 1) / _FILES_PER_TASK))
+    return listed.coalesce(math.ceil((count_files(found) or 1) / _FILES_PER_TASK))
 
 
 def list_empty_files(spark: SparkSession, paths: files.Paths) -> DataFrame:
@@ -47,6 +47,11 @@ def first_file(scanned: DataFrame) -> str | None:
     return next(map(unquote, _input_files(scanned)), None)
 
 
+def count_files(scanned: DataFrame) -> int:
+    """The number of a scan's files."""
+    return len(_input_files(scanned))
+
+
 def fingerprint(spark: SparkSession, paths: files.Paths) -> str:
     """A digest of the path, size and modification time of every listed file."""
     digest = list_files(spark, paths).select(F.bit_xor(F.xxhash64("*"))).collect()[0][0]

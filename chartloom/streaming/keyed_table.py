@@ -10,11 +10,14 @@ from pyspark.sql.types import StructType
 from chartloom.functions.arrays import constant
 from chartloom.operators.relational import latest_per_key
 from chartloom.operators.skew import MAX_BROADCAST_ROWS
-from chartloom.runtime import files
+from chartloom.runtime import files, manifest
+
+ROWS_PER_FILE = 2**18
 
 _VERSIONS_FILE = "versions.json"
+_BOUNDS_FILE = "_bounds.npz"
 _MAX_RANGES = 32
-_MAX_BUCKETS = 4096
+_MAX_BUCKETS = 2**17
 
 
 class KeyedTable:
@@ -25,12 +28,21 @@ class KeyedTable:
     ``snapshot_interval`` versions the whole table is written out, so that reads never merge more folders than that.
     Folders from before the newest snapshot are no longer read by new queries, and may then be removed.
 
-    Each file holds one sorted range of the index, which is the first column of the key and an integer.
+    A file holds one sorted range of the index, which is the first column of the key and an integer, and no more than
+    ``rows_per_file`` rows. The ranges are stored beside the files, so a larger table does not make a key dearer to find.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], snapshot_interval: int = 32):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: Sequence[str],
+        snapshot_interval: int = 32,
+        rows_per_file: int = ROWS_PER_FILE,
+    ):
         self._spark, self._folder, self._key, self._snapshot_interval = spark, folder, list(key), snapshot_interval
-        self._columns, self._index = StructType.fromDDL(schema).names, key[0]
+        self._columns, self._index, self._rows_per_file = StructType.fromDDL(schema).names, key[0], rows_per_file
         self._stored_schema = f"{schema}, deleted boolean, version bigint"
 
     def last_version(self) -> int:
@@ -45,17 +57,19 @@ class KeyedTable:
     def look_up(self, version: int, wanted: DataFrame) -> DataFrame:
         """The rows whose index value is in the one column of ``wanted``.
 
-        The values, however many, become a few ranges that are pushed into the scan, so that it skips the files and
-        pages outside them.
+        Only the files whose range holds a value are opened, however scattered the values are. Too many values to
+        broadcast are first reduced to the buckets that they fill. A few ranges that cover them all are also pushed
+        into the scan, so that it skips pages.
         """
         paths, wanted = self._paths_as_of(version), wanted.toDF(self._index).dropna().distinct()
-        stored = self._scan(paths)
         values = np.sort(wanted.limit(MAX_BROADCAST_ROWS + 1).toArrow()[0].to_numpy()) if paths else np.zeros(0, int)
         if len(values) <= MAX_BROADCAST_ROWS:
-            stored = stored.where(_covering_ranges(self._index, values, values))
+            lows = highs = values
             wanted = F.broadcast(self._spark.tvf.explode(constant(values.tolist(), "array<bigint>")).toDF(self._index))
         else:
-            stored = stored.where(_covering_ranges(self._index, *_filled_buckets(wanted)))
+            lows, highs = _filled_buckets(wanted)
+        touched = [file for path in paths for file in self._files_within(path, lows, highs)]
+        stored = self._scan(touched).where(_covering_ranges(self._index, lows, highs))
         return self._current_rows(stored.join(wanted, self._index, "left_semi"), len(paths))
 
     def net_changes(self, after: int) -> DataFrame:
@@ -79,12 +93,31 @@ class KeyedTable:
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:
         deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
         stamped = rows.select(*self._columns, deleted.alias("deleted"), F.lit(version).cast("bigint").alias("version"))
-        stamped.orderBy(self._index).write.parquet(self._path(kind, version), mode="overwrite")
+        writer = stamped.orderBy(self._index).write.option("maxRecordsPerFile", self._rows_per_file)
+        writer.parquet(self._path(kind, version), mode="overwrite")
+        self._write_bounds(self._path(kind, version))
         versions = self._versions()
         runs = versions[kind]
         runs.append([runs.pop()[0] if runs and runs[-1][1] == version - 1 else version, version])
         files.write_json(self._spark, files.join(self._folder, _VERSIONS_FILE), versions)
 
+    def _write_bounds(self, path: str) -> None:
+        """Note the range of each file of a version, unless there is only one. Like a listing, that is a row per file."""
+        written, index = self._scan([path]), F.col(self._index)
+        if manifest.count_files(written) > 1:
+            bounds = written.where(index.isNotNull()).groupBy("_metadata.file_name").agg(F.min(index), F.max(index))
+            names, lows, highs = (column.to_numpy() for column in bounds.toArrow().columns)
+            arrays = {"names": names.astype(bytes), "lows": lows, "highs": highs}
+            files.write_arrays(self._spark, files.join(path, _BOUNDS_FILE), **arrays)
+
+    def _files_within(self, path: str, lows: np.ndarray, highs: np.ndarray) -> list[str]:
+        """The files of a version that meet any of the sorted ranges, or its folder if that could be all of them."""
+        if not files.exists(self._spark, files.join(path, _BOUNDS_FILE)):
+            return [path]
+        bounds = files.read_arrays(self._spark, files.join(path, _BOUNDS_FILE))
+        meets = highs.searchsorted(bounds["lows"]) < lows.searchsorted(bounds["highs"], "right")
+        return [path] if meets.all() else [files.join(path, name.decode()) for name in bounds["names"][meets]]
+
     def _scan(self, paths: list[str]) -> DataFrame:
         return self._spark.read.schema(self._stored_schema).parquet(*paths)
 
@@ -119,7 +152,8 @@ def _filled_buckets(values: DataFrame) -> np.ndarray:
     value = values[0]
     lowest, highest = values.select(F.min(value), F.max(value)).first()
     bucket = F.shiftright(value, ((highest - lowest) // _MAX_BUCKETS).bit_length())
-    return np.array(sorted(values.groupBy(bucket).agg(F.min(value), F.max(value)).collect())).T[1:]
+    _, *ends = values.groupBy(bucket).agg(F.min(value), F.max(value)).toArrow().columns
+    return np.sort([end.to_numpy() for end in ends])
 
 
 def _covering_ranges(column: str, lows: np.ndarray, highs: np.ndarray) -> str:

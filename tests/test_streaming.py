@@ -89,7 +89,8 @@ def test_a_small_batch_reads_a_small_share_of_a_keyed_table(spark, tmp_path, mon
         found = table.look_up(0, spark.createDataFrame([(5,), (6,), (39_000,)], "k bigint"))
         assert sorted(row.k for row in found.collect()) == [5, 6, 39_000]
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert len(found.inputFiles()) == 40 and scan.metrics().apply("numOutputRows").value() < 3000
+    assert len(table.read().inputFiles()) == 40 and len(found.inputFiles()) == 2
+    assert scan.metrics().apply("numOutputRows").value() < 3000
 
     monkeypatch.setattr(keyed_table, "MAX_BROADCAST_ROWS", 10)
     assert table.look_up(0, spark.range(0, 50_000, 100)).count() == 400
@@ -100,6 +101,34 @@ def test_a_small_batch_reads_a_small_share_of_a_keyed_table(spark, tmp_path, mon
     assert scan.metrics().apply("numOutputRows").value() < 3000
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [10, 1000])
+def test_scattered_keys_open_only_their_own_files(spark, tmp_path, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    table = KeyedTable(spark, str(tmp_path / "a table"), "k bigint, v bigint", ["k"], rows_per_file=100)
+    table.commit(0, spark.range(20_000).selectExpr("id AS k", "-id AS v"))
+    found = table.look_up(0, spark.range(7, 20_000, 400))
+    assert dict(found.collect()) == {key: -key for key in range(7, 20_000, 400)}
+    assert len(table.read().inputFiles()) >= 200 and len(found.inputFiles()) == 50
+    assert not table.look_up(0, spark.range(-99, 0)).inputFiles() and table.look_up(0, spark.range(0)).isEmpty()
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [3, 1000])
+def test_look_ups_agree_with_a_dictionary_through_upserts_and_deletes(spark, tmp_path, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    draws, schema, expected = random.Random(1), "k bigint, part int, v int", {}
+    indices = [-(2**63), 2**63 - 1, 2**63 - 2, None, *(draws.randrange(-(2**62), 2**62) for _ in range(12))]
+    table = KeyedTable(spark, str(tmp_path), schema, ["k", "part"], snapshot_interval=3, rows_per_file=3)
+    for version in range(4):
+        keys = draws.sample([(index, part) for index in indices for part in range(4)], 25)
+        rows = [(*key, version, draws.random() < 0.3) for key in keys]
+        table.commit(version, spark.createDataFrame(rows, f"{schema}, deleted boolean"))
+        expected |= {(index, part): None if deleted else value for index, part, value, deleted in rows}
+        wanted = {indices[version], *draws.sample(indices, 6)}
+        found = table.look_up(version, spark.createDataFrame([(index,) for index in wanted], "k bigint"))
+        live = [(*key, value) for key, value in expected.items() if key[0] in wanted - {None} and value is not None]
+        assert sorted(map(tuple, found.collect())) == sorted(live)
+
+
 def test_a_keyed_table_finds_its_versions_without_listing_them(spark, tmp_path, monkeypatch):
     monkeypatch.delattr(files, "matching")
     table = KeyedTable(spark, str(tmp_path), "k bigint", ["k"], snapshot_interval=8)
