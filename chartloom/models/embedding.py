@@ -5,6 +5,8 @@ than mismatched ones do: the leading eigenvectors of the difference between the
 Subspace iteration finds them in a few distributed passes without ever forming that word-by-word matrix.
 """
 
+import logging
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -21,7 +23,9 @@ from chartloom.models.terms import TERMS, TermMatrix, as_list_array
 from chartloom.operators.examples import MATCH
 from chartloom.runtime import files
 
-N_SLOTS = 2**15
+logger = logging.getLogger(__name__)
+
+MAX_WEIGHTS = 2**23
 
 # Words are scaled by their rarity, but none by more than a word in this share of the chunks would be.
 _RARITY_FLOOR = 0.005
@@ -29,33 +33,41 @@ _RARITY_FLOOR = 0.005
 # A classifier sees vectors in whole multiples of this, so that their gradients add up to the same in any order.
 _VECTOR_UNIT = 2.0**-6
 _LOGITS_AT_ONCE = 2**18
+_SUMS_PER_ROW = 2**14
 
 
 @dataclass(frozen=True)
 class Embedding:
-    """A vector for each of the slots that terms are folded into."""
+    """A row of ``vectors`` for each term of the ``vocabulary``. Any other term adds nothing to a text's vector."""
 
+    vocabulary: np.ndarray
     vectors: np.ndarray
 
     @classmethod
-    def fit(cls, examples: DataFrame, size: int, n_passes: int, seed: int) -> "Embedding":
-        """Learn from examples with a ``label`` and the terms of their two chunks, ``text_a`` and ``text_b``."""
-        scale = _rarity(examples)[:, None]
-        seen = np.flatnonzero(scale)
-        basis = np.random.default_rng(seed).standard_normal((N_SLOTS, size), np.float32)
+    def fit(
+        cls, examples: DataFrame, size: int, n_passes: int, seed: int, max_weights: int = MAX_WEIGHTS
+    ) -> "Embedding":
+        """Learn from examples with a ``label`` and the terms of their two chunks, ``text_a`` and ``text_b``.
+
+        Every term gets a vector of its own. They pass through the submitting machine, so ``max_weights`` bounds their
+        entries; beyond it the most frequent terms are kept, which is reported.
+        """
+        vocabulary, counts = _commonest_terms(examples, max_weights // size)
+        scale = ((counts / (2 * examples.count()) + _RARITY_FLOOR) ** -0.5).astype(np.float32)[:, None]
+        basis = np.random.default_rng(seed).standard_normal((len(vocabulary), size), np.float32)
         for _ in range(n_passes):
-            orthonormal, _ = np.linalg.qr((scale * _agreement(examples, scale * basis))[seen])
+            orthonormal, _ = np.linalg.qr(scale * _agreement(examples, vocabulary, scale * basis))
             basis = np.zeros_like(basis)
-            basis[seen, : orthonormal.shape[1]] = orthonormal
-        return cls(scale * basis)
+            basis[:, : orthonormal.shape[1]] = orthonormal
+        return cls(vocabulary, scale * basis)
 
     def embed(self, terms: Column | str) -> Column:
         """The vector of a text with these terms."""
-        vectors = self.vectors
+        vocabulary, vectors = self.vocabulary, self.vectors
 
         @F.arrow_udf("array<float>")
         def embed(term_arrays: pa.Array) -> pa.Array:
-            return as_list_array(TermMatrix(term_arrays, N_SLOTS).times(vectors))
+            return as_list_array(TermMatrix(term_arrays, vocabulary).times(vectors))
 
         return embed(terms)
 
@@ -69,12 +81,15 @@ class Embedding:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the vectors to an ``.npz`` file."""
-        files.write_arrays(spark, path, vectors=self.vectors)
+        files.write_arrays(spark, path, vocabulary=self.vocabulary, vectors=self.vectors)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Embedding":
         """Read what ``save`` wrote."""
-        return cls(**files.read_arrays(spark, path))
+        arrays = files.read_arrays(spark, path)
+        if "vocabulary" not in arrays:
+            raise ValueError(f"The word vectors in {path} have an older format, without their terms; learn them again")
+        return cls(**arrays)
 
 
 class _VectorUses(NamedTuple):
@@ -92,13 +107,15 @@ class _VectorUses(NamedTuple):
 class VectorCells:
     """Like ``TermCells``, with a cell for each dimension of a text's vector and each label."""
 
-    def __init__(self, word_vectors: np.ndarray, n_labels: int):
-        self._word_vectors, self._rows_at_once = word_vectors, 1 + _LOGITS_AT_ONCE // max(1, n_labels)
+    def __init__(self, vocabulary: np.ndarray, word_vectors: np.ndarray, n_labels: int):
+        self._vocabulary, self._word_vectors = vocabulary, word_vectors
+        self._rows_at_once = 1 + _LOGITS_AT_ONCE // max(1, n_labels)
         self.label_indices = np.tile(np.arange(n_labels), word_vectors.shape[1])
 
     def in_runs(self, term_arrays: pa.ListArray) -> Iterator[tuple[slice, _VectorUses]]:
         """Consecutive runs of a batch's texts, each of bounded size, with their vectors."""
-        vectors = np.rint(TermMatrix(term_arrays, N_SLOTS).times(self._word_vectors).astype(float) / _VECTOR_UNIT)
+        sums = TermMatrix(term_arrays, self._vocabulary).times(self._word_vectors)
+        vectors = np.rint(sums.astype(float) / _VECTOR_UNIT)
         for start in range(0, len(vectors), self._rows_at_once):
             run = slice(start, start + self._rows_at_once)
             yield run, _VectorUses(vectors[run])
@@ -108,20 +125,21 @@ class VectorCells:
     ) -> "VectorClassifier":
         """The model that has these weights in the cells."""
         parts = {"word_vectors": self._word_vectors, "weights": weights, "bias": bias, "multilabel": multilabel}
-        return VectorClassifier(labels, TERMS, **parts)
+        return VectorClassifier(labels, TERMS, vocabulary=self._vocabulary, **parts)
 
 
 @dataclass(frozen=True, kw_only=True)
 class VectorClassifier(Classifier):
     """A model of either kind on the vector of a text. It is saved with its ``word_vectors``, and so reads terms."""
 
+    vocabulary: np.ndarray
     word_vectors: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
     multilabel: bool
 
     def score(self, rows: DataFrame) -> DataFrame:
-        cells, weights, bias = VectorCells(self.word_vectors, len(self.bias)), self.weights, self.bias
+        cells, weights, bias = VectorCells(self.vocabulary, self.word_vectors, len(self.bias)), self.weights, self.bias
 
         def scorer(term_arrays: pa.ListArray) -> Iterator:
             return ((run, [uses.times(weights) + bias]) for run, uses in cells.in_runs(term_arrays))
@@ -129,31 +147,33 @@ class VectorClassifier(Classifier):
         return with_logits(rows, scorer).drop("model_no")
 
 
-def _rarity(examples: DataFrame) -> np.ndarray:
-    """One over the square root of each slot's smoothed share of the chunks, or 0 if it never occurs."""
-    slots = examples.select(F.explode(F.concat("text_a", "text_b")).alias("term")).groupBy(F.pmod("term", N_SLOTS))
-    slot, count = (column.to_numpy() for column in slots.count().toArrow().columns)
-    rarity = np.zeros(N_SLOTS, np.float32)
-    rarity[slot] = (count / (2 * examples.count()) + _RARITY_FLOOR) ** -0.5
-    return rarity
+def _commonest_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """The terms of all chunks, the most frequent first, and the number of chunks that hold each."""
+    counted = examples.select(F.explode(F.concat("text_a", "text_b")).alias("term")).groupBy("term").count()
+    commonest = counted.orderBy(F.desc("count"), "term").limit(max_terms + 1).toArrow()
+    if len(commonest) > max_terms:
+        logger.warning("Only the %d most frequent terms get a word vector; raise max_weights for more", max_terms)
+    return tuple(column.to_numpy() for column in commonest[:max_terms].columns)
 
 
-def _agreement(examples: DataFrame, vectors: np.ndarray) -> np.ndarray:
-    """For each slot, the summed vectors of the chunks it was matched with, less those it was mismatched with."""
+def _agreement(examples: DataFrame, vocabulary: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """For each term, the summed vectors of the chunks it was matched with, less those it was mismatched with."""
+    in_blocks = math.ceil(vectors.size / _SUMS_PER_ROW), _SUMS_PER_ROW
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(vectors.shape)
+        blocks = np.zeros(in_blocks)
+        sums = blocks.ravel()[: vectors.size].reshape(vectors.shape)
         for batch in batches:
-            first, second = TermMatrix(batch["text_a"], N_SLOTS), TermMatrix(batch["text_b"], N_SLOTS)
+            first, second = TermMatrix(batch["text_a"], vocabulary), TermMatrix(batch["text_b"], vocabulary)
             sign = np.where(batch["label"].to_numpy() == MATCH, 1, -1).astype(np.float32)[:, None]
             sums += first.transposed_times(sign * second.times(vectors))
             sums += second.transposed_times(sign * first.times(vectors))
-        slots = np.flatnonzero(sums.any(axis=1))
-        yield pa.record_batch({"slot": slots, "part": as_list_array(sums[slots])})
-
-    parts = examples.mapInArrow(partial_sums, "slot bigint, part array<double>")
-    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("part"))))
-    slot, sums = parts.groupBy("slot").agg(total).toArrow().columns
-    result = np.zeros_like(vectors)
-    result[slot.to_numpy()] = sums.combine_chunks().flatten().to_numpy().reshape(-1, vectors.shape[1])
-    return result
+        filled = np.flatnonzero(blocks.any(axis=1))
+        yield pa.record_batch({"block": filled, "part": as_list_array(blocks[filled])})
+
+    parts = examples.mapInArrow(partial_sums, "block bigint, part array<double>")
+    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("part"))), "float32")
+    block, sums = parts.groupBy("block").agg(total).toArrow().columns
+    result = np.zeros(in_blocks, vectors.dtype)
+    result[block.to_numpy()] = sums.combine_chunks().flatten().to_numpy().reshape(-1, _SUMS_PER_ROW)
+    return result.ravel()[: vectors.size].reshape(vectors.shape)

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +29,13 @@ def shared_terms(first: Column | str, second: Column | str) -> Column:
 
 
 class TermMatrix:
-    """A batch of term arrays as a sparse matrix with a row per text. Terms are folded into ``width`` columns."""
+    """A batch of term arrays as a sparse matrix, with a row per text and a column per term of the vocabulary."""
 
-    def __init__(self, term_arrays: pa.ListArray, width: int):
-        self._width, self._lengths = width, term_arrays.value_lengths().to_numpy()
-        self._columns = term_arrays.flatten().to_numpy() % width
+    def __init__(self, term_arrays: pa.ListArray, vocabulary: np.ndarray):
+        places = pc.index_in(term_arrays.flatten(), pa.array(vocabulary))
+        texts = np.repeat(np.arange(len(term_arrays)), term_arrays.value_lengths().to_numpy())
+        self._texts, self._columns = texts[np.asarray(places.is_valid())], places.drop_null().to_numpy()
+        self._width, self._lengths = len(vocabulary), np.bincount(self._texts, minlength=len(term_arrays))
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """For each text, the sum of the matrix rows of its terms."""
@@ -40,8 +43,8 @@ class TermMatrix:
 
     def transposed_times(self, matrix: np.ndarray) -> np.ndarray:
         """For each column, the sum of the matrix rows of the texts that have it."""
-        texts = np.repeat(np.arange(len(self._lengths)), self._lengths)
-        return _sum_runs(matrix, texts[np.argsort(self._columns)], np.bincount(self._columns, minlength=self._width))
+        by_column = self._texts[np.argsort(self._columns)]
+        return _sum_runs(matrix, by_column, np.bincount(self._columns, minlength=self._width))
 
 
 def _sum_runs(matrix: np.ndarray, picks: np.ndarray, lengths: np.ndarray) -> np.ndarray:

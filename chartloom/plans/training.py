@@ -293,10 +293,16 @@ def training_data(
         # A task's own classes keep their order however the config lists them, so that class 1 is the second output.
         has_own_classes = not task.multilabel and set(data.labels) == set(task.classes)
         return replace(data, labels=list(task.classes)) if has_own_classes else data
-    hospital = Hospital(spark, input_dir)
-    dataset, vocabulary = task.dataset(hospital)
+    return hospital_data(Hospital(spark, input_dir), task, splits=splits)
+
+
+def hospital_data(
+    hospital: Hospital, task: OutcomeTask, texts: DataFrame | None = None, splits: Sequence[str] = SPLITS
+) -> TrainingData:
+    """The stored model input of a task on a hospital's admission notes. Several tasks can share stored ``texts``."""
+    dataset, vocabulary = task.dataset(hospital, texts)
     rows = _model_input(task, dataset.where(F.col("split").isin(*splits)))
-    rows, labels = run_together(spark, partial(stage, rows, task.name), partial(label_list, vocabulary))
+    rows, labels = run_together(hospital.spark, partial(stage, rows, task.name), partial(label_list, vocabulary))
     return TrainingData(task.name, rows, labels, task.multilabel, hospital.fingerprint)
 
 
