@@ -1,7 +1,8 @@
 """Removing passages that the corpus repeats, found as overlapping windows of consecutive lines.
 
 Only digests of windows are shuffled to find the repeats. Each task first reduces its copies of a window to one row, and
-the occurrences of a very frequent window are dealt over several tasks.
+the occurrences of a very frequent window are dealt over several tasks. So are the copies of a much-repeated row, and
+texts that lose nothing are not shuffled as long as a filter of bounded size can tell them apart.
 """
 
 import string
@@ -10,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.functions.arrays import elements_between, indices, let
-from chartloom.llm.rows import keyed, row_key
-from chartloom.operators.skew import salted_join
+from chartloom.llm.rows import keyed, row_key, with_findings
+from chartloom.operators.skew import hot_keys, salted_join
 from chartloom.runtime.workspace import stage
 
 WINDOW_LINES = 3
@@ -31,16 +32,19 @@ def remove_repeated_lines(documents: DataFrame, window_lines: int = WINDOW_LINES
     """
     if window_lines < 1:
         raise ValueError("A window needs at least one line")
-    cut = keyed(documents).join(_later_occurrences(documents, window_lines), "key", "left")
+    numbered = F.posexplode_outer(_windows(F.col("text"), window_lines)).alias("number", "window")
+    windows = documents.select(row_key().alias("key"), "text").select("key", numbered)
+    starts_row = (F.zeroifnull("number") == 0).alias("starts_row")
+    windows = stage(windows.select("key", starts_row, "window.*"), "line-windows")
+    spans = stage(_later_occurrences(windows.where(F.isnotnull("first")).drop("starts_row")), "repeated-spans")
+    cut = with_findings(keyed(documents), spans, hot_keys(windows.where("starts_row"), "key"))
     text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(_without(F.col("row.text"), F.col("spans")))
     row = F.col("row").withField("text", text).withField("removed_lines", F.coalesce("spans", F.array()))
     return cut.select(F.inline(F.array(row)))
 
 
-def _later_occurrences(documents: DataFrame, window_lines: int) -> DataFrame:
+def _later_occurrences(windows: DataFrame) -> DataFrame:
     """The merged ``spans`` to remove, for the ``key`` of each document that has any."""
-    texts = documents.select(row_key().alias("key"), "text")
-    windows = stage(texts.select("key", F.inline(_windows(F.col("text"), window_lines))), "line-windows")
     place = F.struct("key", "first")
     repeated = (
         windows.groupBy("digest")

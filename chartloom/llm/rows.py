@@ -1,6 +1,6 @@
 """How the operators tell documents apart, carry their other columns along and hand their texts to Python."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import Any
 
 import pyarrow as pa
@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from chartloom.operators.skew import salted_join
+
+MAX_FILTER_WORDS = 2**21
+# Keys per 64-bit word of a filter: as it is sized, and from which on it lets too many other rows through to pay.
+_KEYS_PER_WORD, _MAX_KEYS_PER_WORD = 4, 32
+
 
 def row_key(id_column: str = "doc_id") -> Column:
     """A document's id with a digest of its text. It sorts by id, joins null ids, and only repeated rows share it."""
@@ -21,6 +27,28 @@ def keyed(documents: DataFrame) -> DataFrame:
     return documents.select(row_key().alias("key"), F.struct("*").alias("row"))
 
 
+def with_findings(rows: DataFrame, findings: DataFrame, hot: Mapping[int, int]) -> DataFrame:
+    """Left-join a stored table with a row per ``key``, while most rows without a finding stay where they are.
+
+    The keys are marked in a broadcast bit filter of at most ``MAX_FILTER_WORDS`` words, and only the rows that it marks
+    are joined. If there are too many keys for that, all rows are. The copies of a ``hot`` key are dealt over tasks.
+    """
+
+    def joined(some: DataFrame) -> DataFrame:
+        return salted_join(some, findings, "key", by=F.spark_partition_id(), how="left", hot=hot)
+
+    n_keys = findings.count()
+    if n_keys >= _MAX_KEYS_PER_WORD * MAX_FILTER_WORDS:
+        return joined(rows)
+    place = F.pmod(F.hash("key"), F.lit(64 * min(n_keys // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)))
+    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
+    marks = findings.groupBy(word.alias("filter_word")).agg(F.bit_or(bit).alias("filter_bits"))
+    sifted = rows.join(F.broadcast(marks), word == F.col("filter_word"), "left")
+    is_marked = F.zeroifnull("filter_bits").bitwiseAND(bit) != 0
+    marked, unmarked = (sifted.where(condition).select(*rows.columns) for condition in (is_marked, ~is_marked))
+    return joined(marked).unionByName(unmarked, allowMissingColumns=True)
+
+
 def or_empty(text: Column | str) -> Column:
     """The text, with null read as empty."""
     return F.coalesce(text, F.lit(""))

@@ -3,11 +3,15 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from chartloom.llm import queries, queries_sql
 from chartloom.llm.line_dedup import remove_repeated_lines
+from chartloom.runtime.workspace import stage
 from tests.llm.corpus import ODD_ROWS, documents, in_order, tuples
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, spark_settings
+
+PLAIN_JOINS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def one_by_one(texts: list[str], size: int) -> list[str]:
@@ -51,5 +55,27 @@ def test_odd_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("filter_words, n_shuffled", [(2**21, range(99, 400)), (1, [3000])], ids=["filter", "too many"])
+def test_untouched_texts_stay_in_place_while_the_filter_has_room(spark, monkeypatch, filter_words, n_shuffled):
+    monkeypatch.setattr("chartloom.llm.rows.MAX_FILTER_WORDS", filter_words)
+    texts = [f"own {n}" + "\nx\ny\nz" * (n % 30 == 0) for n in range(3000)]
+    with spark_settings(spark, PLAIN_JOINS):
+        result = remove_repeated_lines(stage(documents(spark, enumerate(texts)), "documents"))
+        rows = result.select("doc_id", "text", F.spark_partition_id().alias("task")).collect()
+    assert in_order(row[:2] for row in rows) == in_order(enumerate(one_by_one(texts, 3)))
+    assert sum(row.task < int(spark.conf.get("spark.sql.shuffle.partitions")) for row in rows) in n_shuffled
+
+
+@pytest.mark.parametrize("text, left", [("x\ny\nz\nown", "own"), (None, None)], ids=["cut", "untouched"])
+def test_the_copies_of_one_row_are_dealt_over_tasks(spark, monkeypatch, text, left):
+    monkeypatch.setattr("chartloom.llm.rows.MAX_FILTER_WORDS", 0)
+    copies = spark.range(0, 3000, 1, 16).select(F.lit(1).alias("doc_id"), F.lit(text).cast("string").alias("text"))
+    with spark_settings(spark, PLAIN_JOINS):
+        result = remove_repeated_lines(copies.union(spark.range(1).select("id", F.lit("x\ny\nz"))))
+        tasks = result.groupBy("text", F.spark_partition_id()).count().collect()
+    sizes = [task["count"] for task in tasks if task.text == left]
+    assert sum(sizes) == 3000 and max(sizes) < 1500
+
+
 def test_the_sample_table_agrees_with_sql(spark, tables):
     assert_matches_sql(queries.deduplicated_lines(spark, tables), tables, queries_sql.DEDUPLICATED_LINES)
