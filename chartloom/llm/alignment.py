@@ -82,3 +82,10 @@ def align_tokenizers(
     counted = count_pairs(runs, spilling)
     credited = rows.join(contributions(runs, counted), "row_no", "left").fillna(0, ["n_best", "count_sum"])
     return Alignment(credited.drop("row_no"), listed_pairs(counted))
+
+
+def best_partners(pairs: DataFrame) -> DataFrame:
+    """For each linked ``b_id``, its commonest ``a_id``, the lowest on ties, with that ``count`` and its ``share``."""
+    partner = F.min(F.when(F.col("is_best"), F.col("a_id"))).alias("a_id")
+    share = (F.max("count") / F.sum("count")).alias("share")
+    return pairs.groupBy("b_id").agg(partner, F.max("count").alias("count"), share)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartloom.llm import quality_rules, secrets, warc
-from chartloom.llm.alignment import align_tokenizers
+from chartloom.llm.alignment import align_tokenizers, best_partners
 from chartloom.llm.decontamination import flag_contaminated
 from chartloom.llm.encoder import Encoder
 from chartloom.llm.html_extraction import extract_main_text, fit_content_model
@@ -16,6 +16,7 @@ from chartloom.llm.line_dedup import remove_repeated_lines
 from chartloom.llm.packing import pack_documents
 from chartloom.llm.quality_classifier import score_quality
 from chartloom.llm.rows import or_empty
+from chartloom.llm.shard_files import write_shards
 from chartloom.llm.sharding import Sharding, shuffle_into_shards
 from chartloom.llm.simhash import near_duplicate_groups
 from chartloom.llm.spelling import Spelling, group_spellings, word_occurrences
@@ -102,9 +103,7 @@ def archived_pages(spark: SparkSession, input_dir: str, output_dir: str | None =
     Archives are never overwritten. Each run has a folder of its own, ``archives/run-<number>``, so a stopped job can
     simply be run again.
     """
-    parent = output_folder(spark, output_dir, "archives")
-    runs = (files.join(parent, f"run-{number}") for number in itertools.count(1))
-    folder = next(run for run in runs if not files.exists(spark, run))
+    folder = _new_run_folder(spark, output_dir, "archives")
     warc.write_archives(read_table(spark, input_dir, "pages"), folder)
     return warc.assemble_captures(warc.read_records(spark, folder, keep_payloads=False)).select(
         F.col("metadata")["page-id"].cast("bigint").alias("page_id"),
@@ -157,6 +156,22 @@ def shard_slots(spark: SparkSession, input_dir: str, sharding: Sharding = Shardi
     )
 
 
+def write_document_shards(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, sharding: Sharding = Sharding()
+) -> DataFrame:
+    """Write all documents as shuffled shards, and list their files. Each run has a ``folder``, ``shards/run-<n>``."""
+    folder = _new_run_folder(spark, output_dir, "shards")
+    manifest = write_shards(read_table(spark, input_dir, "documents"), folder, sharding, stored=True)
+    return manifest.select(F.lit(folder).alias("folder"), "*")
+
+
+def token_mapping(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """For each id of the second tokenizer that ends a group, the id of the first that most often ends there too."""
+    tokenizers = TokenizerPair.default(spark, tokenizer_dir)
+    aligned = align_tokenizers(read_table(spark, input_dir, "documents"), tokenizers, condense=lambda groups: "")
+    return best_partners(aligned.pairs)
+
+
 def token_alignments(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How two tokenizers line up on every document, with a digest of its groups. Each group has exactly one link."""
 
@@ -167,3 +182,9 @@ def token_alignments(spark: SparkSession, input_dir: str, tokenizer_dir: str | N
     aligned = align_tokenizers(read_table(spark, input_dir, "documents"), tokenizers, condense=digest).documents
     n_links, groups = F.col("n_groups").alias("n_links"), F.col("groups").alias("groups_sha256")
     return aligned.select("doc_id", "n_a", "n_b", "n_groups", n_links, "n_best", "count_sum", groups)
+
+
+def _new_run_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    parent = output_folder(spark, output_dir, name)
+    runs = (files.join(parent, f"run-{number}") for number in itertools.count(1))
+    return next(run for run in runs if not files.exists(spark, run))

@@ -131,3 +131,12 @@ def test_the_report_on_the_sample_documents(spark):
         for doc_id, n_a, n_b, n, groups, n_best, count_sum in plain_alignment(rows)[0]
     ]
     assert tuples(queries.token_alignments(spark, data_dir("sf0.001"))) == in_order(expected)
+
+
+def test_each_id_is_mapped_to_its_commonest_partner(spark):
+    rows = [(row["doc_id"], row["text"]) for row in table_rows(data_dir("sf0.001"), "documents")]
+    partners = defaultdict(Counter)
+    for a, b, count, _ in sorted(plain_alignment(rows)[1]):
+        partners[b][a] = count
+    expected = [(b, a, n, n / counts.total()) for b, counts in partners.items() for a, n in counts.most_common(1)]
+    assert tuples(queries.token_mapping(spark, data_dir("sf0.001"))) == in_order(expected)
