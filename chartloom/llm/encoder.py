@@ -43,10 +43,13 @@ class Encoder:
     ``by_word`` promises that it drops white space and never joins a word with the next one or with the punctuation
     after it. Each distinct word is then encoded once and kept in a cache of bounded size, which gives the same ids
     several times as fast.
+
+    With ``keep_warm`` a worker keeps the tokenizer and that cache for its next task, and so also while it is idle.
     """
 
     definition: str
     by_word: bool = False
+    keep_warm: bool = True
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, by_word: bool = False) -> "Encoder":
@@ -68,6 +71,14 @@ class Encoder:
             yield from self._encode_words(part)
         pa.default_memory_pool().release_unused()
 
+    def end_task(self) -> None:
+        """Unless they are kept warm, drop the tokenizer and the cache, and give the freed memory back to the system."""
+        if not self.keep_warm:
+            for name in ("_words", "_tokenizer"):
+                vars(self).pop(name, None)
+            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                pool.release_unused()
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs one task per core.

@@ -94,8 +94,12 @@ def pack_documents(documents: DataFrame, encoder: Encoder, packing: Packing = Pa
             yield pa.record_batch(list(zip(*pieces)), schema=schema)
             n_sequences += len(cuts)
 
+    def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from pack_shard(batches)
+        own_encoder().end_task()
+
     texts = documents.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(or_empty("text")).alias("text"))
-    return _in_shards(texts, packing.shard_bytes).mapInArrow(pack_shard, PIECES)
+    return _in_shards(texts, packing.shard_bytes).mapInArrow(run_task, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, packing: Packing = Packing(), pad_id: int = 0) -> DataFrame:
