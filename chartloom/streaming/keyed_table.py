@@ -29,7 +29,7 @@ class KeyedTable:
     Folders from before the newest snapshot are no longer read by new queries, and may then be removed.
 
     A file holds one sorted range of the index, which is the first column of the key and an integer, and no more than
-    ``rows_per_file`` rows. The ranges are stored beside the files, so a larger table does not make a key dearer to find.
+    ``rows_per_file`` rows. The ranges are stored beside the files, so a key costs about one file per folder to find.
     """
 
     def __init__(
@@ -102,7 +102,7 @@ class KeyedTable:
         files.write_json(self._spark, files.join(self._folder, _VERSIONS_FILE), versions)
 
     def _write_bounds(self, path: str) -> None:
-        """Note the range of each file of a version, unless there is only one. Like a listing, that is a row per file."""
+        """Note the range of each file of a version, if it has several. Like a listing, that is a row per file."""
         written, index = self._scan([path]), F.col(self._index)
         if manifest.count_files(written) > 1:
             bounds = written.where(index.isNotNull()).groupBy("_metadata.file_name").agg(F.min(index), F.max(index))
