@@ -5,6 +5,8 @@ recomputed for a later one. All but the last return the columns that they were g
 repeated ids, have the results that the stage's operator states, and an empty table stays empty.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +59,9 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and lay their pieces out in training sequences. A null text is the end id alone."""
-    return pack_documents(docs, Encoder.default(spark)).withColumn("ids_crc32", F.crc32("ids"))
+    # The executors also hold the workers of the other stages, which leaves no room for idle caches.
+    encoder = replace(Encoder.default(spark), keep_warm=False)
+    return pack_documents(docs, encoder).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
