@@ -14,8 +14,7 @@ from chartloom.operators.notes import (
     eligible_admissions,
     has_admission_text,
     keep_latest_copy,
-    last_report,
-    merged_text,
+    merge_admission_notes,
 )
 from chartloom.operators.outcomes import survivor_stays
 from chartloom.operators.relational import union_all
@@ -126,26 +125,21 @@ def _note_stages(notes: DataFrame, admissions: DataFrame) -> DataFrame:
 
 def _summary_stages(notes: DataFrame, admissions: DataFrame, roster: DataFrame) -> DataFrame:
     latest_copies = keep_latest_copy(cohort_summaries(notes, admissions))
-    merged = latest_copies.groupBy("hadm_id").agg(
-        last_report().alias("report"),
-        merged_text().alias("text"),
-        F.collect_list(F.struct("row_id", "subject_id")).alias("notes"),
-    )
-    # From here on, an admission is represented by the note that is its last report.
-    flagged = merged.withColumn("usable", has_admission_text()).select("hadm_id", "report", "usable", F.inline("notes"))
+    counted = latest_copies.groupBy("hadm_id", "subject_id").count()
+    flagged = merge_admission_notes(latest_copies).select("hadm_id", "subject_id", has_admission_text().alias("usable"))
     flagged = (
         flagged.join(admissions.select("hadm_id", "hospital_expire_flag"), "hadm_id")
         .join(survivor_stays(admissions), "hadm_id", "left")
         .join(settled_roster(roster), "subject_id", "left")
     )
     steps = {
-        "deduplicated": F.lit(True),
-        "consolidated": (F.col("row_id") == F.col("report.row_id")) & F.isnotnull("subject_id"),
+        "consolidated": F.lit(True),
         "admission_text": F.col("usable"),
         "mortality": F.isnotnull("hospital_expire_flag") & F.isnotnull("split"),
         "length_of_stay": F.isnotnull("los_label"),
     }
-    return _stages_reached(flagged.withColumn("count", F.lit(1)), steps)
+    deduplicated = _stages_reached(counted, {"deduplicated": F.lit(True)})
+    return deduplicated.unionByName(_stages_reached(flagged.withColumn("count", F.lit(1)), steps))
 
 
 def _stages_reached(rows: DataFrame, steps: Mapping[str, Column]) -> DataFrame:

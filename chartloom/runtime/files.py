@@ -72,6 +72,19 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
         file_system.deleteOnExit(hadoop_path)
 
 
+class OwnFolder:
+    """A new folder below ``parent``, whose ``path`` nothing else uses. It can therefore be removed at any time."""
+
+    def __init__(self, spark: SparkSession, parent: str, name: str):
+        self.path = join(parent, f"{name}-{uuid.uuid4().hex}")
+        self._file_system, self._made = _locate(spark, self.path)
+        self._file_system.mkdirs(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._file_system.delete(self._made, True)
+
+
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the part files that a job has just written to ``folder`` another suffix."""
     for path in matching(spark, join(escape_glob(folder), f"part-*{old}")):

@@ -59,3 +59,19 @@ def stage(rows: DataFrame, name: str, rows_per_group: int | None = None) -> Data
     Unlike a cache, a written table outlives lost executors, and later steps read only the columns that they need.
     """
     return store(rows, scratch_folder(rows.sparkSession, name), rows_per_group=rows_per_group)
+
+
+class Passes:
+    """The staged results of an iteration. However many there are, at most two take up scratch space at a time."""
+
+    def __init__(self, name: str):
+        self._name, self._latest = name, None
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Stage the next pass. Once it is written, the pass before it is removed and can no longer be read."""
+        folder = files.OwnFolder(rows.sparkSession, application_folder(rows.sparkSession), self._name)
+        staged = store(rows, folder.path)
+        earlier, self._latest = self._latest, folder
+        if earlier:
+            earlier.remove()
+        return staged

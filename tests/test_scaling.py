@@ -12,8 +12,9 @@ from chartloom.metrics.ranking import roc_auc
 from chartloom.operators.skew import salted_join
 from chartloom.operators.splits import holdout_split, split_by_roster
 from chartloom.plans import datasets, datasets_sql, evaluation, examples, notes, pairs, records
+from chartloom.runtime import files
 from chartloom.runtime.execution import collect_bounded, spread
-from chartloom.runtime.workspace import application_folder, stage
+from chartloom.runtime.workspace import Passes, application_folder, stage
 from tests.support import assert_matches_sql, executed_plans, plan_text, spark_settings
 
 PLAIN_PLANS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -67,6 +68,12 @@ def test_texts_are_never_shuffled_by_patient_when_the_roster_is_long(spark, any_
     assert by_patient and not any("text" in columns for columns in by_patient)
 
 
+def test_the_funnel_gathers_only_texts_and_finds_the_latest_copies_once(spark, tables):
+    with spark_settings(spark, {**PLAIN_PLANS, "spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_text(datasets.cohort_funnel(spark, tables))
+    assert plan.count("partial_collect_list") == 1 and plan.count("note_events.parquet") == 2
+
+
 def test_matches_are_built_without_a_shuffle_and_records_are_numbered_once(spark, tables):
     with spark_settings(spark, PLAIN_PLANS), executed_plans(spark) as plans:
         examples.pair_training_examples(spark, tables)
@@ -130,6 +137,19 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in staged.inputFiles())
 
 
+def test_an_iteration_keeps_only_its_latest_pass(spark):
+    def folders() -> list[str]:
+        return files.matching(spark, files.join(application_folder(spark), "doubling-*"))
+
+    passes, rows, bystander = Passes("doubling"), spark.range(3), stage(spark.range(5), "doubling")
+    for _ in range(3):
+        rows = passes.stage(rows.selectExpr("2 * id AS id"))
+    assert len(folders()) == 2 and bystander.count() == 5
+    with pytest.raises(Exception, match="broken off"):
+        passes.stage(rows.select(F.raise_error("broken off").cast("bigint").alias("id")))
+    assert sorted(row.id for row in rows.collect()) == [0, 8, 16]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
