@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartloom.operators.skew import hot_keys, salted_join
-from chartloom.runtime.workspace import stage
+from chartloom.runtime.workspace import Passes
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -13,11 +13,12 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     Each link leads from a ``child`` to a smaller ``parent``. In every pass a node's link to its smallest parent jumps
     to that parent's own, and its other links are handed on to the parents, so chains halve until only stars are left.
-    Each pass is written to the shared folder.
+    Each pass is written to the shared folder, where it takes the place of the one before.
     """
-    links = stage(links.select("child", "parent").distinct(), "links")
+    passes = Passes("links")
+    links = passes.stage(links.select("child", "parent").distinct())
     while not _are_stars(links):
-        links = stage(_shortened(links), "links")
+        links = passes.stage(_shortened(links))
     return links.select(F.col("child").alias("node"), F.col("parent").alias("root"))
 
 

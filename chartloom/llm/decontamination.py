@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from chartloom.llm.rows import keyed, or_empty, row_key
+from chartloom.llm.rows import join_by_key, or_empty, repeated_keys, row_key, sift_by_key
 from chartloom.llm.tiling import Tile, greedy_tiles, window_hashes
-from chartloom.operators.skew import look_up, salted_join
+from chartloom.operators.skew import salted_join
 from chartloom.runtime.workspace import stage
 
 _TILES = "array<struct<item_start: int, doc_start: int, length: int>>"
@@ -66,7 +66,8 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, tiling: Tiling
         F.min_by("item.id", F.struct(-F.col("coverage"), "item")).alias("item_id"),
         F.max("coverage").alias("coverage"),
     )
-    flagged = documents.select(row_key().alias("key")).join(worst, "key", "left").fillna(0, ["n_items", "coverage"])
+    keys = documents.select(row_key().alias("key"))
+    flagged = join_by_key(keys, worst, repeated_keys(documents)).fillna(0, ["n_items", "coverage"])
     contaminated = (F.col("n_items") > 0).alias("contaminated")
     return flagged.select(F.col("key.id").alias("doc_id"), contaminated, "n_items", "item_id", "coverage")
 
@@ -74,7 +75,7 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, tiling: Tiling
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
     """The rows in which :func:`find_leaks` finds nothing, with all their columns unchanged."""
     leaked = stage(_leaks(documents, benchmark, tiling).select("key").distinct(), "leaked-documents")
-    return look_up(keyed(documents), leaked, "key", by="key", how="left_anti").select("row.*")
+    return sift_by_key(documents, leaked, listed=False).select("row.*")
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, tiling: Tiling) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from chartloom.functions.arrays import indices, let
 from chartloom.llm.license_texts import PHRASES, TEMPLATES, Template
-from chartloom.llm.rows import or_empty, row_key
+from chartloom.llm.rows import join_by_key, or_empty, repeated_keys, row_key
 from chartloom.operators.relational import literal_table
 from chartloom.runtime.workspace import stage
 
@@ -50,7 +50,7 @@ def scan_licenses(
     scanned = documents.select(row_key().alias("key"), F.inline(F.array(_phrase_places(F.col("text"), phrases))))
     labels = F.array_sort(F.array_union(F.col("places.label"), F.coalesce("found", F.array())))
     score = F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce("best", F.lit(0.0)))
-    return scanned.join(found, "key", "left").select(
+    return join_by_key(scanned, found, repeated_keys(documents)).select(
         F.col("key.id").alias("doc_id"), "n_words", "places", labels.alias("labels"), score.alias("score")
     )
 

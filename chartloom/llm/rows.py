@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from chartloom.operators.skew import salted_join
+from chartloom.operators.skew import hot_keys, look_up, salted_join
 
 MAX_FILTER_WORDS = 2**21
 # Keys per 64-bit word of a filter: as it is sized, and from which on it lets too many other rows through to pay.
@@ -27,26 +27,38 @@ def keyed(documents: DataFrame) -> DataFrame:
     return documents.select(row_key().alias("key"), F.struct("*").alias("row"))
 
 
+def repeated_keys(documents: DataFrame) -> dict[int, int]:
+    """The ``hot_keys`` among the documents' keys. Their texts are only read if some id is that frequent."""
+    has_frequent_id = hot_keys(documents.select("doc_id"), "doc_id")
+    return hot_keys(documents.select(row_key().alias("key")), "key") if has_frequent_id else {}
+
+
+def join_by_key(rows: DataFrame, table: DataFrame, hot: Mapping[int, int]) -> DataFrame:
+    """Left-join a table with a row per ``key``. The copies of a ``hot`` key are dealt over tasks by their partition."""
+    return salted_join(rows, table, "key", by=F.spark_partition_id(), how="left", hot=hot)
+
+
+def sift_by_key(documents: DataFrame, keys: DataFrame, listed: bool) -> DataFrame:
+    """The ``keyed`` documents that are ``listed`` in a stored table of keys, or those that are not."""
+    return look_up(keyed(documents), keys, "key", by=F.spark_partition_id(), how="left_semi" if listed else "left_anti")
+
+
 def with_findings(rows: DataFrame, findings: DataFrame, hot: Mapping[int, int]) -> DataFrame:
     """Left-join a stored table with a row per ``key``, while most rows without a finding stay where they are.
 
     The keys are marked in a broadcast bit filter of at most ``MAX_FILTER_WORDS`` words, and only the rows that it marks
     are joined. If there are too many keys for that, all rows are. The copies of a ``hot`` key are dealt over tasks.
     """
-
-    def joined(some: DataFrame) -> DataFrame:
-        return salted_join(some, findings, "key", by=F.spark_partition_id(), how="left", hot=hot)
-
     n_keys = findings.count()
     if n_keys >= _MAX_KEYS_PER_WORD * MAX_FILTER_WORDS:
-        return joined(rows)
+        return join_by_key(rows, findings, hot)
     place = F.pmod(F.hash("key"), F.lit(64 * min(n_keys // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)))
     word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), place % 64)
     marks = findings.groupBy(word.alias("filter_word")).agg(F.bit_or(bit).alias("filter_bits"))
     sifted = rows.join(F.broadcast(marks), word == F.col("filter_word"), "left")
     is_marked = F.zeroifnull("filter_bits").bitwiseAND(bit) != 0
     marked, unmarked = (sifted.where(condition).select(*rows.columns) for condition in (is_marked, ~is_marked))
-    return joined(marked).unionByName(unmarked, allowMissingColumns=True)
+    return join_by_key(marked, findings, hot).unionByName(unmarked, allowMissingColumns=True)
 
 
 def or_empty(text: Column | str) -> Column:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from chartloom.llm.anchors import TILE_SIDE, link_fingerprints
 from chartloom.llm.components import component_roots
-from chartloom.llm.rows import keyed, per_text, row_key
-from chartloom.operators.skew import look_up, salted_join
+from chartloom.llm.rows import per_text, row_key, sift_by_key
+from chartloom.operators.skew import salted_join
 from chartloom.runtime.workspace import stage
 
 HASH_SEED = 42
@@ -66,9 +66,9 @@ def drop_near_duplicates(documents: DataFrame, method: SimHash = SimHash()) -> D
     survives = F.col("key") == F.col("first")
     # A survivor that is a repeated row is taken out with the rest, and one of its copies is put back.
     taken_out = stage(judged.where(~survives | (F.col("count") > 1)).select("key", "first"), "near-duplicates")
-    kept = look_up(keyed(documents), taken_out, "key", by="key", how="left_anti")
+    kept = sift_by_key(documents, taken_out, listed=False)
     if not (repeated := taken_out.where(survives)).isEmpty():
-        kept = kept.union(look_up(keyed(documents), repeated, "key", by="key", how="left_semi").dropDuplicates(["key"]))
+        kept = kept.union(sift_by_key(documents, repeated, listed=True).dropDuplicates(["key"]))
     return kept.select("row.*")
 
 
