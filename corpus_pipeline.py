@@ -3,6 +3,8 @@
 Each stage takes what the one before it kept. Its result is written as Parquet and read again, so no stage is ever
 recomputed for a later one. All but the last return the columns that they were given. Odd rows, such as null texts and
 repeated ids, have the results that the stage's operator states, and an empty table stays empty.
+
+The stages that hand texts to Python limit the bytes of the session's Arrow batches, unless it has a limit of its own.
 """
 
 from dataclasses import replace
@@ -21,10 +23,19 @@ from chartloom.runtime.workspace import output_folder, store
 
 # A text that loses this share of its characters was a near copy of earlier ones.
 COPIED_SHARE = 0.8
+BATCH_BYTES = 4 * 2**20
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """A task holds several copies of a batch outside the heap, in the JVM and in Python. No result depends on it."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that any quality rule rejects, null and empty ones too. Each row is judged on its own."""
+    _limit_batches(spark)
     return keep_good_documents(docs)
 
 
@@ -49,16 +60,19 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the smallest id, null first, of each group of near duplicates. Blank texts are one group."""
+    _limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents into which an item of the folder's benchmark has leaked. Null and empty ones stay."""
+    _limit_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and lay their pieces out in training sequences. A null text is the end id alone."""
+    _limit_batches(spark)
     # The executors also hold the workers of the other stages, which leaves no room for idle caches.
     encoder = replace(Encoder.default(spark), keep_warm=False)
     return pack_documents(docs, encoder).withColumn("ids_crc32", F.crc32("ids"))
