@@ -21,7 +21,7 @@ SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 DICTIONARY_WORDS = 4000
 _RANKING_TASKS = 16
 
-# Known forms of secrets: the pattern, whose last group is the secret, and the secret's least length.
+# Known forms of secrets: the pattern, whose whole match is reported, and the least length of its last group.
 PATTERNS = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
@@ -85,7 +85,7 @@ class SecretScanner:
         """The kind, start and end of each secret in a UTF-8 text."""
         text = data.decode(errors="replace")
         spans = [
-            (kind, *match.span(match.lastindex))
+            (kind, *match.span())
             for kind, (pattern, min_length) in PATTERNS.items()
             for match in re.finditer(pattern, text)
             if len(match[match.lastindex]) >= min_length

@@ -20,7 +20,7 @@ SCANNER = SecretScanner(identifier_dictionary([]))
 def plain_spans(text: str | None) -> list[tuple]:
     text = text or ""
     assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 6]
+    spans = [("assign", *m.span()) for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: (span[1], ["assign", "access", "hex"].index(span[0])))
@@ -102,7 +102,12 @@ def test_novelty_is_the_growth_of_the_compressed_surroundings():
 def test_a_key_is_not_excused_by_its_own_copy_or_reported_twice():
     key = made_up_key(2)
     assert found_in(f"bearer {key}\nbearer {key}") == [key, key]
-    assert found_in(f"token = {key}") == [key]
+    assert found_in(f"token = {key}") == [f"token = {key}"]
+
+
+def test_an_assignment_is_reported_from_its_name_but_only_its_value_must_be_long():
+    text = f"é Password: 'abcdef' secret=abcde api_key={'0a' * 12}"
+    assert SCANNER.spans(text.encode()) == [("assign", 2, 19), ("assign", 34, 66), ("hex", 42, 66)]
 
 
 def test_the_corpus_teaches_its_own_identifiers(spark):
