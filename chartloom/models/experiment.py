@@ -92,7 +92,12 @@ def fit_on_vectors(data: TrainingData, embedding: Embedding, balance_classes: bo
 
 def with_predictions(model: Classifier, rows: DataFrame) -> DataFrame:
     """Replace ``text`` by ``probs`` and the ``predicted`` labels or, for classes, the likeliest as ``prediction``."""
-    scored = model.score(with_terms(rows))
+    return with_term_predictions(model, with_terms(rows))
+
+
+def with_term_predictions(model: Classifier, rows: DataFrame) -> DataFrame:
+    """The same for rows that have their ``terms`` already."""
+    scored = model.score(rows)
     scored = scored.withColumn("probs", as_predictions(model, scored).probabilities()).drop("logits")
     if model.multilabel:
         return scored.withColumn("predicted", likely_labels(model.labels))

@@ -5,7 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from chartloom.functions.codes import DIAGNOSIS, PROCEDURE
-from chartloom.models.experiment import load_classifier, with_predictions
+from chartloom.models.experiment import load_classifier, with_term_predictions
+from chartloom.models.terms import with_terms
+from chartloom.operators.notes import admission_texts
 from chartloom.operators.relational import union_sources
 from chartloom.plans.notes import admission_notes
 from chartloom.plans.training import ensure_diagnosis_model, ensure_procedure_model
@@ -25,18 +27,20 @@ def predict_labels(
     name: str = "predictions",
     delimiter: str = ",",
     quote: str = '"',
+    compressed: bool = False,
 ) -> DataFrame:
     """Score notes with any saved model, without training, and write a JSON line per note under ``name``.
 
     The notes are the admission notes of a hospital's tables or exports, by ``hadm_id``, or the ``text`` of any CSV
     files, by ``id``. Each gets ``probs`` in the order of the model's own labels. A multi-label model adds the
     ``predicted`` labels, those above 0.5, and any other the ``prediction``, the number of the likeliest class.
+    With ``compressed``, the files are written with gzip.
     """
     if Hospital(spark, notes_path).has_notes():
         notes = admission_notes(spark, notes_path).select("hadm_id", "text")
     else:
         notes = read_note_files(spark, notes_path, delimiter, quote)
-    return _predict(notes, model_dir, output_folder(spark, output_dir, name))
+    return _predict(with_terms(notes), model_dir, output_folder(spark, output_dir, name), compressed)
 
 
 def predict_admission_codes(
@@ -46,27 +50,35 @@ def predict_admission_codes(
     *,
     diagnosis_model_dir: str | None = None,
     procedure_model_dir: str | None = None,
+    compressed: bool = True,
 ) -> DataFrame:
     """Predict the diagnosis and procedure groups of every admission note, whether or not it has codes or a split.
 
     A model that is not given is the one that its training job saves, and is trained first if there is none. The notes
-    are prepared once for both, and the results go to ``diagnosis_predictions`` and ``procedure_predictions``.
+    are prepared once for all training and scoring. The results go to ``diagnosis_predictions`` and
+    ``procedure_predictions``. As plain JSON lines they are many times the size of the notes, so they are written with
+    gzip unless ``compressed`` is off.
     """
+    hospital = Hospital(spark, input_dir)
+    texts = stage(admission_texts(hospital.notes(), hospital.admissions()), "texts")
     notes, *model_dirs = run_together(
         spark,
-        lambda: stage(admission_notes(spark, input_dir).select("hadm_id", "text"), "notes"),
-        lambda: diagnosis_model_dir or ensure_diagnosis_model(spark, input_dir, output_dir),
-        lambda: procedure_model_dir or ensure_procedure_model(spark, input_dir, output_dir),
+        partial(stage, with_terms(texts.select("hadm_id", "text")), "notes"),
+        lambda: diagnosis_model_dir or ensure_diagnosis_model(spark, input_dir, output_dir, texts),
+        lambda: procedure_model_dir or ensure_procedure_model(spark, input_dir, output_dir, texts),
     )
+    predict = partial(_predict, notes, compressed=compressed, are_stored=True)
     predictions = {
-        system: partial(_predict, notes, model_dir, output_folder(spark, output_dir, f"{system}_predictions"))
+        system: partial(predict, model_dir, output_folder(spark, output_dir, f"{system}_predictions"))
         for system, model_dir in zip((DIAGNOSIS, PROCEDURE), model_dirs)
     }
     predicted = union_sources(dict(zip(predictions, run_together(spark, *predictions.values()))), "code_system")
     return predicted.select("hadm_id", "code_system", "probs", "predicted")
 
 
-def _predict(notes: DataFrame, model_dir: str, folder: str) -> DataFrame:
-    predicted = stage(with_predictions(load_classifier(notes.sparkSession, model_dir), notes), "predicted")
-    write_results(predicted, folder)
-    return predicted
+def _predict(notes: DataFrame, model_dir: str, folder: str, compressed: bool, are_stored: bool = False) -> DataFrame:
+    model = load_classifier(notes.sparkSession, model_dir)
+    predicted = with_term_predictions(model, notes)
+    written = write_results(predicted, folder, compressed)
+    # Scoring within the row is quicker than parsing the numbers again.
+    return predicted if model.scores_in_row and are_stored else written

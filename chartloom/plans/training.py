@@ -211,14 +211,18 @@ def ensure_stay_model(spark: SparkSession, input_dir: str, output_dir: str | Non
     return _ensure_model(spark, LENGTH_OF_STAY, LinearSettings(), input_dir, output_dir)
 
 
-def ensure_diagnosis_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> str:
-    """The same for the model that ``train_diagnosis_classifier`` saves."""
-    return _ensure_model(spark, DIAGNOSES, NaiveBayesSettings(), input_dir, output_dir)
+def ensure_diagnosis_model(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, texts: DataFrame | None = None
+) -> str:
+    """The same for the model that ``train_diagnosis_classifier`` saves. A job can share its stored ``texts``."""
+    return _ensure_model(spark, DIAGNOSES, NaiveBayesSettings(), input_dir, output_dir, texts)
 
 
-def ensure_procedure_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> str:
+def ensure_procedure_model(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, texts: DataFrame | None = None
+) -> str:
     """The same for the model that ``train_procedure_classifier`` saves."""
-    return _ensure_model(spark, PROCEDURES, NaiveBayesSettings(), input_dir, output_dir)
+    return _ensure_model(spark, PROCEDURES, NaiveBayesSettings(), input_dir, output_dir, texts)
 
 
 def evaluate_classifier(
@@ -325,9 +329,17 @@ def _model_folder(spark: SparkSession, task: OutcomeTask, output_dir: str | None
     return findable_folder(spark, output_dir, f"{task.name}_classifier", fingerprint)
 
 
-def _ensure_model(spark: SparkSession, task: OutcomeTask, settings: Settings, input_dir: str, output_dir: str | None):
-    model_dir = files.join(_model_folder(spark, task, output_dir, Hospital(spark, input_dir).fingerprint), "model")
+def _ensure_model(
+    spark: SparkSession,
+    task: OutcomeTask,
+    settings: Settings,
+    input_dir: str,
+    output_dir: str | None,
+    texts: DataFrame | None = None,
+) -> str:
+    hospital = Hospital(spark, input_dir)
+    model_dir = files.join(_model_folder(spark, task, output_dir, hospital.fingerprint), "model")
     if not is_saved(spark, model_dir):
-        data = training_data(spark, task, input_dir, splits=[TRAIN])
+        data = hospital_data(hospital, task, texts, [TRAIN])
         fit_and_save(data.rows, data.labels, settings, model_dir)
     return model_dir

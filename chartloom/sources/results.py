@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def write_results(rows: DataFrame, path: str) -> DataFrame:
-    """Write a table of metrics as JSON lines, replacing an earlier one, and return a scan of it."""
-    rows.write.json(path, mode="overwrite", ignoreNullFields=False)
+def write_results(rows: DataFrame, path: str, compressed: bool = False) -> DataFrame:
+    """Write a table as JSON lines, with gzip if ``compressed``, replacing an earlier one, and return a scan of it."""
+    options = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"} if compressed else {}
+    rows.write.options(**options).json(path, mode="overwrite", ignoreNullFields=False)
     return rows.sparkSession.read.schema(rows.schema).json(path)
 
 

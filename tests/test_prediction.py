@@ -1,5 +1,7 @@
 """Saved multi-label models on made-up notes that are stored, exported or arriving."""
 
+import gzip
+import json
 from itertools import product
 
 import numpy as np
@@ -13,7 +15,7 @@ from chartloom.models.terms import with_terms
 from chartloom.plans import prediction, training
 from chartloom.plans.notes import admission_notes
 from chartloom.streaming.jobs import Arrivals, append_predictions
-from tests.support import json_rows, plan_text, write_files
+from tests.support import executed_plans, json_rows, plan_text, write_files
 from tests.test_models import CLUES, dataset, texts
 
 NOTES = {"fever,\r\nand a wound": "flu,cut", "sneezes": "cold", "nothing known": "", None: ""}
@@ -79,3 +81,16 @@ def test_a_model_of_the_older_format_is_refused(spark, tmp_path):
     write_files(tmp_path, {"model.json": '{"kind": "MultiLabelClassifier", "labels": [], "tables": ["weights"]}'})
     with pytest.raises(ValueError, match="older format"):
         load_classifier(spark, str(tmp_path))
+
+
+def test_notes_are_merged_once_for_both_models_and_the_lines_are_compressed(spark, odd_tables, tmp_path):
+    with executed_plans(spark) as plans:
+        predicted = prediction.predict_admission_codes(spark, odd_tables, str(tmp_path)).collect()
+    assert sum("note_events.parquet" in plan and "max_by" in plan for plan in plans) == 1
+    written = [
+        (row["hadm_id"], system, row["probs"], row["predicted"])
+        for system in ("diagnosis", "procedure")
+        for path in (tmp_path / f"{system}_predictions").glob("part-*")
+        for row in map(json.loads, gzip.decompress(path.read_bytes()).splitlines())
+    ]
+    assert written and sorted(written) == sorted(predicted)
