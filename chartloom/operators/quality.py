@@ -19,6 +19,7 @@ from chartloom.operators.notes import (
 from chartloom.operators.outcomes import survivor_stays
 from chartloom.operators.relational import union_all
 from chartloom.operators.splits import settled_roster
+from chartloom.runtime.execution import partition_by
 
 FUNNEL_STAGES = (
     "all_notes",
@@ -91,18 +92,25 @@ def _count_failures(counted: DataFrame, **checks: Column) -> DataFrame:
 
 
 def funnel(notes: DataFrame, admissions: DataFrame, roster: DataFrame) -> DataFrame:
-    """The exact numbers of rows, admissions and patients left after each of the ``FUNNEL_STAGES``."""
-    stages = notes.sparkSession.tvf.explode(F.lit(list(FUNNEL_STAGES))).toDF("stage")
+    """The exact numbers of rows, admissions and patients left after each of the ``FUNNEL_STAGES``.
+
+    An admission or patient is held once, with a bit for each stage that it reaches, and not once per stage.
+    """
     members = _note_stages(notes, admissions).unionByName(_summary_stages(notes, admissions, roster))
+    keys = {"n_rows": "reached", "n_admissions": "hadm_id", "n_patients": "subject_id"}
+    keyed = members.select(F.posexplode(F.array(*keys.values())).alias("measure", "key"), "reached", "count")
+    distinct = keyed.where(F.isnotnull("key")).groupBy("measure", "key")
+    amount = F.when(F.col("measure") == 0, F.sum("count")).otherwise(1)
+    distinct = distinct.agg(F.bit_or("reached").alias("reached"), amount.alias("amount"))
+    tallies = distinct.groupBy("measure", "reached").agg(F.sum("amount").alias("amount"))
+    names = F.lit(list(FUNNEL_STAGES))
+    by_stage = tallies.select("*", F.posexplode(names).alias("bit", "stage")).where(F.getbit("reached", "bit") == 1)
+    totals = [F.sum(F.when(F.col("measure") == number, F.col("amount"))) for number in range(len(keys))]
     # Each stage also gets a row without members, so that an empty one is reported with zeros.
     return (
-        members.unionByName(stages, allowMissingColumns=True)
+        by_stage.unionByName(notes.sparkSession.tvf.explode(names).toDF("stage"), allowMissingColumns=True)
         .groupBy("stage")
-        .agg(
-            F.zeroifnull(F.sum("count")).alias("n_rows"),
-            F.count_distinct("hadm_id").alias("n_admissions"),
-            F.count_distinct("subject_id").alias("n_patients"),
-        )
+        .agg(*[F.zeroifnull(total).alias(name) for name, total in zip(keys, totals)])
     )
 
 
@@ -120,7 +128,7 @@ def _note_stages(notes: DataFrame, admissions: DataFrame) -> DataFrame:
         "has_text": F.col("has_text"),
         "summaries": F.col("is_summary"),
     }
-    return _stages_reached(kinds.count().join(cohort, "hadm_id", "left"), steps)
+    return _stages_reached(partition_by(kinds.count(), "hadm_id").join(cohort, "hadm_id", "left"), steps)
 
 
 def _summary_stages(notes: DataFrame, admissions: DataFrame, roster: DataFrame) -> DataFrame:
@@ -143,9 +151,10 @@ def _summary_stages(notes: DataFrame, admissions: DataFrame, roster: DataFrame)
 
 
 def _stages_reached(rows: DataFrame, steps: Mapping[str, Column]) -> DataFrame:
-    """Each row once for every stage whose condition holds, along with those of all the stages before it."""
-    reached = F.array(*[F.when(passed, name) for name, passed in zip(steps, accumulate(steps.values(), and_))])
-    return rows.select(F.explode(reached).alias("stage"), "hadm_id", "subject_id", "count").where(F.isnotnull("stage"))
+    """Each row with a bit in ``reached`` for every stage whose condition holds, along with all those before it."""
+    passed = zip(steps, accumulate(steps.values(), and_))
+    reached = sum(F.when(holds, 1 << FUNNEL_STAGES.index(name)).otherwise(0) for name, holds in passed)
+    return rows.select(reached.alias("reached"), "hadm_id", "subject_id", "count")
 
 
 def profile_notes(notes: DataFrame) -> DataFrame:

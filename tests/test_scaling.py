@@ -74,6 +74,13 @@ def test_the_funnel_gathers_only_texts_and_finds_the_latest_copies_once(spark, t
     assert plan.count("partial_collect_list") == 1 and plan.count("note_events.parquet") == 2
 
 
+def test_the_funnel_does_not_hold_an_admission_once_per_stage(spark, tables):
+    with spark_settings(spark, PLAIN_PLANS), executed_plans(spark) as plans:
+        datasets.cohort_funnel(spark, tables).collect()
+    by_stage = [columns for columns, key in exchanges(plans) if "stage" in key]
+    assert by_stage and not re.search("hadm_id|subject_id|key#", "".join(by_stage))
+
+
 def test_matches_are_built_without_a_shuffle_and_records_are_numbered_once(spark, tables):
     with spark_settings(spark, PLAIN_PLANS), executed_plans(spark) as plans:
         examples.pair_training_examples(spark, tables)
