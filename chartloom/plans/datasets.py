@@ -26,7 +26,7 @@ from chartloom.operators.splits import TRAIN, roster_conflicts
 from chartloom.plans.tasks import DIAGNOSES, LENGTH_OF_STAY, MORTALITY, PROCEDURES, HierarchyTask, OutcomeTask
 from chartloom.runtime import files, restart
 from chartloom.runtime.execution import run_together
-from chartloom.runtime.workspace import output_folder, stage, store
+from chartloom.runtime.workspace import output_folder, stage, stage_by_key, store
 from chartloom.sources.hospital import Hospital
 from chartloom.sources.reports import write_report
 from chartloom.sources.rules import Rules, read_lists
@@ -136,11 +136,12 @@ def build_all_datasets(
     """
     hospital = Hospital(spark, input_dir)
     (stop_words,) = read_lists(spark, rules or input_dir, "stop_words")
-    tasks = [MORTALITY, LENGTH_OF_STAY, DIAGNOSES, PROCEDURES, *[HierarchyTask.of(s, stop_words) for s in CODE_SYSTEMS]]
+    hierarchies = [HierarchyTask.of(system, stop_words, stored_texts=True) for system in CODE_SYSTEMS]
+    tasks = [MORTALITY, LENGTH_OF_STAY, DIAGNOSES, PROCEDURES, *hierarchies]
     outputs = [_DatasetOutput(task, hospital, output_dir, admission_only, seed) for task in tasks]
     pending = [output for output in outputs if not output.is_finished()]
     if pending:
-        texts = stage(admission_texts(hospital.notes(), hospital.admissions(), admission_only), "texts")
+        texts = shared_texts(hospital, admission_only)
         run_together(spark, *[partial(output.write, texts) for output in pending])
     written = {
         f"{output.task.name}_dataset": output.read().select(
@@ -151,6 +152,11 @@ def build_all_datasets(
     return _summarise(union_sources(written, "dataset"))
 
 
+def shared_texts(hospital: Hospital, admission_only: bool = True) -> DataFrame:
+    """Each admission's text, stored so that several datasets can label and split it without shuffling it again."""
+    return stage_by_key(admission_texts(hospital.notes(), hospital.admissions(), admission_only), "texts", "hadm_id")
+
+
 def class_weights(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compute the weights that balance the labels of the four outcome tasks, from their training rows alone."""
     hospital = Hospital(spark, input_dir)

@@ -12,7 +12,7 @@ from chartloom.functions.codes import DIAGNOSIS, PROCEDURE, split_labels, withou
 from chartloom.operators import labels, outcomes
 from chartloom.operators.notes import admission_texts
 from chartloom.operators.relational import literal_table
-from chartloom.runtime.workspace import stage
+from chartloom.runtime.workspace import stage, stage_by_key
 from chartloom.sources.hospital import Hospital
 
 
@@ -87,19 +87,27 @@ class ShortCodeTask(OutcomeTask):
 
 @dataclass(frozen=True)
 class HierarchyTask(OutcomeTask):
-    """The groups, four-digit codes and title words of an admission's codes. The vocabulary covers those with a text."""
+    """The groups, four-digit codes and title words of an admission's codes. The vocabulary covers those with a text.
+
+    The rows and the vocabulary both read the texts, which are therefore stored with their labels, unless the task is
+    told that it gets ``stored_texts``.
+    """
 
     system: str
     stop_words: Sequence[str]
+    stored_texts: bool = False
 
     @classmethod
-    def of(cls, system: str, stop_words: Sequence[str]) -> "HierarchyTask":
+    def of(cls, system: str, stop_words: Sequence[str], stored_texts: bool = False) -> "HierarchyTask":
         """The task of one code system."""
-        return cls(f"{system}_hierarchy", "labels", system, stop_words)
+        return cls(f"{system}_hierarchy", "labels", system, stop_words, stored_texts)
 
     def label(self, hospital: Hospital, texts: DataFrame) -> Labelled:
         label_sets = labels.hierarchy_sets(hospital.codes(self.system), hospital.titles(self.system), self.stop_words)
-        rows = stage(texts.join(label_sets, "hadm_id"), self.name)
+        if self.stored_texts:
+            rows = texts.join(stage_by_key(label_sets, self.name, "hadm_id").hint("merge"), "hadm_id")
+        else:
+            rows = stage(texts.join(label_sets, "hadm_id"), self.name)
         return Labelled(_with_joined_labels(rows, self.label_column), labels.sorted_vocabulary(rows))
 
     def options(self) -> dict:
