@@ -1,11 +1,15 @@
 """Token ids, offsets and word pieces from a model's vocabulary.
 
-Spark finds the words. Only the vocabulary lookup runs in Python, because a map in a Spark expression is searched entry
-by entry. It looks up each distinct word of an Arrow batch once, and builds the rest with array operations.
+The vocabulary lookup runs in Python, because a map in a Spark expression is searched entry by entry. It looks up each
+distinct word of an Arrow batch once, and builds the rest with array operations. Where only ids are wanted, whole texts
+are handed over, which costs far less than a string per word.
 """
 
+import re
+import string
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartloom.functions.tokens import spaced_tokens, word_tokens
+from chartloom.functions.tokens import spaced_tokens
 
 UNKNOWN_TOKEN = "[UNK]"
 CONTINUATION_PREFIX = "##"
 MAX_SPLIT_LENGTH = 100
 
+# The tokens that ``word_tokens`` finds.
+_WORD = re.compile(rf"[^\s{re.escape(string.punctuation)}]+|\S")
+
 _TOKENIZED_TYPE = (
     "struct<tokens: array<string>, token_ids: array<int>, offsets: array<int>, start_of_word: array<boolean>>"
 )
@@ -37,10 +44,16 @@ class Tokenizer:
         """The id of each token."""
 
         @F.arrow_udf("array<int>")
-        def token_ids(words: pa.Array) -> pa.Array:
-            return _Pieces(self, words).per_text("id")
-
-        return token_ids(word_tokens(text))
+        def token_ids(texts: pa.Array) -> pa.Array:
+            ids_of = cache(lambda word: [piece["id"] for piece in self.cut(word)])
+            runs = pc.ascii_split_whitespace(texts)
+            distinct = runs.flatten().cast(pa.binary()).dictionary_encode()
+            words = (_WORD.findall(run.decode(errors="replace")) for run in distinct.dictionary.to_pylist())
+            ids = pa.array([[number for word in own for number in ids_of(word)] for own in words], pa.list_(pa.int32()))
+            per_run = ids.take(distinct.indices)
+            return pa.ListArray.from_arrays(per_run.offsets.take(runs.offsets), per_run.flatten())
+
+        return token_ids(F.coalesce(text, F.lit("")))
 
     def surfaces(self, text: Column | str) -> Column:
         """The original characters of each token, with the white space before it."""

@@ -7,7 +7,8 @@ Each dataset gets a folder ``<task>_admission``, or ``<task>_full_text`` if ``ad
 * ``labels.txt``: the label list of a multi-label task,
 * ``reports/roster_conflicts/``: the patients left out because they are listed in several splits.
 
-A rerun replaces all of these.
+A rerun replaces all of these. Jobs that take ``texts`` can be given the ``shared_texts`` of the same input and
+``admission_only``, so that the notes are prepared once for all of them.
 """
 
 from dataclasses import replace
@@ -40,9 +41,10 @@ def mortality_dataset(
     *,
     admission_only: bool = True,
     seed: int = DATASET_SEED,
+    texts: DataFrame | None = None,
 ) -> DataFrame:
     """Build the dataset for predicting death in hospital, without the phrases that would give it away."""
-    return _build(MORTALITY, Hospital(spark, input_dir), output_dir, admission_only, seed)
+    return _build(MORTALITY, Hospital(spark, input_dir), output_dir, admission_only, seed, texts)
 
 
 def mortality_dataset_full_text(
@@ -59,9 +61,10 @@ def length_of_stay_dataset(
     *,
     admission_only: bool = True,
     seed: int = DATASET_SEED,
+    texts: DataFrame | None = None,
 ) -> DataFrame:
     """Build the dataset for predicting whether a survivor stays up to 3, 7 or 14 days, or longer."""
-    return _build(LENGTH_OF_STAY, Hospital(spark, input_dir), output_dir, admission_only, seed)
+    return _build(LENGTH_OF_STAY, Hospital(spark, input_dir), output_dir, admission_only, seed, texts)
 
 
 def diagnosis_dataset(
@@ -71,9 +74,10 @@ def diagnosis_dataset(
     *,
     admission_only: bool = True,
     seed: int = DATASET_SEED,
+    texts: DataFrame | None = None,
 ) -> DataFrame:
     """Build the dataset for predicting an admission's three-digit diagnosis groups."""
-    return _build(DIAGNOSES, Hospital(spark, input_dir), output_dir, admission_only, seed)
+    return _build(DIAGNOSES, Hospital(spark, input_dir), output_dir, admission_only, seed, texts)
 
 
 def procedure_dataset(
@@ -84,13 +88,14 @@ def procedure_dataset(
     admission_only: bool = True,
     seed: int = DATASET_SEED,
     strip_leading_zeros: bool = False,
+    texts: DataFrame | None = None,
 ) -> DataFrame:
     """Build the dataset for predicting an admission's three-digit procedure groups.
 
     ``strip_leading_zeros`` reproduces label lists made from codes that had been parsed as numbers.
     """
     task = replace(PROCEDURES, strip_leading_zeros=strip_leading_zeros)
-    return _build(task, Hospital(spark, input_dir), output_dir, admission_only, seed)
+    return _build(task, Hospital(spark, input_dir), output_dir, admission_only, seed, texts)
 
 
 def diagnosis_hierarchy_dataset(
@@ -212,8 +217,16 @@ class _DatasetOutput:
         return files.join(self._folder, name)
 
 
-def _build(task: OutcomeTask, hospital: Hospital, output_dir: str | None, admission_only: bool, seed: int) -> DataFrame:
-    texts = admission_texts(hospital.notes(), hospital.admissions(), admission_only)
+def _build(
+    task: OutcomeTask,
+    hospital: Hospital,
+    output_dir: str | None,
+    admission_only: bool,
+    seed: int,
+    texts: DataFrame | None = None,
+) -> DataFrame:
+    if texts is None:
+        texts = admission_texts(hospital.notes(), hospital.admissions(), admission_only)
     return _DatasetOutput(task, hospital, output_dir, admission_only, seed).write(texts)
 
 
