@@ -10,6 +10,6 @@ def test_labelling_and_splitting_six_datasets_shuffles_no_text(spark, odd_tables
     with spark_settings(spark, PLAIN_PLANS), executed_plans(spark) as plans:
         summary = datasets.build_all_datasets(spark, odd_tables)
     assert_matches_sql(summary, odd_tables, datasets_sql.DATASET_SUMMARIES)
-    joins = [plan for plan in plans if "_admission/table," in plan and "Join" in plan]
+    joins = [plan for plan in plans if "/table," in plan and "Join" in plan]
     assert len(joins) == 6 and not any("text#" in columns for columns, _ in exchanges(joins))
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("chartloom_")]
